@@ -36,7 +36,8 @@ def segment_customers(customers: DataFrame, segments: int = SEGMENTS, seed: int
         return points.select("email", *named(segment=F.lit(0), distance=F.lit(0.0)))
 
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(vectors)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row").fit(vectors)
     assigned, means = _fill_segments(points, sorted(centre.tolist() for centre in model.clusterCenters()), segments)
     own_mean = F.get(typed_literal(means, "array<array<double>>"), "segment")
     return assigned.select("email", "segment", F.sqrt(_squared_distance(own_mean)).alias("distance"))

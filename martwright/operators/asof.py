@@ -55,6 +55,6 @@ def next_match(
         timeline.withColumn("_within", F.min("_match").over(later_in_slot))
         .where(F.col("_row").isNotNull())
         .join(beyond_slot, ["_key", "_slot"], "left")
-        .withColumn("_found", F.coalesce("_within", "_beyond"))
+        .withColumn("_found", F.when(F.isnotnull("_time"), F.coalesce("_within", "_beyond")))
         .select("_row.*", "_found.*")
     )

@@ -12,10 +12,11 @@ def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{landing}/{feed}.parquet")
 
 
-def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a feed as a stream of newly landed files, read with its declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch)
     # By default the file source passes over files a week older than the newest; late files count here.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which may name a single file as well as a folder.
     return reader.parquet(f"{landing}/{{{feed}.parquet}}")
