@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named, or_zero
+from martwright.functions.columns import or_zero
 from martwright.functions.dates import utc_date, whole_hours
 from martwright.marts.assessment import fct_assessment_conversion, is_staff, report_purchases
 from martwright.marts.content import PLATFORMS, fct_content_calendar
@@ -79,7 +79,8 @@ def lag_correlation(
     # Whole-number sums make a constant series come out as exactly zero spread.
     x, y, n = F.col("x"), F.col("y"), F.col("n_days")
     xy, xx, yy = ((n * F.sum(a * b) - F.sum(a) * F.sum(b)).cast("double") for a, b in ((x, y), (x, x), (y, y)))
-    return days.groupBy("content_type", "lag_days", "n_days").agg(F.try_divide(xy, F.sqrt(xx * yy)).alias("correlation"))
+    correlation = F.try_divide(xy, F.sqrt(xx * yy))
+    return days.groupBy("content_type", "lag_days", "n_days").agg(correlation.alias("correlation"))
 
 
 def takers_next_purchase(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

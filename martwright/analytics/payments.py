@@ -49,6 +49,7 @@ def reconcile(charges: DataFrame, order_lines: DataFrame, settings: Settings = D
 def revenue_mix(transactions: DataFrame) -> DataFrame:
     """Revenue and paying customers per month, platform and currency, with each platform's share."""
     all_platforms = F.sum("amount").over(Window.partitionBy("year_month", "currency"))
+    share = F.when(_reaches_half_a_cent(all_platforms), F.try_divide("amount", all_platforms))
     return (
         transactions.where(F.isnotnull("created_at"))
         .groupBy(year_month(utc_date("created_at")).alias("year_month"), "platform", "currency")
@@ -57,7 +58,7 @@ def revenue_mix(transactions: DataFrame) -> DataFrame:
             F.countDistinct(F.when(is_filled("email"), F.col("email"))).alias("payers"),
             or_zero(F.sum("amount")).alias("amount"),
         )
-        .withColumn("platform_share", F.when(_reaches_half_a_cent(all_platforms), F.try_divide("amount", all_platforms)))
+        .withColumn("platform_share", share)
     )
 
 

@@ -45,7 +45,10 @@ def sessionise(events: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame
     return cluster_by_gap(visits, "user_pseudo_id", "time", max_gap, measures).select(
         "user_pseudo_id",
         F.col("cluster_number").alias("session_number"),
-        *("started_at", "ended_at", "events", "page_views"),
+        "started_at",
+        "ended_at",
+        "events",
+        "page_views",
         *named(landing_page="first.page", exit_page="last.page"),
         "is_latest",
     )

@@ -9,7 +9,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from martwright.plans.refresh import daily_refresh
 from martwright.plans.warehouse import over_landing, over_raw_tables
 from martwright.publish.anonymise import publication_summary, publish
 from martwright.quality.checks import DataTestError, enforce, store_failures
+from martwright.quality.freshness import store_freshness
 from martwright.quality.suites import KEY_CHECKS, check_marts, source_data_tests, value_checks
 from martwright.session import build_session
 from martwright.settings import Settings
@@ -121,6 +122,11 @@ def _run(spark: SparkSession, options: Namespace, settings: Settings) -> None:
         _show(rows)
 
 
+def _status(spark: SparkSession, options: Namespace, settings: Settings) -> None:
+    """Show when each of the stores last changed."""
+    _show(store_freshness(spark, options.stores, datetime.now(UTC)))
+
+
 def _list_unused(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """List the folders of a store that no table uses any more."""
     for folder in TableStore(spark, options.store).unused_folders():
@@ -135,7 +141,7 @@ def _show(rows: DataFrame) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    today = datetime.now(timezone.utc).date()
+    today = datetime.now(UTC).date()
 
     def command(name: str, run: Callable, *locations: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -161,5 +167,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="one of: %(choices)s")
     run.add_argument("--target", help="store for a query that keeps tables; default: a new scratch store")
     run.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
+    command("status", _status).add_argument("stores", nargs="+")
     command("list-unused", _list_unused).add_argument("store")
     return parser

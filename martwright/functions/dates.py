@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 def day_start(day: date) -> datetime:
     """The instant at which a given day begins in UTC, for use as a literal."""
-    return datetime.combine(day, time.min, timezone.utc)
+    return datetime.combine(day, time.min, UTC)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

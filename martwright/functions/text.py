@@ -55,8 +55,8 @@ def last_path_segment(url: Column | str) -> Column:
 def text_parameter(parameters: Column | str, key: str) -> Column:
     """The text of the first entry with this key in a web event's key-value list.
 
-    Finding the position instead of filtering with a lambda keeps the lookup in generated code.
+    Unlike a filter with a lambda, this stays in generated code and reads only keys and texts.
     """
     parameters = as_column(parameters)
     place = F.array_position(parameters["key"], key).cast("int")
-    return F.get(parameters, place - 1)["value"]["string_value"]
+    return F.get(parameters["value"]["string_value"], place - 1)

@@ -38,7 +38,7 @@ def load_shop_orders(store: TableStore, orders: DataFrame) -> None:
 def with_customer_record(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Each transaction with its customer's record as the struct ``customer``, null if there is none."""
     records = customers.select(named(o_custkey="c_custkey", customer=F.struct(*customers.columns)))
-    return lookup(transactions, records, "o_custkey", ["o_orderkey"]).select(*transactions.columns, "customer")
+    return lookup(transactions, records, "o_custkey", ["o_orderkey"])
 
 
 def ingest_card_charges(

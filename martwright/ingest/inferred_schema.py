@@ -1,0 +1,93 @@
+"""Which table and column holds the values at each path of a feed whose schema is inferred."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Collection, Iterable
+from itertools import count
+from typing import NamedTuple
+
+from martwright.functions.variants import LIST, OBJECT
+from martwright.operators.nested import SEPARATOR
+
+# The feed and then one step per level: a key, or None for "any entry of this list".
+JsonPath = tuple[str | None, ...]
+
+
+class Field(NamedTuple):
+    """The values of one kind at one path.
+
+    Plain values make a column of ``parent_table`` and a list makes a child table of it. A feed's
+    own table is the field of kind ``object`` that has no parent.
+    """
+
+    path: JsonPath
+    kind: str
+    parent_table: str | None
+    name: str
+
+    @property
+    def keys(self) -> JsonPath:
+        """The keys that lead from a row of the parent table to the values."""
+        return _keys_after_last_list(self.path)
+
+
+class InferredSchema:
+    """The fields in the order in which they were first seen. A name, once given, never changes."""
+
+    def __init__(self, fields: Iterable[Field] = ()) -> None:
+        self._fields = {(field.path, field.kind): field for field in fields}
+
+    def fields(self) -> list[Field]:
+        """All tables and columns."""
+        return list(self._fields.values())
+
+    def tables(self) -> list[Field]:
+        """The tables, parents before their children."""
+        return [field for field in self.fields() if field.kind in (LIST, OBJECT)]
+
+    def columns(self, table: str) -> list[Field]:
+        """The columns of a table."""
+        return [field for field in self.fields() if field.parent_table == table and field.kind != LIST]
+
+    def observe(self, path: JsonPath, kind: str) -> None:
+        """Make room for values of this kind at this path. The lists on the way must have been observed.
+
+        The first plain kind at a path gets the plain name, and any other a variant of it.
+        """
+        feed = path[:1]
+        if (feed, OBJECT) not in self._fields:
+            self._add(Field(feed, OBJECT, None, f"inferred_{_identifier(path[0])}"), self.tables())
+        if kind == OBJECT or (path, kind) in self._fields:
+            return
+
+        keys = _keys_after_last_list(path)
+        table = self._fields[(path[: -len(keys) - 1], LIST) if None in path else (feed, OBJECT)].name
+        name = SEPARATOR.join(map(_identifier, keys)) or "value"
+        if kind == LIST:
+            self._add(Field(path, kind, table, f"{table}{SEPARATOR}{name}"), self.tables())
+            return
+        columns = self.columns(table)
+        first = next((column for column in columns if column.path == path), None)
+        self._add(Field(path, kind, table, f"{first.name}{SEPARATOR}v_{kind}" if first else name), columns)
+
+    def _add(self, field: Field, neighbours: Iterable[Field]) -> None:
+        name = _unused(field.name, {neighbour.name for neighbour in neighbours})
+        self._fields[field.path, field.kind] = field._replace(name=name)
+
+
+def _keys_after_last_list(path: JsonPath) -> JsonPath:
+    last_list = max((index for index, step in enumerate(path) if step is None), default=0)
+    return path[last_list + 1 :]
+
+
+def _identifier(key: str) -> str:
+    """A key in snake case, so that ``videoId`` becomes ``video_id``. It never starts with an underscore."""
+    words = re.findall(r"[a-z0-9]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", key).lower())
+    return "_".join(words) or "field"
+
+
+def _unused(wanted: str, taken: Collection[str]) -> str:
+    """Different keys can give the same name, as ``Id`` and ``id`` do; later ones get a number."""
+    names = (f"{wanted}_{number}" if number > 1 else wanted for number in count(1))
+    return next(name for name in names if name not in taken)

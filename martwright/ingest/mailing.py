@@ -33,13 +33,12 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 def load_mailing_list(store: TableStore, members: DataFrame, campaigns: DataFrame, activity: DataFrame) -> None:
     """Replace all mailing tables together, and keep records without a recipient key aside."""
-    records = materialise(activity_records(activity, campaigns))
-    keyed = accepted_records(records).withColumn("id", _content_key(records))
+    records = materialise(activity_records(activity, campaigns).withColumn("id", _content_key(activity)))
     store.replace(
         {
             **split_lists("members", members, "id"),
             "campaigns": flatten(campaigns),
-            **split_lists("email_activity", keyed, "id"),
+            **split_lists("email_activity", accepted_records(records), "id"),
             "email_activity_rejected": records.where(~is_filled("email_id")),
         }
     )
@@ -75,4 +74,4 @@ def ingest_mailing_list(spark: SparkSession, landing: str, target: str | None =
 def _content_key(records: DataFrame) -> Column:
     """The feed has no key, so a record is known by a digest of all it holds, the same in every run."""
     text = F.to_json(F.struct(*records.columns), {"timestampFormat": "y-M-d H:m:s.SSSSSS", "timeZone": "UTC"})
-    return F.sha2(text, 256)
+    return F.sha2(text, 256).substr(1, 32)

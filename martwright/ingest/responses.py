@@ -48,5 +48,5 @@ def page_entries(pages: DataFrame, entries: Column) -> DataFrame:
 
 def last_entry_per_key(entries: DataFrame, *keys: str) -> DataFrame:
     """Of entries that pages repeat, keep the one from the latest response, then the later one."""
-    latest = latest_per_key(entries, keys, F.struct("response_id", "entry_index"))
+    latest = latest_per_key(entries, keys, ["response_id", "entry_index"])
     return latest.drop("response_id", "entry_index")

@@ -1,49 +1,35 @@
 """Loading JSON whose shape is unknown and changes from load to load.
 
-Spark walks the documents one level at a time and reports every path and type that occurs. From that
-catalogue alone follow the tables: objects are flattened, each list becomes a child table, and a
-field that turns up with another type gets a second column, such as ``rate__v_double``. The catalogue
-is stored with the tables, so a column keeps its name and type in all later loads.
+Spark walks the documents one level at a time and reports every path and type that occurs. From those
+follow the tables: objects are flattened, each list becomes a child table, and a field that turns up
+with another type gets a second column, such as ``rate__v_double``. The inferred schema is stored with
+the tables, so a column keeps its name and type in all later loads.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import as_column, named
+from martwright.functions.columns import named
 from martwright.functions.json_text import is_whole_json
+from martwright.functions.variants import LIST, OBJECT, children, descend, entries, kind_of, plain_kind
+from martwright.ingest.inferred_schema import Field, InferredSchema, JsonPath
 from martwright.ingest.responses import fault_kind, is_answered
-from martwright.operators.nested import SEPARATOR
 from martwright.operators.unions import literal_rows, stack
 from martwright.sources.landing import read_feed
 from martwright.sources.scratch import materialise
 from martwright.sources.store import TableStore, open_store
 
-CATALOGUE = "inferred_catalogue"
-UNUSABLE = "inferred_unusable_responses"
+SCHEMA_TABLE = "drift_schema"
+UNUSABLE_TABLE = "drift_unusable_responses"
 MAX_FIELDS = 10_000
 
-_LIST, _OBJECT = "list", "object"
 _LINK_COLUMNS = ("_id", "_parent_id", "_list_index", "_loaded_at")
-_CATALOGUE_FIELDS = "path array<string>, kind string, table_name string, name string"
-
-# The feed and then one step per level: a key, or None for "any entry of this list".
-Path = tuple[str | None, ...]
-
-
-class Field(NamedTuple):
-    """Values of one kind at one path: a column of ``table_name`` or, for a list, a child table of it."""
-
-    path: Path
-    kind: str
-    table_name: str | None
-    name: str
+_SCHEMA_FIELDS = "position int, path array<string>, kind string, parent_table string, name string"
+_REPORT_FIELDS = "table_name string, column_name string, data_type string, is_variant boolean, filled boolean"
 
 
 def load_with_schema_drift(store: TableStore, responses: DataFrame, max_fields: int = MAX_FIELDS) -> None:
@@ -53,80 +39,40 @@ def load_with_schema_drift(store: TableStore, responses: DataFrame, max_fields:
     as keys would need a column per key, so the load is refused beyond ``max_fields``.
     """
     parsed = responses.withColumn("node", F.when(is_answered() & is_whole_json("body"), F.try_parse_json("body")))
-    documents = materialise(parsed.where(F.col("node").isNotNull()).drop("body"))
-    fields = extend_catalogue(read_catalogue(store), _observed_shapes(documents, max_fields))
-
-    nodes: dict[str, DataFrame] = {}
-    for field in fields:
-        if field.table_name is None:
-            nodes[field.name] = _root_nodes(documents, field)
-        elif field.kind == _LIST:
-            nodes[field.name] = _entry_nodes(nodes[field.table_name], field)
-    store.replace(
-        {
-            **{name: rows.select(*_LINK_COLUMNS, *map(_value, _columns(fields, name))) for name, rows in nodes.items()},
-            CATALOGUE: literal_rows(store.spark, [field._asdict() for field in fields], _CATALOGUE_FIELDS),
-            UNUSABLE: parsed.where(F.col("node").isNull()).drop("node").withColumn("kind", fault_kind()),
-        }
-    )
-
+    parsed = materialise(parsed.withColumn("body", F.when(F.isnull("node"), F.col("body"))))
+    documents = parsed.where(F.isnotnull("node"))
 
-def read_catalogue(store: TableStore) -> list[Field]:
-    """The tables and columns that earlier loads made, parents before their children."""
-    rows = store.read(CATALOGUE).collect() if CATALOGUE in store else []
-    fields = (Field(tuple(row.path), row.kind, row.table_name, row.name) for row in rows)
-    return sorted(fields, key=lambda field: (field.path.count(None), field.table_name is not None))
+    schema = stored_schema(store)
+    for path, kind in _observed_shapes(documents, max_fields):
+        schema.observe(path, kind)
 
+    nodes: dict[str, DataFrame] = {}
+    for table in schema.tables():
+        parents = nodes.get(table.parent_table)
+        nodes[table.name] = _root_nodes(documents, table) if parents is None else _entry_nodes(parents, table)
+    tables = {name: _typed_table(rows, schema.columns(name)) for name, rows in nodes.items()}
 
-def extend_catalogue(known: Iterable[Field], shapes: Iterable[tuple[Path, str]]) -> list[Field]:
-    """Add a table or a column for every new (path, kind). The kind that came first has the plain name."""
-    fields = {(field.path, field.kind): field for field in known}
+    listed = [{"position": position, **field._asdict()} for position, field in enumerate(schema.fields())]
+    tables[SCHEMA_TABLE] = literal_rows(store.spark, listed, _SCHEMA_FIELDS)
+    tables[UNUSABLE_TABLE] = parsed.where(F.isnull("node")).drop("node").withColumn("kind", fault_kind())
+    store.replace(tables)
 
-    def add_table(path: Path, kind: str, parent: str | None, wanted: str) -> None:
-        taken = {CATALOGUE, UNUSABLE, *(field.name for field in fields.values() if _is_table(field))}
-        fields[path, kind] = Field(path, kind, parent, _unused(wanted, taken))
 
-    for path, kind in shapes:
-        if (path[:1], _OBJECT) not in fields:
-            add_table(path[:1], _OBJECT, None, f"inferred_{_identifier(path[0])}")
-        if kind == _OBJECT or (path, kind) in fields:
-            continue
-        keys = _keys_in_table(path)
-        table = fields[(path[: -len(keys) - 1], _LIST) if None in path else (path[:1], _OBJECT)].name
-        name = SEPARATOR.join(map(_identifier, keys)) or "value"
-        if kind == _LIST:
-            add_table(path, kind, table, f"{table}{SEPARATOR}{name}")
-            continue
-        columns = _columns(fields.values(), table)
-        first = next((column for column in columns if column.path == path), None)
-        wanted = f"{first.name}{SEPARATOR}v_{kind}" if first else name
-        fields[path, kind] = Field(path, kind, table, _unused(wanted, {column.name for column in columns}))
-    return list(fields.values())
+def stored_schema(store: TableStore) -> InferredSchema:
+    """The tables and columns that earlier loads made."""
+    rows = sorted(store[SCHEMA_TABLE].collect()) if SCHEMA_TABLE in store else []
+    return InferredSchema(Field(tuple(row.path), row.kind, row.parent_table, row.name) for row in rows)
 
 
 def column_report(store: TableStore) -> DataFrame:
-    """One row per inferred column: its type, whether it is a variant, and how many rows fill it."""
-    fields = read_catalogue(store)
-    reports = [
-        literal_rows(store.spark, [], "table_name string, column_name string, data_type string, filled boolean")
-    ]
-    for table in filter(_is_table, fields):
-        cells = [
-            F.struct(
-                *named(
-                    column_name=F.lit(column.name), data_type=F.lit(column.kind), filled=F.isnotnull(column.name)
-                )
-            )
-            for column in _columns(fields, table.name)
-        ]
-        if cells:
-            name = F.lit(table.name).alias("table_name")
-            reports.append(store.read(table.name).select(name, F.inline(F.array(*cells))))
-    is_variant = F.endswith("column_name", F.concat(F.lit(f"{SEPARATOR}v_"), "data_type"))
+    """One row per column of every inferred table with rows: its type, and how many rows fill it."""
+    schema = stored_schema(store)
+    columns = {table.name: schema.columns(table.name) for table in schema.tables()}
+    cells = [_cells(store[table], listed) for table, listed in columns.items() if listed]
     return (
-        stack(reports)
-        .groupBy("table_name", "column_name", "data_type")
-        .agg(*named(is_variant=is_variant, table_rows=F.count("*"), filled_rows=F.count_if("filled")))
+        stack([literal_rows(store.spark, [], _REPORT_FIELDS), *cells])
+        .groupBy("table_name", "column_name", "data_type", "is_variant")
+        .agg(*named(table_rows=F.count("*"), filled_rows=F.count_if("filled")))
     )
 
 
@@ -137,24 +83,21 @@ def ingest_with_schema_drift(spark: SparkSession, landing: str, target: str | No
     return column_report(store)
 
 
-def _observed_shapes(documents: DataFrame, max_fields: int) -> list[tuple[Path, str]]:
+def _observed_shapes(documents: DataFrame, max_fields: int) -> list[tuple[JsonPath, str]]:
     """Every (path, kind) in the documents, level by level and in the order of first appearance."""
     nodes = documents.select(named(path=F.array("feed"), seen=F.struct("loaded_at", "response_id"), node="node"))
-    shapes: list[tuple[Path, str]] = []
+    shapes: list[tuple[JsonPath, str]] = []
     while True:
-        nodes = materialise(nodes.withColumn("kind", _kind("node"))).where(F.col("kind").isNotNull())
+        nodes = materialise(nodes.withColumn("kind", kind_of("node"))).where(F.isnotnull("kind"))
         found = materialise(nodes.groupBy("path", "kind").agg(F.min("seen").alias("seen")))
         if len(shapes) + found.count() > max_fields:
             raise ValueError(f"the documents have more than {max_fields} fields; declare their schema instead")
         level = sorted(found.collect(), key=lambda row: (row.seen, str(row.path), row.kind))
         shapes += [(tuple(row.path), row.kind) for row in level]
-        if not any(row.kind in (_LIST, _OBJECT) for row in level):
+        if not any(row.kind in (LIST, OBJECT) for row in level):
             return shapes
-        members = F.map_entries(_as("node", "map<string, variant>"))
-        entries = F.transform(_as("node", "array<variant>"), lambda entry: F.struct(*named(key=F.lit(None), value=entry)))
-        nodes = nodes.select("path", "seen", F.inline(F.coalesce(members, entries))).select(
-            named(path=F.array_append("path", F.col("key")), seen="seen", node="value")
-        )
+        below = nodes.select("path", "seen", F.inline(children("node")))
+        nodes = below.select(named(path=F.array_append("path", F.col("key")), seen="seen", node="value"))
 
 
 def _root_nodes(documents: DataFrame, table: Field) -> DataFrame:
@@ -170,61 +113,31 @@ def _root_nodes(documents: DataFrame, table: Field) -> DataFrame:
 
 
 def _entry_nodes(parents: DataFrame, table: Field) -> DataFrame:
-    entries = F.posexplode(_as(_node_at(table.path), "array<variant>")).alias("_list_index", "node")
-    children = parents.select(F.col("_id").alias("_parent_id"), "_loaded_at", entries)
-    return children.withColumn("_id", F.concat_ws(".", "_parent_id", "_list_index"))
-
-
-def _value(column: Field) -> Column:
-    node = _node_at(column.path)
-    return F.when(_kind(node) == column.kind, _as(node, column.kind)).alias(column.name)
-
-
-def _node_at(path: Path) -> Column:
-    """Keys are looked up in a map because a JSON path cannot spell every key."""
-    node = F.col("node")
-    for key in _keys_in_table(path):
-        node = F.try_element_at(_as(node, "map<string, variant>"), F.lit(key))
-    return node
+    listed = F.posexplode(entries(descend("node", table.keys))).alias("_list_index", "node")
+    nodes = parents.select(F.col("_id").alias("_parent_id"), "_loaded_at", listed)
+    return nodes.withColumn("_id", F.concat_ws(".", "_parent_id", "_list_index"))
 
 
-def _as(node: Column | str, data_type: str) -> Column:
-    return as_column(node).try_cast(data_type)
-
-
-def _kind(node: Column | str) -> Column:
-    """``object``, ``list``, the Spark type of a plain value, or null for a JSON null."""
-    shape = F.schema_of_variant(node)
-    return (
-        F.when(_as(node, "map<string, variant>").isNotNull(), _OBJECT)
-        .when(_as(node, "array<variant>").isNotNull(), _LIST)
-        .when(shape == "STRING", "string")
-        .when(shape == "BIGINT", "bigint")
-        .when(shape == "BOOLEAN", "boolean")
-        .when(shape != "VOID", "double")
+def _typed_table(nodes: DataFrame, columns: Sequence[Field]) -> DataFrame:
+    """Each column takes those values at its path that are of its own kind."""
+    found = nodes.select(*_LINK_COLUMNS, *(descend("node", column.keys).alias(column.name) for column in columns))
+    return found.withColumns(
+        {
+            column.name: F.when(plain_kind(column.name) == column.kind, F.col(column.name).try_cast(column.kind))
+            for column in columns
+        }
     )
 
 
-def _keys_in_table(path: Path) -> Path:
-    """The steps of a path behind its last list, or behind the feed if it crosses none."""
-    return path[max((index for index, step in enumerate(path) if step is None), default=0) + 1 :]
-
-
-def _is_table(field: Field) -> bool:
-    return field.kind in (_LIST, _OBJECT)
-
-
-def _columns(fields: Iterable[Field], table: str) -> list[Field]:
-    return [field for field in fields if field.table_name == table and not _is_table(field)]
-
-
-def _identifier(key: str) -> str:
-    """A key in snake case, so that ``videoId`` becomes ``video_id``. It never starts with an underscore."""
-    words = re.findall(r"[a-z0-9]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", key).lower())
-    return "_".join(words) or "field"
-
-
-def _unused(wanted: str, taken: Collection[str]) -> str:
-    """Different keys can give the same name, as ``Id`` and ``id`` do; later ones get a number."""
-    names = (f"{wanted}_{number}" if number > 1 else wanted for number in count(1))
-    return next(name for name in names if name not in taken)
+def _cells(rows: DataFrame, columns: Sequence[Field]) -> DataFrame:
+    described = (
+        named(
+            table_name=F.lit(column.parent_table),
+            column_name=F.lit(column.name),
+            data_type=F.lit(column.kind),
+            is_variant=F.lit(any(earlier.path == column.path for earlier in columns[:place])),
+            filled=F.isnotnull(column.name),
+        )
+        for place, column in enumerate(columns)
+    )
+    return rows.select(F.inline(F.array(*map(F.struct, described))))

@@ -17,8 +17,8 @@ DESCRIPTION_LENGTH = 500
 
 
 def video_records(videos: DataFrame) -> DataFrame:
-    """One record per video and load, shaped for the warehouse: a date, a short description, flat tags."""
-    shaped = videos.select(
+    """Video records shaped for the warehouse: a date instead of a time, a short description, flat tags."""
+    return videos.select(
         "video_id",
         "loaded_at",
         "title",
@@ -28,12 +28,12 @@ def video_records(videos: DataFrame) -> DataFrame:
         "duration_iso",
         F.concat_ws(",", "tags").alias("tags"),
     )
-    return shaped.dropDuplicates(["video_id", "loaded_at"])
 
 
 def load_video_catalog(store: TableStore, videos: DataFrame, playlist_items: DataFrame) -> None:
-    """Replace the metadata and the membership table together."""
-    store.replace({"video_metadata": video_records(videos), "video_playlists": playlist_items.distinct()})
+    """Replace the metadata, one row per video and load, and the playlist memberships together."""
+    metadata = video_records(videos).dropDuplicates(["video_id", "loaded_at"])
+    store.replace({"video_metadata": metadata, "video_playlists": playlist_items.distinct()})
 
 
 def discovered_videos(responses: DataFrame) -> DataFrame:

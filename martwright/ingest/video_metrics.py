@@ -11,6 +11,7 @@ from martwright.functions.columns import or_zero
 from martwright.functions.dates import day_start, iso_date
 from martwright.functions.json_text import typed_literal
 from martwright.ingest.guard import require_rows
+from martwright.operators.dedup import latest_figures
 from martwright.operators.merge import merge_into
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
@@ -28,7 +29,7 @@ def merge_video_metrics(change: Change, landed: DataFrame) -> None:
     The table also remembers ``first_loaded_at``, when a video's day was first reported.
     """
     incoming = landed.withColumn("first_loaded_at", F.col("loaded_at"))
-    merge_into(change, TABLE, incoming, _month(), _latest_figures)
+    merge_into(change, TABLE, incoming, _month(), _one_row_per_key)
 
 
 def load_video_history(store: TableStore, landed: DataFrame, before: date) -> None:
@@ -122,9 +123,6 @@ def _month() -> Column:
     return F.when(iso_date("date").isNotNull(), F.substring("date", 1, 7)).otherwise("undated")
 
 
-def _latest_figures(rows: DataFrame) -> DataFrame:
-    figures = [name for name in rows.columns if name not in (*KEY, "first_loaded_at")]
-    return rows.groupBy(*KEY).agg(
-        *(F.max_by(name, "loaded_at").alias(name) for name in figures),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-    )
+def _one_row_per_key(rows: DataFrame) -> DataFrame:
+    figures = latest_figures(rows.drop(*KEY, "first_loaded_at").columns, "loaded_at")
+    return rows.groupBy(*KEY).agg(*figures, F.min("first_loaded_at").alias("first_loaded_at"))

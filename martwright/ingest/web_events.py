@@ -4,40 +4,44 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, or_zero
 from martwright.functions.dates import compact_date, day_start, utc_date
 from martwright.operators.joins import lookup
 from martwright.sources.landing import read_feed
+from martwright.sources.scratch import materialise
 from martwright.sources.store import TableStore, open_store
 
 TABLE = "web_events"
 LOADS = "web_events_loads"
-UNDATED = "web_events_undated"
+UNDATED = "undated"
 
 
 def load_web_events(store: TableStore, events: DataFrame) -> None:
     """Add the loads that the store lacks to the shards of their events' own days.
 
     No stored file is rewritten. The loads taken are published with their rows, so running again
-    neither loses nor doubles any; a load must have landed whole. Rows with a bad date go aside.
+    neither loses nor doubles any; a load must have landed whole. Rows with a bad date are kept
+    aside, in the shard ``undated``.
     """
+    loads = events.select("loaded_at").distinct()
     if LOADS in store:
-        events = lookup(events, store.read(LOADS), "loaded_at", ["event_timestamp"], "left_anti").select(
-            events.columns
-        )
-    day = compact_date("event_date")
+        loads = materialise(loads.subtract(store[LOADS]))
+        # The bound lets the scan skip the files of earlier loads.
+        recent = events.where(F.col("loaded_at") >= _earliest(loads))
+        events = lookup(recent, store[LOADS], "loaded_at", ["event_timestamp"], "left_anti")
+    day = F.when(compact_date("event_date").isNotNull(), F.col("event_date")).otherwise(UNDATED)
     with store.change() as change:
-        change.append(TABLE, events.where(day.isNotNull()), shard=F.col("event_date"))
-        change.append(UNDATED, events.where(day.isNull()))
-        change.append(LOADS, events.select("loaded_at").distinct())
+        change.append(TABLE, events, day)
+        change.append(LOADS, loads)
 
 
 def read_web_events(store: TableStore, first: date = date.min, last: date = date.max) -> DataFrame:
     """The stored events of a range of days as one table; the shards of other days are not touched."""
-    return store.read(TABLE, {shard for shard in store.shards(TABLE) if first <= date.fromisoformat(shard) <= last})
+    days = (shard for shard in store.shards(TABLE) if shard != UNDATED)
+    return store.read(TABLE, {day for day in days if first <= date.fromisoformat(day) <= last})
 
 
 def shard_summary(events: DataFrame) -> DataFrame:
@@ -65,3 +69,8 @@ def load_web_event_shards(
     load_web_events(store, events.where(F.col("loaded_at") < day_start(history_until)))
     load_web_events(store, events)
     return shard_summary(read_web_events(store))
+
+
+def _earliest(loads: DataFrame) -> Column:
+    micros = loads.agg(F.unix_micros(F.min("loaded_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -70,21 +70,27 @@ def _fill_segments(points: DataFrame, centres: Sequence[Point], segments: int) -
     K-means can end with an empty segment. Its centre is then moved to the most outlying point of
     a segment that can be split.
     """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
+    outlier = F.when(F.min("point") != F.max("point"), F.max(F.struct("from_centre", "point")))
     while True:
-        distances = F.array(*(_squared_distance(typed_literal(centre, "array<double>")) for centre in centres))
-        nearest = F.array_position("distances", F.array_min("distances")) - 1
-        assigned = points.withColumn("distances", distances).withColumn("segment", nearest.cast("int"))
-        summaries = assigned.groupBy("segment").agg(
-            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES)))).alias("mean"),
-            F.when(F.min("point") != F.max("point"), F.max(F.struct(F.array_min("distances"), "point"))).alias("outlier"),
-        )
+        assigned = _assign(points, centres)
         # One row per segment.
-        used = sorted(summaries.collect())
+        used = sorted(assigned.groupBy("segment").agg(*named(mean=mean, outlier=outlier)).collect())
         outliers = [row.outlier for row in used if row.outlier] if len(used) < segments else []
         if len(used) == len(centres) and not outliers:
             return assigned, [row.mean for row in used]
         centres = [centres[row.segment] for row in used] + ([max(outliers).point] if outliers else [])
 
 
+def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add the ``segment`` of the nearest centre, and the squared distance ``from_centre``."""
+    choices = (
+        named(from_centre=_squared_distance(typed_literal(centre, "array<double>")), segment=F.lit(segment))
+        for segment, centre in enumerate(centres)
+    )
+    nearest = F.array_min(F.array(*map(F.struct, choices)))
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
+
+
 def _squared_distance(centre: Column) -> Column:
     return sum(F.pow(F.col("point")[axis] - centre[axis], 2) for axis in range(len(FEATURES)))

@@ -80,7 +80,12 @@ def profile_takers(submissions: DataFrame, revenue: DataFrame, settings: Setting
         .otherwise("not_converted")
     )
     takers = profiled.where(F.isnotnull("submission_id")).select(
-        *("submission_id", "email", "submitted_at", "personality_type", "results_url", "checkout_url"),
+        "submission_id",
+        "email",
+        "submitted_at",
+        "personality_type",
+        "results_url",
+        "checkout_url",
         *CLARITY_SCORES,
         "submission_source",
         *named(
@@ -111,7 +116,9 @@ def attribute_conversions(submissions: DataFrame, revenue: DataFrame, settings:
     clusters = cluster_by_gap(
         public_submissions(submissions, settings), "email", "submitted_at", RETAKE_GAP, cluster_measures()
     ).select(
-        *("first.submission_id", "email", "last.personality_type"),
+        "first.submission_id",
+        "email",
+        "last.personality_type",
         *named(submitted_at="started_at", last_submitted_at="ended_at", superseded=~F.col("is_latest")),
     )
     purchases = typed_reports(revenue, settings).select("email", "personality_type", "created_at")
@@ -126,7 +133,11 @@ def attribute_conversions(submissions: DataFrame, revenue: DataFrame, settings:
         .otherwise("non_converter")
     )
     return matched.select(
-        *("submission_id", "email", "personality_type", "submitted_at", "last_submitted_at"),
+        "submission_id",
+        "email",
+        "personality_type",
+        "submitted_at",
+        "last_submitted_at",
         *named(
             first_purchase_after_submission="created_at",
             superseded="superseded",

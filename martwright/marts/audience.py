@@ -34,12 +34,23 @@ def unify_customers(
     for source in (assessments, shopping, card_spend):
         customers = customers.join(source, "email", "left")
     return customers.select(
-        *("email", "latest.first_name", "personality_type", "results_url"),
+        "email",
+        "latest.first_name",
+        "personality_type",
+        "results_url",
         F.col("status").alias("member_status"),
-        *("signup_source", "subscribed_at", "opted_in_at", "avg_open_rate", "avg_click_rate"),
-        *("first_submission_date", "submission_count"),
+        "signup_source",
+        "subscribed_at",
+        "opted_in_at",
+        "avg_open_rate",
+        "avg_click_rate",
+        "first_submission_date",
+        "submission_count",
         *(F.col(f"latest.{score}").alias(f"latest_{score}") for score in CLARITY_SCORES),
-        *("total_wc_spend", "first_purchase_date", "purchase_count", "total_stripe_spend"),
+        "total_wc_spend",
+        "first_purchase_date",
+        "purchase_count",
+        "total_stripe_spend",
     )
 
 

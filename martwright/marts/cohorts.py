@@ -26,6 +26,7 @@ def video_quarters(video_daily: DataFrame, videos: DataFrame, settings: Settings
     decimals so that its last cent does not depend on the order of the rows.
     """
     quarter = F.col("quarter_number")
+    exact_revenue = F.col("estimated_revenue").try_cast("decimal(38, 6)")
     return (
         video_daily.join(videos.select("video_id", "publish_date"), "video_id")
         .withColumn("quarter_number", life_quarter("publish_date", "date"))
@@ -35,7 +36,7 @@ def video_quarters(video_daily: DataFrame, videos: DataFrame, settings: Settings
             *named(
                 watch_hours=F.round(F.sum("watch_hours"), 2),
                 views=F.sum("views"),
-                estimated_revenue=F.round(F.sum(F.col("estimated_revenue").try_cast("decimal(38, 6)")), 2).cast("double"),
+                estimated_revenue=F.round(F.sum(exact_revenue), 2).cast("double"),
                 subscribers_gained=F.sum("subscribers_gained"),
                 quarter_start_date=F.min("date"),
                 quarter_end_date=F.max("date"),

@@ -79,32 +79,46 @@ def _income(
     charges: DataFrame, orders: DataFrame, video_daily: DataFrame, details: Sequence[str], settings: Settings
 ) -> DataFrame:
     """The three sources in one shape, each tagged with its ``origin`` and carrying its order's ``details``."""
-    return stack(
-        [_card_income(charges, orders, details), _advertising_income(video_daily), _shop_income(orders, details, settings)]
-    )
+    by_card, by_other_means = _card_income(charges, orders, details), _shop_income(orders, details, settings)
+    return stack([by_card, _advertising_income(video_daily), by_other_means])
 
 
 def _card_income(charges: DataFrame, orders: DataFrame, details: Sequence[str]) -> DataFrame:
     is_course_sale = (F.lower("vendor") == COURSES) | F.isnotnull("invoice")
-    platform = F.when(F.isnotnull("wc_order_id"), SHOP).when(is_course_sale, COURSES).otherwise(UNKNOWN)
-    return with_order(charges, orders.select("order_id", *details)).select(
-        *named(origin=F.lit("charge"), transaction_id="charge_id", platform=platform),
-        *("email", "amount", "currency", "created_at", "payment_method_type", *details),
+    payment = named(
+        origin=F.lit("charge"),
+        transaction_id="charge_id",
+        email="email",
+        amount="amount",
+        currency="currency",
+        created_at="created_at",
+        payment_method_type="payment_method_type",
+        platform=F.when(F.isnotnull("wc_order_id"), SHOP).when(is_course_sale, COURSES).otherwise(UNKNOWN),
     )
+    return with_order(charges, orders.select("order_id", *details)).select(*payment, *details)
 
 
 def _advertising_income(video_daily: DataFrame) -> DataFrame:
-    earning = video_daily.where(F.col("estimated_revenue") > 0)
-    per_day = earning.groupBy("date").agg(F.sum("estimated_revenue").alias("amount"))
-    return per_day.select(
-        *named(origin=F.lit("video"), transaction_id=F.col("date").cast("string"), platform=F.lit(VIDEO)),
-        *named(amount="amount", currency=F.lit("usd"), created_at=utc_midnight("date")),
+    payment = named(
+        origin=F.lit("video"),
+        transaction_id=F.col("date").cast("string"),
+        amount=F.sum("estimated_revenue"),
+        currency=F.lit("usd"),
+        created_at=utc_midnight("date"),
+        platform=F.lit(VIDEO),
     )
+    return video_daily.where(F.col("estimated_revenue") > 0).groupBy("date").agg(*payment).drop("date")
 
 
 def _shop_income(orders: DataFrame, details: Sequence[str], settings: Settings) -> DataFrame:
-    return orders.where(F.col("payment_method").isin(*settings.other_payment_methods)).select(
-        *named(origin=F.lit("order"), transaction_id=F.col("order_id").cast("string"), platform=F.lit(SHOP)),
-        *named(amount="order_total", payment_method_type="payment_method"),
-        *("email", "currency", "created_at", *details),
+    payment = named(
+        origin=F.lit("order"),
+        transaction_id=F.col("order_id").cast("string"),
+        email="email",
+        amount="order_total",
+        currency="currency",
+        created_at="created_at",
+        payment_method_type="payment_method",
+        platform=F.lit(SHOP),
     )
+    return orders.where(F.col("payment_method").isin(*settings.other_payment_methods)).select(*payment, *details)

@@ -8,13 +8,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named, or_zero
-from martwright.functions.dates import HOUR, time_slot
+from martwright.functions.columns import named
+from martwright.functions.dates import DAY, time_slot
 from martwright.operators.unions import stack
+from martwright.sources.scratch import materialise
 
 
 def next_match(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], after: str, at: str, slot: timedelta = HOUR
+    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], after: str, at: str, slot: timedelta = DAY
 ) -> DataFrame:
     """Add to each row the earliest candidate with its keys whose time ``at`` is later than ``after``.
 
@@ -23,18 +24,15 @@ def next_match(
 
     Rows and candidates share one timeline, cut into slots so that a hot key spreads over many
     tasks. A match inside a row's own slot is found by a window over that slot. Otherwise it is the
-    first candidate of a later slot, found by a window that sees one row per slot.
+    first candidate of a later slot, found by a window that sees one row per slot. Both inputs are
+    computed once.
     """
     added = [at, *(name for name in candidates.columns if name not in (*keys, at))]
     asking = rows.select(named(_key=F.struct(*keys), _time=after, _row=F.struct(*rows.columns)))
     offered = candidates.dropna(subset=[*keys, at]).select(
         named(_key=F.struct(*keys), _time=at, _match=F.struct(*added))
     )
-    timeline = (
-        stack([asking, offered])
-        .withColumn("_slot", or_zero(time_slot("_time", slot)))
-        .repartition("_key", "_slot")
-    )
+    timeline = materialise(stack([asking, offered]).withColumn("_slot", time_slot("_time", slot)))
 
     later_slots = Window.partitionBy("_key").orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
     beyond_slot = (
@@ -55,6 +53,6 @@ def next_match(
         timeline.withColumn("_within", F.min("_match").over(later_in_slot))
         .where(F.col("_row").isNotNull())
         .join(beyond_slot, ["_key", "_slot"], "left")
-        .withColumn("_found", F.when(F.isnotnull("_time"), F.coalesce("_within", "_beyond")))
+        .withColumn("_found", F.coalesce("_within", "_beyond"))
         .select("_row.*", "_found.*")
     )

@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Keep, whole, the row with the greatest ``order`` for each key.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep, whole, the row that sorts last by ``order`` for each key; nulls sort first.
 
-    ``order`` must not be null and may tie only between copies; use a struct for several criteria,
-    in which a null field sorts lowest. As an aggregate, this thins out a hot key before the
-    shuffle, and columns that nothing uses later are never read.
+    Only copies may tie. As an aggregate, this thins out a hot key before the shuffle.
     """
-    latest = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*latest)
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
+
+
+def latest_figures(names: Sequence[str], time: str) -> list[Column]:
+    """Aggregates that take each named column from the group's row with the greatest, non-null ``time``.
+
+    For large tables of numbers this beats ``latest_per_key``: fixed-width aggregates need no sort,
+    and a column that nothing uses later is never read.
+    """
+    return [F.max_by(name, time).alias(name) for name in names]

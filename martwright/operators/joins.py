@@ -32,14 +32,10 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-
-    hot = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
-    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+        joined = rows.join(F.broadcast(table), key, how)
+    else:
+        joined = _salted_join(rows, table, key, spread_by, how)
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
 def with_group_measures(
@@ -62,6 +58,15 @@ def with_group_measures(
     return salted.join(wholes, own_part, "left").drop("_salt", "_part_key", "_part_salt")
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
+    hot = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
+    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def _salt_count(rows: DataFrame) -> int:
     return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 

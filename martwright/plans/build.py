@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.functions.json_text import typed_literal
 from martwright.operators.unions import row_counts
 from martwright.plans.models import MARTS, downstream_marts
@@ -49,10 +50,9 @@ def rebuild_downstream(warehouse: Warehouse, store: TableStore, *selected: str)
     Returns one row per mart: whether it was ``rebuilt``, and its ``rows_before`` and ``rows_after``.
     """
     marts = downstream_marts(selected)
-    before = mart_sizes(store).select("mart", F.col("row_count").alias("rows_before"))
+    before = mart_sizes(store).select(named(mart="mart", rebuilt=F.col("mart").isin(marts), rows_before="row_count"))
     build_marts(warehouse, store, marts)
-    after = mart_sizes(store).select("mart", F.col("row_count").alias("rows_after"))
-    return before.join(after, "mart").select("mart", F.col("mart").isin(marts).alias("rebuilt"), "rows_before", "rows_after")
+    return before.join(mart_sizes(store).select(named(mart="mart", rows_after="row_count")), "mart")
 
 
 def mart_sizes(store: TableStore) -> DataFrame:

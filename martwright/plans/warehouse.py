@@ -9,13 +9,11 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.ingest.blog import post_records
 from martwright.ingest.channel import channel_rows
-from martwright.ingest.commerce import charge_records, order_records
+from martwright.ingest.commerce import charge_records
 from martwright.ingest.forms import stored_submissions, submission_records
-from martwright.ingest.mailing import accepted_records, activity_records
 from martwright.ingest.podcasts import episode_records, stored_episodes
 from martwright.ingest.video_catalog import video_records
 from martwright.operators.nested import flatten, join_children
@@ -23,6 +21,8 @@ from martwright.plans.models import MODELS, STAGING
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
 from martwright.sources.store import TableStore
+from martwright.staging.audience import unnest_activity
+from martwright.staging.commerce import unnest_orders
 
 
 class Warehouse:
@@ -74,19 +74,14 @@ class Warehouse:
 def over_landing(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> Warehouse:
     """The warehouse straight over the landed feeds, with each load's shaping applied on the fly."""
     feed = partial(read_feed, spark, landing)
-
-    def activity_entries() -> DataFrame:
-        records = accepted_records(activity_records(feed("email_activity"), feed("campaigns")))
-        return records.withColumn("entry", F.explode("activity"))
-
     sources = {
         "web_events": lambda: feed("web_events"),
         "submissions": lambda: submission_records(feed("submissions"), settings),
         "members": lambda: flatten(feed("members")),
         "campaigns": lambda: flatten(feed("campaigns")),
-        "email_activity": activity_entries,
+        "email_activity": lambda: unnest_activity(feed("email_activity"), feed("campaigns")),
         "charges": lambda: charge_records(feed("charges"), settings),
-        "shop_orders": lambda: order_records(feed("shop_orders")).withColumn("line", F.explode_outer("line_items")),
+        "shop_orders": lambda: unnest_orders(feed("shop_orders")),
         "posts": lambda: post_records(feed("posts")),
         "episodes": lambda: episode_records(feed("api_responses"), settings),
         "video_daily": lambda: feed("video_daily"),

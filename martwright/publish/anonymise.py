@@ -106,8 +106,9 @@ def publish_anonymised_warehouse(
     spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish all nine tables with the demonstration factor and describe the published copy."""
-    store = open_store(spark, target)
-    publish(over_landing(spark, landing, settings), store, DEMO_SCALE_FACTOR)
+    marts, store = over_landing(spark, landing, settings), open_store(spark, target)
+    with marts.sharing_staging([*COPIED, *ANONYMISED]):
+        publish(marts, store, DEMO_SCALE_FACTOR)
     return publication_summary(store)
 
 

@@ -58,7 +58,7 @@ class Check:
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Run all checks and return, for each, ``rows_tested``, ``failures`` and ``status``.
+    """Run all checks now and return, for each, ``rows_tested``, ``failures`` and ``status``.
 
     Every test can be read off a count per value, so the tests of a column share one pass over its
     table, and the not-null tests of that table ride along with it.
@@ -97,7 +97,8 @@ def enforce(results: DataFrame) -> None:
 
 
 def _one_pass(tables: Tables, table: str, column: str | None, checks: Sequence[Check]) -> DataFrame:
-    nulls = [F.count_if(F.isnull(check.column)).alias(f"_nulls_{check.column}") for check in checks if check.test == NOT_NULL]
+    required = {check.column for check in checks if check.test == NOT_NULL}
+    nulls = [F.count_if(F.isnull(name)).alias(f"_nulls_{name}") for name in sorted(required)]
     values = tables[table].groupBy([column] if column else []).agg(F.count("*").alias("_rows"), *nulls)
     for parent in {check.parent for check in checks if check.parent}:
         known = tables[parent].select(column, F.lit(True).alias(f"_in_{parent}")).distinct()

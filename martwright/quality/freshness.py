@@ -1,10 +1,10 @@
-"""When each source last delivered."""
+"""When each source last delivered, and when each store last changed."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -18,13 +18,13 @@ from martwright.operators.unions import literal_rows, stack
 from martwright.session import run_together
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
-from martwright.sources.store import open_store
+from martwright.sources.store import TableStore, open_store
 
 log = logging.getLogger(__name__)
 
 REPORT_TIME_OF_DAY = timedelta(hours=11)
 MAX_AGE = timedelta(hours=24)
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class Source(NamedTuple):
@@ -56,17 +56,43 @@ def last_load(spark: SparkSession, landing: str, source: Source) -> datetime | N
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
-def freshness(
+def source_freshness(
     spark: SparkSession, landing: str, now: datetime, sources: Mapping[str, Source] = SOURCES
 ) -> DataFrame:
-    """One row per source. Each is read in a job of its own, so an unreadable one spoils only its row."""
+    """One row per source, from the load times of its landed rows."""
+    return _report(spark, sources, lambda name: last_load(spark, landing, sources[name]), now)
 
-    def report(name: str) -> dict[str, object]:
+
+def store_freshness(spark: SparkSession, roots: Sequence[str], now: datetime) -> DataFrame:
+    """One row per store, such as the raw layer or the marts, from its manifest alone: no table is read."""
+
+    def last_change(root: str) -> datetime | None:
+        store = TableStore(spark, root)
+        return max(map(store.published_at, store.tables()), default=None)
+
+    return _report(spark, roots, last_change, now)
+
+
+def freshness_report(
+    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replace and return the report of which sources had missed their load by late morning of the run day."""
+    store, now = open_store(spark, target), day_start(settings.run_day) + REPORT_TIME_OF_DAY
+    store.replace({"freshness": source_freshness(spark, landing, now)})
+    return store["freshness"]
+
+
+def _report(
+    spark: SparkSession, names: Iterable[str], last_loaded: Callable[[str], datetime | None], now: datetime
+) -> DataFrame:
+    """Each name is looked up on its own, so one that cannot be read spoils only its row."""
+
+    def describe(name: str) -> dict[str, object]:
         try:
-            loaded_at = last_load(spark, landing, sources[name])
+            loaded_at = last_loaded(name)
             shown = f"{loaded_at:%Y-%m-%d %H:%M}" if loaded_at else "no tables"
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("the source %s cannot be read: %s", name, error)
+        except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
+            log.warning("%s cannot be read: %s", name, error)
             loaded_at, shown = None, "unreadable"
         return {
             "source": name,
@@ -76,13 +102,4 @@ def freshness(
         }
 
     fields = "source string, last_loaded_at timestamp, last_loaded string, is_stale boolean"
-    return literal_rows(spark, run_together(spark, report, sources), fields)
-
-
-def freshness_report(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Replace and return the report of which sources had missed their load by late morning of the run day."""
-    store = open_store(spark, target)
-    store.replace({"freshness": freshness(spark, landing, day_start(settings.run_day) + REPORT_TIME_OF_DAY)})
-    return store["freshness"]
+    return literal_rows(spark, run_together(spark, describe, names), fields)

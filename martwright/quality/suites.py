@@ -99,8 +99,10 @@ def source_data_tests(spark: SparkSession, landing: str, settings: Settings = DE
 
 
 def mart_key_tests(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The not-null and uniqueness tests of the marts, which are computed only as far as the tests need."""
-    return check_marts(spark, over_landing(spark, landing, settings), KEY_CHECKS)
+    """The not-null and uniqueness tests of the marts that the landed feeds give."""
+    marts = over_landing(spark, landing, settings)
+    with marts.sharing_staging({check.table for check in KEY_CHECKS}):
+        return check_marts(spark, marts, KEY_CHECKS)
 
 
 def mart_value_tests(
@@ -108,8 +110,9 @@ def mart_value_tests(
 ) -> DataFrame:
     """The accepted-values and relationship tests of the marts; failing video facts are stored."""
     marts, checks = over_landing(spark, landing, settings), value_checks(settings)
-    store_failures(marts, checks, open_store(spark, target))
-    return check_marts(spark, marts, checks)
+    with marts.sharing_staging({check.table for check in checks}):
+        store_failures(marts, checks, open_store(spark, target))
+        return check_marts(spark, marts, checks)
 
 
 def stored_orphan_failures(

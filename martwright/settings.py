@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of a run. No job reads the clock, so a run can be repeated exactly."""
+    """Parameters of a run. No result depends on the clock, so a run can be repeated exactly."""
 
     run_day: date = date(2026, 11, 1)
 

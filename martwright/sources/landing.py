@@ -1,22 +1,37 @@
-"""Reading the landing folder, where each feed is a file or a folder named ``<feed>.parquet``."""
+"""Reading the landing folder, where each feed is a file or a folder named ``<feed>.<format>``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.files import Folder
 from martwright.sources.schemas import FEED_SCHEMAS
 
+# In order of preference, with their read options. JSON holds one record per line, and a line that
+# does not fit the schema fails the read instead of becoming a row of nulls.
+FORMATS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
+
 
 def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """All landed rows of a feed, read with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{landing}/{feed}.parquet")
+    kind = _landed_format(spark, landing, feed)
+    return spark.read.load(f"{landing}/{feed}.{kind}", kind, FEED_SCHEMAS[feed], **FORMATS[kind])
 
 
 def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a feed as a stream of newly landed files, read with its declared schema."""
+    kind = _landed_format(spark, landing, feed)
     # By default the file source passes over files a week older than the newest; late files count here.
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which may name a single file as well as a folder.
-    return reader.parquet(f"{landing}/{{{feed}.parquet}}")
+    return reader.load(f"{landing}/{{{feed}.{kind}}}", kind, FEED_SCHEMAS[feed], **FORMATS[kind])
+
+
+def _landed_format(spark: SparkSession, landing: str, feed: str) -> str:
+    folder = Folder(spark, str(landing))
+    for kind in FORMATS:
+        if folder.exists(f"{feed}.{kind}"):
+            return kind
+    raise FileNotFoundError(f"{landing} has none of {', '.join(f'{feed}.{kind}' for kind in FORMATS)}")

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -72,6 +73,10 @@ class TableStore:
         """The shards of a table that hold rows; none if the table does not exist."""
         return sorted(self._current()["tables"].get(table, {}).get("shards", ()))
 
+    def published_at(self, table: str) -> datetime:
+        """When the table last changed."""
+        return datetime.fromisoformat(self._current()["tables"][table]["published_at"])
+
     def note(self, key: str) -> str | int | None:
         """A value published together with the tables, such as how far a job has come."""
         return self._current()["notes"].get(key)
@@ -132,7 +137,11 @@ class TableStore:
                     shards.pop(shard, None)
                 for shard, folder in write.folders.items():
                     shards.setdefault(shard, []).append(folder)
-                manifest["tables"][write.table] = {"schema": write.schema.jsonValue(), "shards": shards}
+                manifest["tables"][write.table] = {
+                    "schema": write.schema.jsonValue(),
+                    "shards": shards,
+                    "published_at": datetime.now(UTC).isoformat(),
+                }
             self.folder.create_text(_manifest_path(self._version + 1), json.dumps(manifest))
             self._version += 1
             self._manifest = manifest

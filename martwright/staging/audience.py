@@ -58,7 +58,7 @@ def stage_members(members: DataFrame) -> DataFrame:
             avg_click_rate="stats__avg_click_rate",
         )
     )
-    return latest_per_key(contacts, ["email"], F.struct("last_changed_at", "member_id"))
+    return latest_per_key(contacts, ["email"], ["last_changed_at", "member_id"])
 
 
 def stage_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -104,6 +104,11 @@ def stage_email_activity(entries: DataFrame) -> DataFrame:
     )
 
 
+def unnest_activity(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Landed recipient records as ``stage_email_activity`` takes them, filtered as the load would."""
+    return activity_records(accepted_records(activity), campaigns).withColumn("entry", F.explode("activity"))
+
+
 def stg_submissions(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per assessment submission."""
     return stage_submissions(submission_records(read_feed(spark, landing, "submissions"), settings))
@@ -126,5 +131,5 @@ def merge_variant_columns(spark: SparkSession, landing: str) -> DataFrame:
 
 def stg_email_activity(spark: SparkSession, landing: str) -> DataFrame:
     """Everything that recipients did with sent campaigns."""
-    records = activity_records(read_feed(spark, landing, "email_activity"), read_feed(spark, landing, "campaigns"))
-    return stage_email_activity(accepted_records(records).withColumn("entry", F.explode("activity")))
+    activity, campaigns = read_feed(spark, landing, "email_activity"), read_feed(spark, landing, "campaigns")
+    return stage_email_activity(unnest_activity(activity, campaigns))

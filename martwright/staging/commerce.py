@@ -47,7 +47,7 @@ def stage_charges(charges: DataFrame) -> DataFrame:
 
 def stage_order_lines(lines: DataFrame) -> DataFrame:
     """Paid orders with numeric totals, from orders with one ``line`` each (null if they have none)."""
-    return lines.where(F.col("status").isin(*PAID_ORDER_STATUSES)).select(
+    return _paid(lines).select(
         *named(
             order_id="id",
             email=clean_email("billing__email"),
@@ -69,9 +69,9 @@ def stage_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def landed_order_lines(orders: DataFrame) -> DataFrame:
-    """Order lines straight from landed orders, whose line items are still nested."""
-    return stage_order_lines(order_records(orders).withColumn("line", F.explode_outer("line_items")))
+def unnest_orders(orders: DataFrame) -> DataFrame:
+    """Landed orders as ``stage_order_lines`` takes them. Unpaid ones are dropped first, at the scan."""
+    return order_records(_paid(orders)).withColumn("line", F.explode_outer("line_items"))
 
 
 def stg_charges(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,4 +81,8 @@ def stg_charges(spark: SparkSession, landing: str, settings: Settings = DEFAULTS
 
 def stg_order_lines(spark: SparkSession, landing: str) -> DataFrame:
     """One row per line item of a paid order, and one for a paid order without any."""
-    return landed_order_lines(read_feed(spark, landing, "shop_orders"))
+    return stage_order_lines(unnest_orders(read_feed(spark, landing, "shop_orders")))
+
+
+def _paid(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("status").isin(*PAID_ORDER_STATUSES))

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import finite_or_zero, or_zero
 from martwright.functions.dates import iso_date
 from martwright.ingest.video_catalog import video_records
-from martwright.operators.dedup import latest_per_key
+from martwright.operators.dedup import latest_figures, latest_per_key
 from martwright.sources.landing import read_feed
 
 
 def stage_video_daily(metrics: DataFrame) -> DataFrame:
     """The latest figures per video and valid day, with missing ones as 0 and minutes as hours."""
     dated = metrics.withColumn("date", iso_date("date")).where(F.col("date").isNotNull())
-    return latest_per_key(dated, ["video_id", "date"], "loaded_at").select(
+    figures = latest_figures(dated.drop("video_id", "date").columns, "loaded_at")
+    latest = dated.groupBy("video_id", "date").agg(*figures)
+    return latest.select(
         "video_id",
         "date",
         *_counts("views"),
@@ -29,7 +31,7 @@ def stage_video_daily(metrics: DataFrame) -> DataFrame:
 
 def stage_channel_daily(reports: DataFrame) -> DataFrame:
     """The whole channel's figures per day from the latest report, with missing ones as 0."""
-    return latest_per_key(reports, ["date"], F.struct("loaded_at", "response_id", "row_index")).select(
+    return latest_per_key(reports, ["date"], ["loaded_at", "response_id", "row_index"]).select(
         "date",
         *_counts("views"),
         _watch_hours(),
@@ -41,10 +43,10 @@ def stage_channel_daily(reports: DataFrame) -> DataFrame:
 
 def stage_video_metadata(records: DataFrame) -> DataFrame:
     """One row per video: the record with the earliest publish date, none being earliest of all."""
-    dated = records.withColumn("publish_date", iso_date("publish_date"))
-    preference = F.struct(F.isnull("publish_date"), -F.unix_date("publish_date"), "loaded_at")
-    chosen = latest_per_key(dated, ["video_id"], preference)
-    return chosen.select("video_id", "title", "publish_date", "duration_iso", "tags")
+    publish_date = iso_date("publish_date").alias("publish_date")
+    dated = records.select("video_id", "title", publish_date, "duration_iso", "tags", "loaded_at")
+    preference = [F.isnull("publish_date"), -F.unix_date("publish_date"), "loaded_at"]
+    return latest_per_key(dated, ["video_id"], preference).drop("loaded_at")
 
 
 def stage_video_playlists(memberships: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from martwright.sources.landing import stream_feed
 from martwright.sources.scratch import materialise
 from martwright.sources.store import Change, open_store
 from martwright.staging.audience import stage_submissions
-from martwright.staging.commerce import landed_order_lines
+from martwright.staging.commerce import stage_order_lines, unnest_orders
 from martwright.streaming.runner import catch_up
 
 CLUSTERS, CLUSTERED = "submission_clusters", "submission_clusters_members"
@@ -58,7 +58,7 @@ def update_matches(change: Change, batch: DataFrame, settings: Settings = DEFAUL
     """
     store = change.store
     takers = materialise(_submissions(_side(batch, "submission"), settings).dropna())
-    reports = typed_reports(landed_order_lines(_side(batch, "order")), settings)
+    reports = typed_reports(stage_order_lines(unnest_orders(_side(batch, "order"))), settings)
     purchases = materialise(
         reports.select("email", "personality_type", F.col("created_at").alias("purchased_at"), "order_id").dropna()
     )

@@ -24,15 +24,10 @@ def start_stream(
     last_applied = f"last batch of the stream {name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if store.note(last_applied) == number:
-            return
-        batch.persist()
-        try:
+        if store.note(last_applied) != number:
             with store.change() as change:
                 apply_batch(change, batch)
                 change.notes[last_applied] = number
-        finally:
-            batch.unpersist()
 
     progress = f"streams/{name}"
     if store.note(last_applied) is not None and not store.folder.exists(progress):

@@ -7,7 +7,7 @@ broken on purpose.
 from __future__ import annotations
 
 import json
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 from random import Random
 
 from tests.feeds import TODAYS_LOAD, at, response
@@ -184,7 +184,8 @@ def _api_responses(draw: Random) -> list[dict]:
         feed = draw.choice(list(entries))
         key = "rows" if feed == "channel_report" else "items"
         whole = json.dumps({"next": None, key: [entries[feed]() for _ in range(draw.randrange(8))]}, indent=number % 2)
-        spoiled = [whole[:-1], whole + "}", whole + whole, whole + " x", f"[{whole}]", f'{{"{key}": 5}}', "{}", "", None]
+        spoiled = [whole[:-1], whole + "}", whole + whole, whole + " x", "", None]
+        spoiled += [f"[{whole}]", json.dumps({key: 5}), "{}"]
         body = whole + " \n" if draw.random() < 0.7 else draw.choice(spoiled)
         fields = _mix(draw, show_id=["show_main", "show_main", "show_second", "show_second", "other", None])
         fields |= _mix(draw, http_status=[200] * 7 + [500], loaded_at=LOADS[2:])
@@ -246,7 +247,7 @@ def _email_activity(draw: Random) -> list[dict]:
 
 
 def _charges(draw: Random) -> list[dict]:
-    seconds = [int(moment.replace(tzinfo=timezone.utc).timestamp()) for moment in (*MOMENTS, at("2022-01-01"))]
+    seconds = [int(moment.replace(tzinfo=UTC).timestamp()) for moment in (*MOMENTS, at("2022-01-01"))]
     return [
         _mix(
             draw,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -55,7 +55,7 @@ def assert_matches_sql(frame: DataFrame, landing: str | Path, statement: str) ->
 
 
 def _in_utc(value: object) -> object:
-    return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
+    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
 def _same(got: object, want: object) -> bool:

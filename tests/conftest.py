@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,10 +16,18 @@ from martwright.sources.store import TableStore
 from tests.awkward_feeds import awkward_feeds
 from tests.feeds import land
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "2g"}
+    options = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        "spark.driver.memory": "2g",
+        # The inputs are tiny, so code that is compiled quickly beats code that runs quickly.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -59,6 +68,24 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[[str], None]], None]:
+    """For a test parametrised by ``name``: its first case runs the check for all selected names at once.
+
+    Every case then reports its own outcome. One small Spark job after another would leave most cores idle.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, case.callspec.params["name"])
+        request.node.stash[_OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for the length of one test."""

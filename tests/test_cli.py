@@ -34,6 +34,8 @@ def test_a_day_of_operations(spark, command, tmp_path, monkeypatch, capsys, capl
     assert len(TableStore(spark, f"{tmp_path}/shared").tables()) == 9
 
     capsys.readouterr()
+    assert command("status {work}/marts {work}/nothing") == 0
+    assert capsys.readouterr().out.count("no tables") == 1
     assert command("list-unused {work}/marts") == 0
     (replaced,) = capsys.readouterr().out.split()
     assert "/data/dim_campaigns-" in replaced

@@ -1,5 +1,7 @@
 """Feeds without a single row give empty results or zeros, and errors only where a guard asks for one."""
 
+from functools import partial
+
 import pytest
 
 from martwright.catalogue import all_queries
@@ -31,13 +33,17 @@ NOTHING = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - GUARDED))
-def test_result_is_empty_or_all_zeros(spark, empty, name):
-    rows = [row.asDict() for row in QUERIES[name](spark, empty).collect()]
+def assert_nothing_found(spark, landing, name):
+    rows = [row.asDict() for row in QUERIES[name](spark, landing).collect()]
     assert len(rows) == FIXED_SIZES.get(name, 0)
     assert all(row[column] == NOTHING[column] for row in rows for column in row.keys() & NOTHING.keys())
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - GUARDED))
+def test_result_is_empty_or_all_zeros(spark, empty, side_by_side, name):
+    side_by_side(partial(assert_nothing_found, spark, empty))
+
+
 @pytest.mark.parametrize("name", GUARDED)
 def test_guarded_loads_fail(spark, empty, name):
     with pytest.raises(EmptyLoadError):

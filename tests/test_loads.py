@@ -170,12 +170,16 @@ def test_late_web_events_join_their_own_days_exactly_once(spark, store):
         load_web_events(store, events(*early, *late))
 
     assert_rows(read_web_events(store).groupBy("event_date").count(), [("20261001", 1), ("20261002", 4)])
-    assert_rows(store["web_events_undated"].select("event_date"), [("2026-10",)])
+    assert_rows(store.read("web_events", ["undated"]).select("event_date"), [("2026-10",)])
     assert stored_files < set(store["web_events"].inputFiles())
     assert len(read_web_events(store, last=date(2026, 10, 1)).inputFiles()) == 1
 
 
 def test_the_response_audit_stores_the_bad_ones(spark, store, tmp_path):
-    pages = [response(1, "search", {"items": []}), response(2, "search", {}), response(3, "search", {}, http_status=403)]
+    pages = [
+        response(1, "search", {"items": []}),
+        response(2, "search", {}),
+        response(3, "search", {}, http_status=403),
+    ]
     api_response_audit(spark, land(tmp_path, api_responses=pages), store.root)
     assert_rows(store["bad_responses"].select("response_id", "kind"), [(2, "unreadable"), (3, "failed")])

@@ -40,7 +40,7 @@ def largest_partition_share(rows):
 
 def test_latest_per_key_takes_the_row_whole(spark):
     rows = [("a", 1, 1, "old"), ("a", 2, None, None), ("a", 2, None, None), ("a", None, 9, "x"), (None, None, 3, "y")]
-    latest = latest_per_key(frame(spark, "key string, load int, n int, text string", rows), ["key"], F.struct("load"))
+    latest = latest_per_key(frame(spark, "key string, load int, n int, text string", rows), ["key"], ["load"])
     assert_rows(latest, [("a", 2, None, None), (None, None, 3, "y")])
 
 
@@ -136,7 +136,8 @@ def test_grouped_percentiles(spark):
     expected = []
     for key, values in groups.items():
         known = [value for value in values if value is not None]
-        expected.append((key, len(values), *(float(np.quantile(known, q)) if known else None for q in fractions.values())))
+        percentiles = (float(np.quantile(known, fraction)) if known else None for fraction in fractions.values())
+        expected.append((key, len(values), *percentiles))
     rows = frame(spark, "key string, value double", [(key, value) for key in groups for value in groups[key]])
     assert_rows(grouped_percentiles(rows, ["key"], "value", fractions, {"size": row_count()}), expected)
 

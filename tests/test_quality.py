@@ -1,9 +1,11 @@
 """Data tests and the freshness report."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from martwright.quality.checks import Check, DataTestError, enforce, failing_rows, run_checks, store_failures
-from martwright.quality.freshness import freshness_report
+from martwright.quality.freshness import freshness_report, store_freshness
 from tests.comparing import assert_rows
 from tests.feeds import at, frame, land
 
@@ -24,8 +26,13 @@ def tables(spark):
 
 def test_each_kind_of_test_counts_its_own_failures(spark, tables):
     results = run_checks(spark, tables, CHECKS).select("test", "rows_tested", "failures", "status")
-    expected = [("not_null", 2, "fail"), ("unique", 1, "fail"), ("accepted_values", 2, "fail"), ("relationships", 3, "warn")]
-    assert_rows(results, [(test, 6, failures, status) for test, failures, status in expected])
+    expected = [
+        ("not_null", 6, 2, "fail"),
+        ("unique", 6, 1, "fail"),
+        ("accepted_values", 6, 2, "fail"),
+        ("relationships", 6, 3, "warn"),
+    ]
+    assert_rows(results, expected)
 
 
 def test_failing_rows(tables):
@@ -72,3 +79,10 @@ def test_freshness_tells_stale_empty_and_unreadable_sources_apart(spark, tmp_pat
             ("web", None, "unreadable", True),
         ],
     )
+
+
+def test_a_store_turns_stale_a_day_after_its_last_change(spark, store):
+    store.replace({"numbers": spark.range(1)})
+    for hours, is_stale in ((23, False), (25, True)):
+        report = store_freshness(spark, [store.root], datetime.now(UTC) + timedelta(hours=hours))
+        assert_rows(report.select("source", "is_stale"), [(store.root, is_stale)])

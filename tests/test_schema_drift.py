@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from martwright.ingest.schema_drift import column_report, load_with_schema_drift, read_catalogue
+from martwright.ingest.schema_drift import column_report, load_with_schema_drift, stored_schema
 from martwright.sources.landing import read_feed
 from tests.comparing import assert_rows
 from tests.feeds import feed_rows, response
@@ -28,9 +28,9 @@ def leaves(node, row_id, path):
 
 
 def stored_leaves(store):
-    columns = [field for field in read_catalogue(store) if field.kind not in ("list", "object")]
-    rows = {table: store[table].collect() for table in {column.table_name for column in columns}}
-    cells = ((row["_id"], column.path, row[column.name]) for column in columns for row in rows[column.table_name])
+    columns = [field for field in stored_schema(store).fields() if field.kind not in ("list", "object")]
+    rows = {table: store[table].collect() for table in {column.parent_table for column in columns}}
+    cells = ((row["_id"], column.path, row[column.name]) for column in columns for row in rows[column.parent_table])
     return Counter((row_id, path, type(value), value) for row_id, path, value in cells if value is not None)
 
 
@@ -40,7 +40,7 @@ def test_objects_are_flattened_and_lists_become_child_tables(store):
     assert_rows(store["inferred_shop__lines"].select("_id", "_parent_id"), [("1.0", "1"), ("1.1", "1")])
     tags = store["inferred_shop__lines__tags"].select("_parent_id", "_list_index", "value")
     assert_rows(tags, [("1.0", 0, "a"), ("1.0", 1, "b")])
-    assert_rows(store["inferred_unusable_responses"].select("response_id"), [(2,)])
+    assert_rows(store["drift_unusable_responses"].select("response_id"), [(2,)])
 
 
 def test_columns_keep_their_names_and_types_in_later_loads(store):

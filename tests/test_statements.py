@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what that statement returns in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from martwright.catalogue import all_queries
@@ -10,16 +12,26 @@ QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & statement_files().keys())
 
 
+def compare(spark, landing, name):
+    assert_matches_sql(QUERIES[name](spark, landing), landing, standalone_sql(name))
+
+
+@pytest.fixture(scope="module")
+def unusual_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    return session
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sample, standalone_sql(name))
+def test_on_the_sample(spark, sample, side_by_side, name):
+    side_by_side(partial(compare, spark, sample))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_without_broadcasts_and_far_from_utc(spark, awkward, configure, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, standalone_sql(name))
+def test_on_awkward_rows_without_broadcasts_and_far_from_utc(unusual_session, awkward, side_by_side, name):
+    side_by_side(partial(compare, unusual_session, awkward))
 
 
 @pytest.mark.parametrize("name", STATED)

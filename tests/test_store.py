@@ -55,10 +55,12 @@ def test_shards_are_read_alone_whatever_their_names(spark, store):
 
 
 def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, store):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     def add(rows):
         with store.change() as change:
-            incoming = frame(spark, "key string, n bigint", rows)
-            merge_into(change, "sums", incoming, F.col("key"), lambda both: both.groupBy("key").agg(F.sum("n").alias("n")))
+            merge_into(change, "sums", frame(spark, "key string, n bigint", rows), F.col("key"), add_up)
 
     add([("a", 1), ("b", 2)])
     untouched = store.read("sums", ["a"]).inputFiles()

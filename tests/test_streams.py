@@ -29,7 +29,8 @@ STREAMED_FEEDS = {
 
 # The person behind these submissions and orders is made up for the tests.
 def submission(key, time):
-    return {"id": key, "form": "standard", "email": "al@example.com", "personality_type": "INFJ", "created_at": at(time)}
+    answers = {"form": "standard", "email": "al@example.com", "personality_type": "INFJ"}
+    return {"id": key, "created_at": at(time), **answers}
 
 
 def order(key, time):
@@ -90,7 +91,8 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
 
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, store):
     def land_views(views, load):
-        return land(tmp_path, video_daily=[{"video_id": "v", "date": "2026-10-01", "views": views, "loaded_at": at(load)}])
+        revision = {"video_id": "v", "date": "2026-10-01", "views": views, "loaded_at": at(load)}
+        return land(tmp_path, video_daily=[revision])
 
     loads = stream_feed(spark, land_views(1, "2026-10-03"), "video_daily", files_per_batch=1)
     query = start_stream("metrics", loads, store, merge_video_metrics, every="200 milliseconds")
