@@ -62,6 +62,19 @@ def revenue_mix(transactions: DataFrame) -> DataFrame:
     )
 
 
+def net_of_refunds(charges: DataFrame) -> DataFrame:
+    """Card revenue per month of the charge and currency, before and after partial refunds."""
+    figures = named(
+        charges=F.count("*"),
+        partly_refunded=F.count_if(F.col("amount_refunded") > 0),
+        disputed=F.count_if("disputed"),
+        gross=F.sum("amount"),
+        refunded=or_zero(F.sum("amount_refunded")),
+    )
+    months = charges.groupBy(year_month(utc_date("created_at")).alias("year_month"), "currency").agg(*figures)
+    return months.withColumn("net", F.col("gross") - F.col("refunded"))
+
+
 def stitch_accounts(charges: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Join addresses that pay for one another's orders, over chains of any length, into accounts.
 
@@ -91,6 +104,11 @@ def monthly_revenue_mix(spark: SparkSession, landing: str, settings: Settings =
     return revenue_mix(revenue_by_transaction(spark, landing, settings))
 
 
+def monthly_refunds(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """By how much the revenue mart, which counts partly refunded charges in full, overstates card income."""
+    return net_of_refunds(stg_charges(spark, landing, settings))
+
+
 def identity_stitching(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per paying or buying address, so that lifetime value is not split across addresses."""
     return stitch_accounts(stg_charges(spark, landing, settings), stg_order_lines(spark, landing))

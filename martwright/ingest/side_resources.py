@@ -90,10 +90,11 @@ def load_side_resources(
     A resource without any usable page keeps its stored tables, since an outage says nothing about
     its records. Returns the ``row_count`` of every table written, by ``table_name``.
     """
+    responses = responses.where(F.col("feed").isin(*resources))
     pages = materialise(latest_load(usable(responses), "feed", resources))
     # One row per resource at most.
     answered = sorted(row.feed for row in pages.select("feed").distinct().collect())
-    tables = {"side_resources_unusable_responses": unusable(responses.where(F.col("feed").isin(*resources)))}
+    tables = {"side_resources_unusable_responses": unusable(responses)}
     for feed in answered:
         tables |= split_lists(feed, resource_records(pages.where(F.col("feed") == feed), resources[feed]), "id")
     store.replace(tables)
