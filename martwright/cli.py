@@ -18,8 +18,7 @@ from martwright.catalogue import all_queries
 from martwright.ingest.guard import EmptyLoadError
 from martwright.ingest.side_resources import load_side_resources
 from martwright.ingest.video_metrics import backfill
-from martwright.plans.build import build_marts, mart_sizes
-from martwright.plans.models import MARTS, downstream_marts
+from martwright.plans.build import build_marts, mart_sizes, rebuild_downstream
 from martwright.plans.refresh import daily_refresh
 from martwright.plans.warehouse import over_landing, over_raw_tables
 from martwright.publish.anonymise import publication_summary, publish
@@ -73,8 +72,11 @@ def _build(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     else:
         warehouse = over_landing(spark, options.landing, settings)
     store = TableStore(spark, options.marts)
-    build_marts(warehouse, store, downstream_marts(options.select) if options.select else MARTS)
-    _show(mart_sizes(store))
+    if options.select:
+        _show(rebuild_downstream(warehouse, store, *options.select))
+    else:
+        build_marts(warehouse, store)
+        _show(mart_sizes(store))
 
 
 def _backfill(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -102,9 +104,11 @@ def _test_marts(spark: SparkSession, options: Namespace, settings: Settings) ->
 
 def _publish(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """Publish the anonymised copy of the stored marts."""
+    scale_factor = os.environ.get(SCALE_FACTOR_VARIABLE)
+    if not scale_factor:
+        raise SystemExit(f"set {SCALE_FACTOR_VARIABLE} to the secret factor by which money is scaled")
     target = TableStore(spark, options.target)
-    secrets = os.environ.get(SCALE_FACTOR_VARIABLE), os.environ.get(SALT_VARIABLE, "")
-    publish(TableStore(spark, options.marts), target, *secrets)
+    publish(TableStore(spark, options.marts), target, scale_factor, os.environ.get(SALT_VARIABLE, ""))
     _show(publication_summary(target))
 
 
@@ -119,7 +123,7 @@ def _run(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        _show(rows)
+        rows.show(truncate=60)
 
 
 def _status(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -133,9 +137,9 @@ def _list_unused(spark: SparkSession, options: Namespace, settings: Settings) ->
         print(folder)
 
 
-def _show(rows: DataFrame) -> DataFrame:
-    rows.show(_SHOWN_ROWS, truncate=60)
-    return rows
+def _show(summary: DataFrame) -> DataFrame:
+    summary.orderBy(summary.columns).show(_SHOWN_ROWS, truncate=False)
+    return summary
 
 
 def _parser() -> argparse.ArgumentParser:

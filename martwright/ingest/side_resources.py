@@ -98,4 +98,4 @@ def load_side_resources(
     for feed in answered:
         tables |= split_lists(feed, resource_records(pages.where(F.col("feed") == feed), resources[feed]), "id")
     store.replace(tables)
-    return row_counts({table: store.read(table) for table in tables}, "table_name")
+    return row_counts(store.spark, {table: store.read(table) for table in tables}, "table_name")

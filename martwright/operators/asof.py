@@ -3,56 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
-from martwright.functions.dates import DAY, time_slot
+from martwright.operators.ranges import RANGE, sorted_ranges
 from martwright.operators.unions import stack
-from martwright.sources.scratch import materialise
 
 
-def next_match(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], after: str, at: str, slot: timedelta = DAY
-) -> DataFrame:
+def next_match(rows: DataFrame, candidates: DataFrame, keys: Sequence[str], after: str, at: str) -> DataFrame:
     """Add to each row the earliest candidate with its keys whose time ``at`` is later than ``after``.
 
     Ties go to the candidate whose other columns are least. The added columns are null without a
     match, and null keys or times match nothing.
 
-    Rows and candidates share one timeline, cut into slots so that a hot key spreads over many
-    tasks. A match inside a row's own slot is found by a window over that slot. Otherwise it is the
-    first candidate of a later slot, found by a window that sees one row per slot. Both inputs are
-    computed once.
+    Rows and candidates share one timeline, sorted by key and time and cut into even ranges, so a
+    hot key spans many tasks even if all of its rows have the same time. A row's match is the next
+    candidate of its key in its own range, or else the first one in a later range.
     """
-    added = [at, *(name for name in candidates.columns if name not in (*keys, at))]
-    asking = rows.select(named(_key=F.struct(*keys), _time=after, _row=F.struct(*rows.columns)))
-    offered = candidates.dropna(subset=[*keys, at]).select(
-        named(_key=F.struct(*keys), _time=at, _match=F.struct(*added))
-    )
-    timeline = materialise(stack([asking, offered]).withColumn("_slot", time_slot("_time", slot)))
-
-    later_slots = Window.partitionBy("_key").orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
-    beyond_slot = (
-        timeline.groupBy("_key", "_slot")
-        .agg(F.min("_match").alias("_match"), F.count("_row").alias("_asking"))
-        .withColumn("_beyond", F.min("_match").over(later_slots))
-        .where((F.col("_asking") > 0) & F.col("_beyond").isNotNull())
-        .select("_key", "_slot", "_beyond")
-    )
-
-    # Going back in time, a row comes before the candidates of its own instant and so misses them.
-    later_in_slot = (
-        Window.partitionBy("_key", "_slot")
-        .orderBy(F.desc("_time"), F.col("_row").isNull())
+    key = F.struct(*keys)
+    added = F.struct(at, *(name for name in candidates.columns if name not in (*keys, at)))
+    asking = rows.select(named(_key=key, _time=after, _row=F.struct(*rows.columns)))
+    offered = candidates.dropna(subset=[*keys, at]).groupBy(named(_key=key, _time=at)).agg(F.min(added).alias("_match"))
+
+    # A row sorts after the candidate of its own instant, and so misses it.
+    is_asking = F.isnotnull("_row")
+    timeline = sorted_ranges(stack([asking, offered]), "_key", "_time", is_asking, F.xxhash64("_row"))
+
+    later_in_range = (
+        Window.partitionBy(RANGE, "_key")
+        .orderBy(F.desc("_time"), is_asking.desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        timeline.withColumn("_within", F.min("_match").over(later_in_slot))
-        .where(F.col("_row").isNotNull())
-        .join(beyond_slot, ["_key", "_slot"], "left")
-        .withColumn("_found", F.coalesce("_within", "_beyond"))
+        timeline.withColumn("_within", F.min("_match").over(later_in_range))
+        .where(is_asking)
+        .join(F.broadcast(_beyond_each_range(timeline)), [RANGE, "_key"], "left")
+        .withColumn("_found", F.when(F.isnotnull("_time"), F.coalesce("_within", "_beyond")))
         .select("_row.*", "_found.*")
     )
+
+
+def _beyond_each_range(timeline: DataFrame) -> DataFrame:
+    """One row per range: its last key, the only one that can go on, and that key's next candidate."""
+    first_candidate = F.min(F.when(F.isnotnull("_match"), F.struct("_key", "_match")))
+    last_key = F.struct(named(_key=F.max("_key"), _match=F.lit(None)))
+    edges = timeline.groupBy(RANGE).agg(F.array(first_candidate, last_key).alias("_edges"))
+    later_ranges = Window.partitionBy("_key").orderBy(F.desc(RANGE)).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        edges.select(RANGE, F.inline("_edges"))
+        .withColumn("_beyond", F.min("_match").over(later_ranges))
+        .where(F.isnotnull("_key") & F.isnull("_match"))
+        .drop("_match")
+    )

@@ -4,29 +4,18 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.json_text import typed_literal
-from martwright.sources.scratch import materialise
+from martwright.operators.ranges import RANGE, sorted_ranges
 
 
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Add the column ``name``, which counts the rows from 1 in ascending ``order`` without gaps.
-
-    Rows are numbered within sorted ranges and shifted by the sizes of the ranges before theirs.
-    The ranges are checkpointed because Spark would draw other bounds on a second evaluation.
-    """
-    ranges = materialise(
-        rows.repartitionByRange(order)
-        .sortWithinPartitions(order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    # One row per partition.
-    sizes = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)
-    first_numbers = accumulate((size for _, _, size in sizes), initial=1)
-    for (index, first_serial, _), first_number in zip(sizes, first_numbers):
-        shifts[index] = first_number - first_serial
-    shift = F.get(typed_literal(shifts, "array<bigint>"), "_range")
-    return ranges.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
+    """Add the column ``name``, which counts the rows from 1 in ascending ``order`` without gaps."""
+    ranges = sorted_ranges(rows, order)
+    # One row per range.
+    sizes = dict(ranges.groupBy(RANGE).count().collect())
+    before = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    place = F.row_number().over(Window.partitionBy(RANGE).orderBy(order))
+    return ranges.withColumn(name, F.get(typed_literal(before, "array<bigint>"), RANGE) + place).drop(RANGE)

@@ -1,8 +1,7 @@
 """Exact percentiles of groups that are too large for one task.
 
-Spark's ``percentile`` holds all values of a group in one task's memory. Here values are counted in
-narrow bands instead. The counts tell in which band a wanted rank lies, and only the distinct values
-of that band are sorted.
+Spark's ``percentile`` holds all values of a group in one task's memory. Here the distinct values are cut
+into even ranges instead. Counts per range tell in which one a wanted rank lies, and only that is sorted.
 """
 
 from __future__ import annotations
@@ -12,12 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import any_of, as_column, or_zero
+from martwright.functions.columns import any_of, as_column
 from martwright.operators.measures import Measure, over_parts, over_rows
-from martwright.sources.scratch import materialise
-
-# Bands per factor of e, so that the values of a band differ by about 0.025% at most.
-BAND_RESOLUTION = 4096
+from martwright.operators.ranges import RANGE, sorted_ranges
 
 
 def grouped_percentiles(
@@ -30,21 +26,20 @@ def grouped_percentiles(
     """One row per group with its measures and, for each named fraction, that percentile of ``value``.
 
     Percentiles interpolate linearly between neighbours, skip nulls and are null for a group
-    without values. Null keys form groups. ``rows`` is computed once.
+    without values. Null keys form groups.
     """
     value = as_column(value).cast("double")
-    values = materialise(
-        rows.groupBy(F.struct(*keys).alias("_group"), value.alias("_value"))
-        .agg(F.count(value).alias("_copies"), *over_rows(measures))
-        .withColumn("_band", _band(F.col("_value")))
+    distinct = rows.groupBy(F.struct(*keys).alias("_group"), value.alias("_value")).agg(
+        F.count(value).alias("_copies"), *over_rows(measures)
     )
+    values = sorted_ranges(distinct, "_group", "_value")
     places = {name: (F.col("_count") - 1) * fraction for name, fraction in fractions.items()}
 
-    in_band = Window.partitionBy("_group", "_band").orderBy("_value")
+    in_range = Window.partitionBy("_group", RANGE).orderBy("_value")
     ranked = (
         values.drop(*measures)
-        .join(_bands_holding(values, list(places.values()), measures), ["_group", "_band"])
-        .withColumn("_end", F.col("_before") + F.sum("_copies").over(in_band))
+        .join(_ranges_holding(values, list(places.values()), measures), ["_group", RANGE])
+        .withColumn("_end", F.col("_before") + F.sum("_copies").over(in_range))
     )
     return (
         ranked.groupBy("_group", "_count", *measures)
@@ -53,18 +48,12 @@ def grouped_percentiles(
     )
 
 
-def _band(value: Column) -> Column:
-    """A whole number that never decreases as the value grows. Nulls, which have no rank, join band 0."""
-    magnitude = F.nanvl(F.signum(value) * F.log1p(F.abs(value)), F.lit(float("inf")))
-    return or_zero(F.floor(magnitude * BAND_RESOLUTION))
-
-
-def _bands_holding(values: DataFrame, places: Sequence[Column], measures: Mapping[str, Measure]) -> DataFrame:
-    """The bands next to any of the places, with the values before them and their group's totals."""
-    rising = Window.partitionBy("_group").orderBy("_band")
+def _ranges_holding(values: DataFrame, places: Sequence[Column], measures: Mapping[str, Measure]) -> DataFrame:
+    """The ranges that hold a neighbour of a place, with the values before them and their group's totals."""
+    rising = Window.partitionBy("_group").orderBy(RANGE)
     group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        values.groupBy("_group", "_band")
+    ranges = (
+        values.groupBy("_group", RANGE)
         .agg(F.sum("_copies").alias("_size"), *over_parts(measures))
         .withColumns(
             {
@@ -76,7 +65,7 @@ def _bands_holding(values: DataFrame, places: Sequence[Column], measures: Mappin
     )
     first, end = F.col("_before"), F.col("_before") + F.col("_size")
     is_wanted = any_of((F.ceil(place) >= first) & (F.floor(place) < end) for place in places)
-    return bands.where(is_wanted | (F.col("_count") == 0))
+    return ranges.where(is_wanted | (F.col("_count") == 0))
 
 
 def _interpolated(place: Column) -> Column:

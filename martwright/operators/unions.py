@@ -21,9 +21,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], fiel
     return spark.range(0, 1, 1, 1).select(F.inline(typed_literal(rows, f"array<struct<{fields}>>")))
 
 
-def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table: its name in the column ``label`` and its ``row_count``, 0 if it is empty."""
-    spark = next(iter(tables.values())).sparkSession
     zeros = literal_rows(spark, [{label: name, "n": 0} for name in tables], f"{label} string, n int")
     ones = (rows.select(F.lit(name).alias(label), F.lit(1).alias("n")) for name, rows in tables.items())
     return stack([zeros, *ones]).groupBy(label).agg(F.sum("n").alias("row_count"))

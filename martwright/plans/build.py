@@ -45,21 +45,23 @@ def build_marts(warehouse: Warehouse, store: TableStore, marts: Collection[str]
 
 
 def rebuild_downstream(warehouse: Warehouse, store: TableStore, *selected: str) -> DataFrame:
-    """Rebuild the selected models and everything downstream of them in a fully built store.
+    """Rebuild the selected models and everything downstream of them, and no other mart.
 
-    Returns one row per mart: whether it was ``rebuilt``, and its ``rows_before`` and ``rows_after``.
+    Returns one row per stored mart: whether it was ``rebuilt``, its ``rows_before`` (null if it is
+    new) and its ``rows_after``.
     """
     marts = downstream_marts(selected)
-    before = mart_sizes(store).select(named(mart="mart", rebuilt=F.col("mart").isin(marts), rows_before="row_count"))
+    before = mart_sizes(store).select(named(mart="mart", rows_before="row_count"))
     build_marts(warehouse, store, marts)
-    return before.join(mart_sizes(store).select(named(mart="mart", rows_after="row_count")), "mart")
+    report = named(mart="mart", rebuilt=F.col("mart").isin(marts), rows_before="rows_before", rows_after="row_count")
+    return mart_sizes(store).join(before, "mart", "left").select(report)
 
 
 def mart_sizes(store: TableStore) -> DataFrame:
     """Rows and columns of every stored mart, as they are at the time of this call."""
     tables = {name: store[name] for name in MARTS if name in store}
     widths = typed_literal({name: len(rows.columns) for name, rows in tables.items()}, "map<string, int>")
-    return row_counts(tables, "mart").withColumn("column_count", widths[F.col("mart")])
+    return row_counts(store.spark, tables, "mart").withColumn("column_count", widths[F.col("mart")])
 
 
 def build_warehouse(

@@ -68,7 +68,7 @@ def stage_sizes(raw: TableStore, marts: TableStore, settings: Settings = DEFAULT
         **{name: marts[name] for name in MARTS},
     }
     layer = F.when(F.col("stage").isin(*MARTS), "mart").otherwise("raw")
-    return row_counts(stages, "stage").select("stage", layer.alias("layer"), "row_count")
+    return row_counts(raw.spark, stages, "stage").select("stage", layer.alias("layer"), "row_count")
 
 
 def daily_refresh(

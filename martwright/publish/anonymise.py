@@ -90,7 +90,7 @@ def publication_summary(published: TableStore) -> DataFrame:
     figures = sensitive.groupBy("table_name").agg(*named(emails=F.countDistinct("email"), money_total=F.sum("money")))
     is_copy = F.col("table_name").isin(*COPIED)
     return (
-        row_counts({name: published[name] for name in names}, "table_name")
+        row_counts(published.spark, {name: published[name] for name in names}, "table_name")
         .join(figures, "table_name", "left")
         .select(
             "table_name",

@@ -28,6 +28,9 @@ def test_a_day_of_operations(spark, command, tmp_path, monkeypatch, capsys, capl
     assert "fct_revenue.transaction_id unique" in caplog.text
     assert len(TableStore(spark, f"{tmp_path}/failures").tables()) == 2
 
+    monkeypatch.delenv(SCALE_FACTOR_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=SCALE_FACTOR_VARIABLE):
+        command("publish --marts {work}/marts --target {work}/shared")
     # A factor made up for the test.
     monkeypatch.setenv(SCALE_FACTOR_VARIABLE, "3")
     assert command("publish --marts {work}/marts --target {work}/shared") == 0

@@ -101,6 +101,12 @@ def test_propensity_beats_the_training_rate_on_later_takers(spark, large_sample)
     assert log_loss(probability) <= 0.96 * log_loss(rate)
 
 
+def test_propensity_ranks_buyers_higher_even_on_the_small_sample(spark, sample):
+    scored = conversion_propensity(spark, sample).select("converted", "probability").collect()
+    bought, probability = map(np.array, zip(*scored))
+    assert (probability[bought][:, None] > probability[~bought]).mean() >= 0.6
+
+
 def test_propensity_ignores_the_labels_of_scored_takers(spark, sample):
     conversions, features = fct_assessment_conversion(spark, sample), cluster_features(stg_submissions(spark, sample))
     flipped = conversions.withColumn("converted", F.col("converted") != (F.col("last_submitted_at") >= "2025-07-01"))

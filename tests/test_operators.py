@@ -64,8 +64,9 @@ def test_cluster_by_gap(spark, seed):
     assert_rows(cluster_by_gap(rows, "key", "time", gap, {"events": row_count()}), expected)
 
 
-@pytest.mark.parametrize("slot", [timedelta(minutes=7), timedelta(hours=1), timedelta(days=30)])
-def test_next_match(spark, slot):
+@pytest.mark.parametrize("ranges", [1, 4, 60])
+def test_next_match(spark, configure, ranges):
+    configure("spark.sql.shuffle.partitions", ranges)
     draw = Random(0)
 
     def some_time():
@@ -81,7 +82,16 @@ def test_next_match(spark, slot):
     asking = frame(spark, "id int, key string, asked timestamp", rows)
     offered = frame(spark, "key string, offered timestamp, label int", offers)
     expected = [(*row, *earliest(*row[1:])) for row in rows]
-    assert_rows(next_match(asking, offered, ["key"], "asked", "offered", slot), expected)
+    assert_rows(next_match(asking, offered, ["key"], "asked", "offered"), expected)
+
+
+def test_next_match_spreads_a_burst_of_one_key_at_one_instant(spark, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    burst = spark.range(30_000).withColumns({"key": F.lit("hot"), "asked": F.timestamp_seconds(F.lit(0))})
+    offered = frame(spark, "key string, offered timestamp", [("hot", START), ("hot", at("1970-01-02"))])
+    matched = next_match(burst, offered, ["key"], "asked", "offered").where(F.col("offered") > F.col("asked"))
+    assert matched.count() == 30_000
+    assert largest_partition_share(matched) < 0.4
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -122,7 +132,9 @@ def test_with_group_measures_spreads_a_hot_group(spark):
     assert largest_partition_share(measured.where(F.col("size") > 0)) < 0.4
 
 
-def test_grouped_percentiles(spark):
+@pytest.mark.parametrize("ranges", [1, 4, 150])
+def test_grouped_percentiles(spark, configure, ranges):
+    configure("spark.sql.shuffle.partitions", ranges)
     draw = Random(0)
     groups = {
         "wide": [draw.choice([-1, 1]) * draw.lognormvariate(0, 9) for _ in range(300)],
@@ -195,4 +207,5 @@ def test_child_tables_join_back_to_the_original_lists(spark):
 
 
 def test_row_counts_include_empty_tables(spark):
-    assert_rows(row_counts({"some": spark.range(3), "none": spark.range(0)}, "name"), [("some", 3), ("none", 0)])
+    counts = row_counts(spark, {"some": spark.range(3), "none": spark.range(0)}, "name")
+    assert_rows(counts, [("some", 3), ("none", 0)])
