@@ -45,9 +45,8 @@ def value_by_type(customers: DataFrame) -> DataFrame:
         "payers": row_count(F.isnotnull("total_stripe_spend")),
         "total_spend": Measure(F.sum, or_zero("total_stripe_spend")),
     }
-    segments = grouped_percentiles(
-        customers, ["personality_type"], "total_stripe_spend", {"median_payer_spend": 0.5}, measures
-    )
+    whole_cents = F.round("total_stripe_spend", 2)
+    segments = grouped_percentiles(customers, ["personality_type"], whole_cents, {"median_payer_spend": 0.5}, measures)
     per_customer = (F.col("total_spend") / F.col("customers")).alias("spend_per_customer")
     return segments.select("personality_type", *measures, per_customer, "median_payer_spend")
 

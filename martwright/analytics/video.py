@@ -42,10 +42,11 @@ def compare_categories(videos: DataFrame, video_daily: DataFrame) -> DataFrame:
     """Totals and the typical video per content type and category; a video without metrics counts as 0."""
     metrics = ("watch_hours", "views", "estimated_revenue", "subscribers_gained")
     totals = video_daily.groupBy("video_id").agg(*(F.sum(name).alias(name) for name in metrics))
+    whole_minutes = F.rint(or_zero("watch_hours") * 60)
     categories = grouped_percentiles(
         videos.join(totals, "video_id", "left"),
         ["content_type", "exercise_category"],
-        or_zero("watch_hours"),
+        whole_minutes / 60,
         {"median_video_hours": 0.5},
         {"video_count": row_count(), **{name: Measure(F.sum, or_zero(name)) for name in metrics}},
     )

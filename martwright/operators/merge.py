@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.sources.store import Change, TableStore
 
@@ -34,3 +35,10 @@ def merge_into(
     """
     touched = shards_of(incoming, shard) if table in change.store else set()
     change.replace_shards(table, combine(with_stored(change.store, table, touched, incoming)), shard, touched)
+
+
+def compact(store: TableStore, table: str, min_writes: int) -> None:
+    """Rewrite in one piece each shard of a sharded table that so many appends have fragmented."""
+    for shard in store.shards(table, min_writes):
+        with store.change() as change:
+            change.replace_shards(table, store.read(table, [shard]), F.lit(shard), [shard])

@@ -27,6 +27,9 @@ def grouped_percentiles(
 
     Percentiles interpolate linearly between neighbours, skip nulls and are null for a group
     without values. Null keys form groups.
+
+    Rows are shuffled by ``value``, so a retried task must reproduce it to the last bit. A sum of
+    floats does not; bring it back to its exact unit first.
     """
     value = as_column(value).cast("double")
     distinct = rows.groupBy(F.struct(*keys).alias("_group"), value.alias("_value")).agg(

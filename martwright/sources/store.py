@@ -69,9 +69,10 @@ class TableStore:
         """The names of all published tables."""
         return sorted(self._current()["tables"])
 
-    def shards(self, table: str) -> list[str]:
-        """The shards of a table that hold rows; none if the table does not exist."""
-        return sorted(self._current()["tables"].get(table, {}).get("shards", ()))
+    def shards(self, table: str, min_writes: int = 1) -> list[str]:
+        """The shards of a table that consist of at least so many writes; none if it does not exist."""
+        shards = self._current()["tables"].get(table, {}).get("shards", {})
+        return sorted(shard for shard, folders in shards.items() if len(folders) >= min_writes)
 
     def published_at(self, table: str) -> datetime:
         """When the table last changed."""
@@ -119,12 +120,17 @@ class TableStore:
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     def _current(self) -> dict:
+        """The newest manifest. They are numbered without gaps, so a few probes find it among any number."""
         with self._lock:
-            if self._version == 0 or self.folder.exists(_manifest_path(self._version + 1)):
-                numbers = (name.removesuffix(".json") for name in self.folder.names("manifests"))
-                self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
-                if self._version:
-                    self._manifest = json.loads(self.folder.read_text(_manifest_path(self._version)))
+            newest, step = self._version, 1
+            while step:
+                if self.folder.exists(_manifest_path(newest + step)):
+                    newest, step = newest + step, step * 2
+                else:
+                    step //= 2
+            if newest != self._version:
+                self._manifest = json.loads(self.folder.read_text(_manifest_path(newest)))
+                self._version = newest
             return self._manifest
 
     def _publish(self, change: Change) -> None:

@@ -7,11 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.merge import compact
 from martwright.operators.unions import literal_rows
 from martwright.sources.store import Change, TableStore
 
 ApplyBatch = Callable[[Change, DataFrame], None]
 
+# A shard that this many batches have appended to is rewritten, so that small files do not pile up.
+COMPACT_AFTER = 50
+
 
 def start_stream(
     name: str, stream: DataFrame, store: TableStore, apply_batch: ApplyBatch, every: str | None = None
@@ -28,6 +32,8 @@ def start_stream(
             with store.change() as change:
                 apply_batch(change, batch)
                 change.notes[last_applied] = number
+            for write in change.writes:
+                compact(store, write.table, COMPACT_AFTER)
 
     progress = f"streams/{name}"
     if store.note(last_applied) is not None and not store.folder.exists(progress):

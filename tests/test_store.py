@@ -78,6 +78,13 @@ def test_unused_folders_are_listed_but_left_in_place(spark, store):
     assert first.exists()
 
 
+def test_a_new_reader_finds_the_newest_of_many_changes(spark, store):
+    for number in range(40):
+        with store.change() as change:
+            change.notes["number"] = number
+        assert TableStore(spark, store.root).note("number") == number
+
+
 def test_a_manifest_is_never_replaced(store):
     store.folder.create_text("manifests/taken", "first")
     with pytest.raises(FileExistsError):

@@ -12,6 +12,7 @@ from martwright.statements import standalone_sql
 from martwright.streaming.assessment import stream_purchase_matches, stream_submission_clusters
 from martwright.streaming.runner import start_stream
 from martwright.streaming.spend import stream_customer_spend
+from martwright.streaming.web import stream_dedup_web_events
 from tests.awkward_feeds import awkward_feeds
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.feeds import at, land
@@ -84,9 +85,22 @@ def test_either_side_may_be_late_and_an_earlier_order_displaces_a_match(spark, t
     assert_rows(matches(shop_orders=[order(8, "2026-09-20")]), [("0", 8), ("1", 8)])
 
 
-def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
-    (tmp_path / "charges.parquet").mkdir()
-    assert stream_customer_spend(spark, str(tmp_path)).isEmpty()
+@pytest.mark.parametrize("name", STREAMED_FEEDS)
+def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, name):
+    for feed in STREAMED_FEEDS[name]:
+        (tmp_path / f"{feed}.parquet").mkdir()
+    assert all_queries()[name](spark, land(tmp_path, posts=[])).isEmpty()
+
+
+def test_appended_files_are_compacted_without_forgetting_an_event(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("martwright.streaming.runner.COMPACT_AFTER", 3)
+    files = []
+    for times in ([1], [2], [3], [1, 4]):
+        landing = land(tmp_path, web_events=[{"event_timestamp": time, "event_name": "scroll"} for time in times])
+        events = stream_dedup_web_events(spark, landing, store.root)
+        files.append(len(events.inputFiles()))
+    assert files == [1, 2, 1, 2]
+    assert_rows(events.select("event_timestamp"), [(1,), (2,), (3,), (4,)])
 
 
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, store):
