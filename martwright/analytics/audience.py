@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, or_zero
-from martwright.functions.dates import MICROSECOND, MINUTE, micros_between
+from martwright.functions.dates import MICROSECOND, MINUTE
 from martwright.functions.text import is_filled
 from martwright.marts.audience import dim_campaigns, dim_customers
-from martwright.operators.joins import lookup
 from martwright.operators.measures import Measure, row_count
 from martwright.operators.percentiles import grouped_percentiles
 from martwright.operators.unions import stack
@@ -62,20 +61,22 @@ def engagement(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
             first_open=F.min(F.when(action == "open", F.col("actioned_at"))),
         )
     )
-    sent = campaigns.select("campaign_id", "sent_at")
-    # The campaigns' own rows count nothing, but give those without activity a group.
-    rows = stack([lookup(recipients, sent, "campaign_id", ["email"], "inner"), sent])
-
     is_person = F.isnotnull("email")
     measures = {
-        **{name: Measure(F.sum, or_zero(name)) for name in ("opens", "clicks", "bounces")},
+        **{name: Measure(F.sum, name) for name in ("opens", "clicks", "bounces")},
         "openers": row_count(is_person & (F.col("opens") > 0)),
         "clickers": row_count(is_person & (F.col("clicks") > 0)),
     }
-    minutes = F.when(is_person, micros_between("sent_at", "first_open") / (MINUTE // MICROSECOND))
-    figures = grouped_percentiles(rows, ["campaign_id"], minutes, {"median_minutes_to_open": 0.5}, measures)
-    click_to_open = F.try_divide("clickers", "openers").alias("click_to_open")
-    return figures.select("campaign_id", *measures, click_to_open, "median_minutes_to_open")
+    # The median wait is the wait until the median opening, so no recipient needs the send time.
+    opened = F.when(is_person, F.unix_micros("first_open"))
+    figures = grouped_percentiles(recipients, ["campaign_id"], opened, {"median_opened": 0.5}, measures)
+    waited = F.col("median_opened") - F.unix_micros("sent_at")
+    return campaigns.join(figures, "campaign_id", "left").select(
+        "campaign_id",
+        *(or_zero(name).alias(name) for name in measures),
+        F.try_divide("clickers", "openers").alias("click_to_open"),
+        (waited / (MINUTE // MICROSECOND)).alias("median_minutes_to_open"),
+    )
 
 
 def audience_overlap(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

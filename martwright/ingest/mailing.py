@@ -23,7 +23,7 @@ def sent_campaigns(campaigns: DataFrame) -> DataFrame:
 def activity_records(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The distinct recipient records of sent campaigns, those without a recipient key included."""
     sent = sent_campaigns(campaigns).select(F.col("id").alias("campaign_id"))
-    return lookup(activity.distinct(), sent, "campaign_id", activity.columns, "left_semi")
+    return lookup(activity.distinct(), sent, "campaign_id", activity.columns, "left_semi", keys_from=activity)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

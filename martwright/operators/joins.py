@@ -21,20 +21,30 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key or null may be hot, to a ``table`` with few rows per key.
 
     A table within the broadcast threshold is broadcast. Otherwise one pass over the keys finds
     the hot ones; their rows are spread over many tasks by a hash of ``spread_by``, and only their
-    partners in ``table`` are repeated. ``how`` is left, inner, left_semi or left_anti.
+    partners in ``table`` are repeated. If ``rows`` is costly to compute, ``keys_from`` can name
+    the table that it comes from for that pass. ``how`` is left, inner, left_semi or left_anti.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, how)
     else:
-        joined = _salted_join(rows, table, key, spread_by, how)
+        is_hot = _is_hot(rows if keys_from is None else keys_from, key)
+        last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+        salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        joined = salted.join(repeated, [key, "_salt"], how).drop("_salt")
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
@@ -58,13 +68,10 @@ def with_group_measures(
     return salted.join(wholes, own_part, "left").drop("_salt", "_part_key", "_part_salt")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
+def _is_hot(rows: DataFrame, key: str) -> Column:
+    """A test for the hot keys of ``rows``. Comparing hashes lets it cover null and keys of any type."""
     hot = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
-    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
 
 
 def _salt_count(rows: DataFrame) -> int:
