@@ -25,23 +25,27 @@ ENDS_IN_ONE_TASK = {
 
 
 @pytest.fixture
-def plan_of(spark, sample, configure, monkeypatch, capsys):
+def plan_of(spark, sample, configure, monkeypatch):
     """The whole plan of a query, as if every table were large and no checkpoint cut it."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
 
     def explain(name):
-        QUERIES[name](spark, sample).explain("formatted")
-        return capsys.readouterr().out
+        execution = QUERIES[name](spark, sample)._jdf.queryExecution()
+        return spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
     return explain
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - MULTI_STEP))
-def test_no_cross_join_no_python_and_no_single_task(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search(r"Cartesian|NestedLoop|Python|Pandas|Limit|\bpercentile\(|collect_list", plan)
-    assert ("SinglePartition" in plan) == (name in ENDS_IN_ONE_TASK)
+def test_no_cross_join_no_python_and_no_single_task(plan_of, side_by_side, name):
+    def check(name):
+        plan = plan_of(name)
+        assert "Scan parquet" in plan
+        assert not re.search(r"Cartesian|NestedLoop|Python|Pandas|Limit|\bpercentile\(|collect_list", plan)
+        assert ("SinglePartition" in plan) == (name in ENDS_IN_ONE_TASK)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(

@@ -86,10 +86,14 @@ def test_either_side_may_be_late_and_an_earlier_order_displaces_a_match(spark, t
 
 
 @pytest.mark.parametrize("name", STREAMED_FEEDS)
-def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, name):
-    for feed in STREAMED_FEEDS[name]:
-        (tmp_path / f"{feed}.parquet").mkdir()
-    assert all_queries()[name](spark, land(tmp_path, posts=[])).isEmpty()
+def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, side_by_side, name):
+    def check(name):
+        landing = land(tmp_path / name, posts=[])
+        for feed in STREAMED_FEEDS[name]:
+            (tmp_path / name / f"{feed}.parquet").mkdir()
+        assert all_queries()[name](spark, landing).isEmpty()
+
+    side_by_side(check)
 
 
 def test_appended_files_are_compacted_without_forgetting_an_event(spark, tmp_path, store, monkeypatch):
