@@ -11,15 +11,20 @@ class Folder:
     """A folder on the file system that its address names. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, address: str) -> None:
+        self.address = str(address)
         self._hadoop = spark._jvm.org.apache.hadoop
         self._new_path = self._hadoop.fs.Path
-        self._root = self._new_path(address)
+        self._root = self._new_path(self.address)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._new_path(self._root, path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether an existing path is a file and not a folder."""
+        return self._files.getFileStatus(self._new_path(self._root, path)).isFile()
+
     def names(self, path: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(path):

@@ -1,8 +1,12 @@
-"""Reading the landing folder, where each feed is a file or a folder named ``<feed>.<format>``."""
+"""Reading the landing folder, where each feed is a file or a folder named ``<feed>.<format>``.
+
+A feed's folder may be partitioned, by one of its own columns or by any other.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.sources.files import Folder
 from martwright.sources.schemas import FEED_SCHEMAS
@@ -14,24 +18,32 @@ FORMATS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST", "timeZone": "U
 
 def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """All landed rows of a feed, read with its declared schema."""
-    kind = _landed_format(spark, landing, feed)
-    return spark.read.load(f"{landing}/{feed}.{kind}", kind, FEED_SCHEMAS[feed], **FORMATS[kind])
+    kind = _landed_format(Folder(spark, landing), feed)
+    return _as_declared(spark.read.load(f"{landing}/{feed}.{kind}", kind, FEED_SCHEMAS[feed], **FORMATS[kind]), feed)
 
 
 def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a feed as a stream of newly landed files, read with its declared schema."""
-    kind = _landed_format(spark, landing, feed)
-    # By default the file source passes over files a week older than the newest; late files count here.
+    folder = Folder(spark, landing)
+    kind = _landed_format(folder, feed)
+    name = f"{feed}.{kind}"
+    if folder.is_file(name):
+        # The file source takes a folder or a pattern, and braces make a pattern of the name.
+        name = "{" + name + "}"
+    # By default it passes over files a week older than the newest; late files count here.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a pattern, which may name a single file as well as a folder.
-    return reader.load(f"{landing}/{{{feed}.{kind}}}", kind, FEED_SCHEMAS[feed], **FORMATS[kind])
+    return _as_declared(reader.load(f"{landing}/{name}", kind, FEED_SCHEMAS[feed], **FORMATS[kind]), feed)
 
 
-def _landed_format(spark: SparkSession, landing: str, feed: str) -> str:
-    folder = Folder(spark, str(landing))
+def _landed_format(landing: Folder, feed: str) -> str:
     for kind in FORMATS:
-        if folder.exists(f"{feed}.{kind}"):
+        if landing.exists(f"{feed}.{kind}"):
             return kind
-    raise FileNotFoundError(f"{landing} has none of {', '.join(f'{feed}.{kind}' for kind in FORMATS)}")
+    raise FileNotFoundError(f"{landing.address} has none of {', '.join(f'{feed}.{kind}' for kind in FORMATS)}")
+
+
+def _as_declared(rows: DataFrame, feed: str) -> DataFrame:
+    """Spark moves partition columns to the end, and adds those that the schema lacks."""
+    return rows.selectExpr(*StructType.fromDDL(FEED_SCHEMAS[feed]).names)

@@ -1,6 +1,7 @@
 """Feeds may land in any of the supported formats."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.sources.landing import read_feed
 from martwright.staging.commerce import stg_order_lines
@@ -17,6 +18,15 @@ def test_other_formats_give_the_same_rows(spark, awkward, tmp_path, kind):
         assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, awkward)))
 
 
+def test_partitioned_folders_give_the_same_rows(spark, awkward, tmp_path):
+    charges = read_feed(spark, awkward, "charges")
+    charges.withColumn("region", F.lit("eu")).write.partitionBy("region", "currency").parquet(
+        f"{tmp_path}/charges.parquet"
+    )
+    assert_rows(read_feed(spark, str(tmp_path), "charges"), rows_of(charges))
+    assert_rows(stream_customer_spend(spark, str(tmp_path)), rows_of(stream_customer_spend(spark, awkward)))
+
+
 def test_a_broken_json_line_fails_the_read(spark, tmp_path):
     # The second line is cut off on purpose.
     (tmp_path / "posts.json").write_text('{"id": 1, "slug": "a"}\n{"id": 2, "slu')
