@@ -60,14 +60,14 @@ def exact_and_loose_views(page_views: DataFrame, posts: DataFrame) -> DataFrame:
     Of posts that share a slug, the one with the least id gets the exact views.
     """
     views = page_views.select("page_location", last_path_segment("page_location").alias("segment"))
-    tallies = named(exact=F.count_if(F.col("segment") == F.col("slug")), loose=F.count("*"))
-    counts = aggregate_by_slug(views, "page_location", posts, [], tallies)
+    counts = aggregate_by_slug(views, "page_location", posts, ["segment"], {"views": row_count()})
     per_slug = {
         "owner": Measure(F.min, "post_id"),
-        "exact_views": Measure(F.sum, "exact"),
-        "loose_views": Measure(F.sum, "loose"),
+        "exact_views": Measure(F.sum, F.when(F.col("segment") == F.col("slug"), F.col("views"))),
+        "loose_views": Measure(F.sum, "views"),
     }
-    counted = with_group_measures(stack([posts.select("post_id", "slug"), counts]), "slug", per_slug, ["post_id"])
+    both = stack([posts.select("post_id", "slug"), counts])
+    counted = with_group_measures(both, "slug", per_slug, ["post_id", "segment"])
     return counted.where(F.isnotnull("post_id")).select(
         "post_id",
         "slug",
@@ -85,7 +85,8 @@ def post_visitors(page_views: DataFrame, posts: DataFrame) -> DataFrame:
     views = page_views.where(F.isnotnull("date")).select(
         "page_location", *named(month=F.trunc("date", "month"), visitor=visitor)
     )
-    tallies = named(page_views=F.count("*"), sketch=F.hll_sketch_agg("visitor", SKETCH_BITS))
+    sketch = Measure(F.hll_union_agg, "visitor", from_rows=lambda visitors: F.hll_sketch_agg(visitors, SKETCH_BITS))
+    tallies = {"page_views": row_count(), "sketch": sketch}
     return (
         aggregate_by_slug(views, "page_location", posts, ["month"], tallies)
         .withColumn("period", F.explode(F.array(year_month("month"), F.lit("all"))))

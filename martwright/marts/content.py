@@ -9,9 +9,10 @@ from martwright.functions.columns import as_column, named
 from martwright.functions.dates import utc_date
 from martwright.marts.video import dim_videos
 from martwright.operators.containment import aggregate_by_slug
+from martwright.operators.measures import row_count
 from martwright.operators.unions import stack
 from martwright.settings import DEFAULTS, Settings
-from martwright.staging.content import stg_episodes, stg_page_views, stg_posts
+from martwright.staging.content import source_medium, stg_episodes, stg_page_views, stg_posts
 
 # The kinds of content in the calendar, and the platform on which each is published.
 PLATFORMS = {"youtube_video": "YouTube", "blog_post": "WordPress", "podcast_episode": "Spotify"}
@@ -35,9 +36,8 @@ def blog_performance(page_views: DataFrame, posts: DataFrame) -> DataFrame:
     A view counts for every post whose slug follows a slash anywhere in its address, so a view of
     ``/a-b-c`` also counts for the post ``a-b``.
     """
-    views = page_views.withColumn("source_medium", F.concat("source", F.lit(" / "), "medium"))
-    by = ["date", "source_medium"]
-    counts = aggregate_by_slug(views, "page_location", posts, by, [F.count("*").alias("sessions")])
+    views = page_views.withColumn("source_medium", source_medium("source", "medium"))
+    counts = aggregate_by_slug(views, "page_location", posts, ["date", "source_medium"], {"sessions": row_count()})
     attributed = counts.join(posts.select("post_id", "slug"), "slug")
     return attributed.select("date", "post_id", "slug", "source_medium", "sessions")
 

@@ -1,4 +1,4 @@
-"""A forward as-of join that never pairs every row of a key with every candidate."""
+"""As-of joins that never pair every row of a key with every candidate."""
 
 from __future__ import annotations
 
@@ -45,6 +45,16 @@ def next_match(rows: DataFrame, candidates: DataFrame, keys: Sequence[str], afte
     )
 
 
+def previous_match(rows: DataFrame, candidates: DataFrame, keys: Sequence[str], before: str, at: str) -> DataFrame:
+    """Add to each row the latest candidate with its keys whose time ``at`` is earlier than ``before``.
+
+    This is ``next_match`` with time running backwards, and treats ties and nulls alike.
+    """
+    asking = rows.withColumn("_asked", -F.unix_micros(before))
+    offered = candidates.withColumn("_at", -F.unix_micros(at))
+    return next_match(asking, offered, keys, "_asked", "_at").drop("_asked", "_at")
+
+
 def _beyond_each_range(timeline: DataFrame) -> DataFrame:
     """One row per range: its last key, the only one that can go on, and that key's next candidate."""
     first_candidate = F.min(F.when(F.isnotnull("_match"), F.struct("_key", "_match")))

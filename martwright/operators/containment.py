@@ -1,63 +1,114 @@
 """Joining addresses to the slugs that occur in them, as an equi-join.
 
 Testing every address against every slug is a cross join. But a slug that follows a slash is the
-beginning of the text after that slash, and slugs come in few lengths. So each address names its
-own candidates, one per slash and length, and those are joined to the slugs by equality.
+beginning of the text after that slash, its tail, and slugs come in few lengths. So each tail names its
+own candidates, one per length, and those are joined to the slugs by equality.
+
+A row has dozens of candidates, far too many to shuffle. While the slugs can be broadcast, candidates are
+weeded out during the scan. Beyond that, rows are first aggregated by tail, and only the distinct tails,
+which grow with the pages of a site and not with their views, are expanded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.json_text import typed_literal
+from martwright.operators.joins import lookup
+from martwright.operators.measures import Measure, over_parts, over_rows
+from martwright.sources.scratch import materialise
+
+# Up to this many slugs are broadcast, as one 8-byte hash each.
+MAX_BROADCAST_SLUGS = 1 << 21
+
 
-# The most fingerprints that are ever broadcast, however many slugs there are.
-FINGERPRINTS = 1 << 22
+class _SlugShape(NamedTuple):
+    """What all slugs have in common, which limits the parts of an address that can be one."""
+
+    size: int
+    lengths: list[int]
+    most_slashes: int
+    has_question_mark: bool
 
 
 def aggregate_by_slug(
-    rows: DataFrame, address: str, slugs: DataFrame, by: Sequence[str], aggregates: Sequence[Column]
+    rows: DataFrame, address: str, slugs: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Aggregate rows by every ``slug`` that may occur, after a slash, in their address.
+    """Measure rows by every ``slug`` that may occur, after a slash, in their address, and ``by`` other columns.
 
     Join the result to ``slugs`` on ``slug``: it has exact figures for each of them that occurs, and
     may have rows for other texts too. A row counts once per slug, however often the slug occurs.
     Aggregating before that join keeps a popular page from becoming a hot key.
     """
+    shape = _shape_of(slugs)
+    tails = _tails(rows, address, shape)
+    if shape.size <= MAX_BROADCAST_SLUGS:
+        hashes = F.broadcast(slugs.select(F.xxhash64("slug").alias("_hash")))
+        found = _candidates(tails, shape).join(hashes, F.xxhash64("slug") == F.col("_hash"), "left_semi")
+        return found.where(_is_first_occurrence()).groupBy("slug", *by).agg(*over_rows(measures))
+
+    parts = materialise(tails.groupBy("_tail", "_previous", *by).agg(*over_rows(measures)))
+    candidates = _candidates(materialise(parts.select("_tail").distinct()), shape)
+    matches = lookup(candidates, slugs.select("slug").distinct(), "slug", ["_tail"], "left_semi")
+    found = lookup(parts, matches, "_tail", ["_previous", *by], "inner")
+    return found.where(_is_first_occurrence()).groupBy("slug", *by).agg(*over_parts(measures))
+
+
+def _shape_of(slugs: DataFrame) -> _SlugShape:
+    """Slugs of n different lengths take n * n / 2 characters, so the list of lengths stays short."""
     slug = F.col("slug")
-    # One row. Slugs of n different lengths take n * n / 2 characters, so the list stays short.
-    lengths, most_slashes, slug_count = slugs.agg(
-        F.collect_set(F.length(slug)), F.max(F.regexp_count(slug, F.lit("/"))), F.count(slug)
+    size, lengths, most_slashes, has_question_mark = slugs.agg(
+        F.count(slug),
+        F.collect_set(F.length(slug)),
+        F.max(F.regexp_count(slug, F.lit("/"))),
+        F.bool_or(slug.contains("?")),
     ).first()
+    return _SlugShape(size, sorted(lengths), most_slashes or 0, bool(has_question_mark))
 
-    candidates = _candidates(rows, address, sorted(lengths), most_slashes or 0)
-    if slug_count <= FINGERPRINTS:
-        fingerprint = F.pmod(F.xxhash64(slug), F.lit(FINGERPRINTS))
-        known = F.broadcast(slugs.select(fingerprint.alias("_known")))
-        candidates = candidates.join(known, fingerprint == F.col("_known"), "left_semi")
-    return candidates.groupBy("slug", *by).agg(*aggregates)
 
+def _tails(rows: DataFrame, address: str, shape: _SlugShape) -> DataFrame:
+    """Each row once per slash of its address, with that ``_tail`` and the ``_previous`` one in sorted order.
 
-def _candidates(rows: DataFrame, address: str, lengths: Sequence[int], most_slashes: int) -> DataFrame:
-    """Each row once per distinct text of one of the lengths that follows a slash, as ``slug``."""
-    segments = F.col("_segments")
-    tails = F.slice(segments, 2, F.size(segments))
-    if most_slashes:
-        tails = F.transform(tails, lambda _, at: F.array_join(F.slice(segments, at + 2, most_slashes + 1), "/"))
+    Both end where no slug can reach, so that tracking parameters do not make every view distinct.
+    """
 
-    # Tails with the same beginning are neighbours once sorted, so only the first of them offers it.
-    is_repeat = F.coalesce(F.col("_previous").startswith(F.col("slug")), F.lit(False))
+    def within_reach(tail: Column | str) -> Column:
+        path = tail if shape.has_question_mark else F.substring_index(tail, "?", 1)
+        return F.substring(path, 1, max(shape.lengths, default=0))
+
+    segments, previous = F.col("_segments"), F.get("_tails", F.col("_place") - 1)
+    tails = F.slice(segments, 2, F.size(segments))
+    if shape.most_slashes:
+        tails = F.transform(tails, lambda _, at: F.array_join(F.slice(segments, at + 2, shape.most_slashes + 1), "/"))
+    # A neighbour with another first character shares only the empty slug, as an empty one does.
+    is_unrelated = F.substring(previous, 1, 1) != F.substring("_tail", 1, 1)
     return (
         rows.withColumn("_segments", F.split(address, "/"))
         .withColumn("_tails", F.sort_array(tails))
         .select("*", F.posexplode_outer("_tails").alias("_place", "_tail"))
-        .withColumns({"_previous": F.get("_tails", F.col("_place") - 1), "_room": F.length("_tail")})
-        .withColumn("_length", F.explode(typed_literal(lengths, "array<int>")))
+        .select(
+            *rows.columns,
+            within_reach("_tail").alias("_tail"),
+            F.when(is_unrelated, "").otherwise(within_reach(previous)).alias("_previous"),
+        )
+        .where(F.length("_tail") >= min(shape.lengths, default=0))
+    )
+
+
+def _candidates(tails: DataFrame, shape: _SlugShape) -> DataFrame:
+    """Each row once per beginning of its tail that is as long as some slug, as ``slug``."""
+    return (
+        tails.withColumn("_room", F.length("_tail"))
+        .withColumn("_length", F.explode(typed_literal(shape.lengths, "array<int>")))
         .where(F.col("_length") <= F.col("_room"))
-        .withColumn("slug", F.left("_tail", "_length"))
-        .where(~is_repeat)
-        .select(*rows.columns, "slug")
+        .select(*tails.columns, F.left("_tail", "_length").alias("slug"))
     )
+
+
+def _is_first_occurrence() -> Column:
+    """Tails with the same beginning are neighbours once sorted, so only the first of them counts for it."""
+    return F.isnull("_previous") | ~F.col("_previous").startswith(F.col("slug"))

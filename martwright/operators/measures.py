@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 
 class Measure(NamedTuple):
-    """An aggregate such as ``sum``, ``min`` or ``max`` that also merges its own partial results."""
+    """An aggregate of ``value`` whose partial results ``combine`` merges.
+
+    ``sum``, ``min`` and ``max`` serve for the rows as well. A sketch names the aggregate that
+    makes it ``from_rows``.
+    """
 
     combine: Callable[[Column | str], Column]
     value: Column | str
+    from_rows: Callable[[Column | str], Column] | None = None
 
 
 def row_count(condition: Column | None = None) -> Measure:
@@ -23,7 +28,7 @@ def row_count(condition: Column | None = None) -> Measure:
 
 def over_rows(measures: Mapping[str, Measure]) -> list[Column]:
     """The aggregates that take each measure from the input rows."""
-    return [measure.combine(measure.value).alias(name) for name, measure in measures.items()]
+    return [(measure.from_rows or measure.combine)(measure.value).alias(name) for name, measure in measures.items()]
 
 
 def over_parts(measures: Mapping[str, Measure]) -> list[Column]:

@@ -20,6 +20,11 @@ def is_page_view() -> Column:
     return F.col("event_name") == "page_view"
 
 
+def source_medium(source: Column | str, medium: Column | str) -> Column:
+    """The label of a traffic source, as in ``newsletter / email``; null if either part is."""
+    return F.concat(source, F.lit(" / "), medium)
+
+
 def stage_page_views(events: DataFrame, *carried: str) -> DataFrame:
     """Day, address and traffic source of every page view, plus any ``carried`` columns of the event."""
     return events.where(is_page_view()).select(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import containment
-from martwright.operators.asof import next_match
+from martwright.operators.asof import next_match, previous_match
 from martwright.operators.components import connected_components
 from martwright.operators.dedup import latest_per_key
 from martwright.operators.gaps import cluster_by_gap
@@ -85,6 +85,23 @@ def test_next_match(spark, configure, ranges):
     assert_rows(next_match(asking, offered, ["key"], "asked", "offered"), expected)
 
 
+def test_previous_match(spark):
+    draw = Random(0)
+    times = [None, *(START + timedelta(hours=step) for step in range(30))]
+    rows = [(number, skewed_key(draw), draw.choice(times)) for number in range(200)]
+    offers = [(skewed_key(draw), draw.choice(times), draw.randrange(9)) for _ in range(100)]
+
+    def latest(key, before):
+        own = (offer[1:] for offer in offers if key and offer[0] == key)
+        earlier = ((time, label) for time, label in own if time and before and time < before)
+        return max(earlier, key=lambda offer: (offer[0], -offer[1]), default=(None, None))
+
+    asking = frame(spark, "id int, key string, asked timestamp", rows)
+    offered = frame(spark, "key string, offered timestamp, label int", offers)
+    expected = [(*row, *latest(*row[1:])) for row in rows]
+    assert_rows(previous_match(asking, offered, ["key"], "asked", "offered"), expected)
+
+
 def test_next_match_spreads_a_burst_of_one_key_at_one_instant(spark, configure):
     configure("spark.sql.shuffle.partitions", 16)
     burst = spark.range(30_000).withColumns({"key": F.lit("hot"), "asked": F.timestamp_seconds(F.lit(0))})
@@ -179,15 +196,17 @@ def test_connected_components(spark, shape):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-@pytest.mark.parametrize(("alphabet", "fingerprints"), [("ab-é", 1 << 22), ("ab/", 1 << 22), ("ab/", 64), ("ab", 2)])
-def test_aggregate_by_slug(spark, monkeypatch, alphabet, fingerprints):
-    monkeypatch.setattr(containment, "FINGERPRINTS", fingerprints)
+@pytest.mark.parametrize("broadcast_slugs", [containment.MAX_BROADCAST_SLUGS, 2])
+@pytest.mark.parametrize("alphabet", ["ab", "ab-é", "ab/", "a?/"])
+def test_aggregate_by_slug(spark, monkeypatch, alphabet, broadcast_slugs):
+    monkeypatch.setattr(containment, "MAX_BROADCAST_SLUGS", broadcast_slugs)
     draw = Random(0)
     slugs = {"".join(draw.choices(alphabet, k=draw.randrange(6))) for _ in range(40)}
     addresses = ["".join(draw.choices(alphabet + "/", k=draw.randrange(25))) for _ in range(300)]
+    addresses += [f"{path}?{query}" for path, query in pairwise(addresses)]
     known = frame(spark, "slug string", [(slug,) for slug in slugs])
     views = frame(spark, "address string", [(address,) for address in (*addresses, None)])
-    counts = containment.aggregate_by_slug(views, "address", known, [], [F.count("*")])
+    counts = containment.aggregate_by_slug(views, "address", known, [], {"views": row_count()})
     expected = Counter(slug for slug in slugs for address in addresses if f"/{slug}" in address)
     assert_rows(counts.join(known, "slug"), expected.items())
 

@@ -38,3 +38,9 @@ def test_on_awkward_rows_without_broadcasts_and_far_from_utc(unusual_session, aw
 def test_the_awkward_rows_reach_the_query(awkward, name):
     with connect(awkward) as connection:
         assert connection.sql(standalone_sql(name)).fetchall()
+
+
+@pytest.mark.parametrize("name", ["fct_blog_performance", "post_views_exact_path", "stream_blog_performance"])
+def test_with_too_many_slugs_to_broadcast(unusual_session, awkward, side_by_side, monkeypatch, name):
+    monkeypatch.setattr("martwright.operators.containment.MAX_BROADCAST_SLUGS", 0)
+    side_by_side(partial(compare, unusual_session, awkward))
