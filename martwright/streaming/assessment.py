@@ -22,7 +22,7 @@ from martwright.sources.scratch import materialise
 from martwright.sources.store import Change, open_store
 from martwright.staging.audience import stage_submissions
 from martwright.staging.commerce import stage_order_lines, unnest_orders
-from martwright.streaming.runner import catch_up
+from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
 
 CLUSTERS, CLUSTERED = "submission_clusters", "submission_clusters_members"
 MATCHES, TAKERS, PURCHASES = "purchase_matches", "purchase_matches_submissions", "purchase_matches_orders"
@@ -83,11 +83,16 @@ def update_matches(change: Change, batch: DataFrame, settings: Settings = DEFAUL
 
 
 def stream_submission_clusters(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
     """Cluster each person's retakes as they arrive, by the conversion mart's rule, and return the clusters."""
-    submissions = stream_feed(spark, landing, "submissions")
-    clusters = catch_up(CLUSTERS, submissions, open_store(spark, target), partial(update_clusters, settings=settings))
+    submissions = stream_feed(spark, landing, "submissions", pace.files_per_batch)
+    add_batch = partial(update_clusters, settings=settings)
+    clusters = catch_up(CLUSTERS, submissions, open_store(spark, target), add_batch, pace.every)
     return clusters.select(
         "first.submission_id",
         "email",
@@ -98,14 +103,18 @@ def stream_submission_clusters(
 
 
 def stream_purchase_matches(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
     """Match each submission to the next order of its own report within 30 days, and return the matches."""
     both = stack(
-        stream_feed(spark, landing, feed).select(F.struct("*").alias(side))
+        stream_feed(spark, landing, feed, pace.files_per_batch).select(F.struct("*").alias(side))
         for side, feed in (("submission", "submissions"), ("order", "shop_orders"))
     )
-    return catch_up(MATCHES, both, open_store(spark, target), partial(update_matches, settings=settings))
+    return catch_up(MATCHES, both, open_store(spark, target), partial(update_matches, settings=settings), pace.every)
 
 
 def _side(batch: DataFrame, side: str) -> DataFrame:

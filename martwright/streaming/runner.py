@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,20 @@ ApplyBatch = Callable[[Change, DataFrame], None]
 COMPACT_AFTER = 50
 
 
+class Pace(NamedTuple):
+    """How a stream takes its files.
+
+    With ``files_per_batch``, a long backlog is published in steps, and a stop costs one step at most.
+    With an interval such as ``"5 minutes"`` for ``every``, the stream goes on until it is stopped.
+    """
+
+    files_per_batch: int | None = None
+    every: str | None = None
+
+
+ALL_AT_ONCE = Pace()
+
+
 def start_stream(
     name: str, stream: DataFrame, store: TableStore, apply_batch: ApplyBatch, every: str | None = None
 ) -> StreamingQuery:
@@ -42,9 +57,11 @@ def start_stream(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(table: str, stream: DataFrame, store: TableStore, apply_batch: ApplyBatch) -> DataFrame:
-    """Apply everything that has landed since the last run and return the table, empty if nothing ever has."""
-    start_stream(table, stream, store, apply_batch).awaitTermination()
+def catch_up(
+    table: str, stream: DataFrame, store: TableStore, apply_batch: ApplyBatch, every: str | None = None
+) -> DataFrame:
+    """Run the stream to its end and return the table, which is empty if nothing has ever landed."""
+    start_stream(table, stream, store, apply_batch, every).awaitTermination()
     if table not in store:
         with store.change() as change:
             apply_batch(change, literal_rows(store.spark, [], stream.schema.toDDL()))

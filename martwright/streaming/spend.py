@@ -1,4 +1,8 @@
-"""Card charges as a stream."""
+"""Card charges as a stream.
+
+Payers are spread evenly over the table's buckets, so even a small batch touches all of them. A batch
+therefore only appends its subtotals, and the totals are rewritten once for many batches.
+"""
 
 from __future__ import annotations
 
@@ -7,44 +11,75 @@ from pyspark.sql import functions as F
 
 from martwright.ingest.commerce import charge_records
 from martwright.operators.measures import Measure, over_parts, over_rows, row_count
-from martwright.operators.merge import merge_into
+from martwright.operators.merge import shards_of, with_stored
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import stream_feed
-from martwright.sources.store import Change, open_store
+from martwright.sources.store import Change, TableStore, open_store
 from martwright.staging.commerce import stage_charges
-from martwright.streaming.runner import catch_up
+from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
 
 TABLE = "customer_spend"
+
+# The shard that holds subtotals, and the number of batches that may wait in it.
+PENDING = "pending"
+SETTLE_AFTER = 20
+
 _BUCKETS = f"buckets of {TABLE}"
 
 
 def add_charges(change: Change, charges: DataFrame) -> None:
-    """Add staged charges to their payers' totals. Sums are decimal, so batch boundaries cannot change them.
+    """Add staged charges to their payers' spend. Sums are decimal, so batch boundaries cannot change them."""
+    store = change.store
+    subtotals = charges.where(F.isnotnull("email")).groupBy("email", "currency").agg(*over_rows(_measures()))
+    if TABLE in store and PENDING not in store.shards(TABLE, SETTLE_AFTER):
+        change.append(TABLE, subtotals, F.lit(PENDING))
+    else:
+        _settle(change, with_stored(store, TABLE, [PENDING], subtotals))
+
+
+def current_spend(store: TableStore) -> DataFrame:
+    """One row per payer and currency, waiting subtotals included. Read this while the stream is running."""
+    return _add_up(store[TABLE])
+
+
+def stream_customer_spend(
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = ALL_AT_ONCE,
+) -> DataFrame:
+    """Keep each payer's lifetime card spend per currency current, and return the stored totals."""
+    store = open_store(spark, target)
+    charges = stage_charges(charge_records(stream_feed(spark, landing, "charges", pace.files_per_batch), settings))
+    catch_up(TABLE, charges.select("email", "currency", "amount", "created_at"), store, add_charges, pace.every)
+    if PENDING in store.shards(TABLE):
+        with store.change() as change:
+            _settle(change, store.read(TABLE, [PENDING]))
+    return store[TABLE].withColumn("total_spend", F.col("total_spend").cast("double"))
+
+
+def _settle(change: Change, subtotals: DataFrame) -> None:
+    """Fold subtotals, which must include the waiting ones, into the totals.
 
     Payers are hashed into as many buckets as the first run had shuffle partitions, and the table
     keeps that number.
     """
-    measures = {
+    store = change.store
+    buckets = change.notes[_BUCKETS] = store.note(_BUCKETS) or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("string")
+    touched = shards_of(subtotals, bucket) if TABLE in store else set()
+    change.replace_shards(TABLE, _add_up(with_stored(store, TABLE, touched, subtotals)), bucket, {*touched, PENDING})
+
+
+def _add_up(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy("email", "currency").agg(*over_parts(_measures()))
+
+
+def _measures() -> dict[str, Measure]:
+    return {
         "charge_count": row_count(),
         "total_spend": Measure(F.sum, F.col("amount").cast("decimal(38, 2)")),
         "first_charge_at": Measure(F.min, "created_at"),
         "last_charge_at": Measure(F.max, "created_at"),
     }
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("email", "currency").agg(*over_parts(measures))
-
-    buckets = change.store.note(_BUCKETS) or int(change.store.spark.conf.get("spark.sql.shuffle.partitions"))
-    change.notes[_BUCKETS] = buckets
-    batch_totals = charges.where(F.isnotnull("email")).groupBy("email", "currency").agg(*over_rows(measures))
-    merge_into(change, TABLE, batch_totals, F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("string"), add_up)
-
-
-def stream_customer_spend(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Keep each payer's lifetime card spend per currency current, and return it."""
-    charges = stage_charges(charge_records(stream_feed(spark, landing, "charges"), settings))
-    needed = charges.select("email", "currency", "amount", "created_at")
-    totals = catch_up(TABLE, needed, open_store(spark, target), add_charges)
-    return totals.withColumn("total_spend", F.col("total_spend").cast("double"))

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.ingest.video_metrics import TABLE, merge_video_metrics
 from martwright.sources.landing import stream_feed
 from martwright.sources.store import open_store
-from martwright.streaming.runner import catch_up
+from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
 
 
-def stream_video_metrics_upsert(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+def stream_video_metrics_upsert(
+    spark: SparkSession, landing: str, target: str | None = None, pace: Pace = ALL_AT_ONCE
+) -> DataFrame:
     """Keep the table of daily video metrics current, by the same merge as the daily load, and return it."""
-    loads = stream_feed(spark, landing, "video_daily")
-    return catch_up(TABLE, loads, open_store(spark, target), merge_video_metrics).drop("first_loaded_at")
+    loads = stream_feed(spark, landing, "video_daily", pace.files_per_batch)
+    return catch_up(TABLE, loads, open_store(spark, target), merge_video_metrics, pace.every).drop("first_loaded_at")

@@ -15,7 +15,7 @@ from martwright.sources.landing import stream_feed
 from martwright.sources.scratch import materialise
 from martwright.sources.store import Change, open_store
 from martwright.staging.content import stage_page_views
-from martwright.streaming.runner import catch_up
+from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
 
 DISTINCT_EVENTS = "distinct_web_events"
 BLOG_PERFORMANCE = "blog_performance"
@@ -43,17 +43,21 @@ def add_page_views(change: Change, page_views: DataFrame, posts: DataFrame) -> N
     merge_into(change, BLOG_PERFORMANCE, batch_counts, _week(F.col("date")), add_up)
 
 
-def stream_dedup_web_events(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+def stream_dedup_web_events(
+    spark: SparkSession, landing: str, target: str | None = None, pace: Pace = ALL_AT_ONCE
+) -> DataFrame:
     """Keep a table that has every web event once, however far apart its copies arrive, and return it."""
-    identities = event_identities(stream_feed(spark, landing, "web_events"))
-    return catch_up(DISTINCT_EVENTS, identities, open_store(spark, target), append_new_events)
+    identities = event_identities(stream_feed(spark, landing, "web_events", pace.files_per_batch))
+    return catch_up(DISTINCT_EVENTS, identities, open_store(spark, target), append_new_events, pace.every)
 
 
-def stream_blog_performance(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+def stream_blog_performance(
+    spark: SparkSession, landing: str, target: str | None = None, pace: Pace = ALL_AT_ONCE
+) -> DataFrame:
     """Keep daily page views per post and traffic source current, and return them."""
-    page_views = stage_page_views(stream_feed(spark, landing, "web_events"))
+    page_views = stage_page_views(stream_feed(spark, landing, "web_events", pace.files_per_batch))
     add_batch = partial(add_page_views, posts=dim_blog_posts(spark, landing))
-    return catch_up(BLOG_PERFORMANCE, page_views, open_store(spark, target), add_batch)
+    return catch_up(BLOG_PERFORMANCE, page_views, open_store(spark, target), add_batch, pace.every)
 
 
 def _week(day: Column) -> Column:

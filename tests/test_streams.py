@@ -6,12 +6,14 @@ from random import Random
 import pytest
 
 from martwright.catalogue import all_queries
+from martwright.ingest.commerce import charge_records
 from martwright.ingest.video_metrics import merge_video_metrics
 from martwright.sources.landing import stream_feed
+from martwright.staging.commerce import stage_charges
 from martwright.statements import standalone_sql
 from martwright.streaming.assessment import stream_purchase_matches, stream_submission_clusters
-from martwright.streaming.runner import start_stream
-from martwright.streaming.spend import stream_customer_spend
+from martwright.streaming.runner import Pace, catch_up, start_stream
+from martwright.streaming.spend import PENDING, add_charges, current_spend, stream_customer_spend
 from martwright.streaming.web import stream_dedup_web_events
 from tests.awkward_feeds import awkward_feeds
 from tests.comparing import assert_matches_sql, assert_rows
@@ -28,7 +30,7 @@ STREAMED_FEEDS = {
 }
 
 
-# The person behind these submissions and orders is made up for the tests.
+# The person behind these submissions, orders and charges is made up for the tests.
 def submission(key, time):
     answers = {"form": "standard", "email": "al@example.com", "personality_type": "INFJ"}
     return {"id": key, "created_at": at(time), **answers}
@@ -39,6 +41,11 @@ def order(key, time):
     return {"id": key, "status": "completed", "date_created": at(time), **bought}
 
 
+def charge(cents):
+    paid = {"paid": True, "refunded": False, "customer": {"email": "al@example.com"}}
+    return {"id": str(cents), "created": 1_700_000_000, "amount": cents, "currency": "usd", **paid}
+
+
 @pytest.mark.parametrize("name", STREAMED_FEEDS)
 def test_shuffled_batches_with_stops_before_and_after_publishing(spark, tmp_path, name):
     feeds, landing = awkward_feeds(), tmp_path / "landing"
@@ -107,6 +114,31 @@ def test_appended_files_are_compacted_without_forgetting_an_event(spark, tmp_pat
     assert_rows(events.select("event_timestamp"), [(1,), (2,), (3,), (4,)])
 
 
+def test_spend_is_current_after_every_batch_but_totals_are_rewritten_once(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("martwright.streaming.spend.SETTLE_AFTER", 2)
+    spend, settled = [], []
+    for cents in (100, 200, 400, 800):
+        charges = stream_feed(spark, land(tmp_path, charges=[charge(cents)]), "charges")
+        catch_up("customer_spend", stage_charges(charge_records(charges)), store, add_charges)
+        spend += [row.total_spend for row in current_spend(store).collect()]
+        settled += store.read("customer_spend", set(store.shards("customer_spend")) - {PENDING}).inputFiles()
+    assert spend == [1, 3, 7, 15]
+    assert settled[0] == settled[1] == settled[2] != settled[3]
+    assert PENDING not in store.shards("customer_spend")
+
+
+def test_a_backlog_taken_in_steps_keeps_the_steps_before_a_stop(spark, tmp_path, store):
+    for cents in (100, 200, 400):
+        landing = land(tmp_path, charges=[charge(cents)])
+    run = partial(stream_customer_spend, spark, landing, store.root, pace=Pace(files_per_batch=1))
+    with stopped_at_publication(3):
+        run()
+    assert_rows(current_spend(store).select("charge_count"), [(2,)])
+    with stopped_at_publication(2):
+        run()
+    assert_rows(run().select("charge_count", "total_spend"), [(3, 7.0)])
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, store):
     def land_views(views, load):
         revision = {"video_id": "v", "date": "2026-10-01", "views": views, "loaded_at": at(load)}
