@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import or_zero
+from martwright.functions.columns import named, or_zero
 from martwright.functions.dates import utc_date, whole_hours
-from martwright.marts.assessment import fct_assessment_conversion, is_staff, report_purchases
+from martwright.functions.personality import FUNCTIONS
+from martwright.functions.text import is_filled
+from martwright.marts.assessment import fct_assessment_conversion, is_staff, report_purchases, retake_clusters
 from martwright.marts.content import PLATFORMS, fct_content_calendar
 from martwright.marts.revenue import fct_revenue
 from martwright.operators.asof import next_match
@@ -43,6 +45,26 @@ def rates_by_type(conversions: DataFrame) -> DataFrame:
     return figures.select("personality_type", *measures, rate, "median_days")
 
 
+def type_changes(clusters: DataFrame) -> DataFrame:
+    """How often each type is followed by each type when the same person returns to the assessment.
+
+    Clusters without a known type are passed over. A person's clusters lie more than a day apart, so
+    the calendar limits the rows that the window sees.
+    """
+    person = Window.partitionBy("email").orderBy("submitted_at")
+    earlier = {"earlier_type": F.lag("personality_type"), "earlier_at": F.lag("last_submitted_at")}
+    days_between = F.datediff(utc_date("submitted_at"), utc_date("earlier_at"))
+    share = F.col("retakes") / F.sum("retakes").over(Window.partitionBy("earlier_type"))
+    return (
+        clusters.where(is_filled("email") & F.col("personality_type").isin(*FUNCTIONS))
+        .withColumns({name: value.over(person) for name, value in earlier.items()})
+        .where(F.isnotnull("earlier_type"))
+        .groupBy("earlier_type", F.col("personality_type").alias("later_type"))
+        .agg(*named(retakes=F.count("*"), mean_days_between=F.avg(days_between)))
+        .withColumn("share_of_earlier_type", share)
+    )
+
+
 def lag_correlation(
     calendar: DataFrame, submissions: DataFrame, settings: Settings = DEFAULTS, max_lag_days: int = MAX_LAG_DAYS
 ) -> DataFrame:
@@ -93,6 +115,11 @@ def conversion_rates_by_type(spark: SparkSession, landing: str, settings: Settin
     return rates_by_type(fct_assessment_conversion(spark, landing, settings))
 
 
+def retake_type_changes(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How stable the assessment's result is, and which types are mistaken for one another."""
+    return type_changes(retake_clusters(stg_submissions(spark, landing, settings), settings))
+
+
 def publish_lag_correlation(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether publishing is followed by assessment sign-ups within two weeks."""
     calendar = fct_content_calendar(spark, landing, settings)

@@ -21,6 +21,12 @@ def pseudonym(email: Column | str, salt: str = "") -> Column:
     return F.concat(F.lit("user_"), digest.substr(1, 10), F.lit("@example.com"))
 
 
+def reveals_address(text: Column | str) -> Column:
+    """Whether an email address, plain or encoded for a URL, occurs in the text. A pseudonym alone is none."""
+    text = as_column(text)
+    return text.rlike(r"[^\s/@](@|%40)[\w-]+\.\w") & ~text.rlike(r"\Auser_[0-9a-f]{10}@example\.com\z")
+
+
 def checked_factor(scale_factor: ScaleFactor | None) -> Decimal:
     """The scale factor as an exact decimal. The error never repeats the value, which is a secret."""
     try:

@@ -107,13 +107,9 @@ def with_type_attributes(submissions: DataFrame) -> DataFrame:
     return described.select(*submissions.columns, "_attributes.*")
 
 
-def attribute_conversions(submissions: DataFrame, revenue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cluster each person's retakes and credit each cluster with the next purchase of its own report.
-
-    A cluster has the id of its first submission and the type of its last, from which time is also
-    measured. Only a person's latest cluster can convert; earlier ones are superseded.
-    """
-    clusters = cluster_by_gap(
+def retake_clusters(submissions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per run of a person's submissions, with the id of its first and the type of its last."""
+    return cluster_by_gap(
         public_submissions(submissions, settings), "email", "submitted_at", RETAKE_GAP, cluster_measures()
     ).select(
         "first.submission_id",
@@ -121,6 +117,15 @@ def attribute_conversions(submissions: DataFrame, revenue: DataFrame, settings:
         "last.personality_type",
         *named(submitted_at="started_at", last_submitted_at="ended_at", superseded=~F.col("is_latest")),
     )
+
+
+def attribute_conversions(submissions: DataFrame, revenue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cluster each person's retakes and credit each cluster with the next purchase of its own report.
+
+    Time is measured from a cluster's last submission. Only a person's latest cluster can convert;
+    earlier ones are superseded.
+    """
+    clusters = retake_clusters(submissions, settings)
     purchases = typed_reports(revenue, settings).select("email", "personality_type", "created_at")
     matched = next_match(clusters, purchases, ["email", "personality_type"], "last_submitted_at", "created_at")
 

@@ -15,6 +15,7 @@ from martwright.ingest.responses import fault_kind, is_answered
 from martwright.operators.unions import stack
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
+from martwright.sources.scratch import materialise
 from martwright.sources.store import open_store
 
 MIN_GAP_DAYS = 7
@@ -103,7 +104,9 @@ def empty_load_guard(spark: SparkSession, landing: str, settings: Settings = DEF
 
 def api_response_audit(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
     """Store the bad responses with their kind, and count all kinds per feed and day."""
-    responses, kind = classify_responses(read_feed(spark, landing, "api_responses")), F.col("kind")
+    classified, kind = classify_responses(read_feed(spark, landing, "api_responses")), F.col("kind")
+    # Bodies are parsed once for both results, and only the bad ones are kept.
+    responses = materialise(classified.withColumn("body", F.when(kind != "usable", F.col("body"))))
     open_store(spark, target).replace({"bad_responses": responses.where(kind != "usable").drop("entries")})
     return responses.groupBy("feed", utc_date("loaded_at").alias("load_day")).agg(
         F.count("*").alias("responses"),

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from martwright.publish.anonymise import COPIED, publish
+from martwright.publish.leaks import address_leaks, publication_leak_audit
 from martwright.publish.pseudonyms import pseudonym_map
 from tests.comparing import assert_rows
-from tests.feeds import frame
+from tests.feeds import at, frame, land
 
 
 @pytest.fixture
@@ -63,3 +64,19 @@ def test_colliding_pseudonyms_are_flagged(spark):
     assert_rows(pseudonym_map(emails, "pepper").drop("pseudonym"), expected)
     with pytest.raises(ValueError, match="salt"):
         pseudonym_map(emails, "")
+
+
+def test_addresses_are_found_anywhere_in_any_text(spark):
+    revealing = ["al@example.org", "x" * 50_000 + "?to=zoë%40example.org", "user_0123456789@example.com al@example.org"]
+    harmless = ["user_0123456789@example.com", "https://example.org/@al.writes", "2 @ 1.50", "", None]
+    rows = frame(spark, "n int, bad string, good string", [(1, text, None) for text in revealing])
+    rows = rows.union(frame(spark, "n int, bad string, good string", [(1, None, text) for text in harmless]))
+    assert_rows(address_leaks({"texts": rows}), [("texts", "bad", 3, 3), ("texts", "good", 4, 0)])
+
+
+def test_an_address_in_a_results_link_outlives_the_pseudonym(spark, tmp_path, empty):
+    link = "https://example.com/r?email=al%40example.org"
+    taken = {"id": "1", "form": "standard", "created_at": at("2026-01-01"), "email": "al@example.org"}
+    feeds = {feed.stem: [] for feed in Path(empty).iterdir()} | {"submissions": [{**taken, "results_url": link}] * 2}
+    leaks = publication_leak_audit(spark, land(tmp_path, **feeds)).where("rows_with_address > 0")
+    assert_rows(leaks, [("fct_assessment_takers", "results_url", 1, 1)])
