@@ -18,17 +18,21 @@ from martwright.catalogue import all_queries
 from martwright.ingest.guard import EmptyLoadError
 from martwright.ingest.side_resources import load_side_resources
 from martwright.ingest.video_metrics import backfill
+from martwright.marts.glossary import GLOSSARY
 from martwright.plans.build import build_marts, mart_sizes, rebuild_downstream
 from martwright.plans.refresh import daily_refresh
 from martwright.plans.warehouse import over_landing, over_raw_tables
 from martwright.publish.anonymise import publication_summary, publish
+from martwright.publish.pseudonyms import known_emails, pseudonym_map
 from martwright.quality.checks import DataTestError, enforce, store_failures
 from martwright.quality.freshness import store_freshness
 from martwright.quality.suites import KEY_CHECKS, check_marts, source_data_tests, value_checks
 from martwright.session import build_session
 from martwright.settings import Settings
+from martwright.sources.database import expose
 from martwright.sources.landing import read_feed
 from martwright.sources.store import TableStore
+from martwright.streaming.runner import ALL_AT_ONCE, Pace
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +66,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _refresh(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """Load every source, then build every mart."""
     _show(daily_refresh(spark, options.landing, options.raw, options.marts, settings))
+    _expose(TableStore(spark, options.marts), options)
 
 
 def _build(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -77,6 +82,7 @@ def _build(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     else:
         build_marts(warehouse, store)
         _show(mart_sizes(store))
+    _expose(store, options)
 
 
 def _backfill(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -110,6 +116,23 @@ def _publish(spark: SparkSession, options: Namespace, settings: Settings) -> Non
     target = TableStore(spark, options.target)
     publish(TableStore(spark, options.marts), target, scale_factor, os.environ.get(SALT_VARIABLE, ""))
     _show(publication_summary(target))
+    _expose(target, options)
+
+
+def _map_pseudonyms(spark: SparkSession, options: Namespace, settings: Settings) -> None:
+    """Store the private map from every known address to its salted pseudonym."""
+    salt = os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise SystemExit(f"set {SALT_VARIABLE} to the secret salt of the publication")
+    TableStore(spark, options.target).replace({"pseudonyms": pseudonym_map(known_emails(spark, options.landing), salt)})
+
+
+def _sql(spark: SparkSession, options: Namespace, settings: Settings) -> None:
+    """Run a Spark SQL query over the stored marts, which it reads by their names."""
+    marts = TableStore(spark, options.marts)
+    for name in marts.tables():
+        marts[name].createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options)
 
 
 def _run(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -118,12 +141,12 @@ def _run(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     accepted = inspect.signature(query).parameters
     if options.target and "target" not in accepted:
         raise SystemExit(f"{options.query} takes no --target; use --output to keep its rows")
-    offered = {"settings": settings, "target": options.target}
+    pace = Pace(options.files_per_batch, options.every)
+    if pace != ALL_AT_ONCE and "pace" not in accepted:
+        raise SystemExit(f"{options.query} is no stream, so it takes neither --files-per-batch nor --every")
+    offered = {"settings": settings, "target": options.target, "pace": pace}
     rows = query(spark, options.landing, **{name: value for name, value in offered.items() if name in accepted})
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=60)
+    _deliver(rows, options)
 
 
 def _status(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -137,6 +160,18 @@ def _list_unused(spark: SparkSession, options: Namespace, settings: Settings) ->
         print(folder)
 
 
+def _expose(store: TableStore, options: Namespace) -> None:
+    if options.database:
+        expose(store, options.database, GLOSSARY)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=60)
+
+
 def _show(summary: DataFrame) -> DataFrame:
     summary.orderBy(summary.columns).show(_SHOWN_ROWS, truncate=False)
     return summary
@@ -156,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--settings", type=Path, help="JSON file that overrides fields of Settings")
         return options
 
-    command("refresh", _refresh, "landing", "raw", "marts")
+    refresh = command("refresh", _refresh, "landing", "raw", "marts")
     build = command("build", _build, "landing", "marts")
     build.add_argument("--raw", help="build from this store of raw tables instead of the landed feeds")
     build.add_argument("--select", nargs="+", metavar="MODEL", help="sources, staging views or marts that changed")
@@ -166,11 +201,19 @@ def _parser() -> argparse.ArgumentParser:
     command("load-side-resources", _load_side_resources, "landing", "raw")
     command("test-sources", _test_sources, "landing")
     command("test-marts", _test_marts, "marts", "target")
-    command("publish", _publish, "marts", "target")
+    publishing = command("publish", _publish, "marts", "target")
+    for storing in (refresh, build, publishing):
+        storing.add_argument("--database", help="also offer the tables as views of this database in Spark's catalog")
+    command("map-pseudonyms", _map_pseudonyms, "landing", "target")
+    sql = command("sql", _sql, "marts")
+    sql.add_argument("statement")
     run = command("run", _run, "landing")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="one of: %(choices)s")
     run.add_argument("--target", help="store for a query that keeps tables; default: a new scratch store")
-    run.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
+    run.add_argument("--files-per-batch", type=int, help="for a stream: publish after so many landed files")
+    run.add_argument("--every", metavar="INTERVAL", help='for a stream: keep running, with a batch every "5 minutes"')
+    for asking in (sql, run):
+        asking.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
     command("status", _status).add_argument("stores", nargs="+")
     command("list-unused", _list_unused).add_argument("store")
     return parser

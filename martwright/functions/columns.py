@@ -38,3 +38,8 @@ def or_zero(number: Column | str) -> Column:
 def finite_or_zero(number: Column | str) -> Column:
     """The number, or 0 in place of null, NaN and the infinities."""
     return F.when(is_finite(number), as_column(number)).otherwise(0.0)
+
+
+def quoted(name: str) -> str:
+    """A name as SQL must spell it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

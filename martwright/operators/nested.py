@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from martwright.functions.columns import quoted
+
 SEPARATOR = "__"
 
 
 def flatten(rows: DataFrame) -> DataFrame:
     """Give every nested field a column of its own, named by its path, as in ``card__brand``."""
     return rows.selectExpr(
-        *(f"{'.'.join(map(_quoted, path))} AS {_quoted(SEPARATOR.join(path))}" for path in _leaves(rows.schema))
+        *(f"{'.'.join(map(quoted, path))} AS {quoted(SEPARATOR.join(path))}" for path in _leaves(rows.schema))
     )
 
 
@@ -53,7 +55,3 @@ def _leaves(schema: StructType, prefix: tuple[str, ...] = ()) -> Iterator[tuple[
             yield from _leaves(field.dataType, (*prefix, field.name))
         else:
             yield (*prefix, field.name)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -74,6 +74,10 @@ class TableStore:
         shards = self._current()["tables"].get(table, {}).get("shards", {})
         return sorted(shard for shard, folders in shards.items() if len(folders) >= min_writes)
 
+    def folders(self, table: str) -> list[str]:
+        """The folders, relative to the root, that make up the table now."""
+        return [folder for folders in self._current()["tables"][table]["shards"].values() for folder in folders]
+
     def published_at(self, table: str) -> datetime:
         """When the table last changed."""
         return datetime.fromisoformat(self._current()["tables"][table]["published_at"])
@@ -109,13 +113,7 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention job to remove while nothing runs."""
-        tables = self._current()["tables"].values()
-        in_use = {
-            folder.partition(f"/{_SHARD}=")[0]
-            for entry in tables
-            for folders in entry["shards"].values()
-            for folder in folders
-        }
+        in_use = {folder.partition(f"/{_SHARD}=")[0] for table in self.tables() for folder in self.folders(table)}
         written = (f"data/{name}" for name in self.folder.names("data"))
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from martwright import Settings
-from martwright.cli import SCALE_FACTOR_VARIABLE, main
+from martwright.cli import SALT_VARIABLE, SCALE_FACTOR_VARIABLE, main
 from martwright.sources.store import TableStore
+from tests.comparing import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -33,7 +34,9 @@ def test_a_day_of_operations(spark, command, tmp_path, monkeypatch, capsys, capl
         command("publish --marts {work}/marts --target {work}/shared")
     # A factor made up for the test.
     monkeypatch.setenv(SCALE_FACTOR_VARIABLE, "3")
-    assert command("publish --marts {work}/marts --target {work}/shared") == 0
+    assert command("publish --marts {work}/marts --target {work}/shared --database shared") == 0
+    assert "pseudonyms" in spark.catalog.getDatabase("shared").description
+    assert_rows(spark.table("shared.fct_revenue"), rows_of(TableStore(spark, f"{tmp_path}/shared")["fct_revenue"]))
     assert len(TableStore(spark, f"{tmp_path}/shared").tables()) == 9
 
     capsys.readouterr()
@@ -55,6 +58,29 @@ def test_a_query_runs_with_settings_from_a_file(spark, command, tmp_path):
     assert {row.submission_source for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {"manual_opt"}
 
 
+def test_sql_reads_the_stored_tables_by_name(spark, store, tmp_path):
+    store.replace({"numbers": spark.range(4)})
+    statement = "SELECT sum(id) AS n FROM numbers"
+    assert main(["sql", statement, "--marts", store.root, "--output", f"{tmp_path}/n"], spark) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/n"), [(6,)])
+
+
+def test_the_pseudonym_map_needs_its_salt(spark, command, tmp_path, monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=SALT_VARIABLE):
+        command("map-pseudonyms --landing {landing} --target {work}/private")
+    # A salt made up for the test.
+    monkeypatch.setenv(SALT_VARIABLE, "pepper")
+    assert command("map-pseudonyms --landing {landing} --target {work}/private") == 0
+    assert not TableStore(spark, f"{tmp_path}/private")["pseudonyms"].isEmpty()
+
+
+def test_only_streams_take_a_pace(command):
+    assert command("run stream_customer_spend --landing {landing} --files-per-batch 1") == 0
+    with pytest.raises(SystemExit, match="no stream"):
+        command("run dim_videos --landing {landing} --files-per-batch 1")
+
+
 def test_settings_read_json_values_and_refuse_unknown_names():
     assert Settings().updated({"charges_start": "2024-01-01"}).charges_start == date(2024, 1, 1)
     with pytest.raises(ValueError, match="lookback"):
