@@ -25,6 +25,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value, for ``withColumn``, when it is costly and a filter follows.
+
+    Catalyst copies an expression into every filter that it pushes past it, but stops at a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark sorts NaN above infinity."""
     return F.abs(number) < float("inf")

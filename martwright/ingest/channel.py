@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
+from martwright.functions.columns import evaluated_once, named
 from martwright.functions.dates import iso_date
 from martwright.functions.json_text import json_list
 from martwright.ingest.guard import require_rows
@@ -78,7 +78,7 @@ def _report_entries(responses: DataFrame) -> DataFrame:
     """Every entry of a usable report with its ``values``; ``date`` is null if it is to be rejected."""
     entries = page_entries(usable(responses.where(F.col("feed") == FEED)), json_list("body", "rows"))
     values = F.when(F.col("entry").rlike(_ROW_SHAPE), json_list("entry", None))
-    return entries.withColumn("values", values).withColumn("date", iso_date(F.get("values", 0)))
+    return entries.withColumn("values", evaluated_once(values)).withColumn("date", iso_date(F.get("values", 0)))
 
 
 def _figure(place: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import evaluated_once
 from martwright.functions.json_text import json_list, parse_json
 from martwright.functions.text import is_filled
 from martwright.ingest.responses import last_entry_per_key, latest_load, page_entries, unusable, usable
@@ -26,7 +27,7 @@ def episode_records(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
     pages = latest_load(usable(responses.where(F.col("feed") == FEED)), "show_id", settings.podcasts)
     episodes = (
         page_entries(pages, json_list("body", "items"))
-        .withColumn("episode", parse_json("entry", EPISODE_SCHEMA))
+        .withColumn("episode", evaluated_once(parse_json("entry", EPISODE_SCHEMA)))
         .select("show_id", "episode.*", "response_id", "entry_index")
         .where(is_filled("id"))
     )

@@ -7,8 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import evaluated_once
 from martwright.functions.json_text import is_whole_json
 from martwright.operators.dedup import latest_per_key
+from martwright.operators.sizes import on_all_cores
 
 HTTP_OK = 200
 
@@ -25,12 +27,12 @@ def fault_kind() -> Column:
 
 def usable(responses: DataFrame) -> DataFrame:
     """The successful responses whose body is valid JSON from start to end."""
-    return responses.where(is_answered() & is_whole_json("body"))
+    return _checked(responses.where(is_answered())).where("_is_usable").drop("_is_usable")
 
 
 def unusable(responses: DataFrame) -> DataFrame:
     """All other responses, with the ``kind`` of their fault."""
-    return responses.where(~(is_answered() & is_whole_json("body"))).withColumn("kind", fault_kind())
+    return _checked(responses).where("NOT _is_usable").drop("_is_usable").withColumn("kind", fault_kind())
 
 
 def latest_load(pages: DataFrame, by: str, wanted: Collection[str]) -> DataFrame:
@@ -50,3 +52,8 @@ def last_entry_per_key(entries: DataFrame, *keys: str) -> DataFrame:
     """Of entries that pages repeat, keep the one from the latest response, then the later one."""
     latest = latest_per_key(entries, keys, ["response_id", "entry_index"])
     return latest.drop("response_id", "entry_index")
+
+
+def _checked(responses: DataFrame) -> DataFrame:
+    is_usable = is_answered() & is_whole_json("body")
+    return on_all_cores(responses, "response_id").withColumn("_is_usable", evaluated_once(is_usable))

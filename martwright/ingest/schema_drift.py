@@ -18,6 +18,7 @@ from martwright.functions.json_text import is_whole_json
 from martwright.functions.variants import LIST, OBJECT, children, descend, entries, kind_of, plain_kind
 from martwright.ingest.inferred_schema import Field, InferredSchema, JsonPath
 from martwright.ingest.responses import fault_kind, is_answered
+from martwright.operators.sizes import on_all_cores
 from martwright.operators.unions import literal_rows, stack
 from martwright.sources.landing import read_feed
 from martwright.sources.scratch import materialise
@@ -38,7 +39,8 @@ def load_with_schema_drift(store: TableStore, responses: DataFrame, max_fields:
     Rows carry ``_id``, ``_parent_id``, ``_list_index`` and ``_loaded_at``. Documents that use data
     as keys would need a column per key, so the load is refused beyond ``max_fields``.
     """
-    parsed = responses.withColumn("node", F.when(is_answered() & is_whole_json("body"), F.try_parse_json("body")))
+    node = F.when(is_answered() & is_whole_json("body"), F.try_parse_json("body"))
+    parsed = on_all_cores(responses, "response_id").withColumn("node", node)
     parsed = materialise(parsed.withColumn("body", F.when(F.isnull("node"), F.col("body"))))
     documents = parsed.where(F.isnotnull("node"))
 

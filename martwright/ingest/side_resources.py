@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import evaluated_once
 from martwright.functions.json_text import json_list, parse_json
 from martwright.functions.text import is_filled
 from martwright.ingest.responses import last_entry_per_key, latest_load, page_entries, unusable, usable
@@ -75,7 +76,7 @@ def resource_records(pages: DataFrame, resource: Resource) -> DataFrame:
     """The records on a resource's pages, one per id. Null entries and entries without an id are skipped."""
     records = (
         page_entries(pages, json_list("body", resource.list_key))
-        .withColumn("record", parse_json("entry", resource.schema))
+        .withColumn("record", evaluated_once(parse_json("entry", resource.schema)))
         .select("record.*", "loaded_at", "response_id", "entry_index")
         .where(is_filled(F.col("id").cast("string")))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named, or_zero
+from martwright.functions.columns import evaluated_once, named, or_zero
 from martwright.functions.json_text import json_list, parse_json
 from martwright.functions.text import is_filled
 from martwright.ingest.responses import page_entries, usable
@@ -47,7 +47,7 @@ def discovered_videos(responses: DataFrame) -> DataFrame:
     searched = parse_json("entry", "id struct<videoId: string>")["id"]
     found = (
         page_entries(pages, json_list("body", "items"))
-        .withColumn("video_id", F.when(is_upload, uploaded).otherwise(searched)["videoId"])
+        .withColumn("video_id", evaluated_once(F.when(is_upload, uploaded).otherwise(searched)["videoId"]))
         .where(is_filled("video_id"))
         .groupBy("video_id")
         .agg(*named(in_uploads=F.bool_or(is_upload), in_search=F.bool_or(~is_upload)))

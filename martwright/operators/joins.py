@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.measures import Measure, over_rows
+from martwright.operators.sizes import fits_broadcast
 
 # A key with this share of the rows is hot. At most the inverse, a thousand keys, can be.
 HOT_SHARE = 0.001
 MAX_SALTS = 1024
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
