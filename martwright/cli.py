@@ -24,7 +24,7 @@ from martwright.plans.refresh import daily_refresh
 from martwright.plans.warehouse import over_landing, over_raw_tables
 from martwright.publish.anonymise import publication_summary, publish
 from martwright.publish.pseudonyms import known_emails, pseudonym_map
-from martwright.quality.checks import DataTestError, enforce, store_failures
+from martwright.quality.checks import DataTestError, enforce
 from martwright.quality.freshness import store_freshness
 from martwright.quality.suites import KEY_CHECKS, check_marts, source_data_tests, value_checks
 from martwright.session import build_session
@@ -104,8 +104,7 @@ def _test_sources(spark: SparkSession, options: Namespace, settings: Settings) -
 def _test_marts(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """Run the data tests of the stored marts and store the failing rows."""
     marts, checks = TableStore(spark, options.marts), [*KEY_CHECKS, *value_checks(settings)]
-    store_failures(marts, checks, TableStore(spark, options.target))
-    enforce(_show(check_marts(spark, marts, checks)))
+    enforce(_show(check_marts(spark, marts, checks, TableStore(spark, options.target))))
 
 
 def _publish(spark: SparkSession, options: Namespace, settings: Settings) -> None:

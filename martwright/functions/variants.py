@@ -33,10 +33,13 @@ def children(node: Column | str) -> Column:
 
 
 def descend(node: Column | str, keys: Iterable[str]) -> Column:
-    """The value under a chain of keys, or null. Unlike a JSON path, this can spell any key."""
+    """The value under a chain of keys, or null. Keys that a JSON path cannot spell take a slower way."""
     node = as_column(node)
     for key in keys:
-        node = F.try_element_at(members(node), F.lit(key))
+        if key.isascii() and key.isidentifier():
+            node = F.try_variant_get(node, f"$.{key}", "variant")
+        else:
+            node = F.try_element_at(members(node), F.lit(key))
     return node
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.session import run_together
 from martwright.sources.store import Change, TableStore
 
 
@@ -39,6 +40,9 @@ def merge_into(
 
 def compact(store: TableStore, table: str, min_writes: int) -> None:
     """Rewrite in one piece each shard of a sharded table that so many appends have fragmented."""
-    for shard in store.shards(table, min_writes):
+
+    def rewrite(shard: str) -> None:
         with store.change() as change:
             change.replace_shards(table, store.read(table, [shard]), F.lit(shard), [shard])
+
+    run_together(store.spark, rewrite, store.shards(table, min_writes))

@@ -60,10 +60,11 @@ class Warehouse:
             self[name].createOrReplaceTempView(name)
 
     @contextmanager
-    def sharing_staging(self, marts: Iterable[str]) -> Iterator[None]:
-        """Cache, for the time of the block, the staging views that several of the marts read."""
+    def sharing_staging(self, marts: Iterable[str], also: Iterable[str] = ()) -> Iterator[None]:
+        """Cache, for the time of the block, the staging views that several of the marts read, and ``also``."""
         readers = Counter(upstream for mart in marts for upstream in MODELS[mart].inputs)
-        shared = [self[name].persist() for name in STAGING if readers[name] > 1]
+        names = [*(name for name in STAGING if readers[name] > 1), *also]
+        shared = [self[name].persist() for name in names]
         try:
             yield
         finally:

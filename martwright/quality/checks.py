@@ -89,6 +89,16 @@ def store_failures(tables: Tables, checks: Sequence[Check], store: TableStore) -
     store.replace({check.failure_table: failing_rows(tables, check) for check in checks if check.store_failures})
 
 
+def stored_results(checks: Sequence[Check], store: TableStore) -> DataFrame:
+    """``failures`` and ``status`` of checks whose failing rows are stored, without reading their tables again."""
+
+    def result(check: Check) -> DataFrame:
+        failures = F.countDistinct(check.column) if check.test == ACCEPTED_VALUES else F.count("*")
+        return store[check.failure_table].agg(*_subject(check), *_verdict(check, failures))
+
+    return stack(map(result, checks))
+
+
 def enforce(results: DataFrame) -> None:
     """Raise ``DataTestError`` naming the checks that failed. Warnings pass."""
     failed = results.where(F.col("status") == "fail").collect()
@@ -109,16 +119,15 @@ def _one_pass(tables: Tables, table: str, column: str | None, checks: Sequence[C
 
 def _result(check: Check) -> Column:
     failures = or_zero(F.sum(_failures_of_value(check)))
-    return F.struct(
-        *named(
-            table_name=F.lit(check.table),
-            column_name=F.lit(check.column),
-            test=F.lit(check.test),
-            rows_tested=or_zero(F.sum("_rows")),
-            failures=failures,
-            status=F.when(failures == 0, "pass").otherwise(check.severity),
-        )
-    )
+    return F.struct(*_subject(check), or_zero(F.sum("_rows")).alias("rows_tested"), *_verdict(check, failures))
+
+
+def _subject(check: Check) -> list[Column]:
+    return named(table_name=F.lit(check.table), column_name=F.lit(check.column), test=F.lit(check.test))
+
+
+def _verdict(check: Check, failures: Column) -> list[Column]:
+    return named(failures=failures, status=F.when(failures == 0, "pass").otherwise(check.severity))
 
 
 def _failures_of_value(check: Check) -> Column:

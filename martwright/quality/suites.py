@@ -11,6 +11,7 @@ from martwright.marts.content import PLATFORMS
 from martwright.marts.revenue import COURSES, SHOP, VIDEO
 from martwright.marts.video import EXERCISE, OTHER
 from martwright.operators.nested import flatten
+from martwright.operators.unions import stack
 from martwright.plans.warehouse import over_landing
 from martwright.quality.checks import (
     ACCEPTED_VALUES,
@@ -21,10 +22,11 @@ from martwright.quality.checks import (
     failing_rows,
     run_checks,
     store_failures,
+    stored_results,
 )
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
-from martwright.sources.store import Tables, open_store
+from martwright.sources.store import Tables, TableStore, open_store
 
 
 def _filled(table: str, *columns: str) -> list[Check]:
@@ -86,9 +88,21 @@ def value_checks(settings: Settings = DEFAULTS) -> list[Check]:
     ]
 
 
-def check_marts(spark: SparkSession, marts: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``mart``, ``failures`` and ``status``."""
-    return run_checks(spark, marts, checks).withColumnRenamed("table_name", "mart").drop("rows_tested")
+def check_marts(
+    spark: SparkSession, marts: Tables, checks: Sequence[Check], failure_store: TableStore | None = None
+) -> DataFrame:
+    """One row per check with its ``mart``, ``failures`` and ``status``.
+
+    With a ``failure_store``, the checks that ask for it keep their failing rows there.
+    """
+    stored = [check for check in checks if check.store_failures and failure_store is not None]
+    results = []
+    if stored:
+        store_failures(marts, stored, failure_store)
+        results.append(stored_results(stored, failure_store))
+    if others := [check for check in checks if check not in stored]:
+        results.append(run_checks(spark, marts, others).drop("rows_tested"))
+    return stack(results).withColumnRenamed("table_name", "mart")
 
 
 def source_data_tests(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +115,7 @@ def source_data_tests(spark: SparkSession, landing: str, settings: Settings = DE
 def mart_key_tests(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The not-null and uniqueness tests of the marts that the landed feeds give."""
     marts = over_landing(spark, landing, settings)
-    with marts.sharing_staging({check.table for check in KEY_CHECKS}):
+    with marts.sharing_staging({check.table for check in KEY_CHECKS}, also=["dim_videos"]):
         return check_marts(spark, marts, KEY_CHECKS)
 
 
@@ -110,9 +124,8 @@ def mart_value_tests(
 ) -> DataFrame:
     """The accepted-values and relationship tests of the marts; failing video facts are stored."""
     marts, checks = over_landing(spark, landing, settings), value_checks(settings)
-    with marts.sharing_staging({check.table for check in checks}):
-        store_failures(marts, checks, open_store(spark, target))
-        return check_marts(spark, marts, checks)
+    with marts.sharing_staging({check.table for check in checks}, also=["dim_videos"]):
+        return check_marts(spark, marts, checks, open_store(spark, target))
 
 
 def stored_orphan_failures(

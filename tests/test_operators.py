@@ -19,6 +19,7 @@ from martwright.operators.measures import Measure, row_count
 from martwright.operators.nested import flatten, join_children, split_lists
 from martwright.operators.numbering import number_rows
 from martwright.operators.percentiles import grouped_percentiles
+from martwright.operators.sizes import on_all_cores
 from martwright.operators.unions import row_counts
 from tests.comparing import assert_rows, rows_of
 from tests.feeds import at, frame
@@ -211,6 +212,21 @@ def test_aggregate_by_slug(spark, monkeypatch, alphabet, broadcast_slugs):
     assert_rows(counts.join(known, "slug"), expected.items())
 
 
+def test_sketches_by_slug_are_merged_beyond_the_broadcast_bound(spark, monkeypatch):
+    monkeypatch.setattr(containment, "MAX_BROADCAST_SLUGS", 0)
+    views = frame(spark, "address string, visitor int", [("/go", 1), ("/go-on", 1), ("/x/go-on/go", 2), ("/go", None)])
+    known = frame(spark, "slug string", [("go",), ("go-on",), ("go",)])
+    sketch = Measure(F.hll_union_agg, "visitor", from_rows=F.hll_sketch_agg)
+    sketched = containment.aggregate_by_slug(views, "address", known, [], {"views": row_count(), "sketch": sketch})
+    assert_rows(sketched.withColumn("sketch", F.hll_sketch_estimate("sketch")), [("go", 4, 2), ("go-on", 2, 2)])
+
+
+def test_only_rows_too_few_to_fill_the_cores_are_spread(spark):
+    few, many = spark.range(0, 1000, 1, 1), spark.range(10**15)
+    assert on_all_cores(few, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert on_all_cores(many, "id") is many
+
+
 def test_flatten_names_columns_by_their_path(spark):
     nested = spark.sql("SELECT 1 AS id, named_struct('a.b', named_struct('c', 2), 'd', array(3)) AS `x y`")
     assert flatten(nested).first().asDict() == {"id": 1, "x y__a.b__c": 2, "x y__d": [3]}

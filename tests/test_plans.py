@@ -73,3 +73,8 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 def test_unused_columns_are_not_read(plan_of, name, unread):
     read = " ".join(re.findall(r"ReadSchema: .*", plan_of(name)))
     assert read and not [column for column in unread if column in read]
+
+
+def test_a_report_body_is_checked_once_and_each_entry_is_parsed_once(plan_of):
+    check_of_body, list_of_entries, values_of_entry = re.findall(r"from_json\(.*", plan_of("fct_channel_daily"))
+    assert "xxhash64" in check_of_body and "rows" in list_of_entries and "entry" in values_of_entry

@@ -67,7 +67,8 @@ def test_colliding_pseudonyms_are_flagged(spark):
 
 
 def test_addresses_are_found_anywhere_in_any_text(spark):
-    revealing = ["al@example.org", "x" * 50_000 + "?to=zoë%40example.org", "user_0123456789@example.com al@example.org"]
+    long_link = "x" * 50_000 + "?to=zoë%40example.org"
+    revealing = ["al@example.org", long_link, "user_0123456789@example.com al@example.org"]
     harmless = ["user_0123456789@example.com", "https://example.org/@al.writes", "2 @ 1.50", "", None]
     rows = frame(spark, "n int, bad string, good string", [(1, text, None) for text in revealing])
     rows = rows.union(frame(spark, "n int, bad string, good string", [(1, None, text) for text in harmless]))
