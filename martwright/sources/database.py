@@ -37,7 +37,7 @@ def _selection(store: TableStore, table: str) -> str:
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
         return f"SELECT {nulls} WHERE false"
-    pattern = f"{_literally(store.root)}/{{{','.join(map(_literally, folders))}}}"
+    pattern = f"{_literally(store.folder.full_address())}/{{{','.join(map(_literally, folders))}}}"
     return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(pattern)}"
 
 

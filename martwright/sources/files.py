@@ -17,6 +17,10 @@ class Folder:
         self._root = self._new_path(self.address)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_address(self) -> str:
+        """The address with its file system and absolute path, which means the same to every process."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._new_path(self._root, path))

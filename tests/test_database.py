@@ -1,10 +1,13 @@
 """Stored tables as views in Spark's catalog."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from martwright.marts.glossary import GLOSSARY
 from martwright.plans.models import MARTS
 from martwright.sources.database import Description, expose
+from martwright.sources.store import TableStore
 from martwright.statements import standalone_sql
 from tests.comparing import assert_rows, connect
 from tests.feeds import frame
@@ -34,6 +37,14 @@ def test_sharded_and_empty_tables_keep_their_rows_and_types(spark, store):
         assert spark.table(f"odd_tables.{name}").isEmpty()
 
 
+def test_a_view_of_a_relative_store_names_its_files_in_full(spark, tmp_path):
+    store = TableStore(spark, os.path.relpath(tmp_path))
+    store.replace({"numbers": spark.range(1)})
+    expose(store, "relative")
+    assert f"`file:{tmp_path}/" in spark.sql("SHOW CREATE TABLE relative.numbers").first()[0]
+    assert_rows(spark.table("relative.numbers"), [(0,)])
+
+
 def test_descriptions_reach_the_catalog(spark, store):
     store.replace({"numbers": spark.range(1)})
     expose(store, "described", {"numbers": Description("The day's numbers", {"id": "One \\ only"})})
