@@ -12,6 +12,8 @@ from martwright.functions.dates import iso_date, utc_date
 from martwright.functions.json_text import is_whole_json, json_list
 from martwright.ingest import channel
 from martwright.ingest.responses import fault_kind, is_answered
+from martwright.operators.joins import with_group_measures
+from martwright.operators.measures import Measure
 from martwright.operators.unions import stack
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
@@ -91,9 +93,14 @@ def parameter_profile(events: DataFrame) -> DataFrame:
             )
         )
     )
-    all_events = F.sum("events_begun").over(Window.partitionBy("event_name"))
-    profile = per_key.withColumn("events_without_key", all_events - F.col("events_with_key"))
-    return profile.where(key.isNotNull()).drop("events_begun")
+    # A tag that sends data as keys gives one event name as many rows here as it has events.
+    totals = {"all_events": Measure(F.sum, "events_begun")}
+    return (
+        with_group_measures(materialise(per_key), "event_name", totals, ["param_key"])
+        .where(key.isNotNull())
+        .withColumn("events_without_key", F.col("all_events") - F.col("events_with_key"))
+        .drop("events_begun", "all_events")
+    )
 
 
 def empty_load_guard(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
