@@ -1,27 +1,35 @@
-"""Finding the queries by name."""
+"""Finding the warehouse's queries by name."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import martwright
+QUERY_PACKAGES = ("analytics", "ingest", "learning", "marts", "plans", "publish", "quality", "staging", "streaming")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs no more than ``(spark, landing)`` to return a DataFrame."""
     found = {}
-    for listed in pkgutil.walk_packages(martwright.__path__, "martwright."):
-        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            if function.__module__ == listed.name and not name.startswith("_") and _is_query(function):
+    for module in _query_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function):
                 found[name] = function
     return dict(sorted(found.items()))
 
 
+def _query_modules() -> Iterator[ModuleType]:
+    for name in QUERY_PACKAGES:
+        package = importlib.import_module(f"martwright.{name}")
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(listed.name)
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
