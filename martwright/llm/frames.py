@@ -27,6 +27,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).alias("text")
 
 
+def readable_text(column: str = "text") -> Column:
+    """Like ``whole_text``, with the replacement character for bytes that are not UTF-8, so that Python can decode it."""
+    return F.make_valid_utf8(whole_text(column)).alias("text")
+
+
 def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:
     """How many shards hold ``total`` items at ``per_shard`` each while leaving no core idle."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // per_shard))
