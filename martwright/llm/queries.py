@@ -8,15 +8,21 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.exact_copies import find_exact_copies
+from martwright.llm.extraction import extract_main_text, infer_wrappers
 from martwright.llm.frames import whole_text
+from martwright.llm.language import identify_languages, train_language_models
+from martwright.llm.licenses import scan_licenses
 from martwright.llm.mixing import Mix, cycle_weights, plan_mix, word_sizes
+from martwright.llm.near_copies import find_near_copies
+from martwright.llm.near_vectors import find_near_vectors
 from martwright.llm.packing import cut_pieces, pack_pieces
 from martwright.llm.token_files import read_token_files, with_starts, write_token_files
 from martwright.llm.tokens import TOKEN, vocabulary_file
+from martwright.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity, train_toxicity
 from martwright.sources.scratch import materialise, shared_folder
 
 SEQUENCE_TOKENS = 4096
@@ -39,6 +45,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the language that models of the documents not held out give it, and whether they reject it."""
+    docs = read_table(spark, folder, "documents")
+    verdicts = identify_languages(docs, train_language_models(docs.where(~_is_held_out())))
+    return verdicts.select("doc_id", _is_held_out(), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where licence phrases stand, their labels, and those of the templates that it contains too.
+
+    ``score`` is the best containment; a phrase counts as contained in full.
+    """
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    best = F.when(F.size("phrases") > 0, 1.0).otherwise(F.array_max("notices.containment"))
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(best, F.lit(0.0)).alias("score"),
+    )
+
+
 def standard_packing(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """Per piece of ``docs``, its place in a sequence of ``SEQUENCE_TOKENS`` and a checksum of its ids."""
     pieces = cut_pieces(docs, vocabulary_file("word_bpe_49k.json", vocabularies), end_id=1, capacity=SEQUENCE_TOKENS)
@@ -50,6 +85,33 @@ def packed_sequences(spark: SparkSession, folder: str, vocabularies: str | None
     return standard_packing(read_table(spark, folder, "documents"), vocabularies)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity as learned from the labels not held out.
+
+    ``predicted`` applies one threshold to all documents, and ``flagged`` that of the document's language.
+    """
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~_is_held_out()))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", _is_held_out(), "score", predicted, "threshold", "flagged")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its main text and the number of code points in it."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.95 or more, its class, and whether it stays."""
+    return find_near_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its five-word shingles and its class at a Jaccard similarity of 0.8 or more."""
+    return find_near_copies(read_table(spark, folder, "documents"), width=5, percent=80)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the copy of its text that stays, the number of copies, and the text's SHA-256."""
     docs = read_table(spark, folder, "documents")
@@ -69,6 +131,11 @@ def token_file_index(spark: SparkSession, folder: str, target: str | None = None
     return with_starts(materialise(checked)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def _is_held_out() -> Column:
+    """The fixed quarter of the documents from which no model learns."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["token_ids"].values.to_numpy().view(TOKEN)
