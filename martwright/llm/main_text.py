@@ -62,9 +62,7 @@ def _match(node: Node, term: Term, wrapper: Term, in_article: bool) -> _Match |
     terms, in_article = {inner.label: inner for inner in term.terms}, in_article or node.tag in ("article", "main")
     matches = (_match(child, terms.get(label_of(child)) or Term.of(child), wrapper, in_article) for child in node.children)
     parts = [part for part in matches if part]
-    # However many records there are, they weigh as much as one.
-    records = {part.term.label: part.weight for part in parts if part.is_record}
-    match = _Match(node, term, parts, sum(part.weight for part in parts if not part.is_record) + sum(records.values()))
+    match = _Match(node, term, parts, _usual_weight(term, parts))
     if term.repeated and node.tag in ("article", "div", "li") and len(term.terms) > 1:
         match.is_record = not any(part.node.tag in HEADINGS or part.node.tag in ("ol", "ul") for part in parts)
     if node.tag not in FURNITURE and SIDE_NAMES.isdisjoint(node.label.split(".")[1:]):
@@ -75,6 +73,15 @@ def _match(node: Node, term: Term, wrapper: Term, in_article: bool) -> _Match |
     return next((inner for inner in match.walk() if inner.node.tag == "h1"), None) if in_article and "header" in node.label else None
 
 
+def _usual_weight(parent: Term, parts: list[_Match]) -> float:
+    """Each kind of part counts as often as the host's pages usually have it, but records only once."""
+    weights: dict[str, float] = {}
+    for part in parts:
+        times = 1 if part.is_record else max(1, part.term.seen / parent.seen)
+        weights[part.term.label] = max(weights.get(part.term.label, 0), part.weight * times)
+    return sum(weights.values())
+
+
 def _is_link_list(node: Node) -> bool:
     """Whether a node that is mostly links can go as a whole: it is no headline and has no container inside."""
     return node.tag not in HEADINGS and node.tag != "body" and not any(child.tag in CONTAINERS or child.tag == "h1" for child in node.children)
