@@ -117,12 +117,13 @@ def _initial_net(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.ran
     prior = np.log(rate / (1 - rate))
 
     embeddings = np.zeros((len(buckets) + 1, DIMENSIONS), np.float32)
-    embeddings[:-1] = random.normal(0, 0.01, (len(buckets), DIMENSIONS))
+    # Only common words start far from zero; a rare one would keep its noise for want of updates.
+    embeddings[:-1] = random.normal(0, 0.5, (len(buckets), DIMENSIONS)) * np.sqrt(totals / max(len(texts), 1))[:, None]
     embeddings[:-1, 0] = np.log(shrunk / (1 - shrunk)) - prior
     mask = _filter_mask()
     filters = random.normal(0, 0.1, mask.shape)
     filters[:, ::DIMENSIONS] += DIMENSIONS / mask.sum(axis=1, keepdims=True)
-    biases = -random.uniform(0, 2, len(mask))
+    biases = np.tile(np.linspace(0.5, -2, FILTERS_PER_WIDTH), len(WIDTHS))
     return ConvNet(buckets, embeddings, (filters * mask).astype(np.float32), biases, np.full(len(mask), 0.1), np.array([prior]))
 
 
