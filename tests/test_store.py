@@ -98,9 +98,13 @@ def test_scratch_stores_lie_in_the_shared_folder(spark):
     assert first.root.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder_unless_its_warehouse_is_one():
+    def folder(master, options):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return shared_folder(SimpleNamespace(sparkContext=context, conf=options))
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
-    assert shared_folder(named) == "hdfs:///scratch"
+        folder("yarn", {"spark.sql.warehouse.dir": "file:/tables"})
+    assert folder("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"}) == "hdfs:///scratch"
+    assert folder("yarn", {"spark.sql.warehouse.dir": "hdfs:///tables"}) == "hdfs:///tables/martwright-scratch"
+    assert folder("local[2]", {"spark.sql.warehouse.dir": "file:/tables"}) == "file:/tables/martwright-scratch"
