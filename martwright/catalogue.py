@@ -14,7 +14,7 @@ QUERY_PACKAGES = ("analytics", "ingest", "learning", "marts", "plans", "publish"
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs no more than ``(spark, landing)`` to return a DataFrame."""
+    """Every public function that returns a DataFrame given ``(spark, landing)`` and perhaps secrets by keyword."""
     found = {}
     for module in _query_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -32,5 +32,6 @@ def _query_modules() -> Iterator[ModuleType]:
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    positional = (parameter for parameter in signature.parameters.values() if parameter.kind != parameter.KEYWORD_ONLY)
+    required = [parameter.name for parameter in positional if parameter.default is parameter.empty]
     return required == ["spark", "landing"] and signature.return_annotation == "DataFrame"

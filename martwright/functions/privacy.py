@@ -11,6 +11,10 @@ from martwright.functions.columns import as_column
 
 ScaleFactor = Decimal | float | str
 
+# A domain may be written in any script, and any part of an address may be percent-encoded, also twice.
+_DOMAIN_CHARACTER = r"[\p{L}\p{M}\p{N}_%-]"
+_ADDRESS = rf"(?i)[^\s/@](?:@|%(?:25)?40){_DOMAIN_CHARACTER}+?(?:[.。]|%(?:25)?2e){_DOMAIN_CHARACTER}"
+
 
 def pseudonym(email: Column | str, salt: str = "") -> Column:
     """A stable stand-in address, so that published tables still join. Null stays null.
@@ -24,7 +28,7 @@ def pseudonym(email: Column | str, salt: str = "") -> Column:
 def reveals_address(text: Column | str) -> Column:
     """Whether an email address, plain or encoded for a URL, occurs in the text. A pseudonym alone is none."""
     text = as_column(text)
-    return text.rlike(r"[^\s/@](@|%40)[\w-]+\.\w") & ~text.rlike(r"\Auser_[0-9a-f]{10}@example\.com\z")
+    return text.rlike(_ADDRESS) & ~text.rlike(r"\Auser_[0-9a-f]{10}@example\.com\z")
 
 
 def checked_factor(scale_factor: ScaleFactor | None) -> Decimal:

@@ -22,9 +22,6 @@ from martwright.sources.store import Tables, TableStore, open_store
 
 log = logging.getLogger(__name__)
 
-# For trying the jobs out. A real publication passes its own factor and keeps it secret.
-DEMO_SCALE_FACTOR = "1.37"
-
 DESCRIPTION = "Shareable copy of the marts: addresses are pseudonyms, money is scaled, rates and ratios are true."
 
 COPIED = (
@@ -44,10 +41,14 @@ ANONYMISED = {
 }
 
 
+def with_pseudonyms(rows: DataFrame, salt: str = "") -> DataFrame:
+    """Replace ``email`` by its pseudonym."""
+    return rows.withColumn("email", pseudonym("email", salt))
+
+
 def anonymise(rows: DataFrame, money: Sequence[str], scale_factor: ScaleFactor, salt: str = "") -> DataFrame:
     """Replace ``email`` by its pseudonym and scale the columns of money."""
-    scaled = {name: scaled_amount(name, scale_factor) for name in money}
-    return rows.withColumns({"email": pseudonym("email", salt), **scaled})
+    return with_pseudonyms(rows, salt).withColumns({name: scaled_amount(name, scale_factor) for name in money})
 
 
 def publish(
@@ -103,36 +104,63 @@ def publication_summary(published: TableStore) -> DataFrame:
 
 
 def publish_anonymised_warehouse(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    scale_factor: ScaleFactor,
+    salt: str = "",
 ) -> DataFrame:
-    """Publish all nine tables with the demonstration factor and describe the published copy."""
+    """Publish all nine tables and describe the published copy."""
     marts, store = over_landing(spark, landing, settings), open_store(spark, target)
     with marts.sharing_staging([*COPIED, *ANONYMISED]):
-        publish(marts, store, DEMO_SCALE_FACTOR)
+        publish(marts, store, scale_factor, salt)
     return publication_summary(store)
 
 
 def publish_revenue(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    scale_factor: ScaleFactor,
+    salt: str = "",
 ) -> DataFrame:
-    """Publish the revenue mart with the demonstration factor and return it."""
-    return _publish_one("fct_revenue", over_landing(spark, landing, settings), open_store(spark, target))
+    """Publish the revenue mart and return it."""
+    marts = over_landing(spark, landing, settings)
+    return _publish_one("fct_revenue", marts, open_store(spark, target), scale_factor, salt)
 
 
 def publish_customers(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    scale_factor: ScaleFactor,
+    salt: str = "",
 ) -> DataFrame:
-    """Publish the customer mart with the demonstration factor and return it."""
-    return _publish_one("dim_customers", over_landing(spark, landing, settings), open_store(spark, target))
+    """Publish the customer mart and return it."""
+    marts = over_landing(spark, landing, settings)
+    return _publish_one("dim_customers", marts, open_store(spark, target), scale_factor, salt)
 
 
 def publish_takers(
-    spark: SparkSession, landing: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    landing: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    scale_factor: ScaleFactor,
+    salt: str = "",
 ) -> DataFrame:
     """Publish the takers mart, with the same pseudonyms as revenue and customers, and return it."""
-    return _publish_one("fct_assessment_takers", over_landing(spark, landing, settings), open_store(spark, target))
+    marts = over_landing(spark, landing, settings)
+    return _publish_one("fct_assessment_takers", marts, open_store(spark, target), scale_factor, salt)
 
 
-def _publish_one(name: str, marts: Tables, store: TableStore) -> DataFrame:
-    publish(marts, store, DEMO_SCALE_FACTOR, tables=[name])
+def _publish_one(name: str, marts: Tables, store: TableStore, scale_factor: ScaleFactor, salt: str) -> DataFrame:
+    publish(marts, store, scale_factor, salt, [name])
     return store[name]

@@ -11,7 +11,7 @@ from martwright.functions.columns import named
 from martwright.functions.privacy import reveals_address
 from martwright.operators.unions import stack
 from martwright.plans.warehouse import over_landing
-from martwright.publish.anonymise import ANONYMISED, DEMO_SCALE_FACTOR, anonymise
+from martwright.publish.anonymise import ANONYMISED, with_pseudonyms
 from martwright.settings import DEFAULTS, Settings
 
 
@@ -28,7 +28,7 @@ def address_leaks(tables: Mapping[str, DataFrame]) -> DataFrame:
 def publication_leak_audit(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the three marts about people would still show an address once anonymised. Nothing is published."""
     marts = over_landing(spark, landing, settings)
-    return address_leaks({name: anonymise(marts[name], money, DEMO_SCALE_FACTOR) for name, money in ANONYMISED.items()})
+    return address_leaks({name: with_pseudonyms(marts[name]) for name in ANONYMISED})
 
 
 def _inspected(table: str, column: str) -> Column:

@@ -10,9 +10,6 @@ from martwright.functions.text import clean_email, is_filled
 from martwright.operators.unions import stack
 from martwright.sources.landing import read_feed
 
-# For trying the job out. A real map takes its own salt and keeps it secret.
-DEMO_SALT = "demo-salt:"
-
 # Where each feed keeps a person's address.
 ADDRESS_FIELDS = {
     "members": "email_address",
@@ -39,6 +36,6 @@ def pseudonym_map(emails: DataFrame, salt: str) -> DataFrame:
     return emails.withColumn("pseudonym", pseudonym("email", salt)).withColumn("collides", sharing > 1)
 
 
-def salted_pseudonym_map(spark: SparkSession, landing: str) -> DataFrame:
-    """The pseudonym map of all known addresses with the demonstration salt."""
-    return pseudonym_map(known_emails(spark, landing), DEMO_SALT)
+def salted_pseudonym_map(spark: SparkSession, landing: str, *, salt: str) -> DataFrame:
+    """The pseudonym map of all known addresses. The salt is a secret and is stored nowhere."""
+    return pseudonym_map(known_emails(spark, landing), salt)

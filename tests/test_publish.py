@@ -69,10 +69,11 @@ def test_colliding_pseudonyms_are_flagged(spark):
 def test_addresses_are_found_anywhere_in_any_text(spark):
     long_link = "x" * 50_000 + "?to=zoë%40example.org"
     revealing = ["al@example.org", long_link, "user_0123456789@example.com al@example.org"]
+    revealing += ["zoe@exämple.org", "zoe%40ex%C3%A4mple.org", "zoe%2540example%252Eorg", "я@пример.рф"]
     harmless = ["user_0123456789@example.com", "https://example.org/@al.writes", "2 @ 1.50", "", None]
     rows = frame(spark, "n int, bad string, good string", [(1, text, None) for text in revealing])
     rows = rows.union(frame(spark, "n int, bad string, good string", [(1, None, text) for text in harmless]))
-    assert_rows(address_leaks({"texts": rows}), [("texts", "bad", 3, 3), ("texts", "good", 4, 0)])
+    assert_rows(address_leaks({"texts": rows}), [("texts", "bad", 7, 7), ("texts", "good", 4, 0)])
 
 
 def test_an_address_in_a_results_link_outlives_the_pseudonym(spark, tmp_path, empty):

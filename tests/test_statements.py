@@ -4,11 +4,10 @@ from functools import partial
 
 import pytest
 
-from martwright.catalogue import all_queries
 from martwright.statements import standalone_sql, statement_files
 from tests.comparing import assert_matches_sql, connect
+from tests.queries import QUERIES
 
-QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & statement_files().keys())
 
 
