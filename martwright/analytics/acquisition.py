@@ -14,10 +14,11 @@ from martwright.functions.text import is_filled, text_parameter
 from martwright.operators.asof import previous_match
 from martwright.operators.gaps import cluster_by_gap
 from martwright.operators.measures import Measure, row_count
+from martwright.operators.nested import flatten
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
 from martwright.staging.audience import stg_email_activity, stg_members
-from martwright.staging.commerce import stg_charges, stg_order_lines
+from martwright.staging.commerce import stage_charges, stg_order_lines
 from martwright.staging.content import is_page_view, source_medium
 
 ATTRIBUTION_WINDOW = timedelta(days=7)
@@ -111,8 +112,12 @@ def campaign_revenue(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def signup_cohort_value(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What a new member is worth over time, comparable between early and recent sign-ups."""
-    return cohort_value(stg_members(spark, landing), stg_charges(spark, landing, settings), settings)
+    """What a new member is worth over time, comparable between early and recent sign-ups.
+
+    Every paid charge counts, also those from before the charge load's start.
+    """
+    charges = stage_charges(flatten(read_feed(spark, landing, "charges")))
+    return cohort_value(stg_members(spark, landing), charges, settings)
 
 
 def traffic_source_sessions(spark: SparkSession, landing: str) -> DataFrame:

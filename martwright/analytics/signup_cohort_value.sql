@@ -2,10 +2,14 @@
 WITH joined AS (
     SELECT email, coalesce(subscribed_at, opted_in_at)::DATE AS joined_on, last_day(joined_on) AS month_end
     FROM stg_members WHERE email <> ''
+), all_charges AS (
+    SELECT lower(regexp_replace(customer['email'], '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g')) AS email,
+        currency, amount / 100 AS amount, make_timestamp(created * 1000000) AS created_at
+    FROM charges WHERE paid AND NOT refunded
 ), paid AS (
     SELECT j.*, c.currency, c.amount, c.created_at::DATE AS day,
         unnest(generate_series(1, date_diff('month', joined_on, c.created_at::DATE) // 3 + 1)) AS quarter
-    FROM joined j JOIN stg_charges c USING (email)
+    FROM joined j JOIN all_charges c USING (email)
 )
 SELECT strftime(month_end, '%Y-%m') AS signup_month, currency, quarter::INT AS quarter_number, size AS members,
     count(DISTINCT email) AS payers, sum(amount) AS spend,
