@@ -64,9 +64,14 @@ def ingest_shop_orders(spark: SparkSession, landing: str, target: str | None = N
 
 
 def embed_customer_record(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
-    """Store transactions with the customer embedded, so that later models need no lookup of their own."""
+    """Store whole transactions with the whole customer embedded, so that later models need no lookup of their own.
+
+    Returns the fields that tell each transaction and its customer apart, flattened.
+    """
     store = open_store(spark, target)
-    transactions = read_feed(spark, landing, "orders")
-    store.replace({"transactions": with_customer_record(transactions, read_feed(spark, landing, "customer"))})
-    has_customer = F.col("customer").isNotNull().alias("has_customer")
-    return flatten(store.read("transactions").select(*transactions.columns, has_customer, "customer"))
+    transactions, customers = read_feed(spark, landing, "orders"), read_feed(spark, landing, "customer")
+    store.replace({"transactions": with_customer_record(transactions, customers)})
+    return flatten(store["transactions"].withColumn("has_customer", F.isnotnull("customer"))).select(
+        *("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "has_customer"),
+        *(f"customer__c_{field}" for field in ("custkey", "name", "mktsegment", "acctbal")),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import named, or_zero
 from martwright.functions.dates import compact_date, day_start, utc_date
 from martwright.operators.joins import lookup
-from martwright.sources.landing import read_feed
+from martwright.sources.landing import SOURCE_FILE, read_feed_with_files
 from martwright.sources.scratch import materialise
 from martwright.sources.store import TableStore, open_store
 
@@ -20,22 +20,26 @@ UNDATED = "undated"
 
 
 def load_web_events(store: TableStore, events: DataFrame) -> None:
-    """Add the loads that the store lacks to the shards of their events' own days.
+    """Add the rows that the store lacks to the shards of their own days. No stored file is rewritten.
 
-    No stored file is rewritten. The loads taken are published with their rows, so running again
-    neither loses nor doubles any; a load must have landed whole. Rows with a bad date are kept
-    aside, in the shard ``undated``.
+    Progress is kept per ``source_file`` (if ``events`` has that column) and load, and is published with
+    the rows. A load may therefore land in any number of files, and a file may grow, between runs; no
+    row is lost or doubled. Rows with a bad date are kept aside, in the shard ``undated``.
     """
-    loads = events.select("loaded_at").distinct()
+    file = F.col(SOURCE_FILE) if SOURCE_FILE in events.columns else F.lit("")
+    events = events.withColumn(SOURCE_FILE, file)
+    part = F.struct(SOURCE_FILE, "loaded_at")
+    parts = events.groupBy(part.alias("part")).agg(F.count("*").alias("events"))
     if LOADS in store:
-        loads = materialise(loads.subtract(store[LOADS]))
-        # The bound lets the scan skip the files of earlier loads.
-        recent = events.where(F.col("loaded_at") >= _earliest(loads))
-        events = lookup(recent, store[LOADS], "loaded_at", ["event_timestamp"], "left_anti")
+        parts = materialise(parts.subtract(store[LOADS]))
+        grown = materialise(parts.join(store[LOADS], "part", "left_semi"))
+        events = _rows_of(events, part, parts)
+        if not grown.isEmpty():
+            events = events.exceptAll(_rows_of(store[TABLE], part, grown))
     day = F.when(compact_date("event_date").isNotNull(), F.col("event_date")).otherwise(UNDATED)
     with store.change() as change:
         change.append(TABLE, events, day)
-        change.append(LOADS, loads)
+        change.append(LOADS, parts)
 
 
 def read_web_events(store: TableStore, first: date = date.min, last: date = date.max) -> DataFrame:
@@ -65,12 +69,14 @@ def load_web_event_shards(
 ) -> DataFrame:
     """Store the export's history, fold the later loads into their days, and describe every shard."""
     store = open_store(spark, target)
-    events = read_feed(spark, landing, "web_events")
+    events = read_feed_with_files(spark, landing, "web_events")
     load_web_events(store, events.where(F.col("loaded_at") < day_start(history_until)))
     load_web_events(store, events)
     return shard_summary(read_web_events(store))
 
 
-def _earliest(loads: DataFrame) -> Column:
-    micros = loads.agg(F.unix_micros(F.min("loaded_at"))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+def _rows_of(events: DataFrame, part: Column, parts: DataFrame) -> DataFrame:
+    """The events of the given parts. Their earliest load lets the scan skip the files of all before it."""
+    earliest = parts.agg(F.unix_micros(F.min("part.loaded_at"))).first()[0]
+    recent = events.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    return lookup(recent.withColumn("part", part), parts, "part", ["event_timestamp"], "left_semi").drop("part")

@@ -5,7 +5,8 @@ A feed's folder may be partitioned, by one of its own columns or by any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.sources.files import Folder
@@ -15,11 +16,18 @@ from martwright.sources.schemas import FEED_SCHEMAS
 # does not fit the schema fails the read instead of becoming a row of nulls.
 FORMATS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
 
+SOURCE_FILE = "source_file"
+
 
 def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """All landed rows of a feed, read with its declared schema."""
-    kind = _landed_format(Folder(spark, landing), feed)
-    return _as_declared(spark.read.load(f"{landing}/{feed}.{kind}", kind, FEED_SCHEMAS[feed], **FORMATS[kind]), feed)
+    return _as_declared(_load(spark, landing, feed), feed)
+
+
+def read_feed_with_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """Like ``read_feed``, with each row's ``SOURCE_FILE``. Its path stays the same if the landing folder moves."""
+    within_landing = F.regexp_replace("_metadata.file_path", rf"\A.*?/(?={feed}\.(?:{'|'.join(FORMATS)})(?:/|$))", "")
+    return _as_declared(_load(spark, landing, feed), feed, within_landing.alias(SOURCE_FILE))
 
 
 def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,6 +45,11 @@ def stream_feed(spark: SparkSession, landing: str, feed: str, files_per_batch: i
     return _as_declared(reader.load(f"{landing}/{name}", kind, FEED_SCHEMAS[feed], **FORMATS[kind]), feed)
 
 
+def _load(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    kind = _landed_format(Folder(spark, landing), feed)
+    return spark.read.load(f"{landing}/{feed}.{kind}", kind, FEED_SCHEMAS[feed], **FORMATS[kind])
+
+
 def _landed_format(landing: Folder, feed: str) -> str:
     for kind in FORMATS:
         if landing.exists(f"{feed}.{kind}"):
@@ -44,6 +57,6 @@ def _landed_format(landing: Folder, feed: str) -> str:
     raise FileNotFoundError(f"{landing.address} has none of {', '.join(f'{feed}.{kind}' for kind in FORMATS)}")
 
 
-def _as_declared(rows: DataFrame, feed: str) -> DataFrame:
+def _as_declared(rows: DataFrame, feed: str, *added: Column) -> DataFrame:
     """Spark moves partition columns to the end, and adds those that the schema lacks."""
-    return rows.selectExpr(*StructType.fromDDL(FEED_SCHEMAS[feed]).names)
+    return rows.select(*StructType.fromDDL(FEED_SCHEMAS[feed]).names, *added)

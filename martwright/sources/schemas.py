@@ -70,6 +70,10 @@ FEED_SCHEMAS = {
         title struct<rendered: string>, content struct<rendered: string>, categories array<bigint>,
         tags array<bigint>, loaded_at timestamp
     """,
-    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double",
-    "customer": "c_custkey bigint, c_name string, c_mktsegment string, c_acctbal double",
+    "resource_pages": "response_id bigint, feed string, http_status int, body string, loaded_at timestamp",
+    "orders": """
+        o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
+        o_orderdate timestamp_ntz, o_orderpriority string
+    """,
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
 }

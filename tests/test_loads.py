@@ -6,14 +6,13 @@ import pytest
 
 from martwright import Settings
 from martwright.ingest.channel import load_channel_daily
-from martwright.ingest.commerce import load_card_charges, load_shop_orders
+from martwright.ingest.commerce import embed_customer_record, load_card_charges, load_shop_orders
 from martwright.ingest.forms import load_form_submissions
 from martwright.ingest.guard import EmptyLoadError
 from martwright.ingest.mailing import load_mailing_list
 from martwright.ingest.podcasts import load_podcast_episodes
-from martwright.ingest.side_resources import load_side_resources
 from martwright.ingest.video_metrics import backfill, changes_since, date_chunks, load_video_history, load_video_metrics
-from martwright.ingest.web_events import load_web_events, read_web_events
+from martwright.ingest.web_events import load_web_event_shards, load_web_events, read_web_events
 from martwright.quality.audits import api_response_audit
 from tests.comparing import assert_rows, rows_of
 from tests.feeds import at, feed_rows, land, response
@@ -139,20 +138,27 @@ def test_a_field_of_the_wrong_type_spoils_neither_its_episode_nor_the_page(spark
     assert store["episodes_show_second"].isEmpty()
 
 
-def test_side_resources_take_the_latest_load_and_outlast_an_outage(spark, store):
-    product = {"id": 5, "name": "Workbook", "categories": [{"id": 1, "name": "Books"}], "ignored": True}
-    pages = [
-        response(1, "payment_customers", {"data": [{"id": "gone"}]}, loaded_at=at("2026-10-31")),
-        response(2, "payment_customers", {"data": [{"id": "c", "name": "Old"}, None, {"id": ""}]}),
-        response(3, "payment_customers", {"data": [{"id": "c", "address": {"country": "NZ"}}]}),
-        response(4, "shop_products", [product]),
-    ]
-    load_side_resources(store, feed_rows(spark, "api_responses", pages))
-    outage = feed_rows(spark, "api_responses", [response(5, "shop_products", None, http_status=500)])
-    assert_rows(load_side_resources(store, outage), [("side_resources_unusable_responses", 1)])
-    assert_rows(store["payment_customers"].select("id", "name", "address__country"), [("c", None, "NZ")])
-    assert_rows(store["shop_products"].select("id", "name"), [(5, "Workbook")])
-    assert_rows(store["shop_products__categories"], [(5, 0, 1, "Books")])
+def test_transactions_are_stored_with_every_column_of_both_sides(spark, sample, store):
+    embed_customer_record(spark, sample, store.root)
+    orders, customers = (spark.read.parquet(f"{sample}/{table}.parquet") for table in ("orders", "customer"))
+    expected = orders.join(customers, orders.o_custkey == customers.c_custkey, "left")
+    assert_rows(store["transactions"].select(*orders.columns, "customer.*"), rows_of(expected))
+
+
+def test_a_web_load_that_lands_in_parts_ends_complete_also_after_a_move(spark, store, tmp_path):
+    event = {"event_date": "20261030", "event_timestamp": 0, "event_name": "scroll"}
+    for files in (1, 2):
+        shards = load_web_event_shards(spark, land(tmp_path / "landing", web_events=[event]), store.root)
+        assert_rows(shards.select("events"), [(files,)])
+    moved = (tmp_path / "landing").rename(tmp_path / "moved")
+    assert_rows(load_web_event_shards(spark, str(moved), store.root).select("events"), [(2,)])
+
+
+def test_a_part_that_has_grown_adds_only_its_new_rows(spark, store):
+    for times in ([1], [1, 1, 2], [1, 1, 2]):
+        events = [{"event_date": "20261030", "event_timestamp": time} for time in times]
+        load_web_events(store, feed_rows(spark, "web_events", events))
+        assert_rows(read_web_events(store).select("event_timestamp"), [(time,) for time in times])
 
 
 def test_late_web_events_join_their_own_days_exactly_once(spark, store):
