@@ -7,6 +7,12 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+JSON_STRING = f'"{_REST_OF_STRING}'
+
+# No JSON value begins with this.
+_MARK = "_"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,14 +33,26 @@ def is_whole_json(text: Column | str) -> Column:
     return F.slice(parse_json(sealed, "array<string>"), 2, 2).eqNullSafe(F.array(seal))
 
 
-def json_list(text: Column | str, key: str | None) -> Column:
-    """The list under a top-level key (or the text itself, without a key), one JSON text per entry.
+def json_list(text: Column | str, key: str) -> Column:
+    """The list under a top-level key, one JSON text per entry.
 
-    Entries stay text so that a malformed one can be rejected without harming its neighbours.
+    Entries stay text so that a malformed one can be rejected without harming its neighbours. Spark
+    unquotes a string entry, which could then pass for the list or object that it spells. Every string
+    is therefore given a mark that shows it for what it is, and loses it again afterwards.
     """
-    if key is None:
-        return parse_json(text, "array<string>")
-    return parse_json(text, f"`{key}` array<string>")[key]
+
+    def as_json(entry: Column) -> Column:
+        quoted = F.regexp_replace(F.to_json(F.array(entry)), r"\A.|.\z", "")
+        marked = F.when(entry.startswith(_MARK), quoted).otherwise(entry)
+        return F.regexp_replace(marked, f'"{_MARK}({_REST_OF_STRING})', '"$1')
+
+    all_marked = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_MARK}$1')
+    return F.transform(parse_json(all_marked, f"`{_MARK}{key}` array<string>")[_MARK + key], as_json)
+
+
+def json_list_size(text: Column | str, key: str) -> Column:
+    """The number of entries in the list under a top-level key; null without such a list."""
+    return F.array_size(parse_json(text, f"`{key}` array<string>")[key])
 
 
 def typed_literal(value: object, schema: str) -> Column:

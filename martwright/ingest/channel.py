@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import evaluated_once, named
 from martwright.functions.dates import iso_date
-from martwright.functions.json_text import json_list
+from martwright.functions.json_text import json_list, parse_json
 from martwright.ingest.guard import require_rows
-from martwright.ingest.responses import page_entries, unusable, usable
+from martwright.ingest.responses import page_entries, split_usable, usable
 from martwright.sources.landing import read_feed
+from martwright.sources.scratch import materialise
 from martwright.sources.store import TableStore, open_store
 
 FEED = "channel_report"
@@ -22,47 +23,19 @@ _ROW_SHAPE = r'\A\[\s*"[^"]*"(\s*,\s*(null|[-+.0-9eE]+)){10}\s*\]\z'
 
 def channel_rows(responses: DataFrame) -> DataFrame:
     """One typed row per well-formed report entry. A day that several reports give stays once for each."""
-    gained, lost = _count(3), _count(4)
-    return (
-        _report_entries(responses)
-        .where(F.col("date").isNotNull())
-        .select(
-            "response_id",
-            F.col("entry_index").alias("row_index"),
-            "date",
-            *named(
-                views=_count(1),
-                estimated_minutes_watched=_count(2),
-                subscribers_gained=gained,
-                subscribers_lost=lost,
-                subscribers_net=F.try_subtract(gained, lost),
-                estimated_revenue=_figure(5),
-                average_view_duration=_figure(6),
-                average_view_percentage=_figure(7),
-                likes=_count(8),
-                comments=_count(9),
-                shares=_count(10),
-            ),
-            "loaded_at",
-        )
-    )
-
-
-def rejected_entries(responses: DataFrame) -> DataFrame:
-    """The report entries that are short, undated or not numeric, as JSON text."""
-    rejected = _report_entries(responses).where(F.col("date").isNull())
-    return rejected.select("response_id", F.col("entry_index").alias("row_index"), "entry", "loaded_at")
+    return _typed_rows(_report_entries(usable(responses.where(F.col("feed") == FEED))))
 
 
 def load_channel_daily(store: TableStore, responses: DataFrame) -> None:
-    """Replace the channel table. An empty load fails and leaves the old one, but its rejects are kept."""
-    store.replace(
-        {
-            f"{TABLE}_unusable_responses": unusable(responses.where(F.col("feed") == FEED)),
-            f"{TABLE}_rejected_entries": rejected_entries(responses),
-        }
-    )
-    rows = channel_rows(responses)
+    """Replace the channel table. An empty load fails and leaves the old one, but its rejects are kept.
+
+    Rejected are the entries that are no list, short, undated or not numeric; they are stored as JSON text.
+    """
+    reports, unusable = split_usable(responses.where(F.col("feed") == FEED))
+    entries = materialise(_report_entries(reports))
+    rejected = entries.where(F.isnull("date")).select("response_id", "row_index", "entry", "loaded_at")
+    store.replace({f"{TABLE}_unusable_responses": unusable, f"{TABLE}_rejected_entries": rejected})
+    rows = _typed_rows(entries)
     require_rows(rows, "the channel report")
     store.replace({TABLE: rows})
 
@@ -74,13 +47,36 @@ def ingest_channel_daily(spark: SparkSession, landing: str, target: str | None =
     return store.read(TABLE)
 
 
-def _report_entries(responses: DataFrame) -> DataFrame:
-    """Every entry of a usable report with its ``values``; ``date`` is null if it is to be rejected."""
-    entries = page_entries(usable(responses.where(F.col("feed") == FEED)), json_list("body", "rows"))
-    values = F.when(F.col("entry").rlike(_ROW_SHAPE), json_list("entry", None))
+def _report_entries(reports: DataFrame) -> DataFrame:
+    """Every entry of the usable reports with its ``values``; ``date`` is null if it is to be rejected."""
+    entries = page_entries(reports, json_list("body", "rows")).withColumnRenamed("entry_index", "row_index")
+    values = F.when(F.col("entry").rlike(_ROW_SHAPE), parse_json("entry", "array<string>"))
     return entries.withColumn("values", evaluated_once(values)).withColumn("date", iso_date(F.get("values", 0)))
 
 
+def _typed_rows(entries: DataFrame) -> DataFrame:
+    gained, lost = _count(3), _count(4)
+    return entries.where(F.isnotnull("date")).select(
+        "response_id",
+        "row_index",
+        "date",
+        *named(
+            views=_count(1),
+            estimated_minutes_watched=_count(2),
+            subscribers_gained=gained,
+            subscribers_lost=lost,
+            subscribers_net=F.try_subtract(gained, lost),
+            estimated_revenue=_figure(5),
+            average_view_duration=_figure(6),
+            average_view_percentage=_figure(7),
+            likes=_count(8),
+            comments=_count(9),
+            shares=_count(10),
+        ),
+        "loaded_at",
+    )
+
+
 def _figure(place: int) -> Column:
     return F.get("values", place).try_cast("double")
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import evaluated_once
 from martwright.functions.json_text import json_list, parse_json
 from martwright.functions.text import is_filled
-from martwright.ingest.responses import last_entry_per_key, latest_load, page_entries, unusable, usable
+from martwright.ingest.responses import last_entry_per_key, latest_load, page_entries, split_usable
 from martwright.operators.nested import flatten
 from martwright.operators.unions import stack
 from martwright.settings import DEFAULTS, Settings
@@ -24,23 +26,15 @@ EPISODE_SCHEMA = """
 
 def episode_records(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each episode of each show's latest usable load, once, tagged with its ``show_id``."""
-    pages = latest_load(usable(responses.where(F.col("feed") == FEED)), "show_id", settings.podcasts)
-    episodes = (
-        page_entries(pages, json_list("body", "items"))
-        .withColumn("episode", evaluated_once(parse_json("entry", EPISODE_SCHEMA)))
-        .select("show_id", "episode.*", "response_id", "entry_index")
-        .where(is_filled("id"))
-    )
-    return last_entry_per_key(flatten(episodes), "show_id", "id")
+    pages, _ = split_usable(responses.where(F.col("feed") == FEED))
+    return _latest_episodes(pages, settings.podcasts)
 
 
 def load_podcast_episodes(store: TableStore, responses: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace one table per show, and keep the responses that could not be used aside."""
-    tables = {
-        f"{FEED}_{show}": episode_records(responses.where(F.col("show_id") == show), settings)
-        for show in settings.podcasts
-    }
-    store.replace({**tables, f"{FEED}_unusable_responses": unusable(responses.where(F.col("feed") == FEED))})
+    pages, unusable = split_usable(responses.where(F.col("feed") == FEED))
+    tables = {f"{FEED}_{show}": _latest_episodes(pages, [show]) for show in settings.podcasts}
+    store.replace({**tables, f"{FEED}_unusable_responses": unusable})
 
 
 def stored_episodes(store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,3 +49,13 @@ def ingest_podcast_episodes(
     store = open_store(spark, target)
     load_podcast_episodes(store, read_feed(spark, landing, "api_responses"), settings)
     return stored_episodes(store, settings)
+
+
+def _latest_episodes(pages: DataFrame, shows: Collection[str]) -> DataFrame:
+    episodes = (
+        page_entries(latest_load(pages, "show_id", shows), json_list("body", "items"))
+        .withColumn("episode", evaluated_once(parse_json("entry", EPISODE_SCHEMA)))
+        .select("show_id", "episode.*", "response_id", "entry_index")
+        .where(is_filled("id"))
+    )
+    return last_entry_per_key(flatten(episodes), "show_id", "id")

@@ -11,6 +11,7 @@ from martwright.functions.columns import evaluated_once
 from martwright.functions.json_text import is_whole_json
 from martwright.operators.dedup import latest_per_key
 from martwright.operators.sizes import on_all_cores
+from martwright.sources.scratch import materialise
 
 HTTP_OK = 200
 
@@ -26,13 +27,15 @@ def fault_kind() -> Column:
 
 
 def usable(responses: DataFrame) -> DataFrame:
-    """The successful responses whose body is valid JSON from start to end."""
+    """The successful responses whose body is valid JSON from start to end, for a single reading."""
     return _checked(responses.where(is_answered())).where("_is_usable").drop("_is_usable")
 
 
-def unusable(responses: DataFrame) -> DataFrame:
-    """All other responses, with the ``kind`` of their fault."""
-    return _checked(responses).where("NOT _is_usable").drop("_is_usable").withColumn("kind", fault_kind())
+def split_usable(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``usable`` responses, and the others with the ``kind`` of their fault. Each body is checked once."""
+    checked = materialise(_checked(responses))
+    good, bad = (checked.where(F.col("_is_usable") == wanted).drop("_is_usable") for wanted in (True, False))
+    return good, bad.withColumn("kind", fault_kind())
 
 
 def latest_load(pages: DataFrame, by: str, wanted: Collection[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, or_zero
 from martwright.functions.dates import iso_date, utc_date
-from martwright.functions.json_text import is_whole_json, json_list
+from martwright.functions.json_text import is_whole_json, json_list_size
 from martwright.ingest import channel
 from martwright.ingest.responses import fault_kind, is_answered
 from martwright.operators.joins import with_group_measures
@@ -45,8 +45,8 @@ def pulls_per_day(video_metrics: DataFrame, channel_rows: DataFrame, run_day: da
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``kind`` (failed, unreadable or usable) and the ``entries`` of a usable one."""
     is_report = F.col("feed") == channel.FEED
-    listed = F.when(is_report, json_list("body", "rows")).otherwise(json_list("body", "items"))
-    counted = responses.withColumn("entries", F.when(is_answered() & is_whole_json("body"), F.array_size(listed)))
+    listed = F.when(is_report, json_list_size("body", "rows")).otherwise(json_list_size("body", "items"))
+    counted = responses.withColumn("entries", F.when(is_answered() & is_whole_json("body"), listed))
     return counted.withColumn("kind", F.when(F.isnotnull("entries"), "usable").otherwise(fault_kind()))
 
 
