@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import as_column, named
-from martwright.functions.json_text import typed_literal
+from martwright.functions.json_text import JSON_STRING, typed_literal
 
 LIST, OBJECT = "list", "object"
 
-# The column type that holds each of the plain variant types that JSON can give.
+# The kinds of plain value, with the column type that holds each. Decimals are integers beyond 64 bits.
+COLUMN_TYPES = {
+    "string": "string",
+    "boolean": "boolean",
+    "bigint": "bigint",
+    "double": "double",
+    "decimal": "decimal(38,0)",
+}
+
 _PLAIN_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "bigint", "DECIMAL": "double", "DOUBLE": "double"}
+_LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
+_NUMBER = r"-?[0-9][-+.0-9eE]*"
+
+
+def parse_variant(spark: SparkSession, text: Column | str) -> Column:
+    """The JSON text as a variant, or null. Of a key that an object repeats, the last value counts.
+
+    Spark offers that only as an option of the session, which is therefore switched on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
 
 
 def members(node: Column | str) -> Column:
@@ -32,23 +49,35 @@ def children(node: Column | str) -> Column:
     return F.coalesce(F.map_entries(members(node)), unkeyed)
 
 
-def descend(node: Column | str, keys: Iterable[str]) -> Column:
-    """The value under a chain of keys, or null. Keys that a JSON path cannot spell take a slower way."""
-    node = as_column(node)
-    for key in keys:
-        if key.isascii() and key.isidentifier():
-            node = F.try_variant_get(node, f"$.{key}", "variant")
-        else:
-            node = F.try_element_at(members(node), F.lit(key))
-    return node
-
-
 def plain_kind(node: Column | str) -> Column:
-    """The column type for a plain value; null for a JSON null, an object or a list."""
-    variant_type = F.substring_index(F.schema_of_variant(node), "(", 1)
-    return F.try_element_at(typed_literal(_PLAIN_KINDS, "map<string, string>"), variant_type)
+    """The key of ``COLUMN_TYPES`` for a plain value; null for a JSON null, an object or a list."""
+    variant_type = F.regexp_replace(F.schema_of_variant(node), _LONG_INTEGER, "INTEGER")
+    kinds = typed_literal(_PLAIN_KINDS | {"INTEGER": "decimal"}, "map<string, string>")
+    return F.try_element_at(kinds, F.substring_index(variant_type, "(", 1))
 
 
 def kind_of(node: Column | str) -> Column:
-    """``object``, ``list`` or the column type for a plain value; null for a JSON null."""
+    """``object``, ``list`` or the kind of a plain value; null for a JSON null."""
     return F.when(members(node).isNotNull(), OBJECT).when(entries(node).isNotNull(), LIST).otherwise(plain_kind(node))
+
+
+def plain_value(node: Column | str, path: str, kind: str) -> Column:
+    """The value at a JSON path if it is of this kind, else null. A cast would take ``"12"`` for a number."""
+    found = F.try_variant_get(node, path, "variant")
+    return F.when(plain_kind(found) == kind, found.try_cast(COLUMN_TYPES[kind]))
+
+
+def content_digest(json_of_variant: Column | str) -> Column:
+    """A hash that is equal for equal JSON values, from the text that ``to_json`` makes of a variant.
+
+    That text has one order of keys and one spelling of strings, but spells ``1e2`` and ``100``
+    differently. Numbers are therefore compared apart, by their size and their significant digits.
+    """
+
+    def by_value(number: Column) -> Column:
+        digits = F.btrim(F.regexp_replace(number, "[-.]|[eE].*", ""), F.lit("0"))
+        return F.concat_ws(" ", number.cast("double") + 0.0, digits)
+
+    numbers = F.array_remove(F.regexp_extract_all(json_of_variant, F.lit(f"{JSON_STRING}|({_NUMBER})")), "")
+    without_numbers = F.regexp_replace(json_of_variant, f"({JSON_STRING})|{_NUMBER}", "$1#")
+    return F.unhex(F.sha2(F.concat_ws(",", without_numbers, F.transform(numbers, by_value)), 256))

@@ -1,145 +1,175 @@
 """Loading JSON whose shape is unknown and changes from load to load.
 
-Spark walks the documents one level at a time and reports every path and type that occurs. From those
-follow the tables: objects are flattened, each list becomes a child table, and a field that turns up
-with another type gets a second column, such as ``rate__v_double``. The inferred schema is stored with
-the tables, so a column keeps its name and type in all later loads.
+Spark walks the documents one level at a time and stores every value as a row of one long table, so
+no number of keys is too many. A catalogue, itself a table, arranges the paths into inferred tables:
+objects are flattened, each list becomes a child table, and a field that turns up with another type gets
+a second column, such as ``rate__v_double``. A name, once given, keeps its meaning in all later loads.
+``inferred_table`` reads one of these tables in its wide, typed form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
-from martwright.functions.json_text import is_whole_json
-from martwright.functions.variants import LIST, OBJECT, children, descend, entries, kind_of, plain_kind
-from martwright.ingest.inferred_schema import Field, InferredSchema, JsonPath
+from martwright.functions.columns import named, or_zero
+from martwright.functions.json_text import is_whole_json, typed_literal
+from martwright.functions.variants import COLUMN_TYPES, children, kind_of, parse_variant
 from martwright.ingest.responses import fault_kind, is_answered
+from martwright.operators.joins import lookup, with_group_measures
+from martwright.operators.measures import Measure
+from martwright.operators.nested import SEPARATOR
 from martwright.operators.sizes import on_all_cores
-from martwright.operators.unions import literal_rows, stack
+from martwright.operators.unions import stack
 from martwright.sources.landing import read_feed
 from martwright.sources.scratch import materialise
 from martwright.sources.store import TableStore, open_store
 
-SCHEMA_TABLE = "drift_schema"
-UNUSABLE_TABLE = "drift_unusable_responses"
-MAX_FIELDS = 10_000
+VALUES, TABLES, COLUMNS = "drift_values", "drift_tables", "drift_columns"
+UNUSABLE = "drift_unusable_responses"
 
-_LINK_COLUMNS = ("_id", "_parent_id", "_list_index", "_loaded_at")
-_SCHEMA_FIELDS = "position int, path array<string>, kind string, parent_table string, name string"
-_REPORT_FIELDS = "table_name string, column_name string, data_type string, is_variant boolean, filled boolean"
+_FIELD = ["table_path", "keys", "kind"]
 
 
-def load_with_schema_drift(store: TableStore, responses: DataFrame, max_fields: int = MAX_FIELDS) -> None:
-    """Replace the inferred tables of every feed with the content of its readable responses.
+def load_with_schema_drift(store: TableStore, responses: DataFrame) -> None:
+    """Replace the stored values with those of the readable responses, and extend the catalogue.
 
-    Rows carry ``_id``, ``_parent_id``, ``_list_index`` and ``_loaded_at``. Documents that use data
-    as keys would need a column per key, so the load is refused beyond ``max_fields``.
+    A value has the ``table_path`` of its table (the feed and each step to its list, as JSON), the ``_id``
+    of its row there, the ``keys`` that lead from the row to it, its ``kind`` and, if plain, its ``value``
+    as text. Of a key that an object repeats, the last value counts. Numbers are exact up to 38 digits.
     """
-    node = F.when(is_answered() & is_whole_json("body"), F.try_parse_json("body"))
+    node = F.when(is_answered() & is_whole_json("body"), parse_variant(store.spark, "body"))
     parsed = on_all_cores(responses, "response_id").withColumn("node", node)
     parsed = materialise(parsed.withColumn("body", F.when(F.isnull("node"), F.col("body"))))
-    documents = parsed.where(F.isnotnull("node"))
+    values = _walk(parsed.where(F.isnotnull("node")))
 
-    schema = stored_schema(store)
-    for path, kind in _observed_shapes(documents, max_fields):
-        schema.observe(path, kind)
+    fields = materialise(values.groupBy(*_FIELD).agg(F.min(F.struct("_loaded_at", "response_id")).alias("first_seen")))
+    tables = fields.groupBy("table_path").agg(F.min("first_seen").alias("first_seen"))
+    columns = fields.where(F.col("kind").isin(*COLUMN_TYPES)).withColumn("is_variant", F.lit(None).cast("boolean"))
+    store.replace(
+        {
+            VALUES: values.drop("response_id").sortWithinPartitions("table_path"),
+            TABLES: _name_tables(_with_stored(store, TABLES, tables, ["table_path"])),
+            COLUMNS: _name_columns(_with_stored(store, COLUMNS, columns, _FIELD)),
+            UNUSABLE: parsed.where(F.isnull("node")).drop("node").withColumn("kind", fault_kind()),
+        }
+    )
 
-    nodes: dict[str, DataFrame] = {}
-    for table in schema.tables():
-        parents = nodes.get(table.parent_table)
-        nodes[table.name] = _root_nodes(documents, table) if parents is None else _entry_nodes(parents, table)
-    tables = {name: _typed_table(rows, schema.columns(name)) for name, rows in nodes.items()}
 
-    listed = [{"position": position, **field._asdict()} for position, field in enumerate(schema.fields())]
-    tables[SCHEMA_TABLE] = literal_rows(store.spark, listed, _SCHEMA_FIELDS)
-    tables[UNUSABLE_TABLE] = parsed.where(F.isnull("node")).drop("node").withColumn("kind", fault_kind())
-    store.replace(tables)
+def inferred_table(store: TableStore, table: str, columns: Collection[str] | None = None) -> DataFrame:
+    """An inferred table with ``_id``, ``_parent_id``, ``_list_index``, ``_loaded_at`` and its typed columns.
+
+    Where documents use data as keys, name the ``columns`` that you need; ``column_report`` lists them all.
+    """
+    found = store[TABLES].where(F.col("name") == table).first()
+    if found is None:
+        raise KeyError(f"no inferred table {table!r} in {store.root}")
+    is_own = F.col("table_path") == found.table_path
+    chosen = store[COLUMNS].where(is_own if columns is None else is_own & F.col("name").isin(*columns))
 
+    def cell(keys: list[str], kind: str, name: str) -> Column:
+        is_field = (F.col("keys") == typed_literal(keys, "array<string>")) & (F.col("kind") == kind)
+        return F.max(F.when(is_field, F.col("value"))).cast(COLUMN_TYPES[kind]).alias(name)
 
-def stored_schema(store: TableStore) -> InferredSchema:
-    """The tables and columns that earlier loads made."""
-    rows = sorted(store[SCHEMA_TABLE].collect()) if SCHEMA_TABLE in store else []
-    return InferredSchema(Field(tuple(row.path), row.kind, row.parent_table, row.name) for row in rows)
+    cells = [cell(*column) for column in chosen.select("keys", "kind", "name").orderBy("name").collect()]
+    parent, place = (F.nullif(F.regexp_extract("_id", r"(.*)\.(.*)", part), F.lit("")) for part in (1, 2))
+    row = named(_id="_id", _parent_id=parent, _list_index=place.cast("int"), _loaded_at="_loaded_at")
+    return store[VALUES].where(is_own).groupBy(*row).agg(F.count("*").alias("_values"), *cells).drop("_values")
 
 
 def column_report(store: TableStore) -> DataFrame:
     """One row per column of every inferred table with rows: its type, and how many rows fill it."""
-    schema = stored_schema(store)
-    columns = {table.name: schema.columns(table.name) for table in schema.tables()}
-    cells = [_cells(store[table], listed) for table, listed in columns.items() if listed]
+    counts = materialise(store[VALUES].groupBy(*_FIELD).count())
+    sizes = counts.where(F.size("keys") == 0).groupBy("table_path").agg(F.sum("count").alias("table_rows"))
+    tables = store[TABLES].select("table_path", F.col("name").alias("table_name")).join(sizes, "table_path")
+    data_type = typed_literal(COLUMN_TYPES, "map<string, string>")[F.col("kind")]
     return (
-        stack([literal_rows(store.spark, [], _REPORT_FIELDS), *cells])
-        .groupBy("table_name", "column_name", "data_type", "is_variant")
-        .agg(*named(table_rows=F.count("*"), filled_rows=F.count_if("filled")))
+        lookup(store[COLUMNS], tables, "table_path", ["name"], "inner")
+        .join(counts, _FIELD, "left")
+        .select(
+            "table_name",
+            *named(column_name="name", data_type=data_type, is_variant="is_variant"),
+            *named(table_rows="table_rows", filled_rows=or_zero("count")),
+        )
     )
 
 
 def ingest_with_schema_drift(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
     """Load all stored responses without a declared shape and describe the columns that came of it."""
     store = open_store(spark, target)
-    load_with_schema_drift(store, read_feed(spark, landing, "api_responses"))
+    load_with_schema_drift(store, stack(read_feed(spark, landing, feed) for feed in ("api_responses", "resource_pages")))
     return column_report(store)
 
 
-def _observed_shapes(documents: DataFrame, max_fields: int) -> list[tuple[JsonPath, str]]:
-    """Every (path, kind) in the documents, level by level and in the order of first appearance."""
-    nodes = documents.select(named(path=F.array("feed"), seen=F.struct("loaded_at", "response_id"), node="node"))
-    shapes: list[tuple[JsonPath, str]] = []
-    while True:
-        nodes = materialise(nodes.withColumn("kind", kind_of("node"))).where(F.isnotnull("kind"))
-        found = materialise(nodes.groupBy("path", "kind").agg(F.min("seen").alias("seen")))
-        if len(shapes) + found.count() > max_fields:
-            raise ValueError(f"the documents have more than {max_fields} fields; declare their schema instead")
-        level = sorted(found.collect(), key=lambda row: (row.seen, str(row.path), row.kind))
-        shapes += [(tuple(row.path), row.kind) for row in level]
-        if not any(row.kind in (LIST, OBJECT) for row in level):
-            return shapes
-        below = nodes.select("path", "seen", F.inline(children("node")))
-        nodes = below.select(named(path=F.array_append("path", F.col("key")), seen="seen", node="value"))
-
-
-def _root_nodes(documents: DataFrame, table: Field) -> DataFrame:
-    return documents.where(F.col("feed") == table.path[0]).select(
-        named(
-            _id=F.col("response_id").cast("string"),
-            _parent_id=F.lit(None).cast("string"),
-            _list_index=F.lit(None).cast("int"),
-            _loaded_at="loaded_at",
-            node="node",
-        )
+def _walk(documents: DataFrame) -> DataFrame:
+    """One row per value at any depth, objects, lists and nulls included."""
+    no_keys, key = F.array().cast("array<string>"), F.col("child.key")
+    start = named(_id=F.col("response_id").cast("string"), steps=F.array("feed"), keys=no_keys, node="node")
+    descent = named(
+        _id=F.when(key.isNull(), F.concat_ws(".", "_id", "place")).otherwise(F.col("_id")),
+        steps=F.when(key.isNull(), F.concat("steps", "keys", F.array(key))).otherwise(F.col("steps")),
+        keys=F.when(key.isNull(), no_keys).otherwise(F.array_append("keys", key)),
+        node="child.value",
     )
+    nodes, levels = documents.select(F.col("loaded_at").alias("_loaded_at"), "response_id", *start), []
+    is_plain = F.col("kind").isin(*COLUMN_TYPES)
+    while True:
+        levels.append(materialise(nodes.withColumn("kind", kind_of("node"))))
+        containers = levels[-1].where(~is_plain)
+        if containers.isEmpty():
+            break
+        below = containers.select("*", F.posexplode(children("node")).alias("place", "child"))
+        nodes = below.select("_loaded_at", "response_id", *descent)
+    described = named(table_path=F.to_json("steps"), value=F.when(is_plain, F.col("node").cast("string")))
+    return stack(levels).select("_id", "keys", "kind", *described, "_loaded_at", "response_id")
 
 
-def _entry_nodes(parents: DataFrame, table: Field) -> DataFrame:
-    listed = F.posexplode(entries(descend("node", table.keys))).alias("_list_index", "node")
-    nodes = parents.select(F.col("_id").alias("_parent_id"), "_loaded_at", listed)
-    return nodes.withColumn("_id", F.concat_ws(".", "_parent_id", "_list_index"))
+def _with_stored(store: TableStore, table: str, found: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The catalogue's entries with their names, and the new ones among ``found`` with a null name."""
+    unnamed = found.withColumn("name", F.lit(None).cast("string"))
+    if table not in store:
+        return unnamed
+    return store[table].select(unnamed.columns).unionByName(unnamed.join(store[table], list(key), "left_anti"))
 
 
-def _typed_table(nodes: DataFrame, columns: Sequence[Field]) -> DataFrame:
-    """Each column takes those values at its path that are of its own kind."""
-    found = nodes.select(*_LINK_COLUMNS, *(descend("node", column.keys).alias(column.name) for column in columns))
-    return found.withColumns(
+def _name_tables(tables: DataFrame) -> DataFrame:
+    steps = F.from_json("table_path", "array<string>")
+
+    def part(step: Column, place: Column) -> Column:
+        is_unnamed_list = (place == 1) | F.get(steps, place - 1).isNull()
+        return F.when(step.isNotNull(), _identifier(step)).when(is_unnamed_list, "value")
+
+    wanted = F.concat(F.lit("inferred_"), F.concat_ws(SEPARATOR, F.transform(steps, part)))
+    return _with_unique_names(tables, wanted, scope=[], key=["table_path"])
+
+
+def _name_columns(columns: DataFrame) -> DataFrame:
+    """The first kind of value at a path gets the plain name, and any other a variant of it."""
+    # A path has one row per kind at most.
+    kinds = Window.partitionBy("table_path", "keys").orderBy(F.isnull("name"), "first_seen", "kind")
+    is_variant = F.coalesce("is_variant", F.row_number().over(kinds) > 1)
+    plain = F.when(F.size("keys") > 0, F.concat_ws(SEPARATOR, F.transform("keys", _identifier))).otherwise("value")
+    wanted = F.concat_ws(f"{SEPARATOR}v_", plain, F.when(F.col("is_variant"), F.col("kind")))
+    return _with_unique_names(columns.withColumn("is_variant", is_variant), wanted, ["table_path"], _FIELD)
+
+
+def _with_unique_names(entries: DataFrame, wanted: Column, scope: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Name the new entries. Different keys can want one name, as ``Id`` and ``id`` do; later ones add a hash."""
+    claims = entries.withColumns(
         {
-            column.name: F.when(plain_kind(column.name) == column.kind, F.col(column.name).try_cast(column.kind))
-            for column in columns
+            "claim": F.struct(*scope, F.coalesce("name", wanted).alias("name")),
+            "seniority": F.struct(F.isnull("name"), "first_seen", *key),
         }
     )
+    ranked = with_group_measures(claims, "claim", {"eldest": Measure(F.min, "seniority")}, key)
+    # No wanted name has three underscores in a row.
+    suffix = F.when(F.col("seniority") != F.col("eldest"), F.lower(F.hex(F.xxhash64(F.to_json(F.struct(*key))))))
+    return ranked.withColumn("name", F.concat_ws("___", "claim.name", suffix)).select(entries.columns)
 
 
-def _cells(rows: DataFrame, columns: Sequence[Field]) -> DataFrame:
-    described = (
-        named(
-            table_name=F.lit(column.parent_table),
-            column_name=F.lit(column.name),
-            data_type=F.lit(column.kind),
-            is_variant=F.lit(any(earlier.path == column.path for earlier in columns[:place])),
-            filled=F.isnotnull(column.name),
-        )
-        for place, column in enumerate(columns)
-    )
-    return rows.select(F.inline(F.array(*map(F.struct, described))))
+def _identifier(key: Column) -> Column:
+    """A key in snake case, so that ``videoId`` becomes ``video_id``. It never starts with an underscore."""
+    words = F.regexp_replace(F.lower(F.regexp_replace(key, "(?<=[a-z0-9])(?=[A-Z])", "_")), "[^a-z0-9]+", "_")
+    return F.coalesce(F.nullif(F.btrim(words, F.lit("_")), F.lit("")), F.lit("field"))

@@ -2,18 +2,20 @@
 
 import json
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
-from martwright.ingest.schema_drift import column_report, load_with_schema_drift, stored_schema
+from martwright.ingest.schema_drift import COLUMNS, TABLES, column_report, inferred_table, load_with_schema_drift
+from martwright.session import run_together
 from martwright.sources.landing import read_feed
 from tests.comparing import assert_rows
 from tests.feeds import feed_rows, response
 
 
-def load(store, *bodies, **options):
+def load(store, *bodies):
     pages = [response(number, "shop", body) for number, body in enumerate(bodies, start=1)]
-    load_with_schema_drift(store, feed_rows(store.spark, "api_responses", pages), **options)
+    load_with_schema_drift(store, feed_rows(store.spark, "api_responses", pages))
 
 
 def leaves(node, row_id, path):
@@ -28,26 +30,33 @@ def leaves(node, row_id, path):
 
 
 def stored_leaves(store):
-    columns = [field for field in stored_schema(store).fields() if field.kind not in ("list", "object")]
-    rows = {table: store[table].collect() for table in {column.parent_table for column in columns}}
-    cells = ((row["_id"], column.path, row[column.name]) for column in columns for row in rows[column.parent_table])
-    return Counter((row_id, path, type(value), value) for row_id, path, value in cells if value is not None)
+    tables = store[TABLES].collect()
+    rows = dict(run_together(store.spark, lambda table: (table.table_path, inferred_table(store, table.name).collect()), tables))
+    found = Counter()
+    for column in store[COLUMNS].collect():
+        for row in rows[column.table_path]:
+            value = int(row[column.name]) if isinstance(row[column.name], Decimal) else row[column.name]
+            if value is not None:
+                found[row["_id"], (*json.loads(column.table_path), *column["keys"]), type(value), value] += 1
+    return found
 
 
 def test_objects_are_flattened_and_lists_become_child_tables(store):
     load(store, {"orderId": 1, "card": {"brand": "x"}, "lines": [{"tags": ["a", "b"]}, None]}, '{"orderId": ')
-    assert_rows(store["inferred_shop"].select("_id", "order_id", "card__brand"), [("1", 1, "x")])
-    assert_rows(store["inferred_shop__lines"].select("_id", "_parent_id"), [("1.0", "1"), ("1.1", "1")])
-    tags = store["inferred_shop__lines__tags"].select("_parent_id", "_list_index", "value")
+    assert_rows(inferred_table(store, "inferred_shop").select("_id", "order_id", "card__brand"), [("1", 1, "x")])
+    assert_rows(inferred_table(store, "inferred_shop__lines").select("_id", "_parent_id"), [("1.0", "1"), ("1.1", "1")])
+    tags = inferred_table(store, "inferred_shop__lines__tags").select("_parent_id", "_list_index", "value")
     assert_rows(tags, [("1.0", 0, "a"), ("1.0", 1, "b")])
     assert_rows(store["drift_unusable_responses"].select("response_id"), [(2,)])
+    with pytest.raises(KeyError, match="inferred_blog"):
+        inferred_table(store, "inferred_blog")
 
 
 def test_columns_keep_their_names_and_types_in_later_loads(store):
     load(store, {"rate": 1, "old": True})
-    load(store, {"rate": 0.25, "new": "x"}, {"rate": "n/a"})
+    load(store, {"rate": 0.25, "new": "x", "Old": False}, {"rate": "n/a"})
     assert_rows(
-        column_report(store).drop("table_name"),
+        column_report(store).drop("table_name").where("NOT startswith(column_name, 'old___')"),
         [
             ("rate", "bigint", False, 2, 0),
             ("rate__v_double", "double", True, 2, 1),
@@ -61,7 +70,7 @@ def test_columns_keep_their_names_and_types_in_later_loads(store):
 def test_no_value_is_lost_to_clashing_names_or_changing_shapes(store):
     documents = [
         {"id": 1, "Id": 2, "_id": 3, "a b": 4, "a_b": 5, "": 6, "日本": 7, "q\"'.[`": 8, "x": {"y": 1.5}, "n": None},
-        {"id": "1", "x": [1, "one", {"y": [[True], []]}, None], "value": {}},
+        {"id": "1", "x": [1, "one", {"y": [[True], []]}, None], "X": [2], "value": {}},
         {"x": '{"y": 2}', "id": 2.0},
         [1, {"value": 2}],
         5,
@@ -71,8 +80,9 @@ def test_no_value_is_lost_to_clashing_names_or_changing_shapes(store):
     assert stored_leaves(store) == Counter(expected)
 
 
-def test_every_value_of_the_sample_responses_is_stored(spark, sample, store):
-    responses = read_feed(spark, sample, "api_responses")
+@pytest.mark.parametrize("feed", ["api_responses", "resource_pages"])
+def test_every_value_of_the_sample_responses_is_stored(spark, sample, store, feed):
+    responses = read_feed(spark, sample, feed)
     load_with_schema_drift(store, responses)
     expected = Counter()
     for row in responses.where("http_status = 200 AND body IS NOT NULL").collect():
@@ -83,7 +93,9 @@ def test_every_value_of_the_sample_responses_is_stored(spark, sample, store):
     assert stored_leaves(store) == expected
 
 
-def test_data_used_as_keys_is_refused(store):
-    with pytest.raises(ValueError, match="declare their schema"):
-        load(store, {f"visitor{number}": number for number in range(30)}, max_fields=20)
-    assert store.tables() == []
+def test_data_used_as_keys_a_repeated_key_and_a_long_integer_all_load(store):
+    load(store, {f"visitor{number}": number for number in range(10_001)}, '{"a": 1, "a": 2, "n": 12345678901234567890123}')
+    assert column_report(store).where("filled_rows = 1").count() == 10_003
+    wanted = ["visitor10000", "a", "n"]
+    rows = inferred_table(store, "inferred_shop", wanted).select("_id", *wanted)
+    assert_rows(rows, [("1", 10_000, None, None), ("2", None, 2, Decimal("12345678901234567890123"))])
