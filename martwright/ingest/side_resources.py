@@ -2,101 +2,139 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import evaluated_once
-from martwright.functions.json_text import json_list, parse_json
+from martwright.functions.columns import evaluated_once, named
+from martwright.functions.json_text import is_whole_json, parse_json, typed_literal
 from martwright.functions.text import is_filled
-from martwright.ingest.responses import last_entry_per_key, latest_load, page_entries, unusable, usable
+from martwright.functions.variants import parse_variant, plain_kind
+from martwright.ingest.responses import fault_kind, is_answered, last_entry_per_key, latest_load
 from martwright.operators.nested import split_lists
-from martwright.operators.unions import row_counts
+from martwright.operators.sizes import on_all_cores
+from martwright.operators.unions import literal_rows, stack
+from martwright.sources.landing import read_feed
 from martwright.sources.scratch import materialise
-from martwright.sources.store import TableStore
+from martwright.sources.store import TableStore, open_store
+
+UNUSABLE = "side_resources_unusable_responses"
 
 
 class Resource(NamedTuple):
-    """Where a page keeps its list (``None`` if the body is the list), and the fields to keep."""
+    """The JSON path of a page's list, and the fields that get typed columns beside the whole record."""
 
-    list_key: str | None
+    list_path: str
     schema: str
 
 
+_PRICE = "product string, currency string, unit_amount bigint, recurring struct<`interval` string, interval_count bigint>"
+_TERM = "id bigint, name string, slug string, description string, count bigint"
+
 # By feed name, which is also the name of the table. Every resource is keyed by its id.
 RESOURCES = {
     "payment_customers": Resource(
-        "data", "id string, email string, name string, created bigint, address struct<country: string>"
+        "$.data", "id string, email string, name string, created bigint, address struct<country string>"
     ),
     "payment_intents": Resource(
-        "data",
-        """id string, amount bigint, currency string, status string, customer string,
-        latest_charge string, created bigint, payment_method_types array<string>""",
+        "$.data",
+        """id string, amount bigint, currency string, status string, customer string, created bigint,
+        payment_method_types array<string>""",
     ),
     "payment_invoices": Resource(
-        "data",
-        """id string, customer string, subscription string, status string, currency string,
-        total bigint, created bigint, lines struct<data: array<struct<description: string, amount: bigint>>>""",
+        "$.data",
+        """id string, customer string, subscription string, status string, currency string, total bigint,
+        tax_percent double, created bigint,
+        lines struct<data array<struct<amount bigint, quantity bigint, price string>>>""",
     ),
     "payment_subscriptions": Resource(
-        "data", "id string, customer string, status string, created bigint, canceled_at bigint"
-    ),
-    "payment_products": Resource("data", "id string, name string, active boolean, created bigint"),
-    "payment_prices": Resource(
-        "data",
-        """id string, product string, currency string, unit_amount bigint, active boolean,
-        recurring struct<`interval`: string>""",
+        "$.data",
+        f"""id string, customer string, status string, currency string, created bigint, start_date bigint,
+        ended_at bigint,
+        items struct<data array<struct<id string, quantity bigint, price struct<id string, {_PRICE}>>>>""",
     ),
+    "payment_products": Resource("$.data", "id string, name string, active boolean, description string, created bigint"),
+    "payment_prices": Resource("$.data", f"id string, active boolean, {_PRICE}"),
     "shop_customers": Resource(
-        None,
-        """id bigint, email string, first_name string, last_name string, date_created string,
-        billing struct<email: string, country: string>""",
+        "$",
+        """id bigint, email string, first_name string, last_name string, role string, date_created string,
+        billing struct<email string, country string>""",
     ),
     "shop_products": Resource(
-        None,
+        "$",
         """id bigint, name string, slug string, status string, price string,
-        categories array<struct<id: bigint, name: string>>""",
+        categories array<struct<id bigint, name string>>""",
     ),
     "blog_pages": Resource(
-        None,
-        """id bigint, slug string, status string, date string, modified string, link string,
-        author bigint, parent bigint, title struct<rendered: string>, content struct<rendered: string>,
-        excerpt struct<rendered: string>""",
-    ),
-    "blog_categories": Resource(
-        None, "id bigint, name string, slug string, description string, count bigint, parent bigint"
+        "$",
+        """id bigint, slug string, status string, date string, modified string, link string, parent bigint,
+        title struct<rendered string>, content struct<rendered string>""",
     ),
-    "blog_tags": Resource(None, "id bigint, name string, slug string, description string, count bigint"),
+    "blog_categories": Resource("$", f"{_TERM}, parent bigint"),
+    "blog_tags": Resource("$", _TERM),
 }
 
 
-def resource_records(pages: DataFrame, resource: Resource) -> DataFrame:
-    """The records on a resource's pages, one per id. Null entries and entries without an id are skipped."""
+def parsed_pages(responses: DataFrame) -> DataFrame:
+    """The responses of the resources, each parsed once. Only an unusable one keeps its ``body``.
+
+    A response is usable, and has ``entries``, if it succeeded, is valid JSON throughout and has its list.
+    """
+    paths = typed_literal({feed: resource.list_path for feed, resource in RESOURCES.items()}, "map<string, string>")
+    page = F.when(is_answered() & is_whole_json("body"), parse_variant(responses.sparkSession, "body"))
+    return materialise(
+        on_all_cores(responses.where(F.col("feed").isin(*RESOURCES)), "response_id")
+        .withColumn("entries", F.try_variant_get(page, paths[F.col("feed")], "array<variant>"))
+        .withColumn("body", F.when(F.isnull("entries"), F.col("body")))
+    )
+
+
+def snapshot_records(pages: DataFrame) -> DataFrame:
+    """Per ``feed``, ``loaded_at`` and ``id``, the whole ``record`` as JSON text; of repeats, the last.
+
+    An entry is skipped unless it is an object whose id is an integer or a text that is not empty.
+    """
+    key = F.try_variant_get("entry", "$.id", "variant")
     records = (
-        page_entries(pages, json_list("body", resource.list_key))
-        .withColumn("record", evaluated_once(parse_json("entry", resource.schema)))
-        .select("record.*", "loaded_at", "response_id", "entry_index")
-        .where(is_filled(F.col("id").cast("string")))
+        pages.select("feed", "loaded_at", "response_id", F.posexplode("entries").alias("entry_index", "entry"))
+        .withColumn("id", evaluated_once(F.when(plain_kind(key).isin("string", "bigint", "decimal"), key.cast("string"))))
+        .where(is_filled("id"))
+        .withColumn("record", F.to_json("entry"))
     )
-    return last_entry_per_key(records, "id")
+    return last_entry_per_key(records.drop("entry"), "feed", "loaded_at", "id")
+
 
+def latest_records(pages: DataFrame) -> DataFrame:
+    """The ``snapshot_records`` of each feed's latest load that has a usable page."""
+    return snapshot_records(latest_load(pages.where(F.isnotnull("entries")), "feed", RESOURCES))
 
-def load_side_resources(
-    store: TableStore, responses: DataFrame, resources: Mapping[str, Resource] = RESOURCES
-) -> DataFrame:
+
+def load_side_resources(store: TableStore, responses: DataFrame) -> None:
     """Replace each resource's table and child tables with its latest usable load.
 
-    A resource without any usable page keeps its stored tables, since an outage says nothing about
-    its records. Returns the ``row_count`` of every table written, by ``table_name``.
+    A table has the declared columns and the whole ``record``, so no field is lost for being undeclared
+    or of another type. A resource without any usable page keeps its stored tables, since an outage
+    says nothing about its records.
     """
-    responses = responses.where(F.col("feed").isin(*resources))
-    pages = materialise(latest_load(usable(responses), "feed", resources))
+    pages = parsed_pages(responses)
+    records = materialise(latest_records(pages))
     # One row per resource at most.
-    answered = sorted(row.feed for row in pages.select("feed").distinct().collect())
-    tables = {"side_resources_unusable_responses": unusable(responses)}
+    answered = sorted(row.feed for row in pages.where(F.isnotnull("entries")).select("feed").distinct().collect())
+    tables = {UNUSABLE: pages.where(F.isnull("entries")).drop("entries").withColumn("kind", fault_kind())}
     for feed in answered:
-        tables |= split_lists(feed, resource_records(pages.where(F.col("feed") == feed), resources[feed]), "id")
+        typed = records.where(F.col("feed") == feed).withColumn("typed", parse_json("record", RESOURCES[feed].schema))
+        tables |= split_lists(feed, typed.select("typed.*", F.col("id").alias("record_id"), "record", "loaded_at"), "id")
     store.replace(tables)
-    return row_counts(store.spark, {table: store.read(table) for table in tables}, "table_name")
+
+
+def ingest_side_resources(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+    """Load the latest snapshot of every resource and return the stored records by ``feed`` and ``id``."""
+    store = open_store(spark, target)
+    load_side_resources(store, read_feed(spark, landing, "resource_pages"))
+    stored = (
+        store[feed].select(named(feed=F.lit(feed), id="record_id", loaded_at="loaded_at", record="record"))
+        for feed in RESOURCES
+        if feed in store
+    )
+    return stack([literal_rows(spark, [], "feed string, id string, loaded_at timestamp, record string"), *stored])

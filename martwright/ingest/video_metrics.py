@@ -12,7 +12,7 @@ from martwright.functions.dates import day_start, iso_date
 from martwright.functions.json_text import typed_literal
 from martwright.ingest.guard import require_rows
 from martwright.operators.dedup import latest_figures
-from martwright.operators.merge import merge_into
+from martwright.operators.deltas import KeyedTable
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import read_feed
 from martwright.sources.store import Change, TableStore, open_store
@@ -22,14 +22,27 @@ KEY = ("video_id", "date")
 CHUNK_DAYS = 366
 
 
-def merge_video_metrics(change: Change, landed: DataFrame) -> None:
-    """Upsert landed rows by video and day, rewriting only the months that they touch.
+def _month() -> Column:
+    return F.when(iso_date("date").isNotNull(), F.substring("date", 1, 7)).otherwise("undated")
 
-    The latest load wins whenever it arrives, so merges can be repeated and taken in any order.
-    The table also remembers ``first_loaded_at``, when a video's day was first reported.
-    """
-    incoming = landed.withColumn("first_loaded_at", F.col("loaded_at"))
-    merge_into(change, TABLE, incoming, _month(), _one_row_per_key)
+
+def _one_row_per_key(rows: DataFrame) -> DataFrame:
+    figures = latest_figures(rows.drop(*KEY, "first_loaded_at").columns, "loaded_at")
+    return rows.groupBy(*KEY).agg(*figures, F.min("first_loaded_at").alias("first_loaded_at"))
+
+
+# The latest load wins whenever it arrives, so rows can be added again and in any order.
+METRICS = KeyedTable(TABLE, KEY, _month, _one_row_per_key)
+
+
+def with_first_load(landed: DataFrame) -> DataFrame:
+    """Landed rows as ``METRICS`` takes them; it remembers ``first_loaded_at``, when a day was first reported."""
+    return landed.withColumn("first_loaded_at", F.col("loaded_at"))
+
+
+def merge_video_metrics(change: Change, landed: DataFrame) -> None:
+    """Upsert landed rows by video and day, rewriting only the months that they touch."""
+    METRICS.fold(change, with_first_load(landed))
 
 
 def load_video_history(store: TableStore, landed: DataFrame, before: date) -> None:
@@ -73,7 +86,7 @@ def changes_since(store: TableStore, day: date) -> DataFrame:
         .when(F.col("loaded_at") >= since, "replaced")
         .otherwise("kept")
     )
-    return store.read(TABLE).withColumn("change", change).drop("first_loaded_at")
+    return METRICS.read(store).withColumn("change", change).drop("first_loaded_at")
 
 
 def date_chunks(first: date, last: date) -> list[tuple[date, date]]:
@@ -117,12 +130,3 @@ def plan_fetch_chunks(spark: SparkSession, landing: str, settings: Settings = DE
 def _dated(landed: DataFrame, first: date, last: date) -> DataFrame:
     """Rows with a valid date in the range. ISO dates sort as text, which lets the scan skip files."""
     return landed.where(F.col("date").between(first.isoformat(), last.isoformat()) & iso_date("date").isNotNull())
-
-
-def _month() -> Column:
-    return F.when(iso_date("date").isNotNull(), F.substring("date", 1, 7)).otherwise("undated")
-
-
-def _one_row_per_key(rows: DataFrame) -> DataFrame:
-    figures = latest_figures(rows.drop(*KEY, "first_loaded_at").columns, "loaded_at")
-    return rows.groupBy(*KEY).agg(*figures, F.min("first_loaded_at").alias("first_loaded_at"))

@@ -55,6 +55,7 @@ def awkward_feeds(seed: int = 1) -> dict[str, list[dict]]:
         "shop_orders": _shop_orders,
         "submissions": _submissions,
         "posts": _posts,
+        "resource_pages": _resource_pages,
     }
     return {
         **{feed: build(draw) for feed, build in builders.items()},
@@ -328,3 +329,29 @@ def _posts(draw: Random) -> list[dict]:
         )
         for number, slug in enumerate([*SLUGS, "go", "axb"])
     ]
+
+
+def _resource_pages(draw: Random) -> list[dict]:
+    seconds = [1_767_225_599, 1_767_225_600, 1_780_000_000, 1_793_491_199, 1_793_491_200, "1780000000", 1.78e9, None]
+    numbers = [1, 1, 3, 3, 1900, 0, -1, "2", 2.0, None]
+
+    def subscription() -> dict:
+        period = _maybe(draw, interval=["day", "week", "month", "year", "Month"], interval_count=numbers)
+        items = _several(draw, quantity=numbers, price=[_maybe(draw, unit_amount=numbers, recurring=[period])])
+        return _mix(
+            draw,
+            id=[f"sub{draw.randrange(60)}"] * 12 + ["", None],
+            status=["active", "active", "canceled", "Trialing", "trialing", None],
+            currency=["usd", "usd", "USD", None],
+            start_date=seconds,
+            ended_at=seconds,
+            items=[{"data": items}] * 6 + [items, None],
+        )
+
+    def tags() -> list:
+        return [_mix(draw, id=[1, 2, 3, 2**62], count=[1, 1.0, "1", True, [1], None]) for _ in range(draw.randrange(4))]
+
+    pages = [("blog_tags", body) for _ in range(4) for body in (tags(), tags(), tags(), {"data": tags()}, "[{")]
+    pages += [("payment_subscriptions", {"data": [None, '{"id": "x"}', *(subscription() for _ in range(30))]}) for _ in range(15)]
+    pages += [("unknown", tags()), ("payment_prices", {"data": []}), ("shop_products", None)]
+    return [response(number, *page, loaded_at=LOADS[number // 3 % len(LOADS)]) for number, page in enumerate(pages)]
