@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.session import run_together
+from martwright.sources.scratch import materialise
 from martwright.sources.store import Change, TableStore
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def shards_of(rows: DataFrame, shard: Column) -> set[str]:
     """The shards in which the rows belong. A table has few: one per day, month or bucket."""
@@ -21,10 +24,24 @@ def with_stored(store: TableStore, table: str, shards: Collection[str], incoming
     return store.read(table, shards).unionByName(incoming) if table in store else incoming
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those stored rows whose ``keys`` occur in the batch, found without shuffling any.
+
+    The batch's distinct keys are counted and broadcast as hashes. Beyond ``MAX_BROADCAST_KEYS`` all stored
+    rows are returned: a batch that large is worth their shuffle.
+    """
+    hashes = materialise(batch.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def unseen_rows(store: TableStore, table: str, incoming: DataFrame, shard: Column) -> DataFrame:
-    """The distinct incoming rows that the table lacks; only their own shards are searched."""
-    distinct = incoming.distinct()
-    return distinct.subtract(store.read(table, shards_of(incoming, shard))) if table in store else distinct
+    """The distinct incoming rows that the table lacks. Their own shards are scanned, and only likely copies moved."""
+    if table not in store:
+        return incoming.distinct()
+    distinct = materialise(incoming.distinct())
+    return distinct.subtract(with_keys_of(store.read(table, shards_of(distinct, shard)), distinct, distinct.columns))
 
 
 def merge_into(

@@ -88,16 +88,13 @@ class TableStore:
 
     def read(self, table: str, shards: Collection[str] | None = None) -> DataFrame:
         """The table as published now. With ``shards``, no other shard is even listed."""
-        entry = self._current()["tables"].get(table)
-        if entry is None:
-            raise KeyError(f"no table {table!r} in {self.root}")
-        paths = [
-            f"{self.root}/{folder}"
-            for shard, folders in entry["shards"].items()
-            if shards is None or shard in shards
-            for folder in folders
-        ]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        return self._read(self._entry(table), shards)
+
+    def read_split(self, table: str, shard: str) -> tuple[DataFrame, DataFrame | None]:
+        """All other shards and this one, if it exists, as they were published at one and the same moment."""
+        entry = self._entry(table)
+        others = self._read(entry, entry["shards"].keys() - {shard})
+        return others, self._read(entry, [shard]) if shard in entry["shards"] else None
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -117,6 +114,21 @@ class TableStore:
         written = (f"data/{name}" for name in self.folder.names("data"))
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
+    def _entry(self, table: str) -> dict:
+        entry = self._current()["tables"].get(table)
+        if entry is None:
+            raise KeyError(f"no table {table!r} in {self.root}")
+        return entry
+
+    def _read(self, entry: dict, shards: Collection[str] | None) -> DataFrame:
+        paths = [
+            f"{self.root}/{folder}"
+            for shard, folders in entry["shards"].items()
+            if shards is None or shard in shards
+            for folder in folders
+        ]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
     def _current(self) -> dict:
         """The newest manifest. They are numbered without gaps, so a few probes find it among any number."""
         with self._lock:
@@ -163,9 +175,9 @@ class Change:
         self.notes: dict[str, str | int | None] = {}
         self.writes: list[_Write] = []
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, shard: Column | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        folders = self._write(table, rows, None)
+        folders = self._write(table, rows, shard)
         self.writes.append(_Write(table, rows.schema, folders, self.store.shards(table)))
 
     def append(self, table: str, rows: DataFrame, shard: Column | None = None) -> None:

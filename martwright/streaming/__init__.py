@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 Rows may be any number of days late and none may be dropped, which rules out watermarks. State that
-never expires belongs in storage, not in executor memory, so each job keeps it in a sharded table
-and a batch reads and rewrites only the shards that it can affect.
+never expires belongs in storage, not in executor memory, so each job keeps it in a sharded table.
+A batch looks up only its own keys and appends its changes, which are folded in once for many batches.
 """

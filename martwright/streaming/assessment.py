@@ -13,73 +13,73 @@ from martwright.functions.dates import MICROSECOND, micros_between, time_slot
 from martwright.ingest.forms import submission_records
 from martwright.marts.assessment import RETAKE_GAP, cluster_measures, public_submissions, typed_reports
 from martwright.operators.asof import next_match
+from martwright.operators.deltas import KeyedTable
 from martwright.operators.gaps import event_spans, merge_spans
-from martwright.operators.merge import shards_of, unseen_rows, with_stored
+from martwright.operators.merge import shards_of, unseen_rows, with_keys_of
 from martwright.operators.unions import stack
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.landing import stream_feed
 from martwright.sources.scratch import materialise
-from martwright.sources.store import Change, open_store
+from martwright.sources.store import Change, TableStore, open_store
 from martwright.staging.audience import stage_submissions
 from martwright.staging.commerce import stage_order_lines, unnest_orders
 from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
 
-CLUSTERS, CLUSTERED = "submission_clusters", "submission_clusters_members"
-MATCHES, TAKERS, PURCHASES = "purchase_matches", "purchase_matches_submissions", "purchase_matches_orders"
+CLUSTERED = "submission_clusters_members"
+TAKERS, PURCHASES = "purchase_matches_submissions", "purchase_matches_orders"
 
 MATCH_HORIZON = timedelta(days=30)
 
 # Tables are sharded into periods no shorter than the horizon, so a row affects two periods at most.
 PERIOD = 3 * MATCH_HORIZON
 
+_MATCH_KEY = ["email", "personality_type"]
 
-def update_clusters(change: Change, landed: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Merge a batch into the stored clusters. A late submission can extend a cluster or join two.
 
-    Clusters are sharded by their end, and those that ended well before the batch are not read.
-    """
-    store, period = change.store, _period("submitted_at")
+def _period(instant: str, shift: timedelta = timedelta(0)) -> Column:
+    shifted = F.timestamp_micros(F.unix_micros(instant) + shift // MICROSECOND)
+    return time_slot(shifted, PERIOD).cast("string")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, "email", RETAKE_GAP, cluster_measures()).select(spans.columns)
+
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    first = F.min(F.struct("purchased_at", "order_id")).alias("first")
+    submissions = matches.groupBy("submission_id", *_MATCH_KEY, "submitted_at").agg(first)
+    return submissions.select("*", "first.order_id", "first.purchased_at").drop("first")
+
+
+CLUSTERS = KeyedTable("submission_clusters", ["email"], partial(_period, "ended_at"), _merged, key_fixes_shard=False)
+MATCHES = KeyedTable("purchase_matches", ["submission_id"], partial(_period, "submitted_at"), _earliest)
+
+
+def update_clusters(change: Change, landed: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Add the spans of a batch's new submissions. A late one can extend a cluster of its person or join two."""
+    period = _period("submitted_at")
     arrived = public_submissions(_submissions(landed, settings), settings)
-    new = materialise(unseen_rows(store, CLUSTERED, arrived, period))
+    new = materialise(unseen_rows(change.store, CLUSTERED, arrived, period))
     change.append(CLUSTERED, new, period)
-
-    reached = shards_of(new, _period("submitted_at", back=RETAKE_GAP)) if CLUSTERS in store else set()
-    affected = {shard for shard in store.shards(CLUSTERS) if any(int(shard) >= int(first) for first in reached)}
-    measures = cluster_measures()
-    spans = with_stored(store, CLUSTERS, affected, event_spans(new, "email", "submitted_at", RETAKE_GAP, measures))
-    clusters = merge_spans(spans, "email", RETAKE_GAP, measures).select(spans.columns)
-    change.replace_shards(CLUSTERS, clusters, _period("ended_at"), affected)
+    CLUSTERS.add(change, event_spans(new, "email", "submitted_at", RETAKE_GAP, cluster_measures()))
 
 
 def update_matches(change: Change, batch: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Match again the submissions of every period that a batch's ``submission`` or ``order`` rows affect.
+    """Match a batch's ``submission`` and ``order`` rows with each other and with the stored rows of their people.
 
     Either side may come first, and a late order displaces a later one that was matched before.
     """
-    store = change.store
     takers = materialise(_submissions(_side(batch, "submission"), settings).dropna())
     reports = typed_reports(stage_order_lines(unnest_orders(_side(batch, "order"))), settings)
-    purchases = materialise(
-        reports.select("email", "personality_type", F.col("created_at").alias("purchased_at"), "order_id").dropna()
-    )
-    submitted_in, purchased_in = _period("submitted_at"), _period("purchased_at")
-    change.append(TAKERS, takers, submitted_in)
-    change.append(PURCHASES, purchases, purchased_in)
-
-    affected: set[str] = set()
-    if MATCHES in store:
-        served = F.explode(F.array(purchased_in, _period("purchased_at", back=MATCH_HORIZON)))
-        affected = shards_of(takers, submitted_in) | shards_of(purchases, served)
-    in_reach = affected | {str(int(shard) + 1) for shard in affected}
-    matched = next_match(
-        with_stored(store, TAKERS, affected, takers).distinct(),
-        with_stored(store, PURCHASES, in_reach, purchases),
-        ["email", "personality_type"],
-        "submitted_at",
-        "purchased_at",
-    )
+    purchases = materialise(reports.select(*_MATCH_KEY, F.col("created_at").alias("purchased_at"), "order_id").dropna())
+    change.append(TAKERS, takers, _period("submitted_at"))
+    change.append(PURCHASES, purchases, _period("purchased_at"))
+
+    asking = stack([takers, *_stored_partners(change.store, TAKERS, purchases, "purchased_at", -MATCH_HORIZON)])
+    offered = stack([purchases, *_stored_partners(change.store, PURCHASES, takers, "submitted_at", MATCH_HORIZON)])
+    matched = next_match(asking, offered, _MATCH_KEY, "submitted_at", "purchased_at")
     in_time = matched.where(micros_between("submitted_at", "purchased_at") <= MATCH_HORIZON // MICROSECOND)
-    change.replace_shards(MATCHES, in_time.select(*takers.columns, "order_id", "purchased_at"), submitted_in, affected)
+    MATCHES.add(change, in_time.select(*takers.columns, "order_id", "purchased_at"))
 
 
 def stream_submission_clusters(
@@ -90,10 +90,9 @@ def stream_submission_clusters(
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
     """Cluster each person's retakes as they arrive, by the conversion mart's rule, and return the clusters."""
-    submissions = stream_feed(spark, landing, "submissions", pace.files_per_batch)
-    add_batch = partial(update_clusters, settings=settings)
-    clusters = catch_up(CLUSTERS, submissions, open_store(spark, target), add_batch, pace.every)
-    return clusters.select(
+    store, submissions = open_store(spark, target), stream_feed(spark, landing, "submissions", pace.files_per_batch)
+    catch_up(CLUSTERS.name, submissions, store, partial(update_clusters, settings=settings), pace.every)
+    return CLUSTERS.read(store).select(
         "first.submission_id",
         "email",
         *named(first_submitted_at="started_at", last_submitted_at="ended_at"),
@@ -114,7 +113,9 @@ def stream_purchase_matches(
         stream_feed(spark, landing, feed, pace.files_per_batch).select(F.struct("*").alias(side))
         for side, feed in (("submission", "submissions"), ("order", "shop_orders"))
     )
-    return catch_up(MATCHES, both, open_store(spark, target), partial(update_matches, settings=settings), pace.every)
+    store = open_store(spark, target)
+    catch_up(MATCHES.name, both, store, partial(update_matches, settings=settings), pace.every)
+    return MATCHES.read(store)
 
 
 def _side(batch: DataFrame, side: str) -> DataFrame:
@@ -126,6 +127,9 @@ def _submissions(landed: DataFrame, settings: Settings) -> DataFrame:
     return staged.select("submission_id", "email", "personality_type", "submitted_at")
 
 
-def _period(instant: str, back: timedelta = timedelta(0)) -> Column:
-    earlier = F.timestamp_micros(F.unix_micros(instant) - back // MICROSECOND)
-    return time_slot(earlier, PERIOD).cast("string")
+def _stored_partners(store: TableStore, table: str, arrived: DataFrame, time: str, reach: timedelta) -> list[DataFrame]:
+    """The table's rows, if it exists, with the keys of the arrived ones in the periods within their reach."""
+    if table not in store:
+        return []
+    periods = shards_of(arrived, F.explode(F.array(_period(time), _period(time, reach))))
+    return [with_keys_of(store.read(table, periods), arrived, _MATCH_KEY)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.ingest.video_metrics import TABLE, merge_video_metrics
+from martwright.ingest.video_metrics import METRICS, with_first_load
 from martwright.sources.landing import stream_feed
 from martwright.sources.store import open_store
 from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
@@ -13,6 +13,10 @@ from martwright.streaming.runner import ALL_AT_ONCE, Pace, catch_up
 def stream_video_metrics_upsert(
     spark: SparkSession, landing: str, target: str | None = None, pace: Pace = ALL_AT_ONCE
 ) -> DataFrame:
-    """Keep the table of daily video metrics current, by the same merge as the daily load, and return it."""
-    loads = stream_feed(spark, landing, "video_daily", pace.files_per_batch)
-    return catch_up(TABLE, loads, open_store(spark, target), merge_video_metrics, pace.every).drop("first_loaded_at")
+    """Keep the table of daily video metrics current, by the same rule as the daily load, and return it.
+
+    Late corrections touch most months, so a batch is appended and not merged into each of them.
+    """
+    store, loads = open_store(spark, target), stream_feed(spark, landing, "video_daily", pace.files_per_batch)
+    catch_up(METRICS.name, with_first_load(loads), store, METRICS.add, pace.every)
+    return METRICS.read(store).drop("first_loaded_at")

@@ -28,9 +28,9 @@ def event_identities(events: DataFrame) -> DataFrame:
 
 
 def append_new_events(change: Change, identities: DataFrame) -> None:
-    """Append the events that the table lacks. A copy has its original's time, so only that week is searched."""
-    week = _week(utc_date(F.timestamp_micros("event_timestamp")))
-    change.append(DISTINCT_EVENTS, unseen_rows(change.store, DISTINCT_EVENTS, identities, week), week)
+    """Append the events that the table lacks. A copy has its original's time, so only that day is searched."""
+    day = utc_date(F.timestamp_micros("event_timestamp")).cast("string")
+    change.append(DISTINCT_EVENTS, unseen_rows(change.store, DISTINCT_EVENTS, identities, day), day)
 
 
 def add_page_views(change: Change, page_views: DataFrame, posts: DataFrame) -> None:

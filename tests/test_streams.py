@@ -9,6 +9,7 @@ from martwright.catalogue import all_queries
 from martwright.ingest.commerce import charge_records
 from martwright.ingest.video_metrics import merge_video_metrics
 from martwright.sources.landing import stream_feed
+from martwright.sources.store import TableStore
 from martwright.staging.commerce import stage_charges
 from martwright.statements import standalone_sql
 from martwright.streaming.assessment import stream_purchase_matches, stream_submission_clusters
@@ -160,3 +161,42 @@ def test_a_table_whose_progress_is_lost_is_not_fed_again(spark, tmp_path, store)
         change.notes["last batch of the stream customer_spend"] = 4
     with pytest.raises(RuntimeError, match="twice"):
         stream_customer_spend(spark, land(tmp_path, charges=[]), store.root)
+
+
+LATE_ROWS = {
+    "stream_video_metrics_upsert": {"video_daily": [{"video_id": "late", "date": "2026-10-30", "views": 1}]},
+    "stream_submission_clusters": {"submissions": [submission("900", "2021-08-01")]},
+    "stream_purchase_matches": {"submissions": [submission("900", "2025-06-29")], "shop_orders": [order(900, "2025-06-30")]},
+    "stream_dedup_web_events": {"web_events": [{"event_timestamp": 0, "event_name": "late"}]},
+}
+
+
+@pytest.mark.parametrize("name", LATE_ROWS)
+def test_a_late_row_rewrites_no_stored_row(spark, tmp_path, side_by_side, name):
+    def check(name):
+        landing, store = tmp_path / name, TableStore(spark, str(tmp_path / f"{name}-store"))
+        all_queries()[name](spark, land(landing, **awkward_feeds()), store.root)
+        files = {table: set(store[table].inputFiles()) for table in store.tables()}
+        result = all_queries()[name](spark, land(landing, **LATE_ROWS[name]), store.root)
+        assert_matches_sql(result, landing, standalone_sql(name))
+        for table, earlier in files.items():
+            assert earlier < set(store[table].inputFiles())
+            assert spark.read.parquet(*set(store[table].inputFiles()) - earlier).count() == 1
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", LATE_ROWS)
+def test_folds_and_batches_too_large_to_broadcast_change_no_result(spark, tmp_path, side_by_side, monkeypatch, name):
+    monkeypatch.setattr("martwright.operators.deltas.FOLD_AFTER", 1)
+    monkeypatch.setattr("martwright.operators.merge.MAX_BROADCAST_KEYS", 0)
+
+    def check(name):
+        feeds, landing, store = awkward_feeds(), tmp_path / name, TableStore(spark, str(tmp_path / f"{name}-store"))
+        for part in range(3):
+            land(landing, **{feed: feeds[feed][part::3] for feed in STREAMED_FEEDS[name]})
+        result = all_queries()[name](spark, str(landing), store.root, pace=Pace(files_per_batch=1))
+        assert_matches_sql(result, landing, standalone_sql(name))
+        assert not any(PENDING in store.shards(table) for table in store.tables())
+
+    side_by_side(check)
