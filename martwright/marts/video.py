@@ -43,9 +43,9 @@ def label_video_days(video_daily: DataFrame, videos: DataFrame) -> DataFrame:
     return labelled.select("date", "video_id", "title", "content_type", "exercise_category", *DAILY_METRICS)
 
 
-def video_calendar(video_days: DataFrame) -> DataFrame:
+def video_calendar(video_daily: DataFrame, videos: DataFrame) -> DataFrame:
     """Labelled daily metrics without the title, which a calendar has no room for."""
-    return video_days.drop("title")
+    return label_video_days(video_daily, videos).drop("title")
 
 
 def monthly_watch_hours(video_days: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def fct_video_daily(spark: SparkSession, landing: str, settings: Settings = DEFA
 
 def fct_video_calendar(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per video and day, for filtering a calendar by content type and category."""
-    return video_calendar(fct_video_daily(spark, landing, settings))
+    return video_calendar(stg_video_daily(spark, landing), dim_videos(spark, landing, settings))
 
 
 def fct_monthly_watch_hours(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,13 +6,14 @@ from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
+from martwright.functions.dates import utc_date, year_month
 from martwright.functions.json_text import typed_literal
 from martwright.operators.unions import row_counts
-from martwright.plans.models import MARTS, downstream_marts
+from martwright.plans.models import DATED_MARTS, MARTS, downstream_marts
 from martwright.plans.warehouse import Warehouse, over_landing
 from martwright.settings import DEFAULTS, Settings
 from martwright.sources.store import TableStore, open_store
@@ -33,7 +34,9 @@ def build_marts(warehouse: Warehouse, store: TableStore, marts: Collection[str]
         for upstream in MARTS[name].inputs:
             if upstream in marts:
                 building[upstream].result()
-        store.replace({name: warehouse.compose(name)})
+        rows = warehouse.compose(name)
+        with store.change() as change:
+            change.replace(name, rows, _month(rows, DATED_MARTS[name]) if name in DATED_MARTS else None)
         warehouse[name] = store[name]
 
     with warehouse.sharing_staging(marts), ThreadPoolExecutor(len(MARTS)) as pool:
@@ -57,6 +60,13 @@ def rebuild_downstream(warehouse: Warehouse, store: TableStore, *selected: str)
     return mart_sizes(store).join(before, "mart", "left").select(report)
 
 
+def read_months(store: TableStore, mart: str, first: str, last: str) -> DataFrame:
+    """The rows of one of the ``DATED_MARTS`` in a range of months (yyyy-MM). No other month's file is listed."""
+    if mart not in DATED_MARTS:
+        raise ValueError(f"{mart} is not stored by month")
+    return store.read(mart, [month for month in store.shards(mart) if first <= month <= last])
+
+
 def mart_sizes(store: TableStore) -> DataFrame:
     """Rows and columns of every stored mart, as they are at the time of this call."""
     tables = {name: store[name] for name in MARTS if name in store}
@@ -72,3 +82,8 @@ def build_warehouse(
     build_marts(warehouse, store)
     warehouse.register_views()
     return mart_sizes(store)
+
+
+def _month(rows: DataFrame, time: str) -> Column:
+    day = utc_date(time) if dict(rows.dtypes)[time] == "timestamp" else F.col(time)
+    return F.coalesce(year_month(day), F.lit("undated"))

@@ -60,9 +60,11 @@ MARTS = {
     "dim_customers": Model(unify_customers, ["stg_members", "stg_submissions", "stg_order_lines", "stg_charges"]),
     "fct_revenue": Model(unify_revenue, ["stg_charges", "stg_order_lines", "stg_video_daily"], with_settings=True),
     "fct_assessment_takers": Model(profile_takers, ["stg_submissions", "fct_revenue"], with_settings=True),
-    "fct_assessment_conversion": Model(attribute_conversions, ["stg_submissions", "fct_revenue"], with_settings=True),
+    "fct_assessment_conversion": Model(
+        attribute_conversions, ["fct_assessment_takers", "fct_revenue"], with_settings=True
+    ),
     "fct_video_daily": Model(label_video_days, ["stg_video_daily", "dim_videos"]),
-    "fct_video_calendar": Model(video_calendar, ["fct_video_daily"]),
+    "fct_video_calendar": Model(video_calendar, ["stg_video_daily", "dim_videos"]),
     "fct_channel_daily": Model(_unchanged, ["stg_channel_daily"]),
     "fct_monthly_watch_hours": Model(monthly_watch_hours, ["fct_video_daily"]),
     "fct_video_quarters": Model(video_quarters, ["stg_video_daily", "dim_videos"], with_settings=True),
@@ -71,6 +73,14 @@ MARTS = {
     "fct_blog_performance": Model(blog_performance, ["stg_page_views", "dim_blog_posts"]),
 }
 
+# The facts that grow with time and traffic are stored by the month of this column.
+DATED_MARTS = {
+    "fct_revenue": "created_at",
+    "fct_video_daily": "date",
+    "fct_video_calendar": "date",
+    "fct_blog_performance": "date",
+}
+
 MODELS = STAGING | MARTS
 
 

@@ -52,8 +52,8 @@ def test_descriptions_reach_the_catalog(spark, store):
     assert [column.description for column in spark.catalog.listColumns("described.numbers")] == ["One \\ only"]
 
 
-def test_the_glossary_covers_every_mart_and_names_real_columns(awkward):
+def test_the_glossary_describes_every_column_of_every_mart(awkward):
     assert GLOSSARY.keys() == MARTS.keys()
     with connect(awkward) as connection:
         for mart, described in GLOSSARY.items():
-            assert described.columns.keys() <= set(connection.sql(standalone_sql(mart)).columns), mart
+            assert described.columns.keys() == set(connection.sql(standalone_sql(mart)).columns), mart

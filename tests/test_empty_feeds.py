@@ -4,16 +4,16 @@ from functools import partial
 
 import pytest
 
-from martwright.catalogue import all_queries
 from martwright.ingest.guard import EmptyLoadError
+from tests.queries import QUERIES
 
-QUERIES = all_queries()
 GUARDED = ["daily_refresh", "ingest_channel_daily", "ingest_video_metrics"]
 
 # Reports with one row per table, test, source or month, whatever the feeds hold.
 FIXED_SIZES = {
     "build_warehouse": 15,
     "channel_watch_forecast": 5,
+    "document_marts": 148,
     "freshness_report": 8,
     "mart_key_tests": 46,
     "mart_value_tests": 10,

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import Settings
-from martwright.plans.build import build_marts, build_warehouse, rebuild_downstream
-from martwright.plans.models import MARTS, MODELS, STAGING, downstream_marts
+from martwright.plans.build import build_marts, build_warehouse, read_months, rebuild_downstream
+from martwright.plans.documentation import document_marts
+from martwright.plans.models import DATED_MARTS, MARTS, MODELS, STAGING, downstream_marts
 from martwright.plans.refresh import daily_refresh
 from martwright.plans.warehouse import over_landing, over_raw_tables
 from martwright.sources.landing import read_feed
 from martwright.sources.store import TableStore
 from martwright.statements import standalone_sql
 from tests.awkward_feeds import awkward_feeds
-from tests.comparing import assert_matches_sql, assert_rows, connect
+from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 from tests.feeds import land
 from tests.stopping import stopped_at_publication
 
@@ -49,6 +50,26 @@ def test_a_build_stores_every_mart_and_offers_the_staging_views(spark, awkward,
         assert_matches_sql(store[name], awkward, standalone_sql(name))
     assert all(spark.catalog.tableExists(view) and not spark.catalog.isCached(view) for view in STAGING)
 
+    for mart, time in DATED_MARTS.items():
+        month = store.shards(mart)[0]
+        rows = read_months(store, mart, month, month)
+        assert all(f"={month}/" in file for file in rows.inputFiles())
+        assert rows_of(rows) == rows_of(store[mart].where(F.col(time).cast("string").startswith(month))) != []
+
+    documented = document_marts(spark, awkward, store.root)
+    assert_rows(
+        documented.where("column_name = 'video_id' OR mart = 'fct_assessment_conversion' AND position = 1").drop(
+            "mart_description", "description"
+        ),
+        [
+            ("dim_videos", "video_id", 1, "string", "not_null,unique", ""),
+            ("fct_video_daily", "video_id", 2, "string", "not_null,relationships", "dim_videos"),
+            ("fct_video_calendar", "video_id", 2, "string", "", "dim_videos"),
+            ("fct_video_quarters", "video_id", 1, "string", "not_null,relationships", "dim_videos"),
+            ("fct_assessment_conversion", "submission_id", 1, "string", "not_null,unique", "fct_assessment_takers,fct_revenue"),
+        ],
+    )
+
 
 def test_a_rebuild_writes_only_what_lies_downstream(spark, awkward, store):
     stale = over_landing(spark, awkward)
