@@ -12,7 +12,7 @@ from martwright.functions.text import contains_any
 from martwright.marts.revenue import SHOP, fct_revenue
 from martwright.operators.asof import next_match
 from martwright.operators.gaps import cluster_by_gap
-from martwright.operators.joins import with_group_measures
+from martwright.operators.joins import lookup
 from martwright.operators.measures import Measure, row_count
 from martwright.operators.unions import stack
 from martwright.settings import DEFAULTS, Settings
@@ -63,14 +63,13 @@ def profile_takers(submissions: DataFrame, revenue: DataFrame, settings: Setting
     The first purchase may precede the submission; the hours are then negative and count as
     immediate. Submissions without an address form one group for the first and latest flags.
     """
-    place = F.when(F.isnotnull("submission_id"), F.struct("submitted_at", "submission_id"))
-    purchases = report_purchases(revenue, settings).select("email", F.col("created_at").alias("purchased_at"))
-    per_address = {
-        "first": Measure(F.min, place),
-        "last": Measure(F.max, place),
-        "first_purchase_at": Measure(F.min, "purchased_at"),
-    }
-    profiled = with_group_measures(stack([submissions, purchases]), "email", per_address, ["submission_id"])
+    # Wrapped in a struct, the null address is a key like any other.
+    address = F.struct("email").alias("address")
+    places = submissions.select(address, F.struct("submitted_at", "submission_id").alias("place"))
+    purchases = report_purchases(revenue, settings).select(address, "created_at")
+    summary = named(first=F.min("place"), last=F.max("place"), first_purchase_at=F.min("created_at"))
+    per_address = stack([places, purchases]).groupBy("address").agg(*summary)
+    profiled = lookup(submissions.select("*", address), per_address, "address", ["submission_id"])
 
     hours = whole_hours("submitted_at", "first_purchase_at")
     window = (
@@ -79,7 +78,7 @@ def profile_takers(submissions: DataFrame, revenue: DataFrame, settings: Setting
         .when(hours.isNotNull(), "after_7_days")
         .otherwise("not_converted")
     )
-    takers = profiled.where(F.isnotnull("submission_id")).select(
+    takers = profiled.select(
         "submission_id",
         "email",
         "submitted_at",

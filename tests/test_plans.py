@@ -5,13 +5,15 @@ import re
 
 import pytest
 
-from martwright.catalogue import all_queries
-
-QUERIES = all_queries()
+from martwright.session import run_together
+from martwright.sources.store import Change
+from tests.queries import QUERIES
 
 # These iterate or store tables, so the plan of their result says little about their work.
-MULTI_STEP = {"audience_segments", "conversion_propensity", "daily_refresh", "identity_stitching"}
-MULTI_STEP |= {name for name, query in QUERIES.items() if "target" in inspect.signature(query).parameters}
+STORING = {name for name, query in QUERIES.items() if "target" in inspect.signature(query).parameters}
+MULTI_STEP = {"audience_segments", "conversion_propensity", "daily_refresh", "identity_stitching", *STORING}
+
+UNSCALABLE = r"Cartesian|NestedLoop|Python|Pandas|Limit|\bpercentile\(|collect_list"
 
 # These end in a total or a window over a few rows: one per month, quarter or test.
 ENDS_IN_ONE_TASK = {
@@ -24,17 +26,26 @@ ENDS_IN_ONE_TASK = {
 }
 
 
+def explain(rows):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of all that is checkpointed or stored during the test."""
+    frames, seen = type(spark.range(0)), []
+    checkpoint, write = frames.checkpoint, Change._write
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: seen.append(explain(rows)) or checkpoint(rows))
+    monkeypatch.setattr(Change, "_write", lambda *given: seen.append(explain(given[2])) or write(*given))
+    return seen
+
+
 @pytest.fixture
 def plan_of(spark, sample, configure, monkeypatch):
     """The whole plan of a query, as if every table were large and no checkpoint cut it."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
-
-    def explain(name):
-        execution = QUERIES[name](spark, sample)._jdf.queryExecution()
-        return spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
-
-    return explain
+    return lambda name: explain(QUERIES[name](spark, sample))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - MULTI_STEP))
@@ -42,12 +53,24 @@ def test_no_cross_join_no_python_and_no_single_task(plan_of, side_by_side, name)
     def check(name):
         plan = plan_of(name)
         assert "Scan parquet" in plan
-        assert not re.search(r"Cartesian|NestedLoop|Python|Pandas|Limit|\bpercentile\(|collect_list", plan)
+        assert not re.search(UNSCALABLE, plan)
         assert ("SinglePartition" in plan) == (name in ENDS_IN_ONE_TASK)
 
     side_by_side(check)
 
 
+def test_no_step_of_a_load_stream_or_publication_is_unscalable(spark, awkward, as_on_a_cluster, plans):
+    names = [name for name in STORING if name.startswith(("ingest", "load", "embed", "snapshot", "stream", "publish"))]
+    run_together(spark, lambda name: QUERIES[name](spark, awkward), names)
+    assert len(plans) > 3 * len(names)
+    assert not [plan for plan in plans if re.search(f"{UNSCALABLE}|SinglePartition", plan)]
+
+
+def test_takers_are_summarised_once_per_address(plan_of):
+    plan = plan_of("fct_assessment_takers")
+    assert len(re.findall(r"\) Exchange", plan)) < 10 and "Window" not in plan
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
@@ -78,3 +101,9 @@ def test_unused_columns_are_not_read(plan_of, name, unread):
 def test_a_report_body_is_checked_once_and_each_entry_is_parsed_once(plan_of):
     check_of_body, list_of_entries, values_of_entry = re.findall(r"from_json\(.*", plan_of("fct_channel_daily"))
     assert "xxhash64" in check_of_body and "rows" in list_of_entries and "entry" in values_of_entry
+
+
+@pytest.mark.parametrize("name", ["ingest_channel_daily", "ingest_podcast_episodes", "stg_episodes"])
+def test_bodies_are_read_in_one_pass(spark, awkward, plans, name):
+    plans.append(explain(QUERIES[name](spark, awkward)))
+    assert "".join(plans).count("api_responses.parquet") == 1
