@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.catalogue import all_queries
 from martwright.ingest.guard import EmptyLoadError
+from martwright.ingest.history import extend_history
 from martwright.ingest.side_resources import load_side_resources
 from martwright.ingest.video_metrics import backfill
 from martwright.marts.glossary import GLOSSARY
 from martwright.plans.build import build_marts, mart_sizes, rebuild_downstream
+from martwright.plans.documentation import write_documentation
 from martwright.plans.refresh import daily_refresh
 from martwright.plans.warehouse import over_landing, over_raw_tables
 from martwright.publish.anonymise import publication_summary, publish
-from martwright.publish.pseudonyms import known_emails, pseudonym_map
+from martwright.publish.pseudonyms import salted_pseudonym_map
 from martwright.quality.checks import DataTestError, enforce
+from martwright.quality.datasets import report_dataset_freshness
 from martwright.quality.freshness import store_freshness
 from martwright.quality.suites import KEY_CHECKS, check_marts, source_data_tests, value_checks
 from martwright.session import build_session
@@ -39,6 +42,7 @@ log = logging.getLogger(__name__)
 # Secrets come from the environment, so that they show up in no process list or shell history.
 SCALE_FACTOR_VARIABLE = "MARTWRIGHT_SCALE_FACTOR"
 SALT_VARIABLE = "MARTWRIGHT_SALT"
+_SECRET_VARIABLES = {"scale_factor": SCALE_FACTOR_VARIABLE, "salt": SALT_VARIABLE}
 
 _SHOWN_ROWS = 100
 _LOCATIONS = {
@@ -92,8 +96,10 @@ def _backfill(spark: SparkSession, options: Namespace, settings: Settings) -> No
 
 
 def _load_side_resources(spark: SparkSession, options: Namespace, settings: Settings) -> None:
-    """Load the payment, shop and blog resources that no mart needs."""
-    _show(load_side_resources(TableStore(spark, options.raw), read_feed(spark, options.landing, "api_responses")))
+    """Load the payment, shop and blog resources that no mart needs, and extend their history."""
+    raw, pages = TableStore(spark, options.raw), read_feed(spark, options.landing, "resource_pages")
+    load_side_resources(raw, pages)
+    extend_history(raw, pages)
 
 
 def _test_sources(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -109,21 +115,16 @@ def _test_marts(spark: SparkSession, options: Namespace, settings: Settings) ->
 
 def _publish(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """Publish the anonymised copy of the stored marts."""
-    scale_factor = os.environ.get(SCALE_FACTOR_VARIABLE)
-    if not scale_factor:
-        raise SystemExit(f"set {SCALE_FACTOR_VARIABLE} to the secret factor by which money is scaled")
     target = TableStore(spark, options.target)
-    publish(TableStore(spark, options.marts), target, scale_factor, os.environ.get(SALT_VARIABLE, ""))
+    publish(TableStore(spark, options.marts), target, **_secrets(publish))
     _show(publication_summary(target))
     _expose(target, options)
 
 
 def _map_pseudonyms(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """Store the private map from every known address to its salted pseudonym."""
-    salt = os.environ.get(SALT_VARIABLE)
-    if not salt:
-        raise SystemExit(f"set {SALT_VARIABLE} to the secret salt of the publication")
-    TableStore(spark, options.target).replace({"pseudonyms": pseudonym_map(known_emails(spark, options.landing), salt)})
+    pseudonyms = salted_pseudonym_map(spark, options.landing, **_secrets(salted_pseudonym_map))
+    TableStore(spark, options.target).replace({"pseudonyms": pseudonyms})
 
 
 def _sql(spark: SparkSession, options: Namespace, settings: Settings) -> None:
@@ -143,7 +144,7 @@ def _run(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     pace = Pace(options.files_per_batch, options.every)
     if pace != ALL_AT_ONCE and "pace" not in accepted:
         raise SystemExit(f"{options.query} is no stream, so it takes neither --files-per-batch nor --every")
-    offered = {"settings": settings, "target": options.target, "pace": pace}
+    offered = {"settings": settings, "target": options.target, "pace": pace, **_secrets(query)}
     rows = query(spark, options.landing, **{name: value for name, value in offered.items() if name in accepted})
     _deliver(rows, options)
 
@@ -153,12 +154,35 @@ def _status(spark: SparkSession, options: Namespace, settings: Settings) -> None
     _show(store_freshness(spark, options.stores, datetime.now(UTC)))
 
 
+def _freshness(spark: SparkSession, options: Namespace, settings: Settings) -> None:
+    """Report when each source's tables and the marts last changed, and which sources are ahead of the marts."""
+    _show(report_dataset_freshness(options.raw, options.marts, TableStore(spark, options.target), settings))
+
+
+def _document(spark: SparkSession, options: Namespace, settings: Settings) -> None:
+    """Store the documentation of every column of the stored marts."""
+    write_documentation(TableStore(spark, options.marts), TableStore(spark, options.target), settings)
+
+
 def _list_unused(spark: SparkSession, options: Namespace, settings: Settings) -> None:
     """List the folders of a store that no table uses any more."""
     for folder in TableStore(spark, options.store).unused_folders():
         print(folder)
 
 
+def _secrets(job: Callable) -> dict[str, str]:
+    """The secrets that the job takes. Exits if one that it requires is not set."""
+    secrets = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name not in _SECRET_VARIABLES:
+            continue
+        if value := os.environ.get(_SECRET_VARIABLES[name]):
+            secrets[name] = value
+        elif parameter.default is parameter.empty:
+            raise SystemExit(f"set {_SECRET_VARIABLES[name]} to the secret {name.replace('_', ' ')} of the publication")
+    return secrets
+
+
 def _expose(store: TableStore, options: Namespace) -> None:
     if options.database:
         expose(store, options.database, GLOSSARY)
@@ -213,6 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", metavar="INTERVAL", help='for a stream: keep running, with a batch every "5 minutes"')
     for asking in (sql, run):
         asking.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
+    command("freshness", _freshness, "raw", "marts", "target")
+    command("document", _document, "marts", "target")
     command("status", _status).add_argument("stores", nargs="+")
     command("list-unused", _list_unused).add_argument("store")
     return parser

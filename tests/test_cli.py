@@ -9,6 +9,7 @@ from martwright import Settings
 from martwright.cli import SALT_VARIABLE, SCALE_FACTOR_VARIABLE, main
 from martwright.sources.store import TableStore
 from tests.comparing import assert_rows, rows_of
+from tests.feeds import land
 
 
 @pytest.fixture
@@ -39,6 +40,15 @@ def test_a_day_of_operations(spark, command, tmp_path, monkeypatch, capsys, capl
     assert_rows(spark.table("shared.fct_revenue"), rows_of(TableStore(spark, f"{tmp_path}/shared")["fct_revenue"]))
     assert len(TableStore(spark, f"{tmp_path}/shared").tables()) == 9
 
+    assert command("load-side-resources --landing {landing} --raw {work}/raw") == 0
+    assert command("run ingest_card_charges --landing {landing} --target {work}/raw") == 0
+    assert command("freshness --raw {work}/raw --marts {work}/marts --target {work}/reports") == 0
+    assert command("document --marts {work}/marts --target {work}/reports") == 0
+    reports = TableStore(spark, f"{tmp_path}/reports")
+    assert reports["dataset_freshness"].where("status = 'ok'").count() == 8
+    assert_rows(reports["dataset_freshness"].where("newer_than_marts").select("dataset"), [("payments",)])
+    assert reports["mart_documentation"].count() == 148
+
     capsys.readouterr()
     assert command("status {work}/marts {work}/nothing") == 0
     assert capsys.readouterr().out.count("no tables") == 1
@@ -85,3 +95,20 @@ def test_settings_read_json_values_and_refuse_unknown_names():
     assert Settings().updated({"charges_start": "2024-01-01"}).charges_start == date(2024, 1, 1)
     with pytest.raises(ValueError, match="lookback"):
         Settings().updated({"lookback": 3})
+
+
+def test_a_publishing_query_refuses_without_a_factor_and_uses_the_one_given(spark, command, tmp_path, monkeypatch):
+    monkeypatch.delenv(SCALE_FACTOR_VARIABLE, raising=False)
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=SCALE_FACTOR_VARIABLE):
+        command("run publish_revenue --landing {landing} --target {work}/shared")
+    with pytest.raises(SystemExit, match=SALT_VARIABLE):
+        command("run salted_pseudonym_map --landing {landing}")
+    assert not (tmp_path / "shared").exists()
+
+    # A factor and a charge made up for the test.
+    monkeypatch.setenv(SCALE_FACTOR_VARIABLE, "3")
+    charge = {"id": "c", "created": 1_700_000_000, "amount": 1000, "paid": True, "refunded": False}
+    land(tmp_path / "landing", charges=[charge], shop_orders=[], video_daily=[])
+    assert command("run publish_revenue --landing {work}/landing --target {work}/shared") == 0
+    assert_rows(TableStore(spark, f"{tmp_path}/shared")["fct_revenue"].select("amount"), [(30.0,)])

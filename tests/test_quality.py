@@ -5,7 +5,9 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from martwright.quality.checks import Check, DataTestError, enforce, failing_rows, run_checks, store_failures
+from martwright.quality.datasets import report_dataset_freshness
 from martwright.quality.freshness import freshness_report, store_freshness
+from martwright.sources.store import TableStore
 from tests.comparing import assert_rows
 from tests.feeds import at, frame, land
 
@@ -86,3 +88,20 @@ def test_a_store_turns_stale_a_day_after_its_last_change(spark, store):
     for hours, is_stale in ((23, False), (25, True)):
         report = store_freshness(spark, [store.root], datetime.now(UTC) + timedelta(hours=hours))
         assert_rows(report.select("source", "is_stale"), [(store.root, is_stale)])
+
+
+def test_stale_marts_show_beside_fresh_tables_and_bookkeeping_does_not_count(spark, tmp_path, store):
+    raw, marts, broken = (TableStore(spark, str(tmp_path / name)) for name in ("raw", "marts", "broken"))
+    raw.replace({"charges": spark.range(1), "channel_daily": spark.range(1)})
+    marts.replace({"dim_videos": spark.range(1)})
+    raw.replace({"posts__tags": spark.range(0), "channel_daily_rejected_entries": spark.range(1)})
+    report = report_dataset_freshness(raw.root, marts.root, store)
+    expected = [("video", False), ("payments", False), ("blog", True), ("marts", False)]
+    assert_rows(report.where("status = 'ok'").select("dataset", "newer_than_marts"), expected)
+    assert_rows(report.where("dataset = 'shop'"), [("shop", "no tables", None, "no tables", False)])
+
+    # Deliberately not a manifest.
+    broken.folder.create_text("manifests/0000000001.json", "corrupt")
+    report = report_dataset_freshness(raw.root, broken.root, store).where("dataset IN ('marts', 'blog')")
+    assert_rows(report.select("dataset", "status", "newer_than_marts"), [("marts", "unreadable", False), ("blog", "ok", False)])
+    assert store["dataset_freshness"].where("reported_at >= last_modified_at").count() == 3
