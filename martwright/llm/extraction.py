@@ -42,10 +42,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def of_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fold((host, Term.from_json(wrapper)) for host, wrapper in _rows(batches))
 
-    wrappers = _with_host(pages).dropna().mapInArrow(of_pages, WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(of_wrappers, WRAPPERS)
-    return materialise(wrappers)
+    def merge(wrappers: DataFrame, *keys: str) -> DataFrame:
+        dealt = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
+        return dealt.select("host", "wrapper").mapInArrow(of_wrappers, WRAPPERS)
+
+    partial = _with_host(pages).dropna().mapInArrow(of_pages, WRAPPERS)
+    # A retried task may fold its pages into other parts, so the salt must not depend on the parts.
+    salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
+    return materialise(merge(merge(salted, "host", "salt"), "host"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
