@@ -87,7 +87,7 @@ def train_convnet(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int,
 def backpropagate(
     net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray
 ) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
-    """Gradients of the mean log loss on texts of embedding rows: of the dense parts, and of the rows that won a pool."""
+    """Gradients of the mean log loss on texts of embedding rows: dense ones, and rows with theirs."""
     rows, bounds = _apart(np.concatenate(texts), offsets_of([len(text) for text in texts]))
     windows = net.windows(rows)
     responses = net.filters @ windows.T
@@ -97,7 +97,8 @@ def backpropagate(
     back = errors[:, None] * net.output * (features > 0)
     filters = np.einsum("tf,tfk->fk", back, windows[winners]) * _filter_mask()
     dense = (filters, back.sum(axis=0), errors @ features, errors.sum(keepdims=True))
-    return dense, rows[winners[..., None] + np.arange(_SPAN)].ravel(), (back[..., None] * net.filters).reshape(-1, DIMENSIONS)
+    touched = rows[winners[..., None] + np.arange(_SPAN)].ravel()
+    return dense, touched, (back[..., None] * net.filters).reshape(-1, DIMENSIONS)
 
 
 def _initial_net(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> ConvNet:
@@ -124,7 +125,8 @@ def _initial_net(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.ran
     filters = random.normal(0, 0.1, mask.shape)
     filters[:, ::DIMENSIONS] += DIMENSIONS / mask.sum(axis=1, keepdims=True)
     biases = np.tile(np.linspace(0.5, -2, FILTERS_PER_WIDTH), len(WIDTHS))
-    return ConvNet(buckets, embeddings, (filters * mask).astype(np.float32), biases, np.full(len(mask), 0.1), np.array([prior]))
+    output = np.full(len(mask), 0.1)
+    return ConvNet(buckets, embeddings, (filters * mask).astype(np.float32), biases, output, np.array([prior]))
 
 
 def _filter_mask() -> np.ndarray:

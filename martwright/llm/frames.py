@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import or_zero
 from martwright.sources.scratch import materialise
 
 SALT = "_salt"
@@ -28,7 +29,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def readable_text(column: str = "text") -> Column:
-    """Like ``whole_text``, with the replacement character for bytes that are not UTF-8, so that Python can decode it."""
+    """Like ``whole_text``, with bytes that are not UTF-8 replaced, so that Python can decode it."""
     return F.make_valid_utf8(whole_text(column)).alias("text")
 
 
@@ -52,7 +53,9 @@ def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: s
     return marked.withColumn(SALT, salt).drop("_hot", "_salts")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` of any size. ``rows`` is evaluated twice.
 
     A hot key's rows are spread by a hash of ``spread_by`` over tasks in proportion to their number.
@@ -63,7 +66,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
 
 def enrich(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Like ``salted_join``, but measures the flat, materialised ``table`` and broadcasts a small one."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
     size = table.agg(F.sum(sum(lengths, F.lit(16 * len(table.columns))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)

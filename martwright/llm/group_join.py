@@ -96,7 +96,8 @@ class _Hosts:
         """Verify candidates a few at a time, passing over those that the member is connected to by then."""
         while len(candidates := candidates[self.labels[candidates] != label]):
             tried, candidates = candidates[:_HOSTS_PER_STEP], candidates[_HOSTS_PER_STEP:]
-            is_shared = find_sorted(member.shingles, np.concatenate([self.members[host].shingles for host in tried])) >= 0
+            theirs = np.concatenate([self.members[host].shingles for host in tried])
+            is_shared = find_sorted(member.shingles, theirs) >= 0
             overlaps = np.add.reduceat(is_shared, offsets_of(self.sizes[tried])[:-1], dtype=np.int64)
             is_similar = 100 * overlaps >= self.percent * (member.size + self.sizes[tried] - overlaps)
             label, *joined = sorted({label, *self.labels[tried[is_similar]].tolist()})

@@ -126,23 +126,29 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Per ``lang`` and ``gram``: its ``count``, and its ``count_in_trial`` without the held-back texts."""
+    keys = ["lang", "held_back"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
-            for part in numbered.group_by(["lang", "held_back"], use_threads=False).aggregate([("row", "list")]).to_pylist():
-                for chunk in text_chunks([batch.take(part["row_list"])], 1 << 21):
-                    grams, places, _, _ = _grams(chunk["text"], order)
-                    real = np.flatnonzero(grams[:, -1])
-                    keys = chunk.select(["lang", "held_back"]).take(np.zeros_like(real))
-                    packed = to_binary(grams[real].ravel(), np.arange(len(real) + 1) * order)
-                    yield keys.append_column("gram", packed).append_column("count", pa.array(np.bincount(places)[real]))
+        for chunk in text_chunks(_grouped(batches, keys), 1 << 21):
+            grams, places, _, _ = _grams(chunk["text"], order)
+            real = np.flatnonzero(grams[:, -1])
+            packed = to_binary(grams[real].ravel(), np.arange(len(real) + 1) * order)
+            labels = {key: pa.repeat(chunk[key][0], len(real)) for key in keys}
+            yield pa.record_batch(labels | {"gram": packed, "count": np.bincount(places)[real]})
 
     counts = labelled.mapInArrow(count, "lang string, held_back boolean, gram binary, count bigint")
     in_trial = F.sum(F.when(F.col("held_back"), 0).otherwise(F.col("count"))).alias("count_in_trial")
     return materialise(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), in_trial))
 
 
+def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each have one value of the keys."""
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+        for rows in numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])["row_list"]:
+            yield batch.take(rows.values)
+
+
 def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's commonest n-grams within its share of ``max_grams``, chosen from a histogram."""
     share = max_grams // max(1, counts.select("lang").distinct().count())
@@ -155,12 +161,13 @@ def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
 
 def _calibrate(held_back: DataFrame, trial: LanguageModels, false_rejections: float) -> dict[str, tuple[float, float]]:
     """Per language, the usual cross-entropy of the texts that it recognises and the excess that few pass."""
-    judged = held_back.select("lang", _verdict(held_back.sparkSession, trial).alias("verdict")).select("lang", "verdict.*")
-    own = materialise(judged).where((F.col("lang") == F.col("lang_pred")) & (F.col("characters") > 0))
+    judged = held_back.select("lang", _verdict(held_back.sparkSession, trial).alias("verdict"))
+    own = materialise(judged.select("lang", "verdict.*")).where("lang = lang_pred AND characters > 0")
     mean = F.round(F.sum(F.col("cross_entropy") * F.col("characters")) / F.sum("characters"), 3)
     usual = materialise(own.groupBy("lang").agg(mean.alias("usual")))
     excess = (F.col("cross_entropy") - F.col("usual")) / F.sqrt(1 / F.col("characters") + 1 / STEADY_CHARACTERS)
-    histogram = enrich(own, usual, ["lang"], "cross_entropy").groupBy("lang", "usual", F.ceil(excess).alias("excess")).count()
+    compared = enrich(own, usual, ["lang"], "cross_entropy")
+    histogram = compared.groupBy("lang", "usual", F.ceil(excess).alias("excess")).count()
     language = Window.partitionBy("lang")
     covered = F.sum("count").over(language.orderBy("excess")) / F.sum("count").over(language)
     enough = histogram.withColumn("covered", covered).where(F.col("covered") >= 1 - false_rejections)

@@ -134,7 +134,9 @@ def _block_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.array([totals.get(token, 0) for token in numbers.tolist()])
 
 
-def _token_sets(words: Words, blocks: np.ndarray, vocabulary: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _token_sets(words: Words, blocks: np.ndarray, vocabulary: np.ndarray, ranks: np.ndarray) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """The distinct pairs of block and token rank, sorted. Tokens that no template has cannot matter."""
     tokens, offsets = shingle(words.hashes, blocks, _TOKEN_WORDS)
     places = find_sorted(vocabulary, tokens)

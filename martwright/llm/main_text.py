@@ -39,8 +39,8 @@ class _Match:
         for part in self.parts:
             yield from part.walk()
 
-    def has(self, tag: str) -> bool:
-        return any(match.node.tag == tag for match in self.walk())
+    def find(self, tag: str) -> _Match | None:
+        return next((match for match in self.walk() if match.node.tag == tag), None)
 
 
 def main_blocks(page: Node, wrapper: Term | None) -> list[str]:
@@ -55,22 +55,26 @@ def _match(node: Node, term: Term, wrapper: Term, in_article: bool) -> _Match |
     # On a host whose pages are all alike, sameness tells nothing.
     is_fixed = term.literal is not None and term.seen >= FIXED_FROM and wrapper.literal is None
     if node.tag == TEXT:
-        return _Match(node, term, [], 0 if is_fixed else (term.characters - term.linked) / term.seen)
-    if is_fixed and not (in_article and node.label in PROSE) or 2 * term.linked > term.characters > 0 and _is_link_list(node):
+        return _Match(node, term, [], 0 if is_fixed else _plain_characters(term))
+    is_stated_prose = in_article and node.label in PROSE
+    if is_fixed and not is_stated_prose or _is_link_list(node, term):
         return None
 
     terms, in_article = {inner.label: inner for inner in term.terms}, in_article or node.tag in ("article", "main")
-    matches = (_match(child, terms.get(label_of(child)) or Term.of(child), wrapper, in_article) for child in node.children)
-    parts = [part for part in matches if part]
-    match = _Match(node, term, parts, _usual_weight(term, parts))
-    if term.repeated and node.tag in ("article", "div", "li") and len(term.terms) > 1:
-        match.is_record = not any(part.node.tag in HEADINGS or part.node.tag in ("ol", "ul") for part in parts)
+    aligned = ((child, terms.get(label_of(child)) or Term.of(child)) for child in node.children)
+    parts = [part for child, inner in aligned if (part := _match(child, inner, wrapper, in_article))]
+    match = _Match(node, term, parts, _usual_weight(term, parts), _is_record(node, term))
     if node.tag not in FURNITURE and SIDE_NAMES.isdisjoint(node.label.split(".")[1:]):
         return match
     # A name does not count against an element that holds the whole article, or against an article's headline.
-    if match.has("main") or match.has("h1") and 2 * match.weight > (wrapper.characters - wrapper.linked) / wrapper.seen:
+    if match.find("main") or match.find("h1") and 2 * match.weight > _plain_characters(wrapper):
         return match
-    return next((inner for inner in match.walk() if inner.node.tag == "h1"), None) if in_article and "header" in node.label else None
+    return match.find("h1") if in_article and "header" in node.label else None
+
+
+def _plain_characters(term: Term) -> float:
+    """The characters outside links that the term usually holds."""
+    return (term.characters - term.linked) / term.seen
 
 
 def _usual_weight(parent: Term, parts: list[_Match]) -> float:
@@ -82,26 +86,34 @@ def _usual_weight(parent: Term, parts: list[_Match]) -> float:
     return sum(weights.values())
 
 
-def _is_link_list(node: Node) -> bool:
-    """Whether a node that is mostly links can go as a whole: it is no headline and has no container inside."""
-    return node.tag not in HEADINGS and node.tag != "body" and not any(child.tag in CONTAINERS or child.tag == "h1" for child in node.children)
+def _is_link_list(node: Node, term: Term) -> bool:
+    """Whether the slot mostly holds links and can go as a whole: it has no headline or container in it."""
+    if 2 * term.linked <= term.characters or node.tag in HEADINGS or node.tag == "body":
+        return False
+    return not any(child.tag in CONTAINERS or child.tag == "h1" for child in node.children)
+
+
+def _is_record(node: Node, term: Term) -> bool:
+    """Whether the node is one of a repeated kind with several fields, and no section or nested list of a text."""
+    has_fields = term.repeated and node.tag in ("article", "div", "li") and len(term.terms) > 1
+    return has_fields and not any(child.tag in HEADINGS or child.tag in ("ol", "ul") for child in node.children)
 
 
 def _region(root: _Match) -> _Match:
     """The page's marked article, or else the innermost container with most of the changing text."""
     articles = [match for match in root.walk() if match.node.tag == "article"]
-    region = next((match for match in root.walk() if match.node.tag == "main"), root)
+    region = root.find("main") or root
     if articles:
-        article = max(articles, key=lambda match: (match.has("h1"), not match.is_record, match.weight))
-        if article.has("h1") or not region.has("h1") or 2 * article.weight >= region.weight:
+        article = max(articles, key=lambda match: (bool(match.find("h1")), not match.is_record, match.weight))
+        if article.find("h1") or not region.find("h1") or 2 * article.weight >= region.weight:
             return article
     while region is root or not any(part.node.tag == "h1" for part in region.parts):
         containers = [part for part in region.parts if part.node.tag in CONTAINERS]
         heaviest = max(containers, key=lambda match: match.weight, default=None)
         if heaviest is None or 2 * heaviest.weight <= region.weight:
             break
-        has_own_prose = region is not root and any(part.node.label == "p" and part.term.repeated for part in region.parts)
-        if has_own_prose or sum(part.term is heaviest.term for part in containers) > 1:
+        has_own_prose = any(part.node.label == "p" and part.term.repeated for part in region.parts)
+        if (has_own_prose and region is not root) or sum(part.term is heaviest.term for part in containers) > 1:
             break
         region = heaviest
     return region
@@ -109,7 +121,7 @@ def _region(root: _Match) -> _Match:
 
 def _blocks(match: _Match, region: _Match, inside: bool) -> Iterator[str]:
     """The region's texts and the page's headline. Records go unless they are most of the region."""
-    inside = inside or match is region or match.node.tag == "h1" and not region.has("h1")
+    inside = inside or match is region or match.node.tag == "h1" and not region.find("h1")
     if inside and match.node.text:
         yield match.node.text
     for part in match.parts:

@@ -19,13 +19,11 @@ MAX_DEPTH = 100
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements that hold the parts of a page, and those that hold the parts of a text.
-CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"})
-PROSE = HEADINGS | {"address", "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "th", "ul"}
+CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+PROSE = HEADINGS.union("address blockquote caption dd dl dt figcaption figure li ol p pre th ul".split())
 
 # Elements that by their name surround the main text or are not text at all.
-FURNITURE = frozenset(
-    {"aside", "audio", "button", "canvas", "dialog", "footer", "form", "header", "menu", "nav", "object", "select", "svg", "video"}
-)
+FURNITURE = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
 
 _ELEMENTS = CONTAINERS | PROSE | FURNITURE | {"details", "fieldset", "hgroup", "summary", "tfoot", "thead"}
 _BREAKS = frozenset({"body", "br", "head", "hr", "html"})
@@ -54,7 +52,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True)
 class Node:
-    """An element with its children, or a block of text. ``label`` is the tag with the words of its class, id and role."""
+    """An element or a block of text. ``label`` is the tag with the words of its class, id and role."""
 
     tag: str
     label: str

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.llm.frames import enrich, whole_text
 from martwright.operators.numbering import number_rows
 from martwright.sources.scratch import materialise
@@ -77,8 +78,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, scale: float, max_passes: flo
     ceiling = F.col("source_size") * float(max_passes)
     target = F.least(ceiling, F.col("weight") * _size_per_weight(sources, scale, ceiling))
     goal, size = F.round(target).cast("long"), F.greatest("source_size", F.lit(1))
-    passes = F.call_function("div", goal, size)
-    targets = sources.select("key", "source_size", target.alias("target"), passes.alias("passes"), (goal % size).alias("budget"))
+    shares = named(target=target, passes=F.call_function("div", goal, size), budget=goal % size)
+    targets = sources.select("key", "source_size", *shares)
     thresholds = find_thresholds(hashed, targets.where(F.col("budget") > 0))
     return Mix(materialise(targets.join(thresholds, ["key", "budget"], "left").fillna({"threshold": 0})), seed)
 

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.llm.components import components
 from martwright.llm.frames import maybe_among, one_row_per_id, salted_join, whole_text, without_ids
 from martwright.llm.group_join import verify_blocks
 from martwright.llm.prefixes import shared_prefixes, shingle_sets, survey_sets
+from martwright.operators.unions import stack
 from martwright.sources.scratch import materialise
 
 # In a block a document counts as its shingles plus this many, which also bounds the documents in it.
@@ -112,7 +114,7 @@ def _links_between_blocks(members: DataFrame, shingles: DataFrame, percent: int)
     visits = materialise(_visits(members, percent))
     hosts = members.join(visits.select(F.col("host").alias("block")).distinct(), "block", "left_semi")
     visitors = members.join(visits, _UNIT).withColumn("block", F.col("host")).drop("host")
-    both = materialise(hosts.withColumn("is_visitor", F.lit(False)).unionByName(visitors.withColumn("is_visitor", F.lit(True))))
+    both = materialise(stack([hosts, visitors.withColumn("is_visitor", F.lit(True))]).fillna({"is_visitor": False}))
     return verify_blocks(both.join(maybe_among(shingles, both), "doc_id"), percent, among_hosts=False)
 
 
@@ -122,7 +124,7 @@ def _visits(members: DataFrame, percent: int) -> DataFrame:
     Of two unconnected documents that share a prefix token, at least one is outside the token's largest
     class. It is enough that this one travels.
     """
-    units = members.groupBy(*_UNIT, "size", "shared").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
+    units = members.groupBy(*_UNIT, "size", "shared").agg(*named(prefix=F.first("prefix"), members=F.count("*")))
     reach = F.expr(f"(shared - place) * {100 + percent} div {percent} - size").alias("reach")
     exploded = materialise(units).select("*", F.posexplode("prefix").alias("place", "token"))
     postings = exploded.select(*_UNIT, "token", "members", "size", reach, F.xxhash64(*_UNIT).alias("unit"))

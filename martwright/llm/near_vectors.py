@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from martwright.functions.columns import named, or_zero
 from martwright.llm.arrays import offsets_of, ranges
 from martwright.llm.components import components, least_labels
 from martwright.llm.frames import enrich, one_row_per_id, salted_join
@@ -63,7 +64,8 @@ def find_near_vectors(
         .groupBy(digest)
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("embedding").alias("embedding"))
     )
-    classes = distinct.select("digest", F.col("node").alias("root"), (F.col("weight") - 1).alias("n_links"))
+    copies = F.col("weight") - 1
+    classes = distinct.select("digest", *named(root="node", n_links=copies))
     if (count := distinct.count()) > 1:
         sample = distinct.orderBy("digest").limit(sample_rows).select("embedding").toArrow()["embedding"]
         codewords = min(math.ceil(math.sqrt(count / cell_rows)), MAX_CODEWORDS, -(-len(sample) // SAMPLES_PER_CODEWORD))
@@ -73,7 +75,7 @@ def find_near_vectors(
         classes = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components(found), "node", "left")
-            .select("digest", F.coalesce("root", "node").alias("root"), F.expr("coalesce(links, 0) + weight - 1 AS n_links"))
+            .select("digest", *named(root=F.coalesce("root", "node"), n_links=or_zero("links") + copies))
         )
     component = F.coalesce("root", "vec_id")
     return salted_join(materialise(rows.select("vec_id", digest)), classes, ["digest"], "vec_id", "left").select(
@@ -95,7 +97,7 @@ def measure_recall(
     is_query = F.col("vec_id") % query_every == 0
     # All rows live in cell 1, and the queries visit it.
     roles = F.when(is_query, F.lit([True, False])).otherwise(F.lit([True]))
-    placed = rows.select(F.col("vec_id").alias("node"), "embedding", F.lit(1).alias("cell"), F.explode(roles).alias("is_host"))
+    placed = rows.select("embedding", *named(node="vec_id", cell=F.lit(1), is_host=F.explode(roles)))
 
     def count(tile: pa.Table) -> pa.Table:
         guests, hosts, cosines = _tile_cosines(tile)
@@ -128,7 +130,8 @@ def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
                 part = batch.slice(start, _VECTORS_PER_STEP)
                 cells = shared.value.nearest_cells(_units(part["embedding"], length))
                 onward = cells >= cells[:, :1]
-                yield part.append_column("cells", pa.ListArray.from_arrays(offsets_of(onward.sum(axis=1)), cells[onward]))
+                visited = pa.ListArray.from_arrays(offsets_of(onward.sum(axis=1)), cells[onward])
+                yield part.append_column("cells", visited)
 
     carried = ["node", "weight", "embedding"]
     schema = distinct.select(*carried).schema.add("cells", ArrayType(IntegerType()))
@@ -145,13 +148,13 @@ def _deal_tiles(placed: DataFrame, tile_rows: int) -> GroupedData:
     )
     dealt = enrich(placed, materialise(slices.where("host_slices * guest_slices > 0")), ["cell"], "node")
     for name, is_own_side in (("host_slices", F.col("is_host")), ("guest_slices", ~F.col("is_host"))):
-        own = F.array(F.pmod(F.xxhash64("node"), F.col(name)))
-        dealt = dealt.withColumn(name, F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1))))
+        own, every = F.array(F.pmod(F.xxhash64("node"), F.col(name))), F.sequence(F.lit(0), F.col(name) - 1)
+        dealt = dealt.withColumn(name, F.explode(F.when(is_own_side, own).otherwise(every)))
     return dealt.withColumn("length", F.size("embedding")).groupBy("cell", "host_slices", "guest_slices", "length")
 
 
 def _verify_tiles(tiles: GroupedData, threshold: float) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, copies counted, and the least ``root`` that it reaches there."""
+    """Per tile and linked ``node``: its ``links``, copies counted, and the least ``root`` that it reaches."""
 
     def verify(tile: pa.Table) -> pa.Table:
         guests, hosts, cosines = _tile_cosines(tile)

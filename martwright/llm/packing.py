@@ -165,9 +165,10 @@ def _pack_partitions(pieces: DataFrame, capacity: int, partitions: int, attempt:
         return pa.table({name: table[name] for name in carried} | placement)
 
     carried = ["doc_id", "piece", "length", "row"]
-    schema = pieces.select(*carried, "sequence_id", "offset").schema.add("certified", "boolean").add("offered", "boolean")
+    schema = pieces.selectExpr(*carried, "sequence_id", "offset", "true AS certified", "true AS offered").schema
     unit = F.xxhash64("sequence_id") if attempt else F.xxhash64("doc_id", "piece", SALT)
-    return pieces.withColumn("partition", F.pmod(unit, F.lit(partitions))).groupBy("partition").applyInArrow(pack, schema)
+    dealt = pieces.withColumn("partition", F.pmod(unit, F.lit(partitions)))
+    return dealt.groupBy("partition").applyInArrow(pack, schema)
 
 
 def _in_loosest_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:

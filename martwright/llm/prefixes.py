@@ -97,8 +97,8 @@ def shared_prefixes(texts: DataFrame, sizes: DataFrame, common: np.ndarray, widt
         else:
             _, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
             ranks, tokens = counts.astype(np.uint32)[places], codes.astype(np.int64) | bucket << 32
-        shared = ranks > 1
-        return pa.table(_blocks(by_document(docs[shared]), docs=docs[shared], tokens=tokens[shared], ranks=ranks[shared]))
+        docs, tokens, ranks = (column[ranks > 1] for column in (docs, tokens, ranks))
+        return pa.table(_blocks(by_document(docs), docs=docs, tokens=tokens, ranks=ranks))
 
     def gather(blocks: pa.Table) -> pa.Table:
         docs, tokens = from_binary(blocks["docs"], "i8")[0], from_binary(blocks["tokens"], "i8")[0]

@@ -119,7 +119,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_copies(docs).join(digests, "doc_id")
 
 
-def token_file_index(spark: SparkSession, folder: str, target: str | None = None, vocabularies: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, folder: str, target: str | None = None, vocabularies: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and read back each one's start, length and checksum.
 
     Without a ``target`` the files go to a new folder in the shared scratch folder.

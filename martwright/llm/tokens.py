@@ -101,7 +101,10 @@ class _Encoder:
             return False
 
         def words(text: str) -> list[str]:
-            return [word for word, _ in splitter.pre_tokenize_str(text if normaliser is None else normaliser.normalize_str(text))]
+            return [
+                word
+                for word, _ in splitter.pre_tokenize_str(text if normaliser is None else normaliser.normalize_str(text))
+            ]
 
         probe = _PROBE.encode()
         cuts = [0, *np.flatnonzero(_word_cuts(np.frombuffer(probe, np.uint8))), len(probe)]

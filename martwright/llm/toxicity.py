@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.llm.arrays import from_binary, text_chunks, to_binary
 from martwright.llm.convnet import ConvNet, sigmoid, train_convnet
 from martwright.llm.frames import enrich, maybe_among, readable_text
@@ -93,7 +94,8 @@ def _examples(docs: DataFrame, marks: DataFrame) -> DataFrame:
 
 def _draw_sample(examples: DataFrame, rows: int, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The hashed words and labels of a sample within both bounds."""
-    distinct = materialise(examples.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.max(F.octet_length("text")).alias("bytes")))
+    summary = named(toxic=F.max("toxic"), bytes=F.max(F.octet_length("text")))
+    distinct = materialise(examples.groupBy("hash").agg(*summary))
     classes = [distinct.where(F.col("toxic") == toxic).orderBy("hash").limit(rows).collect() for toxic in (0, 1)]
     chosen: dict[int, int] = {}
     for text in chain.from_iterable(zip_longest(*classes)):
@@ -158,8 +160,8 @@ def _thresholds(histogram: DataFrame) -> DataFrame:
         F.least(toxic, texts - toxic).alias("examples"),
     )
     merit = F.struct("f1", -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
-    best = cuts.where(F.col("examples") >= LEAST_EXAMPLES).groupBy("lang").agg(F.max(merit)["threshold"].alias("threshold"))
-    return materialise(best)
+    best = F.max(merit)["threshold"].alias("threshold")
+    return materialise(cuts.where(F.col("examples") >= LEAST_EXAMPLES).groupBy("lang").agg(best))
 
 
 def _score(slope: float, intercept: float) -> Column:

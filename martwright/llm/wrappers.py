@@ -11,12 +11,14 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field, fields
+from dataclasses import astuple, dataclass, field
 
 from martwright.llm.markup import CONTAINERS, TEXT, Node
 
 MAX_TERMS = 1000
 
+_QUANTIFIERS = {(False, False): "", (False, True): "+", (True, False): "?", (True, True): "*"}
+
 
 @dataclass(slots=True)
 class Term:
@@ -78,16 +80,17 @@ class Term:
 
     def pattern(self) -> str:
         """The expression in a readable form, such as ``ul[li[#slot]+]?``."""
-        if self.label == TEXT:
-            body = "#slot" if self.literal is None else "#fixed"
-        else:
-            groups = [" ".join(term.pattern() for term in group).join(("(", ")+") if group[1:] else ("", "")) for group in _groups(self.terms)]
-            body = f"{self.label}[{' '.join(groups)}]"
-        return body + ("", "+", "?", "*")[2 * self.optional + self.repeated]
+        groups = []
+        for group in _groups(self.terms):
+            sequence = " ".join(term.pattern() for term in group)
+            groups.append(f"({sequence})+" if group[1:] else sequence)
+        text = "#slot" if self.literal is None else "#fixed"
+        body = text if self.label == TEXT else f"{self.label}[{' '.join(groups)}]"
+        return body + _QUANTIFIERS[self.optional, self.repeated]
 
     def to_json(self) -> str:
         """The term as nested lists of its fields."""
-        return json.dumps(self, default=lambda term: [getattr(term, part.name) for part in fields(term)], separators=(",", ":"))
+        return json.dumps(astuple(self), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Term:

@@ -27,8 +27,9 @@ LAYOUTS = {
     ),
     "meaningless-classes": (
         """<div class="xa">{links}</div><div class="xb">We count visits to this site. By reading on you agree.</div>
-        <div class="xc"><div class="xd"><h1>{title}</h1><div class="xe">{body}</div><div class="xf">Tell a friend</div></div>
-        <div class="xg">{blurb}</div><div class="xh">{comments}</div></div><div class="xi">All ours since 1999</div>""",
+        <div class="xc"><div class="xd"><h1>{title}</h1><div class="xe">{body}</div>
+        <div class="xf">Tell a friend</div></div><div class="xg">{blurb}</div>
+        <div class="xh">{comments}</div></div><div class="xi">All ours since 1999</div>""",
         "<p>{}",
         '<div class="xj"><div class="xk">Reader</div><p>{}</p></div>',
     ),
@@ -44,7 +45,8 @@ LAYOUTS = {
     ),
     "headline-apart": (
         """<form id="page"><div class="has-sidebar"><div class="top"><h1><a href="/self">{title}</a></h1></div>
-        <div class="story">{body}<p class="more">{links}</p></div><div class="sideBar sidebar">{blurb}</div></div></form>""",
+        <div class="story">{body}<p class="more">{links}</p></div>
+        <div class="sideBar sidebar">{blurb}</div></div></form>""",
         "<p>{}</p>",
         "",
     ),
@@ -143,4 +145,6 @@ def test_hosts_spread_over_tasks_and_odd_rows(spark, as_on_a_cluster):
     table = with_clashing_columns(table).selectExpr("*", "'x' AS text", "'x' AS host", "'x' AS wrapper").repartition(5)
     wrappers = infer_wrappers(table)
     assert_rows(wrappers.select("host"), [(f"{name}.example.org",) for name in (*LAYOUTS, "long")])
-    assert_rows(extract_main_text(table, wrappers), [(page_id, url, "\n".join(blocks)) for page_id, url, _, blocks in rows])
+    assert_rows(
+        extract_main_text(table, wrappers), [(page_id, url, "\n".join(blocks)) for page_id, url, _, blocks in rows]
+    )

@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.components import LINKS, components
-from martwright.llm.frames import BITMAP_BITS, SALT, enrich, hot_keys, maybe_among, one_row_per_id, with_salt, without_ids
+from martwright.llm.frames import (
+    BITMAP_BITS,
+    SALT,
+    enrich,
+    hot_keys,
+    maybe_among,
+    one_row_per_id,
+    with_salt,
+    without_ids,
+)
 from tests.comparing import assert_rows, rows_of
 from tests.feeds import frame
 from tests.llm.corpora import documents, least_reachable

@@ -28,7 +28,9 @@ def models(labelled):
 def textbook_probability(counts, gram):
     lower = textbook_probability(Counter(seen[1:] for seen in counts), gram[1:]) if gram[1:] else 1 / ALPHABET
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
-    return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(following) * lower) / sum(following)
 
 
 def test_probabilities_follow_the_formula_and_sum_to_one():
@@ -39,16 +41,22 @@ def test_probabilities_follow_the_formula_and_sum_to_one():
         grams = np.array([(*context, code) for code in range(ALPHABET)], np.uint32)
         probabilities = model.probabilities(grams)
         assert probabilities.sum() == pytest.approx(1)
-        assert probabilities[:128] == pytest.approx([textbook_probability(counts, (*context, code)) for code in range(128)])
+        assert probabilities[:128] == pytest.approx(
+            [textbook_probability(counts, (*context, code)) for code in range(128)]
+        )
 
 
 def test_unseen_texts_get_their_language_and_stay(spark, models):
     draw = Random(1)
     languages = list(SYLLABLES) * 40
-    docs = documents(spark, [(key, prose(draw, draw.randint(4, 300), own), "wrong") for key, own in enumerate(languages)])
+    docs = documents(
+        spark, [(key, prose(draw, draw.randint(4, 300), own), "wrong") for key, own in enumerate(languages)]
+    )
     verdicts = identify_languages(docs, models)
     assert models.languages == ("east", "north", "south")
-    assert_rows(verdicts.where("NOT rejected AND score BETWEEN 0.9 AND 1").select("doc_id", "lang_pred"), enumerate(languages))
+    assert_rows(
+        verdicts.where("NOT rejected AND score BETWEEN 0.9 AND 1").select("doc_id", "lang_pred"), enumerate(languages)
+    )
     assert_rows(identify_languages(docs.repartition(3), models), rows_of(verdicts))
 
 

@@ -14,7 +14,9 @@ from tests.llm.corpora import documents
 
 def test_sizes_count_runs_between_ascii_white_space(spark):
     texts = [None, "", " \t\n", "a\xa0b", "a\x0bb  c\r", "w " * 300_000]
-    assert_rows(word_sizes(documents(spark, enumerate(texts))).select("doc_id", "size"), enumerate([0, 0, 0, 1, 3, 300_000]))
+    assert_rows(
+        word_sizes(documents(spark, enumerate(texts))).select("doc_id", "size"), enumerate([0, 0, 0, 1, 3, 300_000])
+    )
 
 
 def test_weights_follow_code_points_with_null_last(spark):
@@ -58,7 +60,9 @@ def test_thresholds_are_as_near_as_sorting_gets(spark, hash_bits):
 
 
 def test_repeated_rows_null_ids_and_a_source_without_words(spark):
-    docs = documents(spark, [(1, "a b", None, "s"), (1, "a b", None, "s"), (None, "c", None, "s"), (2, None, None, "t")])
+    docs = documents(
+        spark, [(1, "a b", None, "s"), (1, "a b", None, "s"), (None, "c", None, "s"), (2, None, None, "t")]
+    )
     sizes = word_sizes(docs)
     decided = plan_mix(sizes, cycle_weights(sizes, (1,)), scale=3, max_passes=2).decisions(sizes)
     assert_rows(decided.select("doc_id", "target", "taken"), [(1, 10.0, 4), (1, 10.0, 4), (None, 10.0, 2), (2, 0.0, 0)])

@@ -15,9 +15,13 @@ def brute_force(texts, width, percent):
     sets = {}
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        sets[doc_id] = {
+            tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))
+        }
     filled = [doc_id for doc_id in sets if sets[doc_id]]
-    links = [(a, b) for a, b in combinations(filled, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in combinations(filled, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in least_reachable(sets, links).items()]
 
 

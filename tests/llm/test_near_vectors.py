@@ -22,7 +22,9 @@ def cloud():
     random = np.random.default_rng(0)
     bases = random.normal(size=(900, 32))
     crowd = bases[0] + 0.2 * random.normal(size=(250, 32))
-    vectors = random.permutation(np.vstack([bases, bases + 0.3 * random.normal(size=bases.shape), crowd, crowd[[0] * 250]]))
+    vectors = random.permutation(
+        np.vstack([bases, bases + 0.3 * random.normal(size=bases.shape), crowd, crowd[[0] * 250]])
+    )
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors.tolist(), (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
 
@@ -50,11 +52,15 @@ def test_a_fine_grid_reaches_its_recall_and_invents_no_link(spark, cloud):
     counts, exact = np.array([row.n_links for row in sorted(found.collect())]), links.sum(axis=1)
     assert (counts <= exact).all()
     assert counts.sum() >= 0.95 * exact.sum() and counts[exact == 1].mean() >= 0.95
-    assert measure_recall(rows, found, query_every=3, tile_rows=600) == pytest.approx(counts[::3].sum() / exact[::3].sum())
+    assert measure_recall(rows, found, query_every=3, tile_rows=600) == pytest.approx(
+        counts[::3].sum() / exact[::3].sum()
+    )
 
 
 def test_odd_vectors(spark):
-    unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [-math.inf, 1.0]]
+    unusable = [
+        None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [-math.inf, 1.0]
+    ]
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [-1.0, -1.0])]
     others = [(24, [1.0, 1.0, 0.0]), (25, [2.0]), (26, [3.0]), (None, [1.0, 1.0])]
     alone = [(key, 0, key, True) for key in (*range(len(unusable)), 23, 24)]

@@ -42,12 +42,17 @@ def checked_sequences(placed, capacity):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(1, 30).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), min_size=1, max_size=8))))
+@given(
+    st.integers(1, 30).flatmap(
+        lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), min_size=1, max_size=8))
+    )
+)
 def test_the_optimum_lies_between_the_bound_and_best_fit(case):
     capacity, lengths = case[0], np.array(sorted(case[1], reverse=True))
     bins, _ = best_fit(lengths, capacity)
+    optimum = fewest_bins(list(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= fewest_bins(list(lengths), capacity) <= bins.max() + 1
+    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum <= bins.max() + 1
 
 
 @pytest.mark.parametrize(("lengths", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([70] * 4 + [31] * 6, 6)])
@@ -70,7 +75,9 @@ def test_exchanges_save_sequences_and_reruns_agree(spark):
 
 
 def test_repeated_rows_are_all_placed_and_other_columns_are_carried(spark):
-    pieces = with_clashing_columns(pieces_of(spark, [10] * 900)).withColumns({"doc_id": F.lit(1), "offset": F.lit("old")})
+    pieces = with_clashing_columns(pieces_of(spark, [10] * 900)).withColumns(
+        {"doc_id": F.lit(1), "offset": F.lit("old")}
+    )
     placed = pack_pieces(pieces, 10, partition_pieces=100)
     assert checked_sequences(placed, 10) == 900
     assert_rows(placed.select("row", "certified").distinct(), [("row", True)])
@@ -83,7 +90,9 @@ def test_a_piece_beyond_the_capacity_is_an_error(spark):
 
 def test_sequences_hold_exactly_the_documents_ids(spark):
     draw, vocabulary = Random(0), vocabulary_file("word_bpe_49k.json")
-    texts = [None, "", "a " * 63, "a " * 64, prose(draw, 20_000), *(prose(draw, draw.randint(1, 40)) for _ in range(50))]
+    texts = [
+        None, "", "a " * 63, "a " * 64, prose(draw, 20_000), *(prose(draw, draw.randint(1, 40)) for _ in range(50))
+    ]
     rows = [*enumerate(texts), (5, texts[5]), (None, "no id")]
     tokenizer = Tokenizer.from_file(vocabulary)
     encoded = [(doc_id, [*tokenizer.encode(text or "").ids, 1]) for doc_id, text in rows]

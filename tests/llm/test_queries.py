@@ -88,7 +88,9 @@ def test_licence_phrases_are_those_of_a_plain_search(spark, sample, docs):
     for doc in docs:
         n_words, places, _ = test_licenses.brute_force(doc.text, PHRASES, [], 80)
         starts, labels = [start for _, start in places], sorted({label for label, _ in places})
-        expected.append((doc.doc_id, n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)))
+        expected.append(
+            (doc.doc_id, n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        )
     labelled = queries.license_labels(spark, sample)
     assert_rows(labelled.drop("labels", "score"), expected)
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in labelled.collect())
@@ -106,7 +108,9 @@ def test_packing_comes_within_one_sequence_of_the_total_length(spark, sample, do
 
 
 def test_held_out_toxic_documents_are_caught(spark, large_sample):
-    held_out = queries.toxicity_scores(spark, large_sample).where("held_out").join(read_table(spark, large_sample, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, large_sample).where("held_out").join(
+        read_table(spark, large_sample, "labels"), "doc_id"
+    )
     outcomes = Counter((row.toxic, row.predicted) for row in held_out.collect())
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0.85
 
@@ -132,7 +136,10 @@ def test_exact_duplicates_equal_their_statement(spark, sample):
 
 def test_token_files_give_back_every_document(spark, sample, docs):
     ids = encoded(docs, "byte_bpe_50k.json", 2)
-    expected = [(doc.doc_id, start, len(own), checksum(own)) for doc, own, start in zip(docs, ids, accumulate(map(len, ids), initial=0))]
+    expected = [
+        (doc.doc_id, start, len(own), checksum(own))
+        for doc, own, start in zip(docs, ids, accumulate(map(len, ids), initial=0))
+    ]
     assert_rows(queries.token_file_index(spark, sample), expected)
 
 
@@ -145,7 +152,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     placed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
 
-    known, distinct, apart, mixed = (spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    known, distinct, apart, mixed = (
+        spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     assert known.columns == distinct.columns == apart.columns == mixed.columns == docs.columns
     for stage, ids in ((known, [0, 3, 301]), (distinct, [301]), (apart, [])):
         assert_rows(stage.select("doc_id"), [(doc_id,) for doc_id in (*range(1, 150), 300, None, *ids)])

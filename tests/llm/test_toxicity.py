@@ -43,7 +43,8 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    texts, labels = [random.integers(12, size=size).astype(np.uint32) for size in (0, 1, 7, 20, 9)], np.array([0, 1, 1, 0, 1])
+    texts = [random.integers(12, size=size).astype(np.uint32) for size in (0, 1, 7, 20, 9)]
+    labels = np.array([0, 1, 1, 0, 1])
     net = train_convnet(texts, 1 - labels, epochs=1, seed=0)
     # Trained weights sit where maxima tie, and there the loss has no gradient.
     embeddings, filters = (random.normal(size=part.shape) * (part != 0) for part in (net.embeddings, net.filters))

@@ -28,7 +28,9 @@ def test_hashes_are_equal_exactly_where_words_and_shingles_are(texts, table, wid
     expected = [re.findall(PATTERNS[table], ascii_lower(text)) for text in texts]
     words = split_words(pa.array(["skipped", *texts])[1:], table)
     assert_one_to_one(words.hashes, words.offsets, expected)
-    runs = [[tuple(row[start : start + width]) for start in range(max(len(row) - width + 1, bool(row)))] for row in expected]
+    runs = [
+        [tuple(row[start : start + width]) for start in range(max(len(row) - width + 1, bool(row)))] for row in expected
+    ]
     assert_one_to_one(*shingle(words.hashes, words.offsets, width), runs)
 
 
