@@ -34,13 +34,16 @@ def monthly_recurring_revenue(subscriptions: DataFrame, before: date) -> DataFra
     """
     horizon = before.replace(day=1)
     start, end = (plain_value("node", path, "bigint") for path in ("$.start_date", "$.ended_at"))
+    currency = F.try_variant_get("node", "$.currency", "string")
     is_unpaid = plain_value("node", "$.status", "string").isin(*UNPAID_STATUSES)
     value = or_zero(F.aggregate(F.try_variant_get("node", "$.items.data", "array<variant>"), F.lit(0.0), _add_item))
-    events = F.array(*(F.struct(named(second=second, is_start=F.lit(second is start))) for second in (start, end)))
+    events = F.array(
+        F.struct(named(second=start, is_start=F.lit(True))), F.struct(named(second=end, is_start=F.lit(False)))
+    )
     changes = materialise(
         subscriptions.select(F.parse_json("record").alias("node"))
         .where(start.isNotNull() & ~F.coalesce(is_unpaid | (end < start), F.lit(False)))
-        .select(F.try_variant_get("node", "$.currency", "string").alias("currency"), value.cast(_EXACT).alias("value"), F.inline(events))
+        .select(*named(currency=currency, value=value.cast(_EXACT)), F.inline(events))
         .where(F.col("second") < int(day_start(horizon).timestamp()))
         .groupBy("currency", F.trunc(utc_date(from_epoch_seconds("second")), "month").alias("month"), "is_start")
         .agg(*named(subscriptions=F.count("*"), value=F.sum("value")))

@@ -34,7 +34,8 @@ def extend_history(store: TableStore, responses: DataFrame) -> None:
         return
     start = F.timestamp_micros(F.lit(since).cast("long"))
     pages = parsed_pages(responses.where(F.col("loaded_at") >= start)).where(F.isnotnull("entries"))
-    sightings = snapshot_records(pages).select(*_KEY, *named(valid_from="loaded_at", content=content_digest("record")), "record")
+    described = named(valid_from="loaded_at", content=content_digest("record"))
+    sightings = snapshot_records(pages).select(*_KEY, "record", *described)
     reopened = {shard for shard in store.shards(TABLE) if shard == CURRENT or int(shard) >= since}
     if TABLE in store:
         deleted = store.read(TABLE, set(store.shards(TABLE)) - reopened).where(F.col("ended_by") == "deleted")
@@ -71,7 +72,8 @@ def _versions(sightings: DataFrame, pages: DataFrame) -> DataFrame:
     following = F.array_min(F.filter("snapshots", lambda taken: taken > F.col("valid_from")))
     # An id has one row per snapshot at most.
     in_order = Window.partitionBy(*_KEY).orderBy("valid_from")
-    goes_on = (F.lag("following").over(in_order) == F.col("valid_from")) & (F.lag("content").over(in_order) == F.col("content"))
+    was_seen_before = F.lag("following").over(in_order) == F.col("valid_from")
+    goes_on = was_seen_before & (F.lag("content").over(in_order) == F.col("content"))
     is_first = F.row_number().over(in_order) == 1
     is_seen_next = F.lead("valid_from").over(in_order) == F.col("following")
     marks = {

@@ -99,7 +99,8 @@ def column_report(store: TableStore) -> DataFrame:
 def ingest_with_schema_drift(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
     """Load all stored responses without a declared shape and describe the columns that came of it."""
     store = open_store(spark, target)
-    load_with_schema_drift(store, stack(read_feed(spark, landing, feed) for feed in ("api_responses", "resource_pages")))
+    responses = stack(read_feed(spark, landing, feed) for feed in ("api_responses", "resource_pages"))
+    load_with_schema_drift(store, responses)
     return column_report(store)
 
 

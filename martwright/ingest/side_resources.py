@@ -29,7 +29,8 @@ class Resource(NamedTuple):
     schema: str
 
 
-_PRICE = "product string, currency string, unit_amount bigint, recurring struct<`interval` string, interval_count bigint>"
+_PRICE = """product string, currency string, unit_amount bigint,
+    recurring struct<`interval` string, interval_count bigint>"""
 _TERM = "id bigint, name string, slug string, description string, count bigint"
 
 # By feed name, which is also the name of the table. Every resource is keyed by its id.
@@ -54,7 +55,9 @@ RESOURCES = {
         ended_at bigint,
         items struct<data array<struct<id string, quantity bigint, price struct<id string, {_PRICE}>>>>""",
     ),
-    "payment_products": Resource("$.data", "id string, name string, active boolean, description string, created bigint"),
+    "payment_products": Resource(
+        "$.data", "id string, name string, active boolean, description string, created bigint"
+    ),
     "payment_prices": Resource("$.data", f"id string, active boolean, {_PRICE}"),
     "shop_customers": Resource(
         "$",
@@ -96,9 +99,10 @@ def snapshot_records(pages: DataFrame) -> DataFrame:
     An entry is skipped unless it is an object whose id is an integer or a text that is not empty.
     """
     key = F.try_variant_get("entry", "$.id", "variant")
+    is_valid = plain_kind(key).isin("string", "bigint", "decimal")
     records = (
         pages.select("feed", "loaded_at", "response_id", F.posexplode("entries").alias("entry_index", "entry"))
-        .withColumn("id", evaluated_once(F.when(plain_kind(key).isin("string", "bigint", "decimal"), key.cast("string"))))
+        .withColumn("id", evaluated_once(F.when(is_valid, key.cast("string"))))
         .where(is_filled("id"))
         .withColumn("record", F.to_json("entry"))
     )
@@ -124,7 +128,8 @@ def load_side_resources(store: TableStore, responses: DataFrame) -> None:
     tables = {UNUSABLE: pages.where(F.isnull("entries")).drop("entries").withColumn("kind", fault_kind())}
     for feed in answered:
         typed = records.where(F.col("feed") == feed).withColumn("typed", parse_json("record", RESOURCES[feed].schema))
-        tables |= split_lists(feed, typed.select("typed.*", F.col("id").alias("record_id"), "record", "loaded_at"), "id")
+        whole = typed.select("typed.*", F.col("id").alias("record_id"), "record", "loaded_at")
+        tables |= split_lists(feed, whole, "id")
     store.replace(tables)
 
 

@@ -20,7 +20,7 @@ _SCALES = {
 
 def _clarity(prefix: str, submission: str) -> dict[str, str]:
     return {
-        f"{prefix}clarity_{letter}": f"How clearly {submission} decides {scale}: a score from 0 to 100 in its results link."
+        f"{prefix}clarity_{letter}": f"How clearly {submission} decides {scale}, as a score from 0 to 100."
         for letter, scale in _SCALES.items()
     }
 
@@ -138,7 +138,7 @@ GLOSSARY = {
             "is_latest_submission": "No submission of the address is later. Those without one form one group.",
             "first_purchase_at": "The address's first purchase of any report. It can precede the submission.",
             "hours_to_first_purchase": "Whole hours from the submission to it; negative if the purchase came first.",
-            "conversion_window": "immediate (up to 12 whole hours), within_7_days (under 192), after_7_days or not_converted.",
+            "conversion_window": "immediate (under 13 hours), within_7_days (under 192), after_7_days, not_converted.",
             "dominant_function": "The type's leading cognitive function, such as Ni; null for an unknown type.",
             "auxiliary_function": "The type's supporting cognitive function, such as Fe.",
             "dominant_name": "The archetype that stands for the leading function.",
@@ -230,7 +230,7 @@ GLOSSARY = {
             **_POST_ID,
             "slug": "The post's slug, which was found in the addresses of the viewed pages.",
             "source_medium": "Where the visitors came from, as in newsletter / email; null if either part is unknown.",
-            "sessions": "Page views, not visits. A view counts for every post whose slug follows a slash in its address.",
+            "sessions": "Page views, not visits. A view counts for every post whose slug follows a slash in its URL.",
         },
     ),
 }

@@ -352,6 +352,9 @@ def _resource_pages(draw: Random) -> list[dict]:
         return [_mix(draw, id=[1, 2, 3, 2**62], count=[1, 1.0, "1", True, [1], None]) for _ in range(draw.randrange(4))]
 
     pages = [("blog_tags", body) for _ in range(4) for body in (tags(), tags(), tags(), {"data": tags()}, "[{")]
-    pages += [("payment_subscriptions", {"data": [None, '{"id": "x"}', *(subscription() for _ in range(30))]}) for _ in range(15)]
+    pages += [
+        ("payment_subscriptions", {"data": [None, '{"id": "x"}', *(subscription() for _ in range(30))]})
+        for _ in range(15)
+    ]
     pages += [("unknown", tags()), ("payment_prices", {"data": []}), ("shop_products", None)]
     return [response(number, *page, loaded_at=LOADS[number // 3 % len(LOADS)]) for number, page in enumerate(pages)]

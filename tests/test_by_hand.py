@@ -24,13 +24,21 @@ def run(spark, tmp_path):
 
 
 def submission(key, person, time=NOON, kind="INFJ"):
-    return {"id": key, "form": "standard", "email": f"{person}@example.com", "created_at": time, "personality_type": kind}
+    return {
+        "id": key, "form": "standard", "email": f"{person}@example.com", "created_at": time, "personality_type": kind
+    }
 
 
 def order(key, person, time=NOON, products=("Trait Atlas Assessment Report - INFJ",), method="ppcp-gateway"):
     lines = [{"name": name, "total": "10.00"} for name in products]
     sale = {"total": f"{10 * len(lines)}.00", "currency_symbol": "$", "payment_method": method, "line_items": lines}
-    return {"id": key, "status": "completed", "billing": {"email": f" {person.upper()}@example.com"}, "date_created": time, **sale}
+    return {
+        "id": key,
+        "status": "completed",
+        "billing": {"email": f" {person.upper()}@example.com"},
+        "date_created": time,
+        **sale,
+    }
 
 
 def charge(key, person, cents, time=NOON, **fields):
@@ -43,7 +51,9 @@ def member(person, time=NOON):
 
 
 def view(page, visitor="v", minute=0, **parameters):
-    listed = [{"key": key, "value": {"string_value": text}} for key, text in {"page_location": page, **parameters}.items()]
+    listed = [
+        {"key": key, "value": {"string_value": text}} for key, text in {"page_location": page, **parameters}.items()
+    ]
     event = {"event_date": "20260401", "event_name": "page_view", "user_pseudo_id": visitor, "event_params": listed}
     return {**event, "event_timestamp": 1_775_001_600_000_000 + minute * 60_000_000}
 
@@ -53,7 +63,14 @@ def metrics(day, minutes, video="v", **fields):
 
 
 def test_conversion_windows_count_whole_hours(run):
-    waits = {"a": -HOUR - TICK, "b": 12 * HOUR, "c": 13 * HOUR - TICK, "d": 13 * HOUR, "e": 192 * HOUR - TICK, "f": 192 * HOUR}
+    waits = {
+        "a": -HOUR - TICK,
+        "b": 12 * HOUR,
+        "c": 13 * HOUR - TICK,
+        "d": 13 * HOUR,
+        "e": 192 * HOUR - TICK,
+        "f": 192 * HOUR,
+    }
     takers = run(
         "fct_assessment_takers",
         submissions=[submission(person, person) for person in (*waits, "g", "staffqa")],
@@ -112,13 +129,17 @@ def test_a_charge_over_several_lines_repeats_in_the_mart_but_is_counted_once_els
             charge("course", "a", 550, invoice="in_1"),
             charge("refunded", "a", 900, refunded=True),
         ],
-        video_daily=[metrics("2026-03-01", 1, video, estimated_revenue=sum) for video, sum in (("v", 1.25), ("w", -1.0))],
+        video_daily=[
+            metrics("2026-03-01", 1, video, estimated_revenue=usd) for video, usd in (("v", 1.25), ("w", -1.0))
+        ],
     )
     expected = [("course", 5.5, None, "learnworlds"), ("2026-03-01", 1.25, None, "youtube")]
     expected += [("shop", 20.0, product, "woocommerce") for product in ("Book", "Cards")]
     assert_rows(revenue.select("transaction_id", "amount", "product_name", "platform"), expected)
     assert_rows(run("revenue_by_transaction").groupBy().sum("amount"), [(26.75,)])
-    assert_rows(run("dim_customers").select("total_wc_spend", "purchase_count", "total_stripe_spend"), [(20.0, 1, 25.5)])
+    assert_rows(
+        run("dim_customers").select("total_wc_spend", "purchase_count", "total_stripe_spend"), [(20.0, 1, 25.5)]
+    )
 
 
 def test_quarters_from_the_end_of_january(run):
@@ -128,7 +149,9 @@ def test_quarters_from_the_end_of_january(run):
         videos=[{"video_id": "v", "published_at": "2026-01-31T23:00:00Z"}],
         video_daily=[metrics(*day) for day in days],
     )
-    expected = [(1, 1.17, date(2026, 4, 29), True), (2, 0.5, date(2026, 4, 30), True), (4, 1.5, date(2026, 10, 31), False)]
+    expected = [
+        (1, 1.17, date(2026, 4, 29), True), (2, 0.5, date(2026, 4, 30), True), (4, 1.5, date(2026, 10, 31), False)
+    ]
     assert_rows(quarters.select("quarter_number", "watch_hours", "quarter_end_date", "is_complete_quarter"), expected)
 
 
@@ -137,7 +160,9 @@ def test_the_decay_curve_interpolates_and_needs_ten_videos(run):
     curve = run(
         "fct_decay_curve",
         videos=[{"video_id": video, "published_at": "2025-01-01"} for video in ids],
-        playlist_items=[{"video_id": video, "playlist_title": title} for video in ids for title in ("Guided Exercises", "Focus")],
+        playlist_items=[
+            {"video_id": video, "playlist_title": title} for video in ids for title in ("Guided Exercises", "Focus")
+        ],
         video_daily=[metrics("2025-01-02", 60 * hours, video) for hours, video in enumerate(ids)]
         + [metrics("2025-04-02", 60, video) for video in ids[1:]],
     )
@@ -148,7 +173,9 @@ def test_a_view_counts_for_every_post_whose_slug_follows_a_slash(run):
     performance = run(
         "fct_blog_performance",
         posts=[{"id": number, "slug": slug, "status": "publish"} for number, slug in enumerate(["calm", "calm-days"])],
-        web_events=[view("/calm-days/", source="mail", medium="email"), view("/calm"), view("/calm"), view("/becalmed")],
+        web_events=[
+            view("/calm-days/", source="mail", medium="email"), view("/calm"), view("/calm"), view("/becalmed")
+        ],
     )
     expected = [("calm", None, 2), ("calm", "mail / email", 1), ("calm-days", "mail / email", 1)]
     assert_rows(performance.select("slug", "source_medium", "sessions"), expected)
@@ -158,7 +185,10 @@ def test_a_cohort_of_2021_keeps_its_charges_of_2021(run):
     cohorts = run(
         "signup_cohort_value",
         members=[member(person, at("2021-07-10")) for person in "ab"],
-        charges=[charge(day, "a", cents, at(day)) for day, cents in (("2021-07-09", 99), ("2021-10-09", 1000), ("2022-01-10", 400))],
+        charges=[
+            charge(day, "a", cents, at(day))
+            for day, cents in (("2021-07-09", 99), ("2021-10-09", 1000), ("2022-01-10", 400))
+        ],
     )
     assert_rows(cohorts, [("2021-07", "usd", 1, 2, 1, 10.0, 5.0, True), ("2021-07", "usd", 3, 2, 1, 4.0, 7.0, True)])
 
@@ -166,7 +196,9 @@ def test_a_cohort_of_2021_keeps_its_charges_of_2021(run):
 def test_an_order_is_credited_once_to_the_last_click_within_a_week(run):
     def click(campaign, person, hours):
         clicked = [{"action": "click", "timestamp": NOON - hours * HOUR}]
-        return {"campaign_id": campaign, "email_id": person, "email_address": f"{person}@example.com", "activity": clicked}
+        return {
+            "campaign_id": campaign, "email_id": person, "email_address": f"{person}@example.com", "activity": clicked
+        }
 
     credited = run(
         "campaign_revenue",
@@ -178,7 +210,9 @@ def test_an_order_is_credited_once_to_the_last_click_within_a_week(run):
 
 
 def test_a_visit_belongs_to_its_first_named_source(run):
-    events = [view("/"), view("/a", minute=4, source="mail", medium="email"), view("/b", minute=6, source="ad", medium="cpc")]
+    events = [
+        view("/"), view("/a", minute=4, source="mail", medium="email"), view("/b", minute=6, source="ad", medium="cpc")
+    ]
     sessions = run("traffic_source_sessions", web_events=[*events, view("/", minute=600)])
     assert_rows(sessions, [("2026-04", "mail / email", 1, 1, 0, 3, 6.0), ("2026-04", None, 1, 0, 1, 1, 0.0)])
 
@@ -199,18 +233,25 @@ def test_a_string_that_spells_an_entry_is_none(run):
 
 def test_revisions_are_counted_by_their_age(run):
     reports = [("2026-10-03 04:00", 60), ("2026-10-04 04:00", 90), ("2026-10-04 09:00", 60), ("2026-10-08 04:00", 180)]
-    lags = run("video_revision_lag", video_daily=[metrics("2026-10-01", minutes, loaded_at=at(load)) for load, minutes in reports])
+    lags = run(
+        "video_revision_lag",
+        video_daily=[metrics("2026-10-01", minutes, loaded_at=at(load)) for load, minutes in reports],
+    )
     assert_rows(lags, [(3, 1, 0, 0.0, True), (7, 1, 1, 2.0, False)])
 
 
 def test_coverage_sets_the_videos_against_the_channel(run):
     report = response(1, "channel_report", {"rows": [["2026-10-01", 0, 240, *[0] * 8]]})
-    coverage = run("channel_coverage", api_responses=[report], video_daily=[metrics("2026-10-02", 180), metrics("2026-09-30", 60)])
+    coverage = run(
+        "channel_coverage", api_responses=[report], video_daily=[metrics("2026-10-02", 180), metrics("2026-09-30", 60)]
+    )
     assert_rows(coverage, [("2026-09", 0.0, 1.0, None), ("2026-10", 4.0, 3.0, 0.75)])
 
 
 def test_only_partial_refunds_lower_the_gross(run):
-    charges = [charge("part", "a", 1000, amount_refunded=250), charge("whole", "a", 900, amount_refunded=900, refunded=True)]
+    charges = [
+        charge("part", "a", 1000, amount_refunded=250), charge("whole", "a", 900, amount_refunded=900, refunded=True)
+    ]
     refunds = run("monthly_refunds", charges=[*charges, charge("disputed", "b", 500, disputed=True)])
     assert_rows(refunds, [("2026-03", "usd", 2, 1, 1, 15.0, 2.5, 12.5)])
 
@@ -218,4 +259,6 @@ def test_only_partial_refunds_lower_the_gross(run):
 def test_a_retake_compares_the_last_types_of_two_sittings(run):
     sittings = [("a", 0, "ESTP"), ("a", 1, "INFJ"), ("a", 49, "INTJ"), ("b", 0, "INFJ"), ("b", 96, "INFJ")]
     taken = [submission(f"{person}{hour}", person, NOON + hour * HOUR, kind) for person, hour, kind in sittings]
-    assert_rows(run("retake_type_changes", submissions=taken), [("INFJ", "INTJ", 1, 2.0, 0.5), ("INFJ", "INFJ", 1, 4.0, 0.5)])
+    assert_rows(
+        run("retake_type_changes", submissions=taken), [("INFJ", "INTJ", 1, 2.0, 0.5), ("INFJ", "INFJ", 1, 4.0, 0.5)]
+    )

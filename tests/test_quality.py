@@ -103,5 +103,7 @@ def test_stale_marts_show_beside_fresh_tables_and_bookkeeping_does_not_count(spa
     # Deliberately not a manifest.
     broken.folder.create_text("manifests/0000000001.json", "corrupt")
     report = report_dataset_freshness(raw.root, broken.root, store).where("dataset IN ('marts', 'blog')")
-    assert_rows(report.select("dataset", "status", "newer_than_marts"), [("marts", "unreadable", False), ("blog", "ok", False)])
+    assert_rows(
+        report.select("dataset", "status", "newer_than_marts"), [("marts", "unreadable", False), ("blog", "ok", False)]
+    )
     assert store["dataset_freshness"].where("reported_at >= last_modified_at").count() == 3

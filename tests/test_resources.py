@@ -48,8 +48,11 @@ def landing(request):
 
 def test_the_latest_snapshot_is_stored_whole(spark, landing):
     latest = {feed: max(loads.items()) for feed, loads in snapshots_of(spark, landing).items()}
-    expected = [(feed, key, time, record) for feed, (time, records) in latest.items() for key, record in records.items()]
-    assert sorted((*row[:3], json_value(row[3])) for row in rows_of(ingest_side_resources(spark, landing))) == sorted(expected)
+    expected = [
+        (feed, key, time, record) for feed, (time, records) in latest.items() for key, record in records.items()
+    ]
+    stored = rows_of(ingest_side_resources(spark, landing))
+    assert sorted((*row[:3], json_value(row[3])) for row in stored) == sorted(expected)
 
 
 def test_the_history_equals_walking_through_the_snapshots(spark, landing):
@@ -60,7 +63,8 @@ def test_the_history_equals_walking_through_the_snapshots(spark, landing):
             ends = [(time, "changed" if record else "deleted") for time, record in runs[1:]] + [(None, None)]
             versions = [(start, *end, record) for (start, record), end in zip(runs, ends) if record]
             expected += [(feed, key, number, *version) for number, version in enumerate(versions, start=1)]
-    assert sorted((*row[:6], json_value(row[6])) for row in rows_of(snapshot_history(spark, landing))) == sorted(expected)
+    stored = rows_of(snapshot_history(spark, landing))
+    assert sorted((*row[:6], json_value(row[6])) for row in stored) == sorted(expected)
 
 
 def test_side_resources_take_the_latest_load_keep_undeclared_fields_and_outlast_an_outage(spark, store):
@@ -87,7 +91,9 @@ def test_the_history_grows_load_by_load_through_a_stop_and_a_late_page(spark, tm
         versions = snapshot_history(spark, land(tmp_path, resource_pages=[page]), store.root)
         return versions.selectExpr("id", "version", "day(valid_from)", "day(valid_to)", "ended_by")
 
-    history(1, 1, '[{"id": 1, "n": 100, "s": "é"}, {"id": 2, "n": 1}, {"id": 3}, {"id": 4, "n": 10000000000000000000001}]')
+    history(
+        1, 1, '[{"id": 1, "n": 100, "s": "é"}, {"id": 2, "n": 1}, {"id": 3}, {"id": 4, "n": 10000000000000000000001}]'
+    )
     history(2, 2, '[{"s": "\\u00e9", "n": 1e2, "id": 1}, {"id": 2, "n": "1"}, {"id": 4, "n": 10000000000000000000002}]')
     ended = set(store.read(TABLE, set(store.shards(TABLE)) - {CURRENT}).inputFiles())
     with stopped_at_publication(1):
@@ -107,15 +113,27 @@ def test_the_history_grows_load_by_load_through_a_stop_and_a_late_page(spark, tm
 
 def test_recurring_revenue_by_hand(spark, tmp_path):
     def item(quantity, cents, period, periods=1):
-        return {"quantity": quantity, "price": {"unit_amount": cents, "recurring": {"interval": period, "interval_count": periods}}}
+        return {
+            "quantity": quantity,
+            "price": {"unit_amount": cents, "recurring": {"interval": period, "interval_count": periods}},
+        }
 
     def subscription(key, start, end, *items, status="active"):
-        return {"id": key, "currency": "usd", "status": status, "start_date": start, "ended_at": end, "items": {"data": items}}
+        return {
+            "id": key,
+            "currency": "usd",
+            "status": status,
+            "start_date": start,
+            "ended_at": end,
+            "items": {"data": items},
+        }
 
     september, october, november = 1_788_220_800, 1_790_812_800, 1_793_491_200
     subscriptions = [
         subscription("yearly", september - 1, october, item(2, 6000, "year")),
-        subscription("weekly", september, november, item(1, 300, "week", 2), item("1", 900, "month"), item(1, 900, "age")),
+        subscription(
+            "weekly", september, november, item(1, 300, "week", 2), item("1", 900, "month"), item(1, 900, "age")
+        ),
         subscription("brief", october, october, item(1, 500, "month")),
         subscription("trial", september, None, item(1, 900, "month"), status="trialing"),
         subscription("backwards", october, september, item(1, 900, "month")),

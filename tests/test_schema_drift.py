@@ -31,7 +31,9 @@ def leaves(node, row_id, path):
 
 def stored_leaves(store):
     tables = store[TABLES].collect()
-    rows = dict(run_together(store.spark, lambda table: (table.table_path, inferred_table(store, table.name).collect()), tables))
+    rows = dict(
+        run_together(store.spark, lambda table: (table.table_path, inferred_table(store, table.name).collect()), tables)
+    )
     found = Counter()
     for column in store[COLUMNS].collect():
         for row in rows[column.table_path]:
@@ -94,7 +96,11 @@ def test_every_value_of_the_sample_responses_is_stored(spark, sample, store, fee
 
 
 def test_data_used_as_keys_a_repeated_key_and_a_long_integer_all_load(store):
-    load(store, {f"visitor{number}": number for number in range(10_001)}, '{"a": 1, "a": 2, "n": 12345678901234567890123}')
+    load(
+        store,
+        {f"visitor{number}": number for number in range(10_001)},
+        '{"a": 1, "a": 2, "n": 12345678901234567890123}',
+    )
     assert column_report(store).where("filled_rows = 1").count() == 10_003
     wanted = ["visitor10000", "a", "n"]
     rows = inferred_table(store, "inferred_shop", wanted).select("_id", *wanted)

@@ -166,7 +166,9 @@ def test_a_table_whose_progress_is_lost_is_not_fed_again(spark, tmp_path, store)
 LATE_ROWS = {
     "stream_video_metrics_upsert": {"video_daily": [{"video_id": "late", "date": "2026-10-30", "views": 1}]},
     "stream_submission_clusters": {"submissions": [submission("900", "2021-08-01")]},
-    "stream_purchase_matches": {"submissions": [submission("900", "2025-06-29")], "shop_orders": [order(900, "2025-06-30")]},
+    "stream_purchase_matches": {
+        "submissions": [submission("900", "2025-06-29")], "shop_orders": [order(900, "2025-06-30")]
+    },
     "stream_dedup_web_events": {"web_events": [{"event_timestamp": 0, "event_name": "late"}]},
 }
 

@@ -66,7 +66,14 @@ def test_a_build_stores_every_mart_and_offers_the_staging_views(spark, awkward,
             ("fct_video_daily", "video_id", 2, "string", "not_null,relationships", "dim_videos"),
             ("fct_video_calendar", "video_id", 2, "string", "", "dim_videos"),
             ("fct_video_quarters", "video_id", 1, "string", "not_null,relationships", "dim_videos"),
-            ("fct_assessment_conversion", "submission_id", 1, "string", "not_null,unique", "fct_assessment_takers,fct_revenue"),
+            (
+                "fct_assessment_conversion",
+                "submission_id",
+                1,
+                "string",
+                "not_null,unique",
+                "fct_assessment_takers,fct_revenue",
+            ),
         ],
     )
 
