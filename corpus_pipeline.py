@@ -21,7 +21,7 @@ from martwright.sources.scratch import shared_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that fit none of them.
 
-    Null texts and texts without a letter go too. A document without a label is judged like any other.
+    Null texts and texts without a letter go too. A document without a label is classified like any other.
     """
     return drop_rejected(docs, train_language_models(docs))
 

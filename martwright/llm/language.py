@@ -32,7 +32,7 @@ STEADY_CHARACTERS = 100
 # However alike the held-back texts are, a long text is never rejected for less than one bit per character.
 LEAST_TOLERANCE = STEADY_CHARACTERS**0.5
 
-_VERDICT = "lang_pred string, score double, cross_entropy double, characters bigint, rejected boolean"
+_PREDICTION = "lang_pred string, score double, cross_entropy double, characters bigint, rejected boolean"
 _HELD_BACK_ONE_IN = 10
 _SPACE = ord(" ")
 
@@ -47,8 +47,8 @@ class LanguageModels:
     usual: np.ndarray
     tolerances: np.ndarray
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
-        """The verdict on each text."""
+    def classify(self, texts: pa.Array) -> pa.StructArray:
+        """The prediction for each text."""
         grams, places, offsets, characters = _grams(texts, self.order)
         # The last row stands for no language. It wins only if there is no other.
         bits = np.full((len(self.models) + 1, len(texts)), np.finfo(np.float32).max, np.float64)
@@ -59,14 +59,14 @@ class LanguageModels:
         unknown, lengths = best == len(self.models), np.maximum(characters, 1)
         entropy = bits.min(axis=0) / lengths
         excess = (entropy - np.append(self.usual, 0)[best]) / np.sqrt(1 / lengths + 1 / STEADY_CHARACTERS)
-        verdict = {
+        prediction = {
             "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
             "score": np.where(unknown, 0, 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)),
             "cross_entropy": pa.array(entropy, mask=unknown),
             "characters": characters,
             "rejected": (characters == 0) | (excess > np.append(self.tolerances, np.inf)[best]),
         }
-        return pa.record_batch(verdict).to_struct_array()
+        return pa.record_batch(prediction).to_struct_array()
 
 
 def train_language_models(
@@ -105,23 +105,25 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     are not rejected. Rows with a repeated or null id are scored like any other, other columns are
     ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", _verdict(docs.sparkSession, models).alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", _prediction(docs.sparkSession, models).alias("prediction")).select(
+        "doc_id", "prediction.*"
+    )
 
 
 def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
-    return docs.where(~_verdict(docs.sparkSession, models)["rejected"])
+    return docs.where(~_prediction(docs.sparkSession, models)["rejected"])
 
 
-def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
+def _prediction(spark: SparkSession, models: LanguageModels) -> Column:
     shared = Shared(spark, models)
 
-    @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(_PREDICTION)
+    def classify(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([shared.value.judge(chunk["text"]) for chunk in chunks])
+        return pa.concat_arrays([shared.value.classify(chunk["text"]) for chunk in chunks])
 
-    return judge(readable_text())
+    return classify(readable_text())
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -161,8 +163,8 @@ def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
 
 def _calibrate(held_back: DataFrame, trial: LanguageModels, false_rejections: float) -> dict[str, tuple[float, float]]:
     """Per language, the usual cross-entropy of the texts that it recognises and the excess that few pass."""
-    judged = held_back.select("lang", _verdict(held_back.sparkSession, trial).alias("verdict"))
-    own = materialise(judged.select("lang", "verdict.*")).where("lang = lang_pred AND characters > 0")
+    classified = held_back.select("lang", _prediction(held_back.sparkSession, trial).alias("prediction"))
+    own = materialise(classified.select("lang", "prediction.*")).where("lang = lang_pred AND characters > 0")
     mean = F.round(F.sum(F.col("cross_entropy") * F.col("characters")) / F.sum("characters"), 3)
     usual = materialise(own.groupBy("lang").agg(mean.alias("usual")))
     excess = (F.col("cross_entropy") - F.col("usual")) / F.sqrt(1 / F.col("characters") + 1 / STEADY_CHARACTERS)

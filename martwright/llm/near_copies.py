@@ -20,7 +20,7 @@ from martwright.functions.columns import named
 from martwright.llm.components import components
 from martwright.llm.frames import maybe_among, one_row_per_id, salted_join, whole_text, without_ids
 from martwright.llm.group_join import verify_blocks
-from martwright.llm.prefixes import shared_prefixes, shingle_sets, survey_sets
+from martwright.llm.prefixes import shared_prefixes, shingle_sets, summarise_sets
 from martwright.operators.unions import stack
 from martwright.sources.scratch import materialise
 
@@ -46,7 +46,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_l
     if width < 1 or not 1 <= percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(), "doc_id", F.col("text"))
-    sets, common = survey_sets(texts, width)
+    sets, common = summarise_sets(texts, width)
     distinct = materialise(sets.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
 
     prefixes = shared_prefixes(texts, distinct, common, width, percent)

@@ -36,10 +36,10 @@ _REPEATS_IN_CHUNK = 3
 _COMMON_RANK = 1 << 31
 
 
-def survey_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+def summarise_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Per text ``doc_id``, its set's ``size`` and ``digest``; and the commonest shingles, the most common last."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, shingles, offsets in _sets(batches, width):
             digests = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)]
             yield pa.record_batch({"key": doc_ids, "size": np.diff(offsets), "digest": digests})
@@ -49,7 +49,7 @@ def survey_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             yield pa.record_batch({"key": distinct[repeated], "size": counts[repeated], "digest": no_digests})
 
     # One pass gives both: rows with a digest describe a document, the others count a shingle in one chunk.
-    found = materialise(texts.mapInArrow(survey, "key bigint, size bigint, digest binary"))
+    found = materialise(texts.mapInArrow(summarise, "key bigint, size bigint, digest binary"))
     counted = found.where(F.col("digest").isNull()).groupBy("key").agg(F.sum("size").alias("size"))
     common = counted.where(F.col("size") >= COMMON_FROM).orderBy(F.desc("size"), "key").limit(COMMON_SHINGLES)
     sets = found.where(F.col("digest").isNotNull()).withColumnRenamed("key", "doc_id")

@@ -48,8 +48,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the language that models of the documents not held out give it, and whether they reject it."""
     docs = read_table(spark, folder, "documents")
-    verdicts = identify_languages(docs, train_language_models(docs.where(~_is_held_out())))
-    return verdicts.select("doc_id", _is_held_out(), "lang_pred", "score", "cross_entropy", "rejected")
+    predictions = identify_languages(docs, train_language_models(docs.where(~_is_held_out())))
+    return predictions.select("doc_id", _is_held_out(), "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.feeds import frame
 
 # Names that the operators give to columns of their own.
-CLASHING = "row word bit bits key hash size count kept copies score label digest rank verdict _salt _hot".split()
+CLASHING = "row word bit bits key hash size count kept copies score label digest rank prediction _salt _hot".split()
 
 SYLLABLES = {
     "north": "th er an ing st wh ou ea nd ly".split(),

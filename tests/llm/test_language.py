@@ -1,4 +1,4 @@
-"""Language models against the textbook formula, and their verdicts on texts that they have not seen."""
+"""Language models against the textbook formula, and their predictions on texts that they have not seen."""
 
 from collections import Counter
 from random import Random
@@ -52,12 +52,14 @@ def test_unseen_texts_get_their_language_and_stay(spark, models):
     docs = documents(
         spark, [(key, prose(draw, draw.randint(4, 300), own), "wrong") for key, own in enumerate(languages)]
     )
-    verdicts = identify_languages(docs, models)
+    predictions = identify_languages(docs, models)
     assert models.languages == ("east", "north", "south")
     assert_rows(
-        verdicts.where("NOT rejected AND score BETWEEN 0.9 AND 1").select("doc_id", "lang_pred"), enumerate(languages)
+        predictions.where("NOT rejected AND score BETWEEN 0.9 AND 1").select("doc_id", "lang_pred"), enumerate(
+            languages
+        )
     )
-    assert_rows(identify_languages(docs.repartition(3), models), rows_of(verdicts))
+    assert_rows(identify_languages(docs.repartition(3), models), rows_of(predictions))
 
 
 def test_odd_texts(spark, models):
@@ -65,10 +67,10 @@ def test_odd_texts(spark, models):
     shouted = prose(draw, 30, "south").upper().replace(" ", "!! 42 ")
     mostly_east = f"{prose(draw, 60_000)} {prose(draw, 200_000, 'east')}"
     docs = documents(spark, [(0, None), (1, ""), (2, "12 + ́🌿"), (3, shouted), (3, shouted), (None, mostly_east)])
-    verdicts = identify_languages(docs, models)
+    predictions = identify_languages(docs, models)
     unknown = [(key, "und", 0.0, True) for key in range(3)]
     expected = [*unknown, *[(3, "south", 1.0, False)] * 2, (None, "east", 1.0, True)]
-    assert_rows(verdicts.select("doc_id", "lang_pred", "score", "rejected"), expected)
+    assert_rows(predictions.select("doc_id", "lang_pred", "score", "rejected"), expected)
 
 
 def test_texts_of_no_learned_language_are_dropped(spark, models):
@@ -91,5 +93,5 @@ def test_the_models_stay_within_their_bound(spark, labelled):
 def test_a_tie_goes_to_the_first_language_and_without_labels_nothing_is_known(spark):
     docs = documents(spark, [(0, "same words", "b"), (1, "same words", "a")])
     for training, expected in ((docs, ("a", 0.5, False)), (docs.where("false"), ("und", 0.0, False))):
-        verdicts = identify_languages(docs, train_language_models(training))
-        assert_rows(verdicts.select("lang_pred", "score", "rejected"), [expected] * 2)
+        predictions = identify_languages(docs, train_language_models(training))
+        assert_rows(predictions.select("lang_pred", "score", "rejected"), [expected] * 2)

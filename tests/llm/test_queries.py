@@ -77,9 +77,9 @@ def test_the_mix_meets_every_target(spark, sample):
 
 
 def test_held_out_documents_get_their_language(spark, sample, docs):
-    verdicts = sorted(queries.document_languages(spark, sample).collect())
-    assert [row.held_out for row in verdicts] == [zlib.crc32(str(doc.doc_id).encode()) % 4 == 2 for doc in docs]
-    right = [row.lang_pred == doc.lang and not row.rejected for row, doc in zip(verdicts, docs) if row.held_out]
+    predictions = sorted(queries.document_languages(spark, sample).collect())
+    assert [row.held_out for row in predictions] == [zlib.crc32(str(doc.doc_id).encode()) % 4 == 2 for doc in docs]
+    right = [row.lang_pred == doc.lang and not row.rejected for row, doc in zip(predictions, docs) if row.held_out]
     assert sum(right) >= 0.99 * len(right)
 
 
