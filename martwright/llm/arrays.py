@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 # Work arrays take some tens of bytes per byte of text; this size keeps them near the processor's cache.
 CHUNK_BYTES = 1 << 19
 
@@ -68,20 +70,13 @@ def factorise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
-def spans(offsets: np.ndarray, size: int) -> Iterator[slice]:
-    """Consecutive rows that hold at most ``size`` values together. A longer row stands alone."""
-    first = 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
-        yield slice(first, last)
-        first = last
-
-
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
     """The same rows in batches with about ``size`` bytes in the column ``text``. No text is cut."""
     for batch in batches:
-        for span in spans(from_binary(batch["text"])[1], size):
+        for span in _spans(from_binary(batch["text"])[1], size):
             yield batch[span]
+    # A worker outlives its task, and would otherwise sit on its peak while the JVM needs the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:
@@ -100,3 +95,12 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, data])
+
+
+def _spans(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows, each ending with the row that brings it to ``size`` values."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = int(np.searchsorted(offsets, offsets[first] + size))
+        yield slice(first, last)
+        first = last

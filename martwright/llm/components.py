@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import Batches
 from martwright.llm.frames import salted_join, shard_count
 from martwright.sources.scratch import materialise
 
@@ -61,6 +60,6 @@ def _contract(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_batches(batches: Batches) -> Batches:
     for batch in batches:
         yield from _contract(pa.table(batch)).to_batches()

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import text_chunks
-from martwright.llm.frames import enrich, readable_text
+from martwright.llm.arrays import Batches, text_chunks
+from martwright.llm.frames import enrich, map_batches, readable_text
 from martwright.llm.main_text import main_blocks
 from martwright.llm.markup import parse
 from martwright.llm.wrappers import Term
@@ -35,18 +35,18 @@ _WRAPPERS_PER_BATCH = 256
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host`` of ``pages`` (url, html), the ``wrapper`` of all its pages, as ``Term.to_json`` writes it."""
 
-    def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_pages(batches: Batches) -> Batches:
         rows = _rows(text_chunks(batch.sort_by("host") for batch in batches))
         return _fold((host, Term.of(parse(html))) for host, html in rows)
 
-    def of_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_wrappers(batches: Batches) -> Batches:
         return _fold((host, Term.from_json(wrapper)) for host, wrapper in _rows(batches))
 
     def merge(wrappers: DataFrame, *keys: str) -> DataFrame:
         dealt = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        return dealt.select("host", "wrapper").mapInArrow(of_wrappers, WRAPPERS)
+        return map_batches(dealt.select("host", "wrapper"), of_wrappers, WRAPPERS)
 
-    partial = _with_host(pages).dropna().mapInArrow(of_pages, WRAPPERS)
+    partial = map_batches(_with_host(pages).dropna(), of_pages, WRAPPERS)
     # A retried task may fold its pages into other parts, so the salt must not depend on the parts.
     salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
     return materialise(merge(merge(salted, "host", "salt"), "host"))
@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     id are read like any other, other columns are ignored, and no rows give no rows.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Batches) -> Batches:
         load = lru_cache(maxsize=_WRAPPERS_PER_BATCH)(Term.from_json)
         for chunk in text_chunks(batches):
             rows = _rows([chunk.select(["text", "wrapper"])])
@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     joined = enrich(_with_host(pages, "page_id", "url"), wrappers, ["host"], "page_id", "left")
-    return joined.mapInArrow(extract, joined.select("page_id", "url", "text").schema)
+    return map_batches(joined, extract, joined.select("page_id", "url", "text").schema)
 
 
 def _with_host(pages: DataFrame, *carried: str) -> DataFrame:
@@ -80,7 +80,7 @@ def _with_host(pages: DataFrame, *carried: str) -> DataFrame:
     return pages.select(*carried, host.alias("host"), readable_text("html"))
 
 
-def _fold(terms: Iterator[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
+def _fold(terms: Iterator[tuple[str, Term]]) -> Batches:
     """Merge each run of one host's wrappers into one."""
 
     def merged() -> Iterator[dict[str, str]]:

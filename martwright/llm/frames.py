@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.functions.columns import or_zero
+from martwright.llm.arrays import Batches
 from martwright.sources.scratch import materialise
 
 SALT = "_salt"
@@ -18,6 +20,8 @@ ROWS_PER_SALT = 200
 MAX_SALTS = 8192
 
 BROADCAST_BYTES = 16 << 20
+ARROW_BATCH_BYTES = 4 << 20
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A prime near 2 ** 27, so an id bitmap has at most 2 ** 21 words of 64 bits.
 BITMAP_BITS = 134_217_689
@@ -33,6 +37,21 @@ def readable_text(column: str = "text") -> Column:
     return F.make_valid_utf8(whole_text(column)).alias("text")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have rows reach Python in batches of ``ARROW_BATCH_BYTES``, unless the session names a size.
+
+    Spark's own limit is far higher, and a batch of texts lies in several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, str(ARROW_BATCH_BYTES))
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that may be large."""
+    limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:
     """How many shards hold ``total`` items at ``per_shard`` each while leaving no core idle."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // per_shard))

@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martwright.llm.arrays import find_sorted, from_binary, offsets_of, ranges
+from martwright.llm.arrays import Batches, find_sorted, from_binary, offsets_of, ranges
 from martwright.llm.components import LINKS
+from martwright.llm.frames import map_batches
+from martwright.sources.scratch import materialise
 
 _HOSTS_PER_STEP = 32
 _LINKS_PER_BATCH = 100_000
@@ -42,14 +44,15 @@ def verify_blocks(members: DataFrame, percent: int, among_hosts: bool) -> DataFr
     Documents with one label are known to be connected and are not compared.
     """
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Batches) -> Batches:
         blocks = groupby(_members(batches), attrgetter("block"))
         links = chain.from_iterable(_block_links(block, percent, among_hosts) for _, block in blocks)
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "root"])
 
     dealt = members.select(*_Member._fields).repartition("block")
-    return dealt.sortWithinPartitions("block", "is_visitor", "group").mapInArrow(link, LINKS)
+    # Ending the stage here keeps a further Python step from doubling the worker processes of every task.
+    return materialise(map_batches(dealt.sortWithinPartitions("block", "is_visitor", "group"), link, LINKS))
 
 
 def _block_links(block: Iterator[_Member], percent: int, among_hosts: bool) -> Iterator[tuple[int, int]]:
@@ -111,7 +114,7 @@ class _Hosts:
         return remaining * (100 + self.percent) // self.percent - member.size
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
+def _members(batches: Batches) -> Iterator[_Member]:
     for batch in batches:
         scalars = [batch[name].to_pylist() for name in _Member._fields[:-2]]
         shingles, offsets = from_binary(batch["shingles"], "i8")

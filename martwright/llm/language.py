@@ -8,7 +8,6 @@ language come. Models see lower-case letters and their marks; any run of other c
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import factorise, from_binary, offsets_of, reduce_rows, text_chunks, to_binary
-from martwright.llm.frames import enrich, readable_text
+from martwright.llm.arrays import Batches, factorise, from_binary, offsets_of, reduce_rows, text_chunks, to_binary
+from martwright.llm.frames import enrich, limit_arrow_batches, map_batches, readable_text
 from martwright.llm.kneser_ney import KneserNey, hash_grams
 from martwright.llm.sharing import Shared
 from martwright.sources.scratch import materialise
@@ -34,6 +33,8 @@ LEAST_TOLERANCE = STEADY_CHARACTERS**0.5
 
 _PREDICTION = "lang_pred string, score double, cross_entropy double, characters bigint, rejected boolean"
 _HELD_BACK_ONE_IN = 10
+# The models are asked once per distinct n-gram of a chunk, so larger chunks ask less often.
+_CHUNK_BYTES = 3 << 19
 _SPACE = ord(" ")
 
 
@@ -116,6 +117,7 @@ def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _prediction(spark: SparkSession, models: LanguageModels) -> Column:
+    limit_arrow_batches(spark)
     shared = Shared(spark, models)
 
     @F.arrow_udf(_PREDICTION)
@@ -130,20 +132,20 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Per ``lang`` and ``gram``: its ``count``, and its ``count_in_trial`` without the held-back texts."""
     keys = ["lang", "held_back"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(_grouped(batches, keys), 1 << 21):
+    def count(batches: Batches) -> Batches:
+        for chunk in text_chunks(_grouped(batches, keys), _CHUNK_BYTES):
             grams, places, _, _ = _grams(chunk["text"], order)
             real = np.flatnonzero(grams[:, -1])
             packed = to_binary(grams[real].ravel(), np.arange(len(real) + 1) * order)
             labels = {key: pa.repeat(chunk[key][0], len(real)) for key in keys}
             yield pa.record_batch(labels | {"gram": packed, "count": np.bincount(places)[real]})
 
-    counts = labelled.mapInArrow(count, "lang string, held_back boolean, gram binary, count bigint")
+    counts = map_batches(labelled, count, "lang string, held_back boolean, gram binary, count bigint")
     in_trial = F.sum(F.when(F.col("held_back"), 0).otherwise(F.col("count"))).alias("count_in_trial")
     return materialise(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), in_trial))
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+def _grouped(batches: Batches, keys: list[str]) -> Batches:
     """The same rows in batches that each have one value of the keys."""
     for batch in batches:
         numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])

@@ -9,7 +9,7 @@ left. The filters lose nothing: every block that holds enough of a template is f
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import find_sorted, from_binary, offsets_of, ranges, reduce_rows, rows_of, text_chunks
-from martwright.llm.frames import whole_text
+from martwright.llm.arrays import (
+    Batches,
+    find_sorted,
+    from_binary,
+    offsets_of,
+    ranges,
+    reduce_rows,
+    rows_of,
+    text_chunks,
+)
+from martwright.llm.frames import map_batches, whole_text
 from martwright.llm.license_texts import PHRASES, TEMPLATES
 from martwright.llm.words import ALPHANUMERIC, Words, shingle, split_words
 
@@ -55,7 +64,7 @@ def scan_licenses(
     template_labels, template_words = _labels_and_words(templates)
     index = _index_templates(texts, template_words, percent)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             words, blocks = _words_and_blocks(chunk["text"])
             places, phrase = _phrase_places(words, phrase_words)
@@ -70,7 +79,7 @@ def scan_licenses(
                 }
             )
 
-    return texts.mapInArrow(scan, FINDINGS)
+    return map_batches(texts, scan, FINDINGS)
 
 
 @dataclass(frozen=True)
@@ -123,14 +132,14 @@ def _block_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """In how many blocks of all texts each token of the vocabulary stands."""
     numbers = np.arange(len(vocabulary))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros_like(numbers)
         for chunk in text_chunks(batches):
             np.add.at(counts, _token_sets(*_words_and_blocks(chunk["text"]), vocabulary, numbers)[1], 1)
         yield pa.record_batch({"token": numbers[counts > 0], "blocks": counts[counts > 0]})
 
     # At most one row per token of the templates.
-    totals = dict(texts.mapInArrow(count, "token bigint, blocks bigint").groupBy("token").sum("blocks").collect())
+    totals = dict(map_batches(texts, count, "token bigint, blocks bigint").groupBy("token").sum("blocks").collect())
     return np.array([totals.get(token, 0) for token in numbers.tolist()])
 
 

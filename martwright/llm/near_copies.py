@@ -54,7 +54,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_l
     members = materialise(_with_blocks(grouped, block_load))
     shingles = materialise(shingle_sets(maybe_among(texts, members), width))
     roots = components(_links_within_blocks(members, shingles, percent))
-    further = materialise(_links_between_blocks(_with_labels(members, roots), shingles, percent))
+    further = _links_between_blocks(_with_labels(members, roots), shingles, percent)
     if not further.isEmpty():
         roots = components(roots.unionByName(further))
 

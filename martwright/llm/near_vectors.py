@@ -9,7 +9,6 @@ spanning forest instead of pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from martwright.functions.columns import named, or_zero
-from martwright.llm.arrays import offsets_of, ranges
+from martwright.llm.arrays import Batches, offsets_of, ranges
 from martwright.llm.components import components, least_labels
 from martwright.llm.frames import enrich, one_row_per_id, salted_join
 from martwright.llm.multi_index import MultiIndex, fit_multi_index
@@ -123,7 +122,7 @@ def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     """One row per vector and ``cell`` that it visits, its own (``at_home``) included, and one as a host of its own."""
     shared = Shared(distinct.sparkSession, index)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Batches) -> Batches:
         length = shared.value.first.shape[1] + shared.value.second.shape[1]
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_PER_STEP):

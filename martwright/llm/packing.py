@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import offsets_of, ranges, to_binary
-from martwright.llm.frames import SALT, hot_keys, whole_text, with_salt
+from martwright.llm.arrays import Batches, offsets_of, ranges, to_binary
+from martwright.llm.frames import SALT, hot_keys, map_batches, readable_text, with_salt
 from martwright.llm.tokens import encode_batches, share_vocabulary
 from martwright.sources.scratch import materialise
 
@@ -40,7 +39,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for doc_ids, ids, offsets in encode_batches(batches, shared.value, end_id):
             counts = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(counts)), counts)
@@ -56,7 +55,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), readable_text()), cut, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, exchanges: int = 3) -> DataFrame:

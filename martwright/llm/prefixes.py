@@ -20,8 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import find_sorted, from_binary, offsets_of, ranges, scramble, text_chunks, to_binary
-from martwright.llm.frames import maybe_among, shard_count
+from martwright.llm.arrays import (
+    Batches,
+    find_sorted,
+    from_binary,
+    offsets_of,
+    ranges,
+    scramble,
+    text_chunks,
+    to_binary,
+)
+from martwright.llm.frames import map_batches, maybe_among, shard_count
 from martwright.llm.words import NOT_SPACE, shingle, split_words
 from martwright.sources.scratch import materialise
 
@@ -31,7 +40,7 @@ SHINGLES_PER_BUCKET = 1_000_000
 COMMON_SHINGLES = 200_000
 COMMON_FROM = 1000
 
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 21
 _REPEATS_IN_CHUNK = 3
 _COMMON_RANK = 1 << 31
 
@@ -39,7 +48,7 @@ _COMMON_RANK = 1 << 31
 def summarise_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Per text ``doc_id``, its set's ``size`` and ``digest``; and the commonest shingles, the most common last."""
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Batches) -> Batches:
         for doc_ids, shingles, offsets in _sets(batches, width):
             digests = [hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets)]
             yield pa.record_batch({"key": doc_ids, "size": np.diff(offsets), "digest": digests})
@@ -49,7 +58,7 @@ def summarise_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]
             yield pa.record_batch({"key": distinct[repeated], "size": counts[repeated], "digest": no_digests})
 
     # One pass gives both: rows with a digest describe a document, the others count a shingle in one chunk.
-    found = materialise(texts.mapInArrow(summarise, "key bigint, size bigint, digest binary"))
+    found = materialise(map_batches(texts, summarise, "key bigint, size bigint, digest binary"))
     counted = found.where(F.col("digest").isNull()).groupBy("key").agg(F.sum("size").alias("size"))
     common = counted.where(F.col("size") >= COMMON_FROM).orderBy(F.desc("size"), "key").limit(COMMON_SHINGLES)
     sets = found.where(F.col("digest").isNotNull()).withColumnRenamed("key", "doc_id")
@@ -59,11 +68,11 @@ def summarise_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``shingles``: the sorted distinct 64-bit hashes of a text's shingles, as bytes."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         for doc_ids, shingles, offsets in _sets(batches, width):
             yield pa.record_batch({"doc_id": doc_ids, "shingles": to_binary(shingles, offsets)})
 
-    return texts.mapInArrow(pack, "doc_id bigint, shingles binary")
+    return map_batches(texts, pack, "doc_id bigint, shingles binary")
 
 
 def shared_prefixes(texts: DataFrame, sizes: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -78,7 +87,7 @@ def shared_prefixes(texts: DataFrame, sizes: DataFrame, common: np.ndarray, widt
     def by_document(docs: np.ndarray) -> np.ndarray:
         return scramble(docs.view(np.uint64)).view(np.int64) % buckets
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scatter(batches: Batches) -> Batches:
         keys, ranks = shared_common.value
         for doc_ids, shingles, offsets in _sets(batches, width):
             docs = np.repeat(doc_ids.to_numpy(), np.diff(offsets))
@@ -111,8 +120,7 @@ def shared_prefixes(texts: DataFrame, sizes: DataFrame, common: np.ndarray, widt
 
     length = F.expr(f"int(shared - (size * {percent} + 99) div 100 + 1)")
     return (
-        maybe_among(texts, sizes)
-        .mapInArrow(scatter, "route bigint, docs binary, codes binary")
+        map_batches(maybe_among(texts, sizes), scatter, "route bigint, docs binary, codes binary")
         .groupBy("route")
         .applyInArrow(count, "route bigint, docs binary, tokens binary, ranks binary")
         .groupBy("route")
@@ -123,7 +131,7 @@ def shared_prefixes(texts: DataFrame, sizes: DataFrame, common: np.ndarray, widt
     )
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _sets(batches: Batches, width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, and the sorted distinct shingle hashes of each with their offsets."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         words = split_words(chunk["text"], NOT_SPACE)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import Batches
 from martwright.llm.exact_copies import find_exact_copies
 from martwright.llm.extraction import extract_main_text, infer_wrappers
-from martwright.llm.frames import whole_text
+from martwright.llm.frames import map_batches, whole_text
 from martwright.llm.language import identify_languages, train_language_models
 from martwright.llm.licenses import scan_licenses
 from martwright.llm.mixing import Mix, cycle_weights, plan_mix, word_sizes
@@ -129,7 +129,8 @@ def token_file_index(
     target = target or f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     vocabulary = vocabulary_file("byte_bpe_50k.json", vocabularies)
     write_token_files(read_table(spark, folder, "documents"), target, vocabulary, end_id=2)
-    checked = read_token_files(spark, target).mapInArrow(_checksums, "doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    stored = read_token_files(spark, target)
+    checked = map_batches(stored, _checksums, "doc_id bigint, n_tokens bigint, ids_crc32 bigint")
     return with_starts(materialise(checked)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
@@ -138,7 +139,7 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _checksums(batches: Batches) -> Batches:
     for batch in batches:
         ids = batch["token_ids"].values.to_numpy().view(TOKEN)
         sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(batch["token_ids"].offsets.to_numpy())]

@@ -7,7 +7,6 @@ a few documents therefore skips files, stripes and row groups by their metadata.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.json_text import typed_literal
-from martwright.llm.frames import shard_count, whole_text
+from martwright.llm.arrays import Batches
+from martwright.llm.frames import map_batches, readable_text, shard_count
 from martwright.llm.tokens import encode_batches, share_vocabulary
 from martwright.operators.ranges import RANGE, sorted_ranges
 
@@ -35,7 +35,12 @@ ORC_OPTIONS = {
 
 
 def write_token_files(
-    docs: DataFrame, target: str, vocabulary: str, end_id: int, docs_per_file: int = 50_000, stripe_bytes: int = 16 << 20
+    docs: DataFrame,
+    target: str,
+    vocabulary: str,
+    end_id: int,
+    docs_per_file: int = 50_000,
+    stripe_bytes: int = 16 << 20,
 ) -> None:
     """Encode ``docs`` (doc_id, text) with the ``vocabulary`` file and write them to the new folder ``target``.
 
@@ -46,14 +51,14 @@ def write_token_files(
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for doc_ids, ids, offsets in encode_batches(batches, shared.value, end_id):
             token_ids = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets), "token_ids": token_ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text())
     ordered = texts.repartitionByRange(shard_count(texts, texts.count(), docs_per_file), "doc_id")
-    encoded = ordered.sortWithinPartitions("doc_id").mapInArrow(encode, SCHEMA)
+    encoded = map_batches(ordered.sortWithinPartitions("doc_id"), encode, SCHEMA)
     encoded.write.options(**ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(target)
 
 

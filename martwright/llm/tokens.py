@@ -24,7 +24,7 @@ from martwright.llm.arrays import from_binary, offsets_of, ranges, text_chunks,
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 1 << 21
-_REMEMBERED_FRAGMENTS = 500_000
+_REMEMBERED_FRAGMENTS = 400_000
 _REMEMBERED_LENGTH = 40
 _FRAGMENTS_PER_CALL = 256
 

@@ -7,7 +7,6 @@ scaled to a probability and each language gets the threshold with the best F1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, zip_longest
 
@@ -18,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
-from martwright.llm.arrays import from_binary, text_chunks, to_binary
+from martwright.llm.arrays import Batches, from_binary, text_chunks, to_binary
 from martwright.llm.convnet import ConvNet, sigmoid, train_convnet
-from martwright.llm.frames import enrich, maybe_among, readable_text
+from martwright.llm.frames import enrich, map_batches, maybe_among, readable_text
 from martwright.llm.sharing import Shared
 from martwright.llm.words import ALPHANUMERIC, split_words
 from martwright.sources.scratch import materialise
@@ -102,13 +101,13 @@ def _draw_sample(examples: DataFrame, rows: int, size: int) -> tuple[list[np.nda
         if text and len(chosen) < rows and text.bytes <= size:
             chosen[text.hash], size = text.toxic, size - text.bytes
 
-    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_words(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             yield pa.record_batch({"hash": chunk["hash"], "words": to_binary(*_word_buckets(chunk["text"]))})
 
     wanted = examples.sparkSession.createDataFrame(pa.table({"hash": pa.array(chosen, pa.int64())}))
     texts = examples.join(F.broadcast(wanted), "hash").select("hash", "text")
-    sample = texts.mapInArrow(hash_words, "hash bigint, words binary").dropDuplicates(["hash"]).toArrow()
+    sample = map_batches(texts, hash_words, "hash bigint, words binary").dropDuplicates(["hash"]).toArrow()
     words = {}
     for batch in sample.to_batches():
         buckets, offsets = from_binary(batch["words"], "u4")
@@ -120,12 +119,12 @@ def _with_logits(rows: DataFrame, net: ConvNet) -> DataFrame:
     """Replace the column ``text`` by the network's ``logit``."""
     shared = Shared(rows.sparkSession, net)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             logits = shared.value.logits(*_word_buckets(chunk["text"]))
             yield chunk.drop_columns("text").append_column("logit", pa.array(logits))
 
-    return rows.mapInArrow(score, rows.drop("text").schema.add("logit", "double"))
+    return map_batches(rows, score, rows.drop("text").schema.add("logit", "double"))
 
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,6 @@ def test_hashes_are_equal_exactly_where_words_and_shingles_are(texts, table, wid
 
 
 def test_chunks_keep_every_text_whole():
-    texts = ["", "abc", "x" * 100, "", "de", "fgh"]
+    texts = ["", "abc", "x" * 100, "", "de", "fgh", ""]
     chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 5)]
-    assert chunks == [["", "abc"], ["x" * 100], ["", "de", "fgh"]]
+    assert chunks == [["", "abc", "x" * 100], ["", "de", "fgh"], [""]]
