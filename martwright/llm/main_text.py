@@ -7,6 +7,7 @@ changing text. Tag and class names decide only what they state outright.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ SIDE_NAMES = frozenset(
 # A text is part of the template once it has been the same this often.
 FIXED_FROM = 3
 
+_MARKED = frozenset({"article", "main"})
+
 
 @dataclass(slots=True)
 class _Match:
@@ -46,23 +49,25 @@ class _Match:
 def main_blocks(page: Node, wrapper: Term | None) -> list[str]:
     """The text blocks of the page's article in page order. Without a wrapper the page serves as its own."""
     wrapper = wrapper or Term.of(page)
-    root = _match(page, wrapper, wrapper, in_article=False)
+    root = _match(page, wrapper, wrapper)
     return list(_blocks(root, _region(root), inside=False)) if root else []
 
 
-def _match(node: Node, term: Term, wrapper: Term, in_article: bool) -> _Match | None:
+def _match(node: Node, term: Term, wrapper: Term, in_article: bool = False, in_copy: bool = False) -> _Match | None:
     """Align the node with its term, leaving out all that is known not to be main text."""
-    # On a host whose pages are all alike, sameness tells nothing.
-    is_fixed = term.literal is not None and term.seen >= FIXED_FROM and wrapper.literal is None
+    is_same = term.literal is not None and term.seen >= FIXED_FROM
+    # Where all pages of a host carry one article, its sameness says nothing about the template.
+    in_copy = in_copy or is_same and _holds_article(term, wrapper)
+    is_fixed = is_same and not in_copy
     if node.tag == TEXT:
         return _Match(node, term, [], 0 if is_fixed else _plain_characters(term))
     is_stated_prose = in_article and node.label in PROSE
     if is_fixed and not is_stated_prose or _is_link_list(node, term):
         return None
 
-    terms, in_article = {inner.label: inner for inner in term.terms}, in_article or node.tag in ("article", "main")
+    terms, in_article = {inner.label: inner for inner in term.terms}, in_article or node.tag in _MARKED
     aligned = ((child, terms.get(label_of(child)) or Term.of(child)) for child in node.children)
-    parts = [part for child, inner in aligned if (part := _match(child, inner, wrapper, in_article))]
+    parts = [part for child, inner in aligned if (part := _match(child, inner, wrapper, in_article, in_copy))]
     match = _Match(node, term, parts, _usual_weight(term, parts), _is_record(node, term))
     if node.tag not in FURNITURE and SIDE_NAMES.isdisjoint(node.label.split(".")[1:]):
         return match
@@ -72,6 +77,13 @@ def _match(node: Node, term: Term, wrapper: Term, in_article: bool) -> _Match |
     return match.find("h1") if in_article and "header" in node.label else None
 
 
+def _holds_article(term: Term, wrapper: Term) -> bool:
+    """Whether the term is the whole page, has a marked article in it, or has a headline and most of the text."""
+    tags = {re.match(r"[#\w]+", inner.label)[0] for inner in term.walk()}
+    is_most = 2 * _plain_characters(term) > _plain_characters(wrapper)
+    return term is wrapper or not tags.isdisjoint(_MARKED) or "h1" in tags and is_most
+
+
 def _plain_characters(term: Term) -> float:
     """The characters outside links that the term usually holds."""
     return (term.characters - term.linked) / term.seen
@@ -88,7 +100,7 @@ def _usual_weight(parent: Term, parts: list[_Match]) -> float:
 
 def _is_link_list(node: Node, term: Term) -> bool:
     """Whether the slot mostly holds links and can go as a whole: it has no headline or container in it."""
-    if 2 * term.linked <= term.characters or node.tag in HEADINGS or node.tag == "body":
+    if 2 * term.linked <= term.characters or node.tag in {"body", *HEADINGS, *_MARKED}:
         return False
     return not any(child.tag in CONTAINERS or child.tag == "h1" for child in node.children)
 

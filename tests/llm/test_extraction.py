@@ -116,9 +116,12 @@ def test_a_single_page_with_odd_markup(html, blocks):
     assert main_blocks(parse(html), None) == blocks
 
 
-def test_copies_of_one_page_keep_their_article():
-    html, blocks = next(site("meaningless-classes", 1))
-    assert main_blocks(parse(html), wrapper_of([html] * 5))[: len(blocks)] == blocks
+@pytest.mark.parametrize("name", ["semantic", "meaningless-classes"])
+@pytest.mark.parametrize("advert", ["", '<div class="ad">Offer {}</div>'])
+def test_a_host_with_one_article_on_all_pages_keeps_it(name, advert):
+    html, blocks = max(site(name, 30), key=lambda page: len("".join(page[1])) / len(page[0]))
+    pages = [advert.format(number) + html for number in range(5)]
+    assert main_blocks(parse(pages[0]), wrapper_of(pages))[: len(blocks)] == blocks
 
 
 def test_what_a_pruned_wrapper_forgot_is_still_extracted():
