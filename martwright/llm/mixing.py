@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
+from martwright.functions.columns import named, or_zero
 from martwright.llm.frames import enrich, whole_text
 from martwright.operators.numbering import number_rows
 from martwright.sources.scratch import materialise
@@ -32,9 +32,10 @@ class Mix:
     seed: int
 
     def decisions(self, sizes: DataFrame) -> DataFrame:
-        """Per row of ``sizes``: its columns, ``source_size``, ``target``, ``copies`` and the size ``taken``."""
-        taken = (F.col("row.size") * F.col("copies")).alias("taken")
-        return self._with_copies(sizes).select("row.*", "source_size", "target", "copies", taken)
+        """Per row of ``sizes`` (doc_id, source, size): ``source_size``, ``target``, ``copies`` and ``taken``."""
+        taken = (or_zero("row.size") * F.col("copies")).alias("taken")
+        decided = self._with_copies(sizes.select("doc_id", "source", "size"))
+        return decided.select("row.*", "source_size", "target", "copies", taken)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` (doc_id, source) with all their columns, each as often as the mix takes it."""
@@ -70,7 +71,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, scale: float, max_passes: flo
     Rows of a source that share an id, or lack one, all count and are taken equally often. Other columns are
     ignored, and no rows give an empty mix. ``sizes`` is read several times, so materialise a costly one.
     """
-    hashed = sizes.select(_source_key(), _hash(seed), F.coalesce("size", F.lit(0)).alias("size"))
+    hashed = sizes.select(_source_key(), _hash(seed), or_zero("size").alias("size"))
     per_source = hashed.groupBy("key").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialise(per_source.join(given, "key", "left").fillna({"weight": 0.0}))

@@ -16,11 +16,14 @@ from martwright.llm import queries
 from martwright.llm.license_texts import PHRASES
 from martwright.llm.queries import read_table
 from martwright.llm.tokens import vocabulary_file
+from martwright.session import run_together
 from martwright.statements import standalone_sql
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.llm import test_licenses, test_near_copies
 from tests.llm.corpora import documents, edited, prose
 from tests.llm.test_packing import checked_sequences
+from tests.test_plans import explain
+from tests.test_retries import lose_executor_state
 
 QUERIES = {
     query.__name__: query
@@ -45,6 +48,15 @@ def docs(spark, sample):
     return sorted(read_table(spark, sample, "documents").collect())
 
 
+@pytest.fixture(scope="module")
+def first_results(spark, data_dir):
+    def run(name):
+        result = QUERIES[name](spark, str(data_dir / "sf0.001"))
+        return name, (result, rows_of(result))
+
+    return dict(run_together(spark, run, QUERIES.keys() - {"run"}))
+
+
 def checksum(ids):
     return zlib.crc32(b"".join(token.to_bytes(4, "little") for token in ids))
 
@@ -64,6 +76,23 @@ def test_empty_tables_give_no_rows(spark, sample, tmp_path, side_by_side, name):
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "run"])
+def test_a_result_is_the_same_after_every_shuffle_output_is_lost(spark, first_results, name):
+    result, rows = first_results[name]
+    lose_executor_state(spark)
+    assert rows_of(result) == rows
+
+
+def test_no_step_is_a_cross_join_and_the_mix_runs_no_python(spark, sample, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(explain(rows)) or checkpoint(rows))
+    plans.append(explain(queries.source_mix(spark, sample)))
+    assert not re.search("Python|Pandas|Arrow", "".join(plans))
+    plans += [explain(query(spark, sample)) for query in (queries.near_duplicates, queries.embedding_duplicates)]
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|collect_list", "".join(plans))
+
+
 def test_the_mix_meets_every_target(spark, sample):
     sources = defaultdict(list)
     for row in queries.source_mix(spark, sample).collect():
