@@ -28,21 +28,20 @@ _EXACT = "decimal(38, 14)"
 def monthly_recurring_revenue(subscriptions: DataFrame, before: date) -> DataFrame:
     """Per currency and UTC month, the subscriptions that started, ended and still ran at its end, and their value.
 
-    ``subscriptions`` has each ``record`` as JSON text. Months run from a currency's first start to the
+    ``subscriptions`` has each ``entry`` as a variant. Months run from a currency's first start to the
     last that ends before the given day. Unpaid subscriptions are left out, as are those without a whole
     number for their start or that end before it. Currencies are never converted.
     """
     horizon = before.replace(day=1)
-    start, end = (plain_value("node", path, "bigint") for path in ("$.start_date", "$.ended_at"))
-    currency = F.try_variant_get("node", "$.currency", "string")
-    is_unpaid = plain_value("node", "$.status", "string").isin(*UNPAID_STATUSES)
-    value = or_zero(F.aggregate(F.try_variant_get("node", "$.items.data", "array<variant>"), F.lit(0.0), _add_item))
+    start, end = (plain_value("entry", path, "bigint") for path in ("$.start_date", "$.ended_at"))
+    currency = F.try_variant_get("entry", "$.currency", "string")
+    is_unpaid = plain_value("entry", "$.status", "string").isin(*UNPAID_STATUSES)
+    value = or_zero(F.aggregate(F.try_variant_get("entry", "$.items.data", "array<variant>"), F.lit(0.0), _add_item))
     events = F.array(
         F.struct(named(second=start, is_start=F.lit(True))), F.struct(named(second=end, is_start=F.lit(False)))
     )
     changes = materialise(
-        subscriptions.select(F.parse_json("record").alias("node"))
-        .where(start.isNotNull() & ~F.coalesce(is_unpaid | (end < start), F.lit(False)))
+        subscriptions.where(start.isNotNull() & ~F.coalesce(is_unpaid | (end < start), F.lit(False)))
         .select(*named(currency=currency, value=value.cast(_EXACT)), F.inline(events))
         .where(F.col("second") < int(day_start(horizon).timestamp()))
         .groupBy("currency", F.trunc(utc_date(from_epoch_seconds("second")), "month").alias("month"), "is_start")

@@ -94,7 +94,7 @@ def parsed_pages(responses: DataFrame) -> DataFrame:
 
 
 def snapshot_records(pages: DataFrame) -> DataFrame:
-    """Per ``feed``, ``loaded_at`` and ``id``, the whole ``record`` as JSON text; of repeats, the last.
+    """Per ``feed``, ``loaded_at`` and ``id``, the last ``entry``, whole, and its JSON text as ``record``.
 
     An entry is skipped unless it is an object whose id is an integer or a text that is not empty.
     """
@@ -104,9 +104,8 @@ def snapshot_records(pages: DataFrame) -> DataFrame:
         pages.select("feed", "loaded_at", "response_id", F.posexplode("entries").alias("entry_index", "entry"))
         .withColumn("id", evaluated_once(F.when(is_valid, key.cast("string"))))
         .where(is_filled("id"))
-        .withColumn("record", F.to_json("entry"))
     )
-    return last_entry_per_key(records.drop("entry"), "feed", "loaded_at", "id")
+    return last_entry_per_key(records, "feed", "loaded_at", "id").withColumn("record", F.to_json("entry"))
 
 
 def latest_records(pages: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def load_side_resources(store: TableStore, responses: DataFrame) -> None:
     says nothing about its records.
     """
     pages = parsed_pages(responses)
-    records = materialise(latest_records(pages))
+    records = materialise(latest_records(pages).drop("entry"))
     # One row per resource at most.
     answered = sorted(row.feed for row in pages.where(F.isnotnull("entries")).select("feed").distinct().collect())
     tables = {UNUSABLE: pages.where(F.isnull("entries")).drop("entries").withColumn("kind", fault_kind())}
