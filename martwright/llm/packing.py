@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Batches, offsets_of, ranges, to_binary
 from martwright.llm.frames import SALT, hot_keys, map_batches, readable_text, with_salt
-from martwright.llm.tokens import encode_batches, share_vocabulary
+from martwright.llm.tokens import share_encoder
 from martwright.sources.scratch import materialise
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
@@ -37,10 +37,10 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
     a document's last piece are full, and a null or empty text is one piece of one id. Every row counts,
     also with a repeated or null id. Other columns are ignored.
     """
-    shared = share_vocabulary(docs.sparkSession, vocabulary)
+    encoder = share_encoder(docs.sparkSession, vocabulary, end_id)
 
     def cut(batches: Batches) -> Batches:
-        for doc_ids, ids, offsets in encode_batches(batches, shared.value, end_id):
+        for doc_ids, ids, offsets in encoder.value.encode(batches):
             counts = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(counts)), counts)
             pieces = ranges(np.zeros_like(counts), counts)

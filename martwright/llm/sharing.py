@@ -14,12 +14,12 @@ class Shared(Generic[Value]):
     """A broadcast that brings the value's class along, which a plain one expects to be installed."""
 
     def __init__(self, spark: SparkSession, value: Value) -> None:
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-        self._value: Value | None = None
+        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
     @property
     def value(self) -> Value:
-        """The value, unpacked on first use in each task."""
-        if self._value is None:
-            self._value = cloudpickle.loads(self._pickled.value)
-        return self._value
+        """The value. A worker process unpacks it once and keeps it for all its tasks that use it."""
+        parcel = self._broadcast.value
+        if "unpacked" not in parcel:
+            parcel["unpacked"] = cloudpickle.loads(parcel["pickled"])
+        return parcel["unpacked"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.json_text import typed_literal
 from martwright.llm.arrays import Batches
 from martwright.llm.frames import map_batches, readable_text, shard_count
-from martwright.llm.tokens import encode_batches, share_vocabulary
+from martwright.llm.tokens import share_encoder
 from martwright.operators.ranges import RANGE, sorted_ranges
 
 SCHEMA = "doc_id bigint, n_tokens bigint, token_ids array<int>"
@@ -49,10 +49,10 @@ def write_token_files(
     first; rows that share an id are all written, side by side. Other columns are ignored, and no rows
     give a folder that reads as empty. An existing ``target`` is an error and is left alone.
     """
-    shared = share_vocabulary(docs.sparkSession, vocabulary)
+    encoder = share_encoder(docs.sparkSession, vocabulary, end_id)
 
     def encode(batches: Batches) -> Batches:
-        for doc_ids, ids, offsets in encode_batches(batches, shared.value, end_id):
+        for doc_ids, ids, offsets in encoder.value.encode(batches):
             token_ids = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets), "token_ids": token_ids})
 

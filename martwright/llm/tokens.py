@@ -1,6 +1,6 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library.
 
-Most tokenizers split a text into words before they merge anything, and most words repeat. A task
+Most tokenizers split a text into words before they merge anything, and most words repeat. A worker
 therefore cuts its texts where the tokenizer would, encodes each distinct fragment once, and puts the
 ids together with NumPy. The ids are those of the whole text, at a fraction of the cost.
 """
@@ -10,15 +10,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import pairwise, product
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from martwright.llm.arrays import from_binary, offsets_of, ranges, text_chunks, to_binary
+from martwright.llm.arrays import Batches, from_binary, offsets_of, ranges, text_chunks, to_binary
+from martwright.llm.sharing import Shared
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
@@ -37,33 +36,25 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send the vocabulary, a few megabytes, to the executors, which need not see its file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
-def encode_batches(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For batches of doc_id and text: document ids, token ids and offsets. Each text ends in ``end_id``."""
-    encoder = _Encoder(vocabulary)
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        ids, offsets = encoder.encode(chunk["text"])
-        yield chunk["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-
-class _Encoder:
+class Encoder:
     """A tokenizer with a bounded memory of fragments. The strings of special tokens are ordinary text."""
 
-    def __init__(self, vocabulary: str) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._end_id = tokenizer, end_id
         self._known: dict[str, bytes] = {}
-        self._may_cut = self._splits_at_cuts()
+        self._may_cut = _splits_at_cuts(tokenizer)
+
+    def encode(self, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For batches of doc_id and text: document ids, token ids and offsets. Each text ends in the end id."""
+        # Pickling forgets this option.
+        self._tokenizer.encode_special_tokens = True
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            ids, offsets = self._encode_texts(chunk["text"])
+            yield chunk["doc_id"], np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = from_binary(texts)
         is_cut = _word_cuts(data) if self._may_cut else np.zeros(len(data) + 1, np.bool_)
         is_cut[bounds] = True
@@ -94,21 +85,25 @@ class _Encoder:
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1)) * TOKEN.itemsize
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
-    def _splits_at_cuts(self) -> bool:
-        """Whether the tokenizer finds the same words in a text as in its fragments. If not, texts stay whole."""
-        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        if splitter is None:
-            return False
-
-        def words(text: str) -> list[str]:
-            return [
-                word
-                for word, _ in splitter.pre_tokenize_str(text if normaliser is None else normaliser.normalize_str(text))
-            ]
-
-        probe = _PROBE.encode()
-        cuts = [0, *np.flatnonzero(_word_cuts(np.frombuffer(probe, np.uint8))), len(probe)]
-        return words(_PROBE) == [word for start, end in pairwise(cuts) for word in words(probe[start:end].decode())]
+
+def share_encoder(spark: SparkSession, vocabulary: str, end_id: int) -> Shared[Encoder]:
+    """Send the vocabulary, a few megabytes, to the executors, which need not see its file."""
+    return Shared(spark, Encoder(Tokenizer.from_file(vocabulary), end_id))
+
+
+def _splits_at_cuts(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer finds the same words in a text as in its fragments. If not, texts stay whole."""
+    has_added_words = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or has_added_words:
+        return False
+
+    def words(text: str) -> list[str]:
+        normalised = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    probe = _PROBE.encode()
+    cuts = [0, *np.flatnonzero(_word_cuts(np.frombuffer(probe, np.uint8))), len(probe)]
+    return words(_PROBE) == [word for start, end in pairwise(cuts) for word in words(probe[start:end].decode())]
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:

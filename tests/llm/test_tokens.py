@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
 from martwright.llm.token_files import read_token_files, with_starts, write_token_files
-from martwright.llm.tokens import encode_batches, vocabulary_file
+from martwright.llm.tokens import Encoder, vocabulary_file
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose
 
@@ -26,7 +26,7 @@ def assert_encodes_like_whole_texts(tokenizer):
     draw = Random(0)
     texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 25))) for _ in range(3000)]
     batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(max_chunksize=500)
-    encoded = encode_batches(iter(batches), tokenizer.to_str(), end_id=2)
+    encoded = Encoder(Tokenizer.from_str(tokenizer.to_str()), end_id=2).encode(iter(batches))
     tokenizer.encode_special_tokens = True
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
     assert [ids[start:end].tolist() for _, ids, offsets in encoded for start, end in pairwise(offsets)] == expected
