@@ -27,7 +27,9 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binar
 
 # A partition with a gap offers up to this share of its pieces for exchange.
 EXCHANGE_SHARE = 0.5
+
 _ROUNDING_STEPS = 20
+_PIECE_KEY = ["doc_id", "piece"]
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
@@ -66,11 +68,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000
     these names. Equal lengths are placed in the order of id and piece, so reruns agree; repeated rows
     are all placed, and no rows give no rows.
     """
-    wrapped = pieces.select("doc_id", "piece", F.col("length").cast("long"), F.struct("*").alias("row"))
-    stored = materialise(wrapped.withColumn("serial", F.monotonically_increasing_id()))
-    waiting = with_salt(stored, hot_keys(stored, ["doc_id", "piece"]), ["doc_id", "piece"], "serial").drop("serial")
-    unplaced = F.lit(None).cast("long")
-    waiting = waiting.withColumns({"sequence_id": unplaced, "offset": unplaced})
+    numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
+    stored = materialise(numbered)
+    # Only these few numbers are packed; whatever else a row holds joins them at the end.
+    sizes = stored.select("serial", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("length"))
+    unplaced = dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))
+    waiting = with_salt(sizes, hot_keys(sizes, _PIECE_KEY), _PIECE_KEY, "serial").withColumns(unplaced)
 
     settled, count = [], stored.count()
     for attempt in range(exchanges + 1):
@@ -81,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000
         if partitions == 1 or not (count := waiting.count()):
             break
     added = ["sequence_id", "offset", "certified"]
-    placed = reduce(DataFrame.unionByName, settled, waiting)
+    placed = stored.join(reduce(DataFrame.unionByName, settled, waiting), "serial")
     return placed.withColumn("row", F.col("row").dropFields(*added)).select("row.*", *added)
 
 
@@ -163,9 +166,9 @@ def _pack_partitions(pieces: DataFrame, capacity: int, partitions: int, attempt:
         }
         return pa.table({name: table[name] for name in carried} | placement)
 
-    carried = ["doc_id", "piece", "length", "row"]
+    carried = ["serial", *_PIECE_KEY, "length"]
     schema = pieces.selectExpr(*carried, "sequence_id", "offset", "true AS certified", "true AS offered").schema
-    unit = F.xxhash64("sequence_id") if attempt else F.xxhash64("doc_id", "piece", SALT)
+    unit = F.xxhash64("sequence_id") if attempt else F.xxhash64(*_PIECE_KEY, SALT)
     dealt = pieces.withColumn("partition", F.pmod(unit, F.lit(partitions)))
     return dealt.groupBy("partition").applyInArrow(pack, schema)
 
