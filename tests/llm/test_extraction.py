@@ -85,7 +85,7 @@ def test_mismatches_become_slots_options_and_repeats():
     assert Term.from_json(wrapper.to_json()) == wrapper
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(st.text("1234", max_size=6), min_size=1, max_size=3), min_size=1, max_size=3))
 def test_merged_wrappers_match_every_page_that_they_came_from(parts):
     wrapper = merged(wrapper_of("".join(f"<h{level}></h{level}>" for level in page) for page in part) for part in parts)

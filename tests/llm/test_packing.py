@@ -41,7 +41,7 @@ def checked_sequences(placed, capacity):
     return len(sequences)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(
     st.integers(1, 30).flatmap(
         lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), min_size=1, max_size=8))

@@ -22,7 +22,7 @@ def assert_one_to_one(hashes, offsets, expected):
     assert len(set(zip(hashes.tolist(), values))) == len(set(values)) == len(set(hashes.tolist()))
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(TEXTS, st.sampled_from(list(PATTERNS)), st.integers(1, 5))
 def test_hashes_are_equal_exactly_where_words_and_shingles_are(texts, table, width):
     expected = [re.findall(PATTERNS[table], ascii_lower(text)) for text in texts]
