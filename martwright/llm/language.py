@@ -1,8 +1,8 @@
 """Language identification with one Kneser-Ney character model per language.
 
 A text gets the language under whose model it has the lowest cross-entropy per character. It is
-rejected when that is still further above the language's usual one than held-back texts of the
-language come. Models see lower-case letters and their marks; any run of other characters is one space.
+rejected if even that exceeds the language's usual value by more than nearly all held-back texts of the
+language do. Models see lower-case letters and their marks; any run of other characters is one space.
 """
 
 from __future__ import annotations
@@ -106,9 +106,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     are not rejected. Rows with a repeated or null id are scored like any other, other columns are
     ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", _prediction(docs.sparkSession, models).alias("prediction")).select(
-        "doc_id", "prediction.*"
-    )
+    predicted = docs.select("doc_id", _prediction(docs.sparkSession, models).alias("prediction"))
+    return predicted.select("doc_id", "prediction.*")
 
 
 def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -122,7 +121,7 @@ def _prediction(spark: SparkSession, models: LanguageModels) -> Column:
 
     @F.arrow_udf(_PREDICTION)
     def classify(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})])
+        chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
         return pa.concat_arrays([shared.value.classify(chunk["text"]) for chunk in chunks])
 
     return classify(readable_text())
