@@ -6,6 +6,7 @@ All but the last return rows with the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from martwright.llm.language import drop_rejected, train_language_models
 from martwright.llm.mixing import word_sizes
 from martwright.llm.near_copies import drop_near_copies
 from martwright.llm.queries import read_table, standard_mix, standard_packing
+from martwright.session import build_session
 from martwright.sources.scratch import shared_folder
 
 
@@ -67,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.folder, options.target)

@@ -52,7 +52,8 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_l
     prefixes = shared_prefixes(texts, distinct, common, width, percent)
     grouped = materialise(prefixes.withColumn("group", F.xxhash64("size", "shared", "prefix")))
     members = materialise(_with_blocks(grouped, block_load))
-    shingles = materialise(shingle_sets(maybe_among(texts, members), width))
+    candidates = maybe_among(texts, members).join(members, "doc_id", "left_semi")
+    shingles = materialise(shingle_sets(candidates, width))
     roots = components(_links_within_blocks(members, shingles, percent))
     further = _links_between_blocks(_with_labels(members, roots), shingles, percent)
     if not further.isEmpty():

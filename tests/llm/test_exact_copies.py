@@ -9,7 +9,8 @@ from tests.llm.corpora import documents
 
 def test_only_identical_texts_are_copies(spark, as_on_a_cluster):
     long = "word " * 400_000
-    texts = [None, "", " ", "abc", "abd", "Abc", "abc", "é", "é", long + "a", long + "b", long + "a", *["hot"] * 900]
+    texts = [None, "", " ", "abc", "abd", "Abc", "abc", "é", "e\u0301"]
+    texts += [long + "a", long + "b", long + "a", *["hot"] * 900]
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):
         groups[text or ""].append(doc_id)

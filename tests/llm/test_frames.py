@@ -3,6 +3,7 @@
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from martwright.llm.frames import (
     SALT,
     enrich,
     hot_keys,
+    map_batches,
     maybe_among,
     one_row_per_id,
     with_salt,
@@ -59,3 +61,16 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(spark):
     expected = least_reachable({node for link in links for node in link}, links)
     found = components(frame(spark, LINKS, links).repartition(7))
     assert_rows(found, [(node, root) for node, root in expected.items() if node != root])
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_names_a_size(spark):
+    def largest_batch(session):
+        texts = session.range(0, 100, 1, 1).selectExpr("repeat('x', 200000) AS text")
+        sizes = map_batches(
+            texts, lambda batches: (pa.record_batch({"n": [len(part)]}) for part in batches), "n bigint"
+        )
+        return max(row.n for row in sizes.collect())
+
+    named = spark.newSession()
+    named.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert largest_batch(spark.newSession()) < 25 and largest_batch(named) == 100

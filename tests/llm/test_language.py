@@ -66,7 +66,7 @@ def test_odd_texts(spark, models):
     draw = Random(2)
     shouted = prose(draw, 30, "south").upper().replace(" ", "!! 42 ")
     mostly_east = f"{prose(draw, 60_000)} {prose(draw, 200_000, 'east')}"
-    docs = documents(spark, [(0, None), (1, ""), (2, "12 + ́🌿"), (3, shouted), (3, shouted), (None, mostly_east)])
+    docs = documents(spark, [(0, None), (1, ""), (2, "12 + \u0301🌿"), (3, shouted), (3, shouted), (None, mostly_east)])
     predictions = identify_languages(docs, models)
     unknown = [(key, "und", 0.0, True) for key in range(3)]
     expected = [*unknown, *[(3, "south", 1.0, False)] * 2, (None, "east", 1.0, True)]

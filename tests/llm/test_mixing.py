@@ -20,8 +20,8 @@ def test_sizes_count_runs_between_ascii_white_space(spark):
 
 
 def test_weights_follow_code_points_with_null_last(spark):
-    sources = frame(spark, "source string", [("b",), (None,), ("B",), ("",), ("🌿",), ("￮",), ("b",)])
-    expected = [("", 3.0), ("B", 1.0), ("b", 2.0), ("￮", 3.0), ("🌿", 1.0), (None, 2.0)]
+    sources = frame(spark, "source string", [("b",), (None,), ("B",), ("",), ("🌿",), ("\uffee",), ("b",)])
+    expected = [("", 3.0), ("B", 1.0), ("b", 2.0), ("\uffee", 3.0), ("🌿", 1.0), (None, 2.0)]
     assert_rows(cycle_weights(sources, (3, 1, 2)), expected)
 
 
