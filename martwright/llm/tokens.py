@@ -27,6 +27,9 @@ _REMEMBERED_FRAGMENTS = 400_000
 _REMEMBERED_LENGTH = 40
 _FRAGMENTS_PER_CALL = 256
 
+# A code point that Unicode reserves for use inside programs.
+_SEPARATOR = "\uffff"
+
 # Every sequence of four of the kinds of character that tokenizers tell apart.
 _PROBE = "".join(map("".join, product("sA1.'é \n", repeat=4)))
 
@@ -42,14 +45,16 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.add_special_tokens([_SEPARATOR])
         self._tokenizer, self._end_id = tokenizer, end_id
+        self._special_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._may_cut = _splits_at_cuts(tokenizer)
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For batches of doc_id and text: document ids, token ids and offsets. Each text ends in the end id."""
-        # Pickling forgets this option.
-        self._tokenizer.encode_special_tokens = True
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids, offsets = self._encode_texts(chunk["text"])
             yield chunk["doc_id"], np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
@@ -80,10 +85,19 @@ class Encoder:
         return encoded
 
     def _encode_each(self, fragments: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1)) * TOKEN.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        """One text with separators is far cheaper than many texts, but will not do if it spells a special token."""
+        spelled = "".join(fragments)
+        if not self._may_cut or any(token in spelled for token in self._special_tokens):
+            return [ids.tobytes() for ids in self._call(fragments, special_as_text=True)]
+        (ids,) = self._call([_SEPARATOR.join(fragments)], special_as_text=False)
+        # No real id ends in the byte FF, so the bytes split only where a separator begins.
+        ids[ids == self._tokenizer.token_to_id(_SEPARATOR)] = np.iinfo(TOKEN).max
+        return ids.tobytes().split(b"\xff" * TOKEN.itemsize)
+
+    def _call(self, texts: list[str], special_as_text: bool) -> list[np.ndarray]:
+        self._tokenizer.encode_special_tokens = special_as_text
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN) for encoding in encodings]
 
 
 def share_encoder(spark: SparkSession, vocabulary: str, end_id: int) -> Shared[Encoder]:
@@ -93,7 +107,8 @@ def share_encoder(spark: SparkSession, vocabulary: str, end_id: int) -> Shared[E
 
 def _splits_at_cuts(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer finds the same words in a text as in its fragments. If not, texts stay whole."""
-    has_added_words = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+    added = tokenizer.get_added_tokens_decoder().values()
+    has_added_words = any(token.normalized or not token.special for token in added)
     if tokenizer.pre_tokenizer is None or has_added_words:
         return False
 

@@ -16,15 +16,17 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose
 
 PARTS = [
-    *("the", "It", "s", "'s", "'ll", "'", "7", "42", ".", ",", "!!", "$", "/", "_", "<|endoftext|>", "\0"),
-    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x85", " ", "　", "\x1c"),
-    *("é", "é", "́", "̸", "İ", "ΟΣ", "日本", "🌿", "×", "￿", "\U0010ffff"),
+    *("the", "It", "s", "'s", "'ll", "'", "7", "42", ".", ",", "!!", "$", "/", "_", "\0"),
+    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x85", "\u2003", "\u3000", "\x1c"),
+    *("é", "e\u0301", "\u0301", "\u0338", "İ", "ΟΣ", "日本", "🌿", "×", "\U0010ffff"),
 ]
+SPECIAL_STRINGS = ["<|endoftext|>", "\uffff"]
 
 
 def assert_encodes_like_whole_texts(tokenizer):
     draw = Random(0)
-    texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 25))) for _ in range(3000)]
+    pools = [PARTS] * 2500 + [PARTS + SPECIAL_STRINGS] * 500
+    texts = ["".join(draw.choices(pool, k=draw.randint(0, 25))) for pool in pools]
     batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(max_chunksize=500)
     encoded = Encoder(Tokenizer.from_str(tokenizer.to_str()), end_id=2).encode(iter(batches))
     tokenizer.encode_special_tokens = True
