@@ -2,8 +2,11 @@
 
 Identical vectors collapse into one with a weight. Every other vector lives in its nearest cell and
 visits those of its next nearest that have a higher number, so a pair is met at most once. A crowded
-cell is cut into tiles of bounded size. A tile is one matrix product, and returns link counts and a
-spanning forest instead of pairs.
+cell is cut into tiles of bounded size, each of which is one matrix product.
+
+Vectors first travel rounded to a byte per component, which is enough to prove most visits fruitless.
+Only the others are made again with the whole vector, and return link counts and a spanning forest
+instead of pairs.
 """
 
 from __future__ import annotations
@@ -15,12 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from martwright.functions.columns import named, or_zero
-from martwright.llm.arrays import Batches, offsets_of, ranges
+from martwright.llm.arrays import Batches, from_binary, offsets_of, ranges, to_binary
 from martwright.llm.components import components, least_labels
-from martwright.llm.frames import enrich, one_row_per_id, salted_join
+from martwright.llm.frames import enrich, map_batches, maybe_among, one_row_per_id, salted_join, without_ids
 from martwright.llm.multi_index import MultiIndex, fit_multi_index
 from martwright.llm.sharing import Shared
 from martwright.sources.scratch import materialise
@@ -30,6 +32,9 @@ MAX_CODEWORDS = 16_384
 SAMPLES_PER_CODEWORD = 8
 
 _VECTORS_PER_STEP = 1024
+_LARGEST_CODE = 127
+_ARITHMETIC_SLACK = 1e-9
+_STOP = ["cell", "is_host", "at_home"]
 
 
 def find_near_vectors(
@@ -58,26 +63,27 @@ def find_near_vectors(
     rows = _identified(vectors)
     # Two 64-bit hashes, so that different vectors do not collide at any size.
     digest = F.when(_is_usable(), F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))).alias("digest")
-    distinct = materialise(
-        rows.where(_is_usable())
-        .groupBy(digest)
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("embedding").alias("embedding"))
-    )
+    digests = materialise(rows.select("vec_id", digest))
+    distinct = materialise(digests.dropna().groupBy("digest").agg(*named(node=F.min("vec_id"), weight=F.count("*"))))
     copies = F.col("weight") - 1
     classes = distinct.select("digest", *named(root="node", n_links=copies))
     if (count := distinct.count()) > 1:
-        sample = distinct.orderBy("digest").limit(sample_rows).select("embedding").toArrow()["embedding"]
+        points = rows.withColumnRenamed("vec_id", "node")
+        sample = _draw_sample(points, distinct, sample_rows)
         codewords = min(math.ceil(math.sqrt(count / cell_rows)), MAX_CODEWORDS, -(-len(sample) // SAMPLES_PER_CODEWORD))
         usual_length = max(2, pc.mode(pc.list_value_length(sample))[0]["mode"].as_py())
         index = fit_multi_index(_units(sample, usual_length), codewords, threshold, recall, seed)
-        found = materialise(_verify_tiles(_deal_tiles(_with_cells(distinct, index), tile_rows), threshold))
+        left_out = digests.select(F.col("vec_id").alias("node")).join(distinct, "node", "left_anti")
+        coded = _coded_stops(without_ids(points, left_out, "node"), index)
+        promising = materialise(_screen_tiles(_deal_tiles(coded, tile_rows), threshold).join(distinct, "node"))
+        found = materialise(_verify_tiles(_deal_tiles(_whole_stops(points, promising), tile_rows), threshold))
         classes = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components(found), "node", "left")
             .select("digest", *named(root=F.coalesce("root", "node"), n_links=or_zero("links") + copies))
         )
     component = F.coalesce("root", "vec_id")
-    return salted_join(materialise(rows.select("vec_id", digest)), classes, ["digest"], "vec_id", "left").select(
+    return salted_join(digests, classes, ["digest"], "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -96,7 +102,7 @@ def measure_recall(
     is_query = F.col("vec_id") % query_every == 0
     # All rows live in cell 1, and the queries visit it.
     roles = F.when(is_query, F.lit([True, False])).otherwise(F.lit([True]))
-    placed = rows.select("embedding", *named(node="vec_id", cell=F.lit(1), is_host=F.explode(roles)))
+    placed = rows.select("embedding", _length(), *named(node="vec_id", cell=F.lit(1), is_host=F.explode(roles)))
 
     def count(tile: pa.Table) -> pa.Table:
         guests, hosts, cosines = _tile_cosines(tile)
@@ -118,9 +124,22 @@ def _is_usable() -> Column:
     return (largest > 0) & (largest < math.inf) & ~F.exists("embedding", F.isnull)
 
 
-def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
-    """One row per vector and ``cell`` that it visits, its own (``at_home``) included, and one as a host of its own."""
-    shared = Shared(distinct.sparkSession, index)
+def _length() -> Column:
+    return F.size("embedding").alias("length")
+
+
+def _draw_sample(points: DataFrame, distinct: DataFrame, sample_rows: int) -> pa.ChunkedArray:
+    """The distinct vectors with the least digests, in an order that does not depend on the partitions."""
+    chosen = points.join(F.broadcast(distinct.orderBy("digest").limit(sample_rows)), "node", "left_semi")
+    return chosen.withColumn("hash", F.xxhash64("embedding")).toArrow().sort_by("hash")["embedding"]
+
+
+def _coded_stops(points: DataFrame, index: MultiIndex) -> DataFrame:
+    """One row per vector and ``cell`` that it visits, its own (``at_home``) included, and one as a host of its own.
+
+    Each carries the vector as a ``code`` of one signed byte per component.
+    """
+    shared = Shared(points.sparkSession, index)
 
     def locate(batches: Batches) -> Batches:
         length = shared.value.first.shape[1] + shared.value.second.shape[1]
@@ -130,13 +149,20 @@ def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
                 cells = shared.value.nearest_cells(_units(part["embedding"], length))
                 onward = cells >= cells[:, :1]
                 visited = pa.ListArray.from_arrays(offsets_of(onward.sum(axis=1)), cells[onward])
-                yield part.append_column("cells", visited)
+                values, offsets = _scaled(part["embedding"])
+                codes = to_binary(np.rint(values * _LARGEST_CODE).astype(np.int8), offsets)
+                yield pa.record_batch({"node": part["node"], "code": codes, "cells": visited})
+
+    located = materialise(map_batches(points, locate, "node bigint, code binary, cells array<int>"))
+    stops = located.select("*", F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("stop", "cell"))
+    roles = named(is_host=F.col("stop") == 0, at_home=F.col("stop") == 1)
+    return stops.select("node", "code", F.octet_length("code").alias("length"), "cell", *roles)
 
-    carried = ["node", "weight", "embedding"]
-    schema = distinct.select(*carried).schema.add("cells", ArrayType(IntegerType()))
-    located = materialise(distinct.select(*carried).mapInArrow(locate, schema))
-    stops = located.select(*carried, F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("stop", "cell"))
-    return stops.select(*carried, "cell", (F.col("stop") == 0).alias("is_host"), (F.col("stop") == 1).alias("at_home"))
+
+def _whole_stops(points: DataFrame, promising: DataFrame) -> DataFrame:
+    """One row for each of the ``stops`` of a promising node, with its ``weight`` and whole ``embedding``."""
+    whole = materialise(maybe_among(points, promising, "node").join(promising, "node"))
+    return whole.select("node", "weight", "embedding", _length(), F.inline("stops"))
 
 
 def _deal_tiles(placed: DataFrame, tile_rows: int) -> GroupedData:
@@ -149,7 +175,29 @@ def _deal_tiles(placed: DataFrame, tile_rows: int) -> GroupedData:
     for name, is_own_side in (("host_slices", F.col("is_host")), ("guest_slices", ~F.col("is_host"))):
         own, every = F.array(F.pmod(F.xxhash64("node"), F.col(name))), F.sequence(F.lit(0), F.col(name) - 1)
         dealt = dealt.withColumn(name, F.explode(F.when(is_own_side, own).otherwise(every)))
-    return dealt.withColumn("length", F.size("embedding")).groupBy("cell", "host_slices", "guest_slices", "length")
+    return dealt.groupBy("cell", "host_slices", "guest_slices", "length")
+
+
+def _screen_tiles(tiles: GroupedData, threshold: float) -> DataFrame:
+    """Per ``node``, the ``stops`` at which it may have a link, whatever the rounding of the codes has hidden."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        is_host = tile["is_host"].to_numpy()
+        codes = from_binary(tile["code"], "i1")[0].reshape(len(tile), -1).astype(np.float64)
+        norms = np.linalg.norm(codes, axis=1, keepdims=True)
+        units = codes / norms
+        # No component is off by more than a half, which bounds the angle between a vector and its code.
+        errors = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1))
+        widest = np.minimum(math.acos(threshold) + errors[~is_host] + errors[is_host].max(initial=0), math.pi)
+        guests, hosts = _sides(tile)
+        may_link = units[~is_host] @ units[is_host].T >= np.cos(widest) - _ARITHMETIC_SLACK
+        may_link &= ~_is_met_twice(guests, hosts)
+        kept = [guests.filter(may_link.any(axis=1)), hosts.filter(may_link.any(axis=0))]
+        return pa.concat_tables(kept).select(["node", *_STOP])
+
+    screened = tiles.applyInArrow(screen, "node bigint, cell int, is_host boolean, at_home boolean")
+    # A node has at most one stop more than the index has probes.
+    return screened.groupBy("node").agg(F.collect_set(F.struct(*_STOP)).alias("stops"))
 
 
 def _verify_tiles(tiles: GroupedData, threshold: float) -> DataFrame:
@@ -158,8 +206,7 @@ def _verify_tiles(tiles: GroupedData, threshold: float) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         guests, hosts, cosines = _tile_cosines(tile)
         guest_ids, host_ids = guests["node"].to_numpy(), hosts["node"].to_numpy()
-        is_met_twice = guests["at_home"].to_numpy()[:, None] & (guest_ids[:, None] >= host_ids)
-        guest, host = np.nonzero((cosines >= threshold) & ~is_met_twice)
+        guest, host = np.nonzero((cosines >= threshold) & ~_is_met_twice(guests, hosts))
         nodes, places = np.unique(np.concatenate([guest_ids, host_ids]), return_inverse=True)
         one, other = places[guest], places[len(guests) + host]
         links = np.zeros(len(nodes), np.int64)
@@ -171,19 +218,32 @@ def _verify_tiles(tiles: GroupedData, threshold: float) -> DataFrame:
     return tiles.applyInArrow(verify, "node bigint, root bigint, links bigint")
 
 
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tile.filter(pc.invert(tile["is_host"])), tile.filter(tile["is_host"])
+
+
+def _is_met_twice(guests: pa.Table, hosts: pa.Table) -> np.ndarray:
+    """Marks a vector with itself, and one of the two meetings of vectors that live in the same cell."""
+    return guests["at_home"].to_numpy()[:, None] & (guests["node"].to_numpy()[:, None] >= hosts["node"].to_numpy())
+
+
 def _tile_cosines(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
-    guests, hosts = tile.filter(pc.invert(tile["is_host"])), tile.filter(tile["is_host"])
+    guests, hosts = _sides(tile)
     length = tile["length"][0].as_py()
     return guests, hosts, _units(guests["embedding"], length) @ _units(hosts["embedding"], length).T
 
 
+def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of usable vectors, each divided by its largest component so that no square overflows."""
+    values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
+    offsets = offsets_of(pc.list_value_length(vectors).to_numpy())
+    return values / np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), np.diff(offsets)), offsets
+
+
 def _units(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """Usable vectors scaled to norm 1, as a matrix cut or filled with zeros to ``length`` columns."""
-    values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
-    lengths = pc.list_value_length(vectors).to_numpy()
-    starts = offsets_of(lengths)[:-1]
-    # Dividing by the largest component first keeps the squares from overflowing.
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values, offsets = _scaled(vectors)
+    starts, lengths = offsets[:-1], np.diff(offsets)
     values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
     matrix = np.zeros((len(lengths), length))
     matrix[np.arange(length) < lengths[:, None]] = values[ranges(starts, np.minimum(lengths, length))]

@@ -57,6 +57,26 @@ def test_a_fine_grid_reaches_its_recall_and_invents_no_link(spark, cloud):
     )
 
 
+def test_rounding_to_bytes_decides_no_link(spark):
+    random = np.random.default_rng(1)
+    # One large component makes the codes of the others coarse.
+    bases, aside = random.normal(size=(2, 200, 48)) + 9 * np.eye(48)[random.integers(48, size=(2, 200))]
+    bases /= np.linalg.norm(bases, axis=1, keepdims=True)
+    aside -= (aside * bases).sum(axis=1, keepdims=True) * bases
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosines = 0.95 + np.resize([1e-10, -1e-10], (200, 1))
+    units = np.vstack([bases, cosines * bases + np.sqrt(1 - cosines**2) * aside])
+    exact = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert exact.tolist() == [1, 0] * 200
+    found = find_near_vectors(vectors_of(spark, enumerate(units.tolist())), cell_rows=10_000, tile_rows=150)
+    assert [row.n_links for row in sorted(found.collect())] == exact.tolist()
+
+
+def test_vectors_without_any_candidate(spark):
+    found = find_near_vectors(vectors_of(spark, enumerate(np.eye(4).tolist())))
+    assert_rows(found, [(key, 0, key, True) for key in range(4)])
+
+
 def test_odd_vectors(spark):
     unusable = [
         None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [-math.inf, 1.0]
