@@ -25,7 +25,10 @@ _BATCH_TEXTS = 32
 _LEAST_STEPS = 400
 _LEARNING_RATE = 0.01
 _EMBEDDING_RATE = 0.05
-_PRIOR_TEXTS = 5
+_PRIOR_TEXTS = 4
+_BLAME_STEPS = 5
+_FAINT_RISK = 0.02
+_WORDLESS_RISK = 0.001
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -101,8 +104,24 @@ def backpropagate(
     return dense, touched, (back[..., None] * net.filters).reshape(-1, DIMENSIONS)
 
 
+def word_risks(positives: Sequence[np.ndarray], totals: np.ndarray) -> np.ndarray:
+    """Per word, the chance that it alone makes a text positive: a noisy-OR model fitted by expectation maximisation.
+
+    ``positives`` has the distinct words of each positive text, and ``totals`` counts all texts with each word.
+    A text's words share the blame for it, so a rare word gets none for standing beside a telling one.
+    """
+    risks = np.full(len(totals), _WORDLESS_RISK)
+    for _ in range(_BLAME_STEPS):
+        blame = np.zeros(len(totals))
+        for words in positives:
+            own = risks[words]
+            blame[words] += own / (1 - (1 - _WORDLESS_RISK) * np.prod(1 - own))
+        risks = blame / (totals + _PRIOR_TEXTS)
+    return risks
+
+
 def _initial_net(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> ConvNet:
-    """Random weights, but for one embedding dimension: the shrunk log-odds that a text with the word is positive.
+    """Random weights, but for one embedding dimension: how likely the word is to make a text positive.
 
     Max pooling passes gradients only to the words that already win, so from a purely random start the
     few telling words of a long text would be found by luck.
@@ -110,17 +129,15 @@ def _initial_net(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.ran
     present = [np.unique(words) for words in texts]
     buckets, totals = np.unique(np.concatenate([np.empty(0, np.uint32), *present]), return_counts=True)
     buckets, totals = buckets[totals > 1], totals[totals > 1]
-    positives = np.zeros(len(buckets) + 1)
-    for text in np.flatnonzero(labels):
-        positives[find_sorted(buckets, present[text])] += 1
+    positives = (find_sorted(buckets, present[text]) for text in np.flatnonzero(labels))
+    risks = word_risks([rows[rows >= 0].astype(np.int32) for rows in positives], totals)
     rate = (labels.sum() + 0.1) / (len(labels) + 1)
-    shrunk = (positives[:-1] + _PRIOR_TEXTS * rate) / (totals + _PRIOR_TEXTS)
     prior = np.log(rate / (1 - rate))
 
     embeddings = np.zeros((len(buckets) + 1, DIMENSIONS), np.float32)
     # Only common words start far from zero; a rare one would keep its noise for want of updates.
     embeddings[:-1] = random.normal(0, 0.5, (len(buckets), DIMENSIONS)) * np.sqrt(totals / max(len(texts), 1))[:, None]
-    embeddings[:-1, 0] = np.log(shrunk / (1 - shrunk)) - prior
+    embeddings[:-1, 0] = np.log1p(risks / _FAINT_RISK)
     mask = _filter_mask()
     filters = random.normal(0, 0.1, mask.shape)
     filters[:, ::DIMENSIONS] += DIMENSIONS / mask.sum(axis=1, keepdims=True)

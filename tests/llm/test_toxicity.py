@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import toxicity
 from martwright.llm.arrays import offsets_of
-from martwright.llm.convnet import backpropagate, train_convnet
+from martwright.llm.convnet import backpropagate, train_convnet, word_risks
 from martwright.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity, train_toxicity
 from tests.comparing import assert_rows, rows_of
 from tests.feeds import frame
@@ -73,6 +73,14 @@ def test_wide_filters_learn_an_order_of_words():
     assert ((net.logits(np.concatenate(texts[1000:]), np.arange(201) * 8) > 0) == labels[1000:]).mean() > 0.95
 
 
+def test_a_rare_word_is_blamed_only_where_no_telling_word_explains_the_label():
+    telling, bystander, rare, common = range(4)
+    positives = [[telling, common]] * 30 + [[telling, bystander, common]] * 3 + [[rare, common]] * 3
+    risks = word_risks(list(map(np.array, positives)), np.array([33, 3, 3, 400]))
+    assert risks[telling] > 0.8 and risks[rare] > 0.3
+    assert risks[bystander] < 0.01 and risks[common] < 0.01
+
+
 def test_unseen_texts_are_told_apart_by_their_text_alone(spark, model):
     rows, labels = examples(Random(1), 300)
     docs = documents(spark, rows)
