@@ -2,12 +2,13 @@
 
 Documents with the same size and prefix form a group and have the same candidates (Bouros, Ge and
 Mamoulis, "Spatio-Textual Similarity Joins", 2012). A task indexes the groups of one bounded block of
-hosts and streams documents past them. It returns only the links that connect something new.
+hosts and streams documents past them. It returns only the links that connect something new, or counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from martwright.llm.arrays import Batches, find_sorted, from_binary, offsets_of, ranges
 from martwright.llm.components import LINKS
@@ -22,13 +24,16 @@ from martwright.llm.frames import map_batches
 from martwright.sources.scratch import materialise
 
 _HOSTS_PER_STEP = 32
-_LINKS_PER_BATCH = 100_000
+_ROWS_PER_BATCH = 100_000
+
+_Pairs = Iterator[tuple[int, int]]
 
 
 class _Member(NamedTuple):
     block: int
     is_visitor: bool
     label: int
+    copies: int
     group: int
     size: int
     shared: int
@@ -39,31 +44,53 @@ class _Member(NamedTuple):
 def verify_blocks(members: DataFrame, percent: int, among_hosts: bool) -> DataFrame:
     """``LINKS`` between the labels of similar documents that meet in a block.
 
-    ``members`` has block, is_visitor, label, group, size, shared, prefix and shingles. Visitors are
-    compared with the hosts of their block, and with ``among_hosts`` the hosts with one another.
+    ``members`` has block, is_visitor, label, copies, group, size, shared, prefix and shingles. Visitors
+    are compared with the hosts of their block, and with ``among_hosts`` the hosts with one another.
     Documents with one label are known to be connected and are not compared.
     """
+    return _scan_blocks(members, percent, partial(_block_links, among_hosts=among_hosts), LINKS)
+
+
+def count_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Per visitor and block, its ``label`` and ``links``: the copies of all similar hosts with another label."""
+    return _scan_blocks(members, percent, _block_counts, "label bigint, links bigint")
+
+
+def _scan_blocks(
+    members: DataFrame, percent: int, scan: Callable[[_Hosts, Iterator[_Member]], _Pairs], schema: str
+) -> DataFrame:
+    """Index the hosts of each block, and gather the rows that ``scan`` makes of them and their visitors."""
+    names = StructType.fromDDL(schema).names
 
-    def link(batches: Batches) -> Batches:
+    def scan_block(block: Iterator[_Member]) -> _Pairs:
+        roles = groupby(block, attrgetter("is_visitor"))
+        hosts = _Hosts(list(next(roles)[1]), percent)
+        return scan(hosts, chain.from_iterable(visitors for _, visitors in roles))
+
+    def scan_partition(batches: Batches) -> Batches:
         blocks = groupby(_members(batches), attrgetter("block"))
-        links = chain.from_iterable(_block_links(block, percent, among_hosts) for _, block in blocks)
-        while some := list(islice(links, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "root"])
+        rows = chain.from_iterable(scan_block(block) for _, block in blocks)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(some, np.int64).T), names)
 
-    dealt = members.select(*_Member._fields).repartition("block")
+    dealt = members.select(*_Member._fields).repartition("block").sortWithinPartitions("block", "is_visitor", "group")
     # Ending the stage here keeps a further Python step from doubling the worker processes of every task.
-    return materialise(map_batches(dealt.sortWithinPartitions("block", "is_visitor", "group"), link, LINKS))
+    return materialise(map_batches(dealt, scan_partition, schema))
 
 
-def _block_links(block: Iterator[_Member], percent: int, among_hosts: bool) -> Iterator[tuple[int, int]]:
-    roles = groupby(block, attrgetter("is_visitor"))
-    hosts = _Hosts(list(next(roles)[1]), percent)
+def _block_links(hosts: _Hosts, visitors: Iterator[_Member], among_hosts: bool) -> _Pairs:
     if among_hosts:
         for place, (host, candidates) in enumerate(hosts.with_candidates(iter(hosts.members))):
             yield from hosts.link(host, int(hosts.labels[place]), candidates[candidates < place])
-    for _, visitors in roles:
-        for visitor, candidates in hosts.with_candidates(visitors):
-            yield from hosts.link(visitor, visitor.label, candidates)
+    for visitor, candidates in hosts.with_candidates(visitors):
+        yield from hosts.link(visitor, visitor.label, candidates)
+
+
+def _block_counts(hosts: _Hosts, visitors: Iterator[_Member]) -> _Pairs:
+    copies = np.array([host.copies for host in hosts.members])
+    for visitor, candidates in hosts.with_candidates(visitors):
+        if len(others := candidates[hosts.labels[candidates] != visitor.label]):
+            yield visitor.label, int(copies[hosts.similar(visitor, others)].sum())
 
 
 class _Hosts:
@@ -95,19 +122,22 @@ class _Hosts:
             candidates = np.flatnonzero(is_paired[self.first_of_group])
             yield from ((member, candidates) for member in chain([first], group))
 
-    def link(self, member: _Member, label: int, candidates: np.ndarray) -> Iterator[tuple[int, int]]:
+    def link(self, member: _Member, label: int, candidates: np.ndarray) -> _Pairs:
         """Verify candidates a few at a time, passing over those that the member is connected to by then."""
         while len(candidates := candidates[self.labels[candidates] != label]):
             tried, candidates = candidates[:_HOSTS_PER_STEP], candidates[_HOSTS_PER_STEP:]
-            theirs = np.concatenate([self.members[host].shingles for host in tried])
-            is_shared = find_sorted(member.shingles, theirs) >= 0
-            overlaps = np.add.reduceat(is_shared, offsets_of(self.sizes[tried])[:-1], dtype=np.int64)
-            is_similar = 100 * overlaps >= self.percent * (member.size + self.sizes[tried] - overlaps)
-            label, *joined = sorted({label, *self.labels[tried[is_similar]].tolist()})
+            label, *joined = sorted({label, *self.labels[self.similar(member, tried)].tolist()})
             for other in joined:
                 self.labels[self.labels == other] = label
                 yield other, label
 
+    def similar(self, member: _Member, candidates: np.ndarray) -> np.ndarray:
+        """Those of one or more candidates whose whole set is similar enough to the member's."""
+        theirs = np.concatenate([self.members[host].shingles for host in candidates])
+        is_shared, sizes = find_sorted(member.shingles, theirs) >= 0, self.sizes[candidates]
+        overlaps = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+        return candidates[100 * overlaps >= self.percent * (member.size + sizes - overlaps)]
+
     def _reaches(self, member: _Member) -> np.ndarray:
         """The length and positional filter: per prefix token, the largest partner that can first match there."""
         remaining = member.shared - np.arange(len(member.prefix))

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
+from martwright.functions.columns import named, or_zero
 from martwright.llm.components import components
 from martwright.llm.frames import maybe_among, one_row_per_id, salted_join, whole_text, without_ids
-from martwright.llm.group_join import verify_blocks
+from martwright.llm.group_join import count_in_blocks, verify_blocks
 from martwright.llm.prefixes import shared_prefixes, shingle_sets, summarise_sets
 from martwright.operators.unions import stack
 from martwright.sources.scratch import materialise
@@ -43,17 +43,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_l
     an id take no part. Other columns are ignored, and no rows give no rows. ``block_load`` changes the
     cost only.
     """
-    if width < 1 or not 1 <= percent <= 100:
-        raise ValueError("width must be at least 1, and percent from 1 to 100")
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(), "doc_id", F.col("text"))
-    sets, common = summarise_sets(texts, width)
-    distinct = materialise(sets.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
-
-    prefixes = shared_prefixes(texts, distinct, common, width, percent)
-    grouped = materialise(prefixes.withColumn("group", F.xxhash64("size", "shared", "prefix")))
-    members = materialise(_with_blocks(grouped, block_load))
-    candidates = maybe_among(texts, members).join(members, "doc_id", "left_semi")
-    shingles = materialise(shingle_sets(candidates, width))
+    sets, distinct, members, shingles = _candidates(docs, width, percent, block_load)
     roots = components(_links_within_blocks(members, shingles, percent))
     further = _links_between_blocks(_with_labels(members, roots), shingles, percent)
     if not further.isEmpty():
@@ -75,6 +65,45 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     return without_ids(distinct, find_near_copies(distinct, width, percent).where(~F.col("kept")))
 
 
+def count_links(docs: DataFrame, width: int = 5, percent: int = 80, block_load: int = 1_000_000) -> DataFrame:
+    """Per document of ``docs`` (doc_id, text): ``doc_id`` and ``n_links``, the others that it links with directly.
+
+    Links and odd rows are as in ``find_near_copies``. Equal sets are counted, not compared. Every other
+    candidate pair has to be verified, so the work grows with the square of a class's distinct texts; it is
+    spread over bounded blocks, and no pair becomes a row.
+    """
+    sets, distinct, members, shingles = _candidates(docs, width, percent, block_load)
+    postings = materialise(_postings(members, ["group", "block"], percent))
+    holders = postings.groupBy("token", F.col("block").alias("host")).agg(*_holder_bounds())
+    meetings = salted_join(postings, holders, ["token"], "unit").where(_may_match())
+    visits = meetings.select("group", "block", "host").distinct()
+
+    hosts = members.withColumns({"label": F.col("doc_id"), "is_visitor": F.lit(False)})
+    visitors = hosts.join(visits, ["group", "block"]).withColumns({"block": F.col("host"), "is_visitor": F.lit(True)})
+    counted = count_in_blocks(stack([hosts, visitors]).join(shingles, "doc_id"), percent)
+    totals = counted.groupBy(F.col("label").alias("doc_id")).agg(F.sum("links").alias("links"))
+    n_links = (or_zero("links") + F.col("copies") - 1).alias("n_links")
+    per_set = distinct.join(totals, "doc_id", "left").select("digest", n_links)
+    return salted_join(sets, per_set, ["digest"], "doc_id", "left").select("doc_id", *named(n_links=or_zero("n_links")))
+
+
+def _candidates(docs: DataFrame, width: int, percent: int, block_load: int) -> tuple[DataFrame, ...]:
+    """Every document's set in summary, the distinct sets, those of them that have a candidate, and their shingles."""
+    if width < 1 or not 1 <= percent <= 100:
+        raise ValueError("width must be at least 1, and percent from 1 to 100")
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(), "doc_id", F.col("text"))
+    sets, common = summarise_sets(texts, width)
+    representative = named(doc_id=F.min("doc_id"), copies=F.count("*"))
+    distinct = materialise(sets.where("size > 0").groupBy("digest", "size").agg(*representative))
+
+    prefixes = shared_prefixes(texts, distinct.drop("digest"), common, width, percent)
+    grouped = materialise(prefixes.withColumn("group", F.xxhash64("size", "shared", "prefix")))
+    members = materialise(_with_blocks(grouped, block_load))
+    candidates = maybe_among(texts, members).join(members, "doc_id", "left_semi")
+    shingles = materialise(shingle_sets(candidates, width))
+    return sets, distinct, members, shingles
+
+
 def _with_blocks(members: DataFrame, block_load: int) -> DataFrame:
     """The members that have any candidate, each with a ``block`` and a ``second_block``.
 
@@ -125,29 +154,42 @@ def _visits(members: DataFrame, percent: int) -> DataFrame:
     Of two unconnected documents that share a prefix token, at least one is outside the token's largest
     class. It is enough that this one travels.
     """
-    units = members.groupBy(*_UNIT, "size", "shared").agg(*named(prefix=F.first("prefix"), members=F.count("*")))
-    reach = F.expr(f"(shared - place) * {100 + percent} div {percent} - size").alias("reach")
-    exploded = materialise(units).select("*", F.posexplode("prefix").alias("place", "token"))
-    postings = exploded.select(*_UNIT, "token", "members", "size", reach, F.xxhash64(*_UNIT).alias("unit"))
-
+    postings = _postings(members, _UNIT, percent)
     per_class = postings.groupBy("token", "label").agg(F.sum("members").alias("members"))
     largest = F.max(F.struct("members", "label"))["label"].alias("largest")
     split = per_class.groupBy("token").agg(largest, F.count("*").alias("classes")).where("classes > 1")
     contested = materialise(salted_join(postings, split, ["token"], "unit"))
 
     holders = contested.groupBy("token", F.col("block").alias("host")).agg(
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
+        *_holder_bounds(),
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
     )
     return (
         salted_join(contested.where("label != largest"), holders, ["token"], "unit")
-        .where("host != block AND NOT label <=> only_label AND least_size <= reach AND size <= most_reach")
+        .where("host != block AND NOT label <=> only_label")
+        .where(_may_match())
         .select(*_UNIT, "host")
         .distinct()
     )
 
 
+def _postings(members: DataFrame, unit: list[str], percent: int) -> DataFrame:
+    """Per ``unit`` of one group's members and prefix ``token``: the largest partner that can first match there."""
+    units = members.groupBy(*unit, "size", "shared").agg(*named(prefix=F.first("prefix"), members=F.count("*")))
+    reach = F.expr(f"(shared - place) * {100 + percent} div {percent} - size").alias("reach")
+    exploded = materialise(units).select("*", F.posexplode("prefix").alias("place", "token"))
+    return exploded.select(*unit, "token", "members", "size", reach, F.xxhash64(*unit).alias("unit"))
+
+
+def _holder_bounds() -> list[Column]:
+    return named(least_size=F.min("size"), most_reach=F.max("reach"))
+
+
+def _may_match() -> Column:
+    """The length and positional filter between a posting and the bounds of a block's postings of its token."""
+    return F.expr("least_size <= reach AND size <= most_reach")
+
+
 def _with_labels(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``label``: the least id that the row's document is known to be connected to."""
     known = roots.select(F.col("node").alias("doc_id"), F.col("root").alias("label"))

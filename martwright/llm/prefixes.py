@@ -127,7 +127,7 @@ def shared_prefixes(texts: DataFrame, sizes: DataFrame, common: np.ndarray, widt
         .applyInArrow(gather, "doc_id bigint, shared bigint, prefix array<bigint>")
         .join(sizes, "doc_id")
         .where(length > 0)
-        .select("doc_id", "size", "shared", F.slice("prefix", 1, length).alias("prefix"))
+        .select(*sizes.columns, "shared", F.slice("prefix", 1, length).alias("prefix"))
     )
 
 

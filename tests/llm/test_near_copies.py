@@ -1,17 +1,18 @@
 """The grouped prefix join against comparing every pair."""
 
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 from random import Random
 
 import pytest
 
-from martwright.llm.near_copies import DOCUMENT_LOAD, drop_near_copies, find_near_copies
+from martwright.llm.near_copies import DOCUMENT_LOAD, count_links, drop_near_copies, find_near_copies
 from tests.comparing import assert_rows
 from tests.llm.corpora import ascii_lower, documents, edited, least_reachable, prose
 
 
-def brute_force(texts, width, percent):
+def sets_and_links(texts, width, percent):
     sets = {}
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
@@ -22,6 +23,11 @@ def brute_force(texts, width, percent):
     links = [
         (a, b) for a, b in combinations(filled, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
+    return sets, links
+
+
+def brute_force(texts, width, percent):
+    sets, links = sets_and_links(texts, width, percent)
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in least_reachable(sets, links).items()]
 
 
@@ -67,6 +73,23 @@ def test_classes_equal_brute_force(spark, side_by_side, monkeypatch, name):
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", CASES)
+def test_link_counts_equal_brute_force(spark, side_by_side, name):
+    def check(name):
+        corpus, width, percent, block_load = CASES[name]
+        texts = [*corpus(Random(name)), None, "", ""]
+        texts += texts[:20]
+        counts = Counter(chain.from_iterable(sets_and_links(texts, width, percent)[1]))
+        docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
+        assert_rows(count_links(docs, width, percent, block_load), [(key, counts[key]) for key in range(len(texts))])
+
+    side_by_side(check)
+
+
+def test_no_documents_have_no_link_counts(spark):
+    assert count_links(documents(spark, [])).isEmpty()
+
+
 def test_the_threshold_and_odd_texts(spark):
     long = prose(Random(1), 150_000)
     texts = [
