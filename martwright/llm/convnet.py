@@ -26,7 +26,7 @@ _LEAST_STEPS = 400
 _LEARNING_RATE = 0.01
 _EMBEDDING_RATE = 0.05
 _PRIOR_TEXTS = 4
-_BLAME_STEPS = 5
+_BLAME_STEPS = 10
 _FAINT_RISK = 0.02
 _WORDLESS_RISK = 0.001
 
