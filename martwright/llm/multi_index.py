@@ -50,12 +50,17 @@ def fit_multi_index(sample: np.ndarray, codewords: int, threshold: float, recall
 
     That share must be reached on two kinds of pair: sampled vectors with their farthest link in the
     sample, found by brute force, and with a made-up neighbour whose cosine is just ``threshold``.
+    The codebooks learn from neither end of a pair: vectors that they were fitted on lie closer to their
+    codewords than the rest of a table does, and would make too few cells look enough.
     """
     random = np.random.default_rng(seed)
-    codewords = min(codewords, len(sample))
-    index = MultiIndex(*(_kmeans(half, codewords, random) for half in np.array_split(sample, 2, axis=1)))
-    trials = sample[:_TRIAL_VECTORS]
-    kinds = (_farthest_links(trials, sample, threshold), (trials, _turned(trials, threshold, random)))
+    # Each trial holds back one partner at most, which leaves the codebooks a third of the sample or more.
+    trials = sample[: min(_TRIAL_VECTORS, len(sample) // 3)]
+    ones, others = _farthest_links(trials, sample, threshold)
+    training = np.delete(sample, np.append(np.arange(len(trials)), others), axis=0)
+    codewords = min(codewords, len(training))
+    index = MultiIndex(*(_kmeans(half, codewords, random) for half in np.array_split(training, 2, axis=1)))
+    kinds = ((sample[ones], sample[others]), (trials, _turned(trials, threshold, random)))
     return replace(index, probes=max(_probes_needed(index, *pairs, recall) for pairs in kinds))
 
 
@@ -69,6 +74,7 @@ def _probes_needed(index: MultiIndex, vectors: np.ndarray, partners: np.ndarray,
 
 
 def _farthest_links(trials: np.ndarray, sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``sample``, which begins with ``trials``, of each trial that has a link and of its farthest."""
     pairs = []
     for start in range(0, len(trials), _ROWS_PER_STEP):
         for place, cosines in enumerate(trials[start : start + _ROWS_PER_STEP] @ sample.T, start):
@@ -76,7 +82,7 @@ def _farthest_links(trials: np.ndarray, sample: np.ndarray, threshold: float) ->
             if len(linked := np.flatnonzero(cosines >= threshold)):
                 pairs.append((place, linked[cosines[linked].argmin()]))
     ones, others = np.array(pairs, np.intp).reshape(-1, 2).T
-    return sample[ones], sample[others]
+    return ones, others
 
 
 def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:

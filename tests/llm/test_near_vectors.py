@@ -57,6 +57,18 @@ def test_a_fine_grid_reaches_its_recall_and_invents_no_link(spark, cloud):
     )
 
 
+def test_a_table_much_larger_than_the_sample_keeps_its_recall_at_the_threshold(spark):
+    bases, aside = np.random.default_rng(2).normal(size=(2, 6000, 64))
+    bases /= np.linalg.norm(bases, axis=1, keepdims=True)
+    aside -= (aside * bases).sum(axis=1, keepdims=True) * bases
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    units = np.vstack([bases, 0.9501 * bases + math.sqrt(1 - 0.9501**2) * aside])
+    found = find_near_vectors(vectors_of(spark, enumerate(units.tolist())), cell_rows=4, sample_rows=600)
+    linked = found.where("n_links > 0").collect()
+    assert all((row.n_links, row.component_id) == (1, row.vec_id % len(bases)) for row in linked)
+    assert len(linked) / len(units) >= 0.95
+
+
 def test_rounding_to_bytes_decides_no_link(spark):
     random = np.random.default_rng(1)
     # One large component makes the codes of the others coarse.
