@@ -27,6 +27,20 @@ def hash_grams(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+@dataclass(frozen=True)
+class Pruned:
+    """What a model must know of the n-grams of the highest order that it does not store.
+
+    ``contexts`` are these without their last character, and ``masses`` how often they occurred after each.
+    ``endings`` are these without their first character, and ``neighbours`` how many of them have each.
+    """
+
+    contexts: np.ndarray
+    masses: np.ndarray
+    endings: np.ndarray
+    neighbours: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Level:
     """One order: each n-gram's discounted share of its context, and what each context leaves to the order below.
@@ -47,18 +61,30 @@ class KneserNey:
     levels: tuple[_Level, ...]
 
     @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """Estimate from distinct n-grams of the highest order. Lower orders count distinct left neighbours."""
-        levels, grams, counts = [], grams[counts > 0], counts[counts > 0]
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, pruned: Pruned | None = None) -> KneserNey:
+        """Estimate from distinct n-grams of the highest order. Lower orders count distinct left neighbours.
+
+        The ``pruned`` n-grams count in the totals of their contexts and in all lower orders, and leave
+        their probability to the back-off.
+        """
+        levels = []
         while grams.shape[1]:
+            grams, counts = grams[counts > 0], counts[counts > 0]
             hashes, firsts, places = np.unique(hash_grams(grams), return_index=True, return_inverse=True)
             grams, counts = grams[firsts], np.bincount(places, counts)
             contexts, owners = np.unique(hash_grams(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(owners, counts)
+            unstored = np.zeros(len(contexts))
+            if pruned:
+                # A context without any stored n-gram needs no entry: it leaves everything to the order below.
+                found = find_sorted(contexts, hash_grams(pruned.contexts))
+                np.add.at(unstored, found[found >= 0], pruned.masses[found >= 0])
+            totals = np.bincount(owners, counts) + unstored
             shares = np.append((counts - DISCOUNT) / totals[owners], 0).astype(np.float32)
-            backoffs = np.append(DISCOUNT * np.bincount(owners) / totals, 1).astype(np.float32)
+            backoffs = np.append((DISCOUNT * np.bincount(owners) + unstored) / totals, 1).astype(np.float32)
             levels.append(_Level(hashes, shares, contexts, backoffs))
             grams, counts = grams[:, 1:], np.ones(len(grams))
+            if pruned:
+                grams, counts, pruned = np.vstack([grams, pruned.endings]), np.append(counts, pruned.neighbours), None
         return cls(tuple(reversed(levels)))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Batches, factorise, from_binary, offsets_of, reduce_rows, text_chunks, to_binary
 from martwright.llm.frames import enrich, limit_arrow_batches, map_batches, readable_text
-from martwright.llm.kneser_ney import KneserNey, hash_grams
+from martwright.llm.kneser_ney import KneserNey, Pruned, hash_grams
 from martwright.llm.sharing import Shared
 from martwright.sources.scratch import materialise
 
@@ -36,6 +36,7 @@ _HELD_BACK_ONE_IN = 10
 # The models are asked once per distinct n-gram of a chunk, so larger chunks ask less often.
 _CHUNK_BYTES = 3 << 19
 _SPACE = ord(" ")
+_SYMBOL_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -75,22 +76,20 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the whole text of every row of ``docs`` (text, lang) that has a language and a letter.
 
-    The models keep at most ``max_grams`` n-grams of the highest order, each language its commonest in
-    equal shares; that bounds what is collected and broadcast. Rejection is calibrated on a tenth of the
+    The models store at most ``max_grams`` n-grams of the highest order, each language its commonest in
+    equal shares; the others leave their probability to the back-off. Context totals and all lower orders
+    come from every n-gram, and the lower orders have no bound. Rejection is calibrated on a tenth of the
     texts, scored by models that have not seen them, so that at most the share ``false_rejections`` of
     them would go. A language with no such text rejects nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), readable_text())
     labelled = labelled.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK_ONE_IN)) == 0)
-    counted = _commonest(_count_grams(labelled, order), max_grams).toArrow().sort_by("gram")
+    counted = _prune(_count_grams(labelled, order), order, max_grams).toArrow().sort_by("gram")
     languages = tuple(sorted(counted["lang"].unique().to_pylist()))
     tables = [counted.filter(pc.field("lang") == language) for language in languages]
 
     def estimate(counts: str, limits: dict[str, tuple[float, float]]) -> LanguageModels:
-        models = (
-            KneserNey.from_counts(from_binary(table["gram"], "<u4")[0].reshape(-1, order), table[counts].to_numpy())
-            for table in tables
-        )
+        models = (_model(table, counts, order) for table in tables)
         usual, tolerances = np.reshape([limits.get(language, (0, np.inf)) for language in languages], (-1, 2)).T
         return LanguageModels(order, languages, tuple(models), usual, tolerances)
 
@@ -152,14 +151,39 @@ def _grouped(batches: Batches, keys: list[str]) -> Batches:
             yield batch.take(rows.values)
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's commonest n-grams within its share of ``max_grams``, chosen from a histogram."""
+def _prune(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
+    """Each language's commonest n-grams within its share of ``max_grams``, chosen from a histogram.
+
+    Their ``kind`` is ``stored``. The others are summed per ``context`` and counted per ``ending``.
+    """
     share = max_grams // max(1, counts.select("lang").distinct().count())
     # Bands are powers of two, each split sixteen ways by a hash, so a language has about a thousand at most.
     banded = counts.withColumn("band", F.floor(F.log2("count")) * 16 + F.pmod(F.xxhash64("gram"), F.lit(16)))
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    bands = banded.groupBy("lang", "band").count().withColumn("count", so_far).where(F.col("count") <= share)
-    return enrich(banded, materialise(bands), ["lang", "band"], "gram", "left_semi")
+    bands = banded.groupBy("lang", "band").count().select("lang", "band", (so_far <= share).alias("is_stored"))
+    names, shorter = ("count", "count_in_trial"), (order - 1) * _SYMBOL_BYTES
+    occurrences, once = [F.col(name) for name in names], [F.least(name, F.lit(1)).alias(name) for name in names]
+
+    def entry(kind: str, gram: Column, values: list[Column]) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), gram.alias("gram"), *values)
+
+    stored = entry("stored", F.col("gram"), occurrences)
+    context = entry("context", F.substring("gram", 1, shorter), occurrences)
+    ending = entry("ending", F.substring("gram", 1 + _SYMBOL_BYTES, shorter), once)
+    entries = F.inline(F.when(F.col("is_stored"), F.array(stored)).otherwise(F.array(context, ending)))
+    split = enrich(banded, materialise(bands), ["lang", "band"], "gram").select("lang", entries)
+    return split.groupBy("lang", "kind", "gram").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _model(entries: pa.Table, counts: str, order: int) -> KneserNey:
+    """The model of one language's rows from ``_prune``, by their column ``counts``."""
+
+    def of_kind(kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = entries.filter(pc.equal(entries["kind"], kind))
+        return from_binary(rows["gram"], "<u4")[0].reshape(len(rows), width), rows[counts].to_numpy()
+
+    pruned = Pruned(*of_kind("context", order - 1), *of_kind("ending", order - 1))
+    return KneserNey.from_counts(*of_kind("stored", order), pruned)
 
 
 def _calibrate(held_back: DataFrame, trial: LanguageModels, false_rejections: float) -> dict[str, tuple[float, float]]:

@@ -90,6 +90,23 @@ def test_the_models_stay_within_their_bound(spark, labelled):
     assert identify_languages(docs, small).first().lang_pred == "east"
 
 
+def test_pruned_grams_count_in_totals_and_lower_orders(labelled, models):
+    for small, whole in zip(train_language_models(labelled, max_grams=600).models, models.models, strict=True):
+        for level, expected in zip(small.levels[:-1], whole.levels[:-1], strict=True):
+            np.testing.assert_equal(vars(level), vars(expected))
+        top, whole_top = small.levels[-1], whole.levels[-1]
+        assert len(top.grams) < len(whole_top.grams)
+        np.testing.assert_equal(top.shares[:-1], whole_top.shares[:-1][np.isin(whole_top.grams, top.grams)])
+        assert top.shares.sum() + top.backoffs[:-1].sum() == pytest.approx(len(top.contexts))
+
+
+def test_letters_seen_only_in_pruned_grams_still_tell_the_language(spark):
+    training = documents(spark, [(0, "abc " * 50 + "xyz", "a"), (1, "abc " * 50 + "щюя", "b")])
+    docs = documents(spark, [(0, "xyz"), (1, "щюя")])
+    predictions = identify_languages(docs, train_language_models(training, max_grams=8))
+    assert_rows(predictions.select("doc_id", "lang_pred"), [(0, "a"), (1, "b")])
+
+
 def test_a_tie_goes_to_the_first_language_and_without_labels_nothing_is_known(spark):
     docs = documents(spark, [(0, "same words", "b"), (1, "same words", "a")])
     for training, expected in ((docs, ("a", 0.5, False)), (docs.where("false"), ("und", 0.0, False))):
