@@ -1,8 +1,8 @@
 """Main-text extraction with wrappers inferred from all pages of each host.
 
 Each task folds its pages into one partial wrapper per host, and the partial wrappers are merged in two
-steps, so that neither pages nor a large host's parts meet in one task. A second pass reads each page
-with its host's wrapper.
+steps, so that neither pages nor a large host's parts meet in one task. No term is forgotten before the last
+merge, so every count covers all pages. A second pass reads each page with its host's wrapper.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ WRAPPERS = "host string, wrapper string"
 MERGE_SALTS = 64
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
-_PRUNE_EVERY = 64
 _WRAPPERS_PER_BATCH = 256
 
 
@@ -39,17 +38,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         rows = _rows(text_chunks(batch.sort_by("host") for batch in batches))
         return _fold((host, Term.of(parse(html))) for host, html in rows)
 
-    def of_wrappers(batches: Batches) -> Batches:
-        return _fold((host, Term.from_json(wrapper)) for host, wrapper in _rows(batches))
+    def merge(wrappers: DataFrame, *keys: str, is_last: bool = False) -> DataFrame:
+        def of_wrappers(batches: Batches) -> Batches:
+            return _fold(((host, Term.from_json(wrapper)) for host, wrapper in _rows(batches)), is_last)
 
-    def merge(wrappers: DataFrame, *keys: str) -> DataFrame:
         dealt = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         return map_batches(dealt.select("host", "wrapper"), of_wrappers, WRAPPERS)
 
     partial = map_batches(_with_host(pages).dropna(), of_pages, WRAPPERS)
     # A retried task may fold its pages into other parts, so the salt must not depend on the parts.
     salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
-    return materialise(merge(merge(salted, "host", "salt"), "host"))
+    return materialise(merge(merge(salted, "host", "salt"), "host", is_last=True))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -80,17 +79,16 @@ def _with_host(pages: DataFrame, *carried: str) -> DataFrame:
     return pages.select(*carried, host.alias("host"), readable_text("html"))
 
 
-def _fold(terms: Iterator[tuple[str, Term]]) -> Batches:
-    """Merge each run of one host's wrappers into one."""
+def _fold(terms: Iterator[tuple[str, Term]], is_last: bool = False) -> Batches:
+    """Merge each run of one host's wrappers into one. Only the last merge knows which terms were seen once."""
 
     def merged() -> Iterator[dict[str, str]]:
         for host, run in groupby(terms, itemgetter(0)):
             wrapper = next(run)[1]
-            for count, (_, term) in enumerate(run, 1):
+            for _, term in run:
                 wrapper.absorb(term)
-                if count % _PRUNE_EVERY == 0:
-                    wrapper.prune()
-            wrapper.prune()
+            if is_last:
+                wrapper.prune()
             yield {"host": host, "wrapper": wrapper.to_json()}
 
     rows = merged()

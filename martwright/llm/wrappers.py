@@ -71,10 +71,15 @@ class Term:
             yield from term.walk()
 
     def prune(self) -> None:
-        """Forget the rarest terms beyond ``MAX_TERMS``. A page that has them is read by its own shape there."""
+        """Beyond ``MAX_TERMS``, forget terms seen only once, which their page's own shape gives back.
+
+        Every term seen more often stays, however many there are.
+        """
         terms = list(self.walk())
         if len(terms) > MAX_TERMS:
-            kept = set(map(id, sorted(terms, key=lambda term: -term.seen)[:MAX_TERMS]))
+            kept = set(map(id, self._needed()))
+            spare = [id(term) for term in terms if id(term) not in kept]
+            kept.update(spare[: max(0, MAX_TERMS - len(kept))])
             for term in terms:
                 term.terms = [inner for inner in term.terms if id(inner) in kept]
 
@@ -101,6 +106,15 @@ class Term:
 
         return build(json.loads(text))
 
+    def _needed(self, in_fixed: bool = False) -> Iterator[Term]:
+        """This term and those inside it that reading a page depends on and cannot make anew."""
+        yield self
+        in_fixed = in_fixed or self.seen > 1 and self.literal is not None
+        for place, term in enumerate(self.terms):
+            # A fixed term is judged by all tags inside it, and a repeated one by having more than one field.
+            if term.seen > 1 or in_fixed or self.repeated and place < 2:
+                yield from term._needed(in_fixed)
+
     def _align(self, incoming: list[Term]) -> None:
         """Walk along both sequences and resolve each mismatch."""
         loops = [[term.label for term in group] for group in _groups(incoming) if group[1:]]

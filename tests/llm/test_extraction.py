@@ -133,6 +133,22 @@ def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     assert main_blocks(page, wrapper) == names
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_host_with_very_many_terms_keeps_all_counts_and_its_whole_template(spark, as_on_a_cluster, partitions):
+    names = sorted(set(prose(Random(0), 5000).split()))[: MAX_TERMS + 200]
+    # Each notice stands on three pages that lie far apart.
+    notices = ["".join(f'<div class="x{name}">Tell a friend</div>' for name in names[at::100]) for at in range(100)]
+    rows = [
+        (key, "https://wide.example.org", f"<article><h1>Title {key}</h1><p>Story {key}</p>{notice}</article>")
+        for key, notice in enumerate(notices * 3)
+    ]
+    table = frame(spark, "page_id bigint, url string, html string", rows).repartition(partitions)
+    wrappers = infer_wrappers(table)
+    assert_rows(extract_main_text(table, wrappers), [(key, url, f"Title {key}\nStory {key}") for key, url, _ in rows])
+    terms = Term.from_json(wrappers.first().wrapper).walk()
+    assert [term.seen for term in terms if term.label.startswith("div.x")] == [3] * len(names)
+
+
 def test_hosts_spread_over_tasks_and_odd_rows(spark, as_on_a_cluster):
     pages = [(f"https://{name.upper()}.example.org:80/?to=//x", *page) for name in LAYOUTS for page in site(name, 30)]
     rows = [(page_id, *page) for page_id, page in enumerate(pages)]
